@@ -1,0 +1,78 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed by a Hadoop path or URI."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self._fs.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries of this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        """The content of a small file, or the first ``limit`` bytes of any file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+
+    def create(self, content: bytes = b"") -> None:
+        """Create a small file and its parent folders. An existing file is an error."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def publish_as(self, target: "Location") -> None:
+        """Make this finished file the content of the file ``target``, in one step on POSIX file systems and HDFS."""
+        if target.exists() and not target.is_file():
+            raise IsADirectoryError(f"{target.path} is a folder, not a file that could be replaced")
+        if not self._fs.rename(self._path, target._path):
+            # Where a plain rename refuses to replace a file, as on HDFS, replacing has to be asked for.
+            rename = self._hadoop.Options.Rename
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path, target._path, options)
+
+    def session_folder(self, prefix: str) -> "Location":
+        """Make a new, uniquely named subfolder that is removed when the application ends."""
+        folder = self._new_folder(prefix)
+        folder._fs.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator["Location"]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        folder = self._new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._path, True)
+
+    def _new_folder(self, prefix: str) -> "Location":
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        if not folder._fs.mkdirs(folder._path):
+            raise OSError(f"cannot create the folder {folder.path}")
+        return folder
