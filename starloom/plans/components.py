@@ -1,7 +1,11 @@
 """Connected components of a large graph, by repeated contraction."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +44,8 @@ def _local_roots(shares: DataFrame) -> DataFrame:
     """For every node in each partition of edges, the smallest node that it is connected to within that partition."""
 
     # Defined here so that it travels with the task and executors need not have this package installed.
-    def contract(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        batches = list(batches)
+    def contract(share: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(share)
         if not batches:
             return
         ends = pa.chunked_array([batch[name] for name in ("a", "b") for batch in batches])
