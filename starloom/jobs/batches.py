@@ -1,17 +1,26 @@
-"""Cutting a stored feed into the batches in which it is applied."""
+"""The batches in which the review feed is applied."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def monthly_batches(feed: DataFrame) -> dict[str, DataFrame]:
-    """The deliveries of each calendar month of ``received_at``, oldest first, under labels such as ``2018-10``."""
+def batch_label(feed: DataFrame) -> str:
+    """A label that depends only on which deliveries a batch holds, so that a replay is known by its content."""
+    ids = feed.select("delivery_id").distinct()
+    count, digest = ids.agg(F.count("*"), F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("delivery_id"))))).first()
+    return f"deliveries-{count}-{digest}"
+
+
+def monthly_batches(feed: DataFrame) -> list[DataFrame]:
+    """The deliveries of each calendar month of ``received_at``, oldest first."""
     received = F.col("received_at")
     months = sorted(row[0] for row in feed.select(F.trunc(received.cast("date"), "month")).distinct().collect())
 
-    def batch(first_day) -> DataFrame:
+    def batch(first_day: date) -> DataFrame:
         # A plain range on the column reaches the file scan.
         start, end = (F.add_months(F.lit(first_day), ahead).cast("timestamp_ntz") for ahead in (0, 1))
         return feed.where((received >= start) & (received < end))
 
-    return {f"{first_day:%Y-%m}": batch(first_day) for first_day in months}
+    return [batch(first_day) for first_day in months]

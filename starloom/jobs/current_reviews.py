@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.jobs.batches import batch_label
 from starloom.plans.merges import keep_greatest
 from starloom.sources.stored_table import KeyedTable, StoredTable
 
@@ -33,9 +34,10 @@ class CurrentReviews:
         store = self.table.upsert if self.table.exists() else self.table.replace
         store(current, "history")
 
-    def merge(self, deliveries: DataFrame, label: str) -> None:
-        """Upsert a batch of deliveries. An older edit never replaces a newer one, and a known label is skipped."""
-        self.table.upsert(self._sort_out(deliveries, label, in_history=False), label)
+    def apply(self, feed: DataFrame) -> None:
+        """Upsert a batch of deliveries. An older edit never replaces a newer one, and a replayed batch is skipped."""
+        label = batch_label(feed)
+        self.table.upsert(self._sort_out(feed, label, in_history=False), label)
 
     def read(self) -> DataFrame:
         """The current reviews. ``action`` says whether the feed ``inserted``, ``updated`` or ``kept`` each."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.prepare import deliveries_once
+from starloom.operators.prepare import clean_reviews, deliveries_once
 from starloom.operators.rankings import mean_of_totals, product_totals
 from starloom.plans.merges import add_up
 from starloom.plans.skew import without_keys
@@ -22,10 +22,10 @@ class IncrementalScores:
         self.totals = KeyedTable(spark, f"{folder}/totals", schema, ["asin"], add_up)
         self.ledger = StoredTable(spark, f"{folder}/ledger", "delivery_id bigint, asin string, overall double")
 
-    def load_history(self, reviews: DataFrame) -> None:
-        """Start from the cleaned review history. Once that is done, calling this again changes nothing."""
+    def load_history(self, raw: DataFrame) -> None:
+        """Start from the raw review history. Once that is done, calling this again changes nothing."""
         store = self.totals.upsert if self.totals.exists() else self.totals.replace
-        store(product_totals(reviews).withColumn("added_count", F.lit(0).cast("bigint")), "history")
+        store(product_totals(clean_reviews(raw)).withColumn("added_count", F.lit(0).cast("bigint")), "history")
 
     def apply(self, feed: DataFrame) -> None:
         """Count each delivery of a batch as one more review, unless it has been counted before."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions.dates import utc_date
 from starloom.functions.ratings import review_count, rounded_mean
+from starloom.jobs.batches import batch_label
 from starloom.operators.activity import dated
 from starloom.operators.prepare import clean_reviews, deliveries_once
 from starloom.plans.scratch import cached
@@ -47,7 +48,7 @@ class MonthlyStore:
         self.reviews.append(_laid_out(_with_month(raw)), "history")
         self.report.replace(_report(self.reviews.read(), refreshed=False), "history")
 
-    def add(self, feed: DataFrame) -> int:
+    def apply(self, feed: DataFrame) -> int:
         """Add the deliveries that are not stored yet, refresh their months and return the number added.
 
         Files of other months are neither read nor written. The months are those of the whole batch, so running a batch
@@ -63,5 +64,5 @@ class MonthlyStore:
             if added:
                 self.reviews.append(_laid_out(new))
         refreshed = _report(self.reviews.read().where(is_touched), refreshed=True)
-        self.report.replace(self.report.read().where(~is_touched).unionByName(refreshed))
+        self.report.replace(self.report.read().where(~is_touched).unionByName(refreshed), batch_label(feed))
         return added

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.names import NAME_COLUMNS, URL_PREFIX, name_repairs, resolve_names, rows_for_list, with_names
-from starloom.plans.ranking import first_per_group, numbered
+from starloom.plans.ranking import first_per_group, numbered, top
 from starloom.plans.scratch import cached
 from starloom.plans.skew import without_keys
 from starloom.reports import report_named
@@ -69,7 +69,8 @@ def _named(leaders: DataFrame, max_rows: int, cache: StoredTable, responses: Dat
     ids = leaders.select("asin").distinct()
     uncached = ids.join(rows_for_list(cache.read(), ids, max_rows), "asin", "left_anti")
     _add(cache, resolve_names(uncached, rows_for_list(responses, uncached, max_rows), url_prefix))
-    return with_names(leaders, cache.read(), max_rows, url_prefix)
+    named = with_names(leaders, cache.read(), max_rows, url_prefix)
+    return top(named, [F.asc(name) for name in leaders.columns], max_rows)
 
 
 def named_ranking(

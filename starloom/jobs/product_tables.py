@@ -28,7 +28,7 @@ def run_product_scores(
     raw.printSchema()
     store = ReportStore(spark, output_dir)
     store.score_table.replace(product_scores(clean_reviews(raw)))
-    store.read_product_scores().show(preview_rows, truncate=False)
+    store.read_product_scores(preview_rows).show(preview_rows, truncate=False)
     return store.score_table
 
 

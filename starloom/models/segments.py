@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count
@@ -28,23 +28,24 @@ def reviewer_features(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _with_coordinates(features: DataFrame) -> DataFrame:
-    """Counts and lengths have long tails and are taken as logarithms. All four then get mean 0 and variance 1."""
+def _coordinates(features: DataFrame) -> dict[str, Column]:
+    """The coordinates in which reviewers differ, scaled to mean 0 and variance 1. Long tails are taken as logarithms."""
     values = (F.ln("review_count"), F.col("avg_rating"), F.col("verified_share"), F.log1p("avg_length"))
     moments = features.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
-    scaled = ((value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(values, moments))
-    return features.withColumns(dict(zip(COORDINATES, scaled)))
+    return {name: (value - mean) / spread for name, value, (mean, spread) in zip(COORDINATES, values, moments) if spread}
 
 
 def reviewer_segments(reviews: DataFrame, summary_path: str, segments: int = 5, seed: int = 7) -> DataFrame:
     """Give every reviewer a ``segment`` by k-means, and store each segment's size and mean point."""
     features = materialize(reviewer_features(reviews), "reviewer-features")
-    points = VectorAssembler(inputCols=list(COORDINATES), outputCol="point").transform(_with_coordinates(features))
-    if features.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
+    varying = _coordinates(features)
+    points = features.withColumns({name: varying.get(name, F.lit(0.0)) for name in COORDINATES})
+    if varying:
+        points = VectorAssembler(inputCols=list(varying), outputCol="point").transform(points)
         learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.005)
         assigned = learner.fit(points).transform(points)
+    else:
+        assigned = points.withColumn("segment", F.lit(0))
     summary = assigned.groupBy("segment").agg(
         F.count("*").alias("reviewer_count"), *(F.avg(name).alias(name) for name in COORDINATES)
     )

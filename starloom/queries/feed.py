@@ -7,7 +7,7 @@ from starloom.jobs.current_reviews import CurrentReviews
 from starloom.jobs.incremental_scores import IncrementalScores
 from starloom.jobs.monthly_store import MonthlyStore
 from starloom.plans.scratch import scratch_folder
-from starloom.queries.common import DELIVERIES_SQL, KEPT_REVIEWS_SQL, MEAN_RATING_SQL, prepared_reviews
+from starloom.queries.common import DELIVERIES_SQL, KEPT_REVIEWS_SQL, MEAN_RATING_SQL
 from starloom.sources.tables import read_table
 
 _HISTORY_AND_FEED_SQL = f"(SELECT * FROM {KEPT_REVIEWS_SQL} UNION ALL BY NAME SELECT * FROM {DELIVERIES_SQL})"
@@ -17,8 +17,8 @@ def merge_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed, month by month, into the table of each reviewer's current review of each product."""
     current = CurrentReviews(spark, scratch_folder(spark, "current-reviews"))
     current.load_history(read_table(spark, data_dir, "reviews"))
-    for label, batch in monthly_batches(read_table(spark, data_dir, "review_feed")).items():
-        current.merge(batch, label)
+    for batch in monthly_batches(read_table(spark, data_dir, "review_feed")):
+        current.apply(batch)
     return current.read().select("asin", "reviewerID", "overall", "unixReviewTime", "delivery_id", "action")
 
 
@@ -38,8 +38,8 @@ QUALIFY row_number() OVER (
 def incremental_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product scores of the review history, then update them from the feed month by month."""
     scores = IncrementalScores(spark, scratch_folder(spark, "scores"))
-    scores.load_history(prepared_reviews(spark, data_dir))
-    for batch in monthly_batches(read_table(spark, data_dir, "review_feed")).values():
+    scores.load_history(read_table(spark, data_dir, "reviews"))
+    for batch in monthly_batches(read_table(spark, data_dir, "review_feed")):
         scores.apply(batch)
     return scores.read()
 
@@ -54,7 +54,7 @@ def refresh_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the review history by month, add the feed and return the monthly report with its refreshed months."""
     store = MonthlyStore(spark, scratch_folder(spark, "months"))
     store.load_history(read_table(spark, data_dir, "reviews"))
-    store.add(read_table(spark, data_dir, "review_feed"))
+    store.apply(read_table(spark, data_dir, "review_feed"))
     return store.report.read()
 
 

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.scratch import scratch_folder
-from starloom.queries.common import (
-    DELIVERIES_SQL,
-    KEPT_REVIEWS_SQL,
-    REVIEW_DATE_SQL,
-    prepared_reviews,
-    rounded_sql,
-    words_sql,
-)
+from starloom.queries.common import DELIVERIES_SQL, KEPT_REVIEWS_SQL, REVIEW_DATE_SQL, rounded_sql, words_sql
 from starloom.queries.ingest import PARSED_LINES_SQL
 from starloom.queries.names import PARSED_RESPONSES_SQL
 from starloom.sources.tables import read_table
@@ -22,13 +15,14 @@ from starloom.streaming.sources import replay
 from starloom.streaming.words import WordFrequency
 
 
-def _backfill(job: StreamJob, data_dir: str, table: str = "review_feed") -> DataFrame:
-    return job.drain(replay(read_table(job.spark, data_dir, table), table, f"{job.folder}/arrivals"))
+def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
+    stored = read_table(job.spark, data_dir, job.input_table)
+    return job.drain(replay(stored, job.input_table, f"{job.folder}/arrivals"))
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON lines as a stream into the prepared review table, each exactly once."""
-    reviews = _backfill(ReviewIngest(spark, scratch_folder(spark, "stream")), data_dir, "review_lines")
+    reviews = _backfill(ReviewIngest(spark, scratch_folder(spark, "stream")), data_dir)
     return reviews.select(
         "line_id", "asin", "reviewerID", "overall", "unixReviewTime", "year", "month", "reviewText_length"
     )
@@ -43,7 +37,7 @@ FROM {PARSED_LINES_SQL} WHERE asin IS NOT NULL AND overall IS NOT NULL
 
 def stream_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the name table from the stream of lookup responses; a failure never overwrites a success."""
-    return _backfill(ProductNames(spark, scratch_folder(spark, "stream")), data_dir, "product_responses")
+    return _backfill(ProductNames(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 STREAM_PRODUCT_NAMES_SQL = f"""
@@ -96,7 +90,7 @@ WHERE review_date IS NOT NULL GROUP BY review_date
 def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries whose rating is more than two stars from the product's historical mean."""
     alerts = RatingAlerts(spark, scratch_folder(spark, "stream"))
-    alerts.load_history(prepared_reviews(spark, data_dir))
+    alerts.load_history(read_table(spark, data_dir, "reviews"))
     return _backfill(alerts, data_dir)
 
 

@@ -67,10 +67,11 @@ class ReportStore:
             return rows.coalesce(1).sortWithinPartitions(*report.order())
         return top(rows, report.order(), limit)
 
-    def read_product_scores(self) -> DataFrame:
+    def read_product_scores(self, limit: int | None = None) -> DataFrame:
         """The score table if it is stored, otherwise the most-reviewed ranking. The two have different columns."""
         if self.score_table.exists():
-            return self.score_table.read().orderBy(*best_score_first())
+            scores, order = self.score_table.read(), best_score_first()
+            return scores.orderBy(*order) if limit is None else top(scores, order, limit)
         if self.file("top_reviewed_games").exists():
-            return self.read("top_reviewed_games")
+            return self.read("top_reviewed_games", limit)
         raise ReportNotStored(f"{self.folder.path} holds neither the score table nor the report 'top_reviewed_games'")

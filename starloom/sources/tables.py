@@ -1,10 +1,15 @@
-"""The input tables, as Parquet in one data folder."""
+"""The input tables, as Parquet under their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, under the table's declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a file or folder that holds rows of the input table ``table``."""
+    return spark.read.schema(schemas.TABLES[table]).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)

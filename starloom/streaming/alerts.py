@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import epoch_seconds
 from starloom.functions.ratings import OUTLIER_STARS, is_negative, review_count
 from starloom.operators.outliers import far_from_mean, product_means
-from starloom.operators.prepare import deliveries_once
+from starloom.operators.prepare import clean_reviews, deliveries_once
 from starloom.plans.merges import keep_greatest
 from starloom.plans.skew import lookup
 from starloom.sources.stored_table import KeyedTable, StoredTable
@@ -27,9 +27,9 @@ class RatingAlerts(StreamJob):
             "diff_from_avg double",
         )
 
-    def load_history(self, reviews: DataFrame) -> None:
+    def load_history(self, raw: DataFrame) -> None:
         """Store the product means that later batches are compared with, so that no batch reads the history."""
-        self.means.replace(product_means(reviews))
+        self.means.replace(product_means(clean_reviews(raw)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if not self.means.exists():

@@ -16,6 +16,8 @@ from starloom.streaming.job import StreamJob
 class ReviewIngest(StreamJob):
     """Loads arriving JSON lines into the prepared review table, and those it cannot use into a quarantine."""
 
+    input_table = "review_lines"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         derived = "reviewTime_unix timestamp, reviewText_length int, year int, month int"
@@ -36,6 +38,8 @@ class ReviewIngest(StreamJob):
 class ProductNames(StreamJob):
     """Keeps each product's latest successful lookup or, while there is none, its latest failure."""
 
+    input_table = "product_responses"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._best = keep_greatest("succeeded", "fetched_at", "response_id")

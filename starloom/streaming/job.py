@@ -15,6 +15,7 @@ class StreamJob(ABC):
     label, which the tables skip if they have committed it.
     """
 
+    input_table = "review_feed"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

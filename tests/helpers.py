@@ -1,17 +1,20 @@
 """Building small inputs and comparing results."""
 
-import importlib
 import inspect
+import itertools
 import math
-import pkgutil
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 
-from starloom import queries, schemas
+from starloom import schemas
 from starloom.operators.prepare import prepare_reviews
+from starloom.queries.index import all_queries
+from starloom.sources.files import Location
 
 DAY = 86_400
 NEW_YEAR_2018 = 1_514_764_800
@@ -94,17 +97,43 @@ def assert_matches_sql(result, sql, data_dir):
 
 def ready_made_queries():
     """Every ready-made query by name, with its SQL statement or None."""
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-            if is_query and function.__module__ == info.name and not name.startswith("_"):
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return {name: query for name, query in found.items() if not query[0].__module__.endswith(".common")}
+    return {
+        name: (query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+        for name, query in all_queries().items()
+    }
+
+
+def stored_files(folder):
+    """Every file under a folder with its size and time of change."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
+
+
+class Crash(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def crash_at_commit(number):
+    """Fail the given commit to a stored table, counted from 1, after its data files have been written."""
+    create, commits = Location.create, itertools.count(1)
+
+    def failing_create(location, content=b""):
+        if "/_committed/" in location.path and next(commits) == number:
+            raise Crash
+        create(location, content)
+
+    with mock.patch.object(Location, "create", failing_create):
+        yield
 
 
 def final_plan(result):
-    """The physical plan as it was executed."""
+    """The physical plan as it was executed, without the plans that adaptive execution replaced."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skip_from_column = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        column = len(line) - len(line.lstrip(" :+-"))
+        if skip_from_column is None or column < skip_from_column:
+            skip_from_column = column if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
