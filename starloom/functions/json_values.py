@@ -1,7 +1,7 @@
 """Strict parsing of JSON text, and tests on the parsed values.
 
 Spark's parsers stop after the first value and so accept ``{"a": 1} junk``. To notice what follows, the text is parsed
-as the first element of a list whose second and last element is an end mark.
+as the first element of a list whose second and last element is a null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "
 
 
 def _with_end_mark(text: str) -> Column:
-    return F.concat(F.lit("["), F.col(text), F.lit(',{"_end":true}]'))
+    return F.concat(F.lit("["), F.col(text), F.lit(",null]"))
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -25,20 +25,18 @@ def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> Dat
     A value of the wrong type becomes null and leaves the other fields intact. String fields take other values as
     their JSON text.
     """
-    elements = F.from_json(_with_end_mark(text), f"array<struct<{schema}, _end boolean>>", _STANDARD_JSON_ONLY)
+    elements = F.from_json(_with_end_mark(text), f"array<struct<{schema}>>", _STANDARD_JSON_ONLY)
     parsed = F.col(name)
-    complete = (F.size(parsed) == 2) & F.get(parsed, 1)["_end"]
-    value = F.when(complete, F.get(parsed, 0)).dropFields("_end")
-    return frame.withColumn(name, _evaluated_once(elements)).withColumn(name, value)
+    complete = (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
+    return frame.withColumn(name, _evaluated_once(elements)).withColumn(name, F.when(complete, F.get(parsed, 0)))
 
 
 def with_json_value(frame: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant ``name``: the column ``text`` parsed, or null unless it is exactly one JSON value."""
-    parsed = F.col(name)
-    complete = F.try_variant_get(parsed, "$[1]._end", "boolean") & value_at(parsed, "$[2]").isNull()
-    return frame.withColumn(name, _evaluated_once(F.try_parse_json(_with_end_mark(text)))).withColumn(
-        name, F.when(complete, value_at(parsed, "$[0]"))
-    )
+    elements = F.try_parse_json(_with_end_mark(text))
+    first, second, third = (value_at(F.col(name), f"$[{index}]") for index in range(3))
+    complete = F.is_variant_null(second) & third.isNull()
+    return frame.withColumn(name, _evaluated_once(elements)).withColumn(name, F.when(complete, first))
 
 
 def value_at(value: Column, path: str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.prepare import clean_reviews
 from starloom.operators.products import product_scorecard
 from starloom.operators.rankings import product_scores
+from starloom.schemas import review_fields
 from starloom.sources.report_store import ReportStore
 from starloom.sources.reviews import read_reviews
 from starloom.sources.stored_table import StoredTable
@@ -24,8 +25,8 @@ def run_product_scores(
     The input schema and the leading rows are printed. The preview comes from the stored table, so the input is read
     once.
     """
-    raw = read_reviews(spark, input_path, input_format)
-    raw.printSchema()
+    read_reviews(spark, input_path, input_format).printSchema()
+    raw = read_reviews(spark, input_path, input_format, review_fields("asin", "overall"))
     store = ReportStore(spark, output_dir)
     store.score_table.replace(product_scores(clean_reviews(raw)))
     store.read_product_scores(preview_rows).show(preview_rows, truncate=False)

@@ -9,20 +9,21 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.prepare import prepare_reviews
 from starloom.operators.rankings import product_totals
 from starloom.operators.words import banded_texts, word_frequencies
 from starloom.plans.scratch import cached
 from starloom.reports import STANDARD_REPORTS, Report, report_named
+from starloom.schemas import review_fields
 from starloom.sources.files import Location
 from starloom.sources.report_store import ReportStore
 from starloom.sources.reviews import read_reviews
 
 logger = logging.getLogger(__name__)
 
-# Of all reports, only the word lists need any of these.
-_UNCACHED_COLUMNS = ("reviewText", "summary", "helpful", "reviewTime_unix")
+_REPORTED_FIELDS = review_fields("asin", "reviewerID", "overall", "reviewText", "unixReviewTime", "verified", "vote")
 _CONCURRENT_REPORTS = 8
 
 
@@ -84,13 +85,16 @@ def run_reports(
     store: ReportStore,
     names: Sequence[str] = STANDARD_REPORTS,
     resume: bool = False,
+    cache_input: bool = False,
     on_stored: Callable[[str], None] | None = None,
 ) -> RunSummary:
     """Compute the named reports from prepared reviews and publish them in that order, replacing earlier versions.
 
     With ``resume``, reports that a stopped run completed are left untouched. ``on_stored`` hears of each published one.
 
-    The input is read twice, however many reports there are: once for the narrow columns and once to count words.
+    Product totals and word counts are computed once for all reports that need them. From a columnar table, each other
+    report reads just its columns. For a row format such as JSON, set ``cache_input``: the input is then read twice in
+    all, once to count words and once to cache everything but the texts.
     """
     progress = Progress(store)
     reports = [report for report in _selected(names) if not (resume and report.name in progress.complete)]
@@ -100,9 +104,9 @@ def run_reports(
     with ExitStack() as stack:
         drafts = stack.enter_context(store.drafts())
         progress.begin_run([report.name for report in reports], drafts)
-        facts = stack.enter_context(cached(reviews.drop(*_UNCACHED_COLUMNS)))
+        facts = stack.enter_context(cached(reviews.drop("reviewText", "reviewTime_unix"))) if cache_input else reviews
         # Spark finds this aggregate inside each of the product rankings and reads it from the cache.
-        stack.enter_context(cached(product_totals(facts)))
+        totals = stack.enter_context(cached(product_totals(facts)))
         frequencies = stack.enter_context(cached(word_frequencies(banded_texts(reviews), "band")))
         pool = stack.enter_context(_report_threads())
 
@@ -112,7 +116,7 @@ def run_reports(
             return pool.submit(in_callers_job_group(lambda: store.draft(report.name, report.compute(rows), drafts)))
 
         files = {report.name: start(report) for report in reports if report.from_words}
-        review_count = facts.count()
+        review_count = totals.agg(F.zeroifnull(F.sum("review_count"))).first()[0]
         logger.info("%d reviews after cleaning", review_count)
         files |= {report.name: start(report) for report in reports if not report.from_words}
 
@@ -134,5 +138,5 @@ def run_full_analysis(
     input_format: str = "json",
 ) -> RunSummary:
     """Read raw reviews, clean them and store the reports as CSV files in ``output_dir``."""
-    reviews = prepare_reviews(read_reviews(spark, input_path, input_format))
-    return run_reports(reviews, ReportStore(spark, output_dir), names, resume)
+    reviews = prepare_reviews(read_reviews(spark, input_path, input_format, _REPORTED_FIELDS))
+    return run_reports(reviews, ReportStore(spark, output_dir), names, resume, cache_input=input_format == "json")

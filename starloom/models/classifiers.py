@@ -13,7 +13,8 @@ from starloom.functions.ratings import is_negative, is_positive
 from starloom.functions.text import word_pairs, words
 from starloom.functions.votes import has_votes
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, classification_quality, report_quality, split_by_time
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import cached, materialize
+from starloom.plans.sizes import on_all_cores
 
 _HASHED_TERMS = 2**18
 _MAX_ITERATIONS = 20
@@ -32,13 +33,14 @@ class ReviewClassifier:
         examples = self.labelled(reviews)
         # One blank example of each label acts as a prior and keeps the fit defined if a label never occurs.
         prior = reviews.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
-        examples = self.featured(examples.unionByName(prior, allowMissingColumns=True))
+        examples = on_all_cores(examples.unionByName(prior, allowMissingColumns=True))
         learner = LogisticRegression(family="binomial", maxIter=_MAX_ITERATIONS, tol=1e-4, regParam=self.regularization)
-        learner.fit(examples.select("label", "features")).save(model_path)
+        with cached(self.featured(examples).select("label", "features")) as points:
+            learner.fit(points).save(model_path)
 
     def score(self, reviews: DataFrame, model_path: str) -> DataFrame:
         """Add the ``score`` that a stored model gives each review: its chance of label 1."""
-        scored = LogisticRegressionModel.load(model_path).transform(self.featured(reviews))
+        scored = LogisticRegressionModel.load(model_path).transform(self.featured(on_all_cores(reviews)))
         return scored.select(*reviews.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
     def evaluate(self, reviews: DataFrame, folder: str, first_test_year: int = FIRST_TEST_YEAR) -> Evaluation:

@@ -14,12 +14,13 @@ from starloom.operators.affinity import similar_products
 from starloom.operators.reviewers import signed
 from starloom.plans.ranking import rank_all, top_per_group
 from starloom.plans.scratch import materialize
-from starloom.plans.skew import hot_keys, lookup
+from starloom.plans.skew import hot_keys, lookup, without_keys
 from starloom.sources.stored_table import StoredTable
 
 RECOMMENDATION_SCHEMA = "reviewerID string, rank int, asin string, score double"
 LIST_LENGTH = 10
 
+_NEIGHBOURS = 10
 _NEIGHBOUR_WEIGHT = 0.1
 # Shares among a product's reviewers are estimated as if it had so many more, which discounts chance overlaps.
 _AUDIENCE_DAMPING = 10
@@ -28,101 +29,107 @@ _PLACES_PER_CHUNK = 1_000
 
 def recommend(reviews: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For every reviewer, the ``limit`` best products among those they have not reviewed."""
-    seen, popularity = _history(reviews)
-    return _best(_candidates(seen, popularity, limit), limit)
+    return _lists(*_history(reviews), limit)
 
 
 def evaluate(
     reviews: DataFrame, folder: str, first_test_year: int = FIRST_TEST_YEAR, limit: int = LIST_LENGTH
 ) -> Evaluation:
-    """Store lists learned from the earlier reviews, and count how many hold a product that their reviewer later liked."""
-    training, test = split_by_time(signed(reviews), first_test_year)
-    seen, popularity = _history(training)
-    candidates = materialize(_candidates(seen, popularity, limit), "candidates")
+    """Store lists learned from the earlier reviews, and count those that hold a product their reviewer later liked."""
+    training, test = split_by_time(reviews, first_test_year)
+    owned, popularity = _history(training)
     table = StoredTable(reviews.sparkSession, f"{folder}/recommendations", RECOMMENDATION_SCHEMA)
-    table.replace(_best(candidates, limit))
-
-    liked = test.where(is_positive()).select("reviewerID", "asin").distinct()
-    new_likes = lookup(liked.exceptAll(seen), popularity.select("asin"), ["asin"], hot=hot_keys(test, ["asin"]))
-    most_popular = top_per_group(candidates, ["reviewerID"], [F.asc("place")], limit)
-    return report_quality(table.read(), _hit_rates(new_likes, seen, table.read(), most_popular), folder)
+    table.replace(_lists(owned, popularity, limit))
+    return report_quality(table.read(), _hit_rates(table.read(), test, owned, popularity, limit), folder)
 
 
 def _history(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who reviewed what, and each product's ``audience``, its ``share`` of all audiences and its ``place`` by them."""
+    """Who reviewed what, and each product's ``audience``, ``share`` of all audiences and ``place`` by popularity.
+
+    The first table also has the product's ``place`` and the number of ``products`` that the reviewer has reviewed.
+    """
     seen = materialize(signed(reviews).select("reviewerID", "asin").distinct(), "seen")
     audiences = seen.groupBy("asin").agg(F.count("*").alias("audience"))
     shares = audiences.withColumn("share", F.col("audience") / seen.agg(F.count("*")).scalar())
-    return seen, rank_all(shares, [F.desc("audience"), F.asc("asin")], "place")
+    popularity = materialize(rank_all(shares, [F.desc("audience"), F.asc("asin")], "place"), "popularity")
 
-
-def _candidates(seen: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
-    """The unseen products that could be in each reviewer's list, with their ``place`` and ``score``."""
     activity = seen.groupBy("reviewerID").agg(F.count("*").alias("products"))
-    neighbours = (
-        similar_products(seen, limit)
-        .join(popularity, "asin")
-        .select("asin", "similar_asin", (F.col("shared_reviewers") / (F.col("audience") + _AUDIENCE_DAMPING)).alias("pull"))
-    )
-    own = materialize(
-        lookup(
-            lookup(seen, activity, ["reviewerID"]),
-            popularity.select("asin", "place"),
-            ["asin"],
-            hot=hot_keys(popularity, ["asin"], "audience"),
-        ),
-        "own-products",
-    )
-    pulled = lookup(own, neighbours, ["asin"]).select(
-        "reviewerID", F.col("similar_asin").alias("asin"), (F.col("pull") / F.col("products")).alias("pull")
-    )
-    popular = lookup(_leading_places(own, limit), popularity.select("place", "asin"), ["place"]).drop("place")
-    unseen = materialize(
-        pulled.unionByName(popular, allowMissingColumns=True)
-        .unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy("reviewerID", "asin")
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("seen").alias("seen"))
-        .where(F.col("seen") == 0)
-        .drop("seen"),
-        "unseen",
+    owned = lookup(seen, activity, ["reviewerID"], hot=hot_keys(activity, ["reviewerID"], "products"))
+    owned = lookup(owned, popularity.select("asin", "place"), ["asin"], hot=hot_keys(popularity, ["asin"], "audience"))
+    return materialize(owned, "owned"), popularity
+
+
+def _lists(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
+    product = ["place", "asin", "share"]
+    pulled = lookup(owned.select("reviewerID", "products", F.col("asin").alias("own")), _neighbours(owned, popularity), ["own"])
+    candidates = (
+        pulled.select("reviewerID", *product, (F.col("pull") / F.col("products")).alias("pull"))
+        .unionByName(_popular_enough(owned, popularity.select(*product), limit), allowMissingColumns=True)
+        .unionByName(owned.select("reviewerID", "place", "asin", F.lit(True).alias("owned")), allowMissingColumns=True)
+        .groupBy("reviewerID", "place", "asin")
+        .agg(
+            ((1 - _NEIGHBOUR_WEIGHT) * F.max("share") + _NEIGHBOUR_WEIGHT * F.zeroifnull(F.sum("pull"))).alias("score"),
+            F.count("owned").alias("owned"),
+        )
+        .where(F.col("owned") == 0)
     )
-    score = (1 - _NEIGHBOUR_WEIGHT) * F.col("share") + _NEIGHBOUR_WEIGHT * F.col("pull")
-    return lookup(unseen, popularity, ["asin"]).select("reviewerID", "asin", "place", score.alias("score"))
+    best = top_per_group(candidates, ["reviewerID"], [F.desc("score"), F.asc("place")], limit)
+    return best.select("reviewerID", "rank", "asin", "score")
+
 
+def _neighbours(owned: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each product, as ``own``, its most similar products and the ``pull``, the share of its audience, of each."""
+    pull = F.col("shared_reviewers") / (F.col("audience") + _AUDIENCE_DAMPING)
+    pairs = similar_products(owned, _NEIGHBOURS).join(popularity, "asin")
+    pairs = materialize(pairs.select(F.col("asin").alias("own"), F.col("similar_asin").alias("asin"), pull.alias("pull")), "pulls")
+    return materialize(lookup(pairs, popularity.drop("audience"), ["asin"]), "neighbours")
 
-def _leading_places(own: DataFrame, limit: int) -> DataFrame:
-    """Per reviewer, enough leading places of the popularity ranking to hold ``limit`` products they have not reviewed.
 
-    That is ``limit`` places and one more for each own product that could be in the way. The places are listed in chunks,
-    which spreads those of a very active reviewer over many tasks.
+def _popular_enough(owned: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """Per reviewer, as many of the most popular products as it takes to include ``limit`` that they have not reviewed.
+
+    That is ``limit`` places and one more for each own product that could be in the way. The ranking is handed out in
+    chunks: a bounded first one, which is all that most reviewers need, and further ones that spread the long list of a
+    very active reviewer over many tasks.
     """
     in_the_way = F.count_if(F.col("place") <= F.col("products") + limit)
-    return (
-        own.groupBy("reviewerID")
-        .agg((in_the_way + limit).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.greatest("last", F.lit(1)), F.lit(_PLACES_PER_CHUNK))))
-        .repartition("reviewerID", "first")
-        .select(
-            "reviewerID",
-            F.explode(F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_CHUNK - 1))).alias("place"),
-        )
-    )
+    needs = owned.groupBy("reviewerID").agg((in_the_way + limit).alias("last"))
 
+    def places(chunks: DataFrame) -> DataFrame:
+        last = F.least("last", F.col("first") + _PLACES_PER_CHUNK - 1)
+        return chunks.select("reviewerID", F.explode(F.sequence("first", last)).alias("place"))
 
-def _best(candidates: DataFrame, limit: int) -> DataFrame:
-    best = top_per_group(candidates, ["reviewerID"], [F.desc("score"), F.asc("place")], limit)
-    return best.select("reviewerID", "rank", "asin", "score")
+    later_starts = F.sequence(F.lit(_PLACES_PER_CHUNK + 1), "last", F.lit(_PLACES_PER_CHUNK))
+    later_chunks = needs.where(F.col("last") > _PLACES_PER_CHUNK).withColumn("first", F.explode(later_starts))
+    first_chunk = F.broadcast(products.where(F.col("place") <= _PLACES_PER_CHUNK))
+    return (
+        places(needs.withColumn("first", F.lit(1)))
+        .join(first_chunk, "place")
+        .unionByName(lookup(places(later_chunks.repartition("reviewerID", "first")), products, ["place"]))
+    )
 
 
-def _hit_rates(new_likes: DataFrame, seen: DataFrame, lists: DataFrame, most_popular: DataFrame) -> Quality:
-    key = ["reviewerID", "asin"]
-    outcomes = new_likes
-    for name, listed in (("hit", lists), ("popularity_hit", most_popular)):
-        outcomes = outcomes.join(listed.select(*key, F.lit(1).alias(name)), key, "left")
-    per_reviewer = outcomes.groupBy("reviewerID").agg(*(F.max(name).alias(name) for name in ("hit", "popularity_hit")))
-    rates = per_reviewer.join(seen.select("reviewerID").distinct(), "reviewerID").agg(
-        F.count("*").alias("tested_reviewers"),
-        F.avg(F.zeroifnull("hit")).alias("hit_rate"),
-        F.avg(F.zeroifnull("popularity_hit")).alias("hit_rate_of_most_popular"),
+def _hit_rates(lists: DataFrame, test: DataFrame, owned: DataFrame, popularity: DataFrame, limit: int) -> Quality:
+    """The share of lists with a hit, over the known reviewers who later liked a known product that was new to them."""
+    pair = ["reviewerID", "asin"]
+    liked = signed(test).where(is_positive()).select(*pair).distinct()
+    known = lookup(liked, popularity.select("asin", "place"), ["asin"], hot=hot_keys(test, ["asin"]))
+    tested = (
+        without_keys(known, owned.select(*pair))
+        .join(lists.select(*pair, "rank"), pair, "left")
+        .groupBy("reviewerID")
+        .agg((F.count("rank") > 0).alias("hit"), F.min("place").alias("best_place"))
+    )
+    # In a list by popularity alone, a product moves up by one for each more popular product that its reviewer has.
+    rank_by_popularity = F.col("best_place") - F.count_if(F.col("place") < F.col("best_place"))
+    rates = (
+        lookup(owned.select("reviewerID", "place"), tested, ["reviewerID"])
+        .groupBy("reviewerID", "hit", "best_place")
+        .agg((rank_by_popularity <= limit).alias("popularity_hit"))
+        .agg(
+            F.count("*").alias("tested_reviewers"),
+            F.avg(F.col("hit").cast("int")).alias("hit_rate"),
+            F.avg(F.col("popularity_hit").cast("int")).alias("hit_rate_of_most_popular"),
+        )
     )
     return rates.first().asDict()

@@ -19,7 +19,7 @@ SIGNALS = {
     "deviation": "the rating is far from the product's mean",
     "burst": "the product got unusually many of this very rating that day",
     "unverified": "the purchase is known not to be verified",
-    "spree": "the author posted many reviews that day",
+    "spree": "the author reviewed many products that day",
     "one_sided": "the author has many reviews, all with the same rating",
     "throwaway": "the author was active on that day only",
 }
@@ -74,7 +74,9 @@ def _author_signals(ratings: DataFrame) -> DataFrame:
     return (
         signed(ratings)
         .groupBy("reviewerID", "day")
-        .agg(F.count("*").alias("count"), F.min("overall").alias("lowest"), F.max("overall").alias("highest"))
+        .agg(
+            F.count_distinct("asin").alias("count"), F.min("overall").alias("lowest"), F.max("overall").alias("highest")
+        )
         .select(
             "reviewerID",
             "day",

@@ -1,22 +1,22 @@
 """The themes that reviews discuss.
 
 Most words of a review are opinion or filler and are used alike for all products. Words about a subject are not: they
-gather in the reviews of some products. Those words are found first, in any language and without a stop list. Products
-are then clustered by them, and each review goes to the cluster that its own words fit best.
+gather in the reviews of some products. Those words are found first, without a stop list. Products are then clustered by
+them, and each review goes to the cluster that its own words fit best.
 """
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count
 from starloom.functions.text import words
 from starloom.plans.ranking import top
 from starloom.plans.scratch import cached, materialize
+from starloom.plans.sizes import on_all_cores
+from starloom.plans.skew import lookup
 
 _MAX_VOCABULARY = 5_000
 _MIN_MENTIONS = 3
@@ -24,7 +24,10 @@ _MIN_SHARE_OF_MENTIONS = 1e-4
 _MIN_CONCENTRATION = 1.5
 # A product's mentions are counted as if it had so many more, so that two copies of a short review prove nothing.
 _MENTION_DAMPING = 200
-_MAX_PRODUCT_WEIGHT = 20
+# Products count in the clustering by their number of different subject words, up to this many.
+_WELL_DESCRIBED = 20
+# K-means tends to split one theme and lump two others together. Asking for more clusters and merging avoids that.
+_CLUSTERS_PER_TOPIC = 3
 
 
 def review_topics(reviews: DataFrame, topics: int = 8, words_per_topic: int = 10, seed: int = 7) -> DataFrame:
@@ -32,25 +35,21 @@ def review_topics(reviews: DataFrame, topics: int = 8, words_per_topic: int = 10
 
     Reviews without any subject word, or without a text, make up a row whose ``topic`` is null.
     """
-    texts = reviews.select("asin", "overall", F.array_distinct(words(F.coalesce("reviewText", F.lit("")))).alias("words"))
-    mentions = materialize(texts.select("asin", F.explode("words").alias("word")).groupBy("asin", "word").count(), "words")
+    distinct_words = F.array_distinct(words(F.coalesce("reviewText", F.lit(""))))
+    texts = on_all_cores(reviews.select("asin", "overall", "reviewText")).withColumn("words", distinct_words)
+    mentions = texts.select("asin", F.explode("words").alias("word")).groupBy("asin", "word").count()
+    mentions = materialize(mentions, "mentions")
     vocabulary = subject_words(mentions, at_least=topics * words_per_topic)
 
-    topic, leading_words = F.lit(None).cast("int"), F.lit(None).cast("string")
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        with cached(vectorizer.transform(_product_documents(mentions, vocabulary)).drop("words")) as products:
-            learner = KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="weight", initSteps=5, tol=0.001)
-            centers = np.array(learner.fit(products).clusterCenters())
-        topic = _best_fit(vocabulary, centers)
-        labels = [" ".join(vocabulary[i] for i in np.argsort(-row)[:words_per_topic] if row[i] > 0) for row in centers]
-        leading_words = F.get(F.lit(labels), "topic")
+    with cached(_product_documents(mentions, vocabulary)) as products:
+        assigned, weights = _with_topics(texts, products, vocabulary, topics, seed)
+    labels = [" ".join(vocabulary[i] for i in np.argsort(-row)[:words_per_topic] if row[i] > 0) for row in weights]
     return (
-        texts.groupBy(topic.alias("topic"))
+        assigned.groupBy("topic")
         .agg(review_count(), F.avg("overall").alias("avg_rating"))
         .select(
             "topic",
-            leading_words.alias("leading_words"),
+            F.get(F.lit(labels), "topic").cast("string").alias("leading_words"),
             "review_count",
             (F.col("review_count") / F.sum("review_count").over(Window.partitionBy())).alias("review_share"),
             "avg_rating",
@@ -59,50 +58,71 @@ def review_topics(reviews: DataFrame, topics: int = 8, words_per_topic: int = 10
 
 
 def subject_words(mentions: DataFrame, at_least: int) -> list[str]:
-    """The common words that gather most in particular products, from each product's ``count`` of reviews per ``word``.
+    """The common words that gather most in particular products, from the ``count`` of reviews per product and word.
 
     A word's concentration is how much more often two reviews of one product both use it than chance would have them.
     """
     count, size = F.col("count").cast("double"), F.col("size")
-    sizes = mentions.groupBy("asin").agg(F.sum(count).alias("size"))
+    sizes = materialize(mentions.groupBy("asin").agg(F.sum(count).alias("size")), "product-sizes")
     total, chance = sizes.agg(F.sum(size), F.sum(size * size / (size + _MENTION_DAMPING))).first()
     if not total:
         return []
-    # A product has at most one row per word of the language, so a busy product is no hot key here.
     concentrations = (
-        mentions.join(sizes, "asin")
+        lookup(mentions, sizes, ["asin"])
         .groupBy("word")
         .agg(F.sum(count).alias("mentions"), F.sum(count * (count - 1) / (size + _MENTION_DAMPING)).alias("together"))
         .where(F.col("mentions") >= max(_MIN_MENTIONS, _MIN_SHARE_OF_MENTIONS * total))
         .select("word", (F.col("together") / (F.pow(F.col("mentions") / total, 2) * chance)).alias("concentration"))
     )
     leading = top(concentrations, [F.desc("concentration"), F.asc("word")], _MAX_VOCABULARY).collect()
-    return [row.word for place, row in enumerate(leading) if place < at_least or row.concentration >= _MIN_CONCENTRATION]
+    return [word for place, (word, value) in enumerate(leading) if place < at_least or value >= _MIN_CONCENTRATION]
 
 
 def _product_documents(mentions: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each product's subject words, repeated by the logarithm of their count. The vocabulary bounds the list."""
+    """Each product's ``subjects``, repeated by the logarithm of their count. The vocabulary bounds the list."""
     repeated = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
+    weight = F.pow(F.least(F.count("*"), F.lit(_WELL_DESCRIBED)), 2)
     return (
         mentions.where(F.col("word").isin(vocabulary))
         .groupBy("asin")
-        .agg(
-            F.flatten(F.collect_list(repeated)).alias("words"),
-            F.least(F.count("*"), F.lit(_MAX_PRODUCT_WEIGHT)).alias("weight"),
-        )
-        .withColumn("weight", F.pow("weight", 2))
+        .agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("subjects"), weight.alias("weight"))
     )
 
 
-def _best_fit(vocabulary: list[str], centers: np.ndarray) -> Column:
-    """The center with the greatest summed weight over a review's ``words``; null if none is in the vocabulary."""
-
-    @F.arrow_udf("int")
-    def best_fit(word_lists: pa.Array) -> pa.Array:
-        known = pc.index_in(pc.list_flatten(word_lists), pa.array(vocabulary))
-        reviews = pc.list_parent_indices(word_lists).filter(known.is_valid()).to_numpy()
-        fit = np.zeros((len(word_lists), len(centers)))
-        np.add.at(fit, reviews, centers.T[known.drop_null().to_numpy()])
-        return pa.array(fit.argmax(axis=1), pa.int32(), mask=fit.max(axis=1) == 0)
-
-    return best_fit("words")
+def _with_topics(
+    texts: DataFrame, products: DataFrame, vocabulary: list[str], topics: int, seed: int
+) -> tuple[DataFrame, list[np.ndarray]]:
+    """The texts with their ``topic``, and each topic's word weights. Products that do not differ have no topics."""
+    fingerprint = F.xxhash64(F.array_distinct("subjects"))
+    if not products.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        return texts.withColumn("topic", F.lit(None).cast("int")), []
+
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="subjects", outputCol="features")
+    learner = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, distanceMeasure="cosine", weightCol="weight", maxIter=8)
+    model = learner.fit(vectorizer.transform(products))
+    topic_of_cluster, weights = _merge_closest(model.clusterCenters(), model.summary.clusterSizes, topics)
+
+    # A text without subject words has no direction to measure. It is lent one, and its topic is then withheld.
+    measurable = (
+        texts.withColumn("subjects", F.filter("words", lambda word: word.isin(vocabulary)))
+        .withColumn("has_subject", F.size("subjects") > 0)
+        .withColumn("subjects", F.when(F.col("has_subject"), F.col("subjects")).otherwise(F.lit(vocabulary[:1])))
+    )
+    topic = F.when(F.col("has_subject"), F.get(F.lit(topic_of_cluster), "prediction"))
+    return model.transform(vectorizer.transform(measurable)).withColumn("topic", topic), weights
+
+
+def _merge_closest(centers: list[np.ndarray], sizes: list[int], topics: int) -> tuple[list[int], list[np.ndarray]]:
+    """Merge clusters, each time the two that lose the least cohesion. Return each one's topic, and the topics."""
+    sums = [center * size for center, size in zip(centers, sizes)]
+    topic_of_cluster = np.arange(len(sums))
+    while len(sums) > topics:
+        lengths = np.linalg.norm(sums, axis=1)
+        _, kept, merged = min(
+            (lengths[a] + lengths[b] - np.linalg.norm(sums[a] + sums[b]), a, b)
+            for b in range(len(sums))
+            for a in range(b)
+        )
+        sums[kept] = sums[kept] + sums.pop(merged)
+        topic_of_cluster = np.where(topic_of_cluster == merged, kept, topic_of_cluster - (topic_of_cluster > merged))
+    return topic_of_cluster.tolist(), sums

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starloom.functions.json_values import is_blank, is_object, json_kind, value_at, with_json_value
 from starloom.functions.ratings import review_count
 from starloom.plans.ranking import first_per_group
-from starloom.plans.skew import broadcast_if_short, without_keys
+from starloom.plans.sizes import broadcast_if_short
+from starloom.plans.skew import without_keys
 
 URL_PREFIX = "https://shop.example/dp/"
 NAME_COLUMNS = ["asin", "product_name", "url", "status"]

@@ -11,7 +11,8 @@ from starloom.functions.ratings import OUTLIER_STARS, difference_from
 from starloom.operators.rankings import RANKING_LENGTH, mean_of_totals, product_totals
 from starloom.operators.statistics import rating_histogram
 from starloom.plans.ranking import top
-from starloom.plans.skew import broadcast_if_short, hot_keys, lookup
+from starloom.plans.sizes import broadcast_if_short
+from starloom.plans.skew import hot_keys, lookup
 
 
 def highest_outlier_first() -> list[Column]:

@@ -7,7 +7,7 @@ from starloom.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM, is_negativ
 from starloom.functions.text import MIN_WORD_LENGTH, word_pairs, words
 from starloom.plans.ranking import top, top_per_group
 from starloom.plans.scratch import materialize
-from starloom.plans.skew import lookup
+from starloom.plans.skew import hot_keys, lookup
 
 WORD_LIST_LENGTH = 100
 
@@ -138,8 +138,9 @@ def product_keywords(reviews: DataFrame, limit: int = 5) -> DataFrame:
         .agg(F.count("*").alias("frequency")),
         "product-words",
     )
-    products = counts.where(F.col("word") == _EVERY_TEXT).agg(F.count("*")).scalar()
+    spread = materialize(counts.groupBy("word").agg(F.count("*").alias("product_count")), "word-spread")
+    products = spread.agg(F.max("product_count")).scalar()
     used = counts.where(F.col("word") != _EVERY_TEXT)
-    spread = used.groupBy("word").agg(F.count("*").alias("product_count"))
-    scored = lookup(used, spread, ["word"]).withColumn("tfidf", _tfidf("product_count", products))
+    scored = lookup(used, spread, ["word"], hot=hot_keys(spread, ["word"], "product_count"))
+    scored = scored.withColumn("tfidf", _tfidf("product_count", products))
     return _weightiest(scored, "asin", limit).select("asin", "rank", "word", "frequency", "product_count", "tfidf")

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.plans.sizes import MAX_BROADCAST_ROWS, fits_broadcast
+
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 4_096
-MAX_BROADCAST_ROWS = 50_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -51,10 +52,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
-    The rows of a hot key are spread over several slices, and only that key's table rows are repeated for each. Adaptive
-    execution cannot stand in for this: it does not split a join one of whose sides comes straight from an aggregate.
+    A small table is broadcast. Otherwise the rows of a hot key are spread over several slices, and only that key's
+    table rows are repeated for each. Adaptive execution cannot stand in for this: it does not split a join one of whose
+    sides comes straight from an aggregate.
+
     Pass ``hot``, for all or some of the keys, if ``hot_keys`` can be had more cheaply than from ``rows``.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows, keys) if hot is None else hot
     slices = F.col("_slices")
     # The input partition separates rows that are exact copies. It is the same when a lost task runs again.
@@ -63,11 +68,6 @@ def lookup(
     return spread.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
 
 
-def broadcast_if_short(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a frame known to have at most ``max_rows`` rows for broadcast, unless that is too many to be safe."""
-    return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame
-
-
 def without_keys(totals: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an aggregate whose key is not among the distinct ``keys``.
 

@@ -20,3 +20,9 @@ TABLES = {
     "product_names": PRODUCT_NAME,
     "product_catalog": CATALOG_ENTRY,
 }
+
+
+def review_fields(*names: str) -> str:
+    """The schema of some of a review's fields. JSON is parsed faster if the others are not asked for."""
+    types = dict(field.split() for field in REVIEW.split(","))
+    return ", ".join(f"{name} {types[name]}" for name in names)

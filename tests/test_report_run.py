@@ -55,7 +55,8 @@ def test_resuming_a_stopped_refresh_does_not_take_old_reports_for_done(spark, tm
 
 def test_a_run_frees_what_it_cached(spark, tmp_path):
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
-    run_reports(prepared(spark, [review(reviewText="words")]), ReportStore(spark, str(tmp_path)), NAMES)
+    reviews = prepared(spark, [review(reviewText="words")])
+    run_reports(reviews, ReportStore(spark, str(tmp_path)), NAMES, cache_input=True)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
