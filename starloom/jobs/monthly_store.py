@@ -10,7 +10,8 @@ from starloom.jobs.batches import batch_label
 from starloom.operators.activity import dated
 from starloom.operators.prepare import clean_reviews, deliveries_once
 from starloom.plans.scratch import cached
-from starloom.plans.skew import without_keys
+from starloom.plans.sizes import shuffle_partitions
+from starloom.plans.skew import hot_keys, sliced, without_keys
 from starloom.sources.stored_table import StoredTable
 
 _MONTH = ("year", "month")
@@ -31,8 +32,9 @@ def _report(reviews: DataFrame, refreshed: bool) -> DataFrame:
 
 
 def _laid_out(reviews: DataFrame) -> DataFrame:
-    """Gather small months into one task each and split large ones, so that files are neither tiny nor huge."""
-    return reviews.hint("rebalance", *_MONTH)
+    """Gather each small month in one task, to avoid tiny files, and spread a large one over many."""
+    slices = sliced(reviews, hot_keys(reviews, _MONTH))
+    return slices.repartition(shuffle_partitions(reviews), *_MONTH, "_slice").drop("_slice")
 
 
 class MonthlyStore:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.scratch import cached, materialize
+from starloom.plans.sizes import partitions_for
 from starloom.plans.skew import every_slice, hot_keys, one_slice, with_slices
 
 _ITERATIONS_PER_CUT = 2
@@ -44,7 +45,11 @@ def alternate(
     for side in (first, second):
         sliced = with_slices(sliced, hot_keys(edges, [side.key]), side.slices)
 
-    with cached(_laid_out(sliced, first, second)) as by_first, cached(_laid_out(sliced, second, first)) as by_second:
+    def laid_out(side: Side, other: Side) -> DataFrame:
+        rows = sliced.withColumn("_slice", one_slice(F.col(side.slices), other.key))
+        return rows.repartition(partitions_for(edges), side.key, "_slice").sortWithinPartitions(side.key, "_slice")
+
+    with cached(laid_out(first, second)) as by_first, cached(laid_out(second, first)) as by_second:
         # The planner sees how a cached table is partitioned only once it has been computed.
         by_first.unionByName(by_second).count()
         values = _gather(by_second.withColumn("value", F.lit(start)), first)
@@ -57,12 +62,6 @@ def alternate(
     return values.drop(first.slices), others.drop(second.slices)
 
 
-def _laid_out(edges: DataFrame, side: Side, other: Side) -> DataFrame:
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = edges.withColumn("_slice", one_slice(F.col(side.slices), other.key))
-    return sliced.repartition(partitions, side.key, "_slice").sortWithinPartitions(side.key, "_slice")
-
-
 def _send(values: DataFrame, side: Side, edges: DataFrame) -> DataFrame:
     per_slice = values.select(side.key, every_slice(F.col(side.slices)).alias("_slice"), "value")
     return edges.join(per_slice.hint("merge"), [side.key, "_slice"])

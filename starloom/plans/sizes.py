@@ -1,5 +1,7 @@
 """Choices that depend on how large a DataFrame is. They rest on file sizes or row bounds and run no job."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ MAX_BROADCAST_ROWS = 50_000
 
 # By default Spark cuts files into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_PARTITION_BYTES = 2**18
+_USUAL_PARTITION_BYTES = 32 * 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -24,6 +28,21 @@ def broadcast_if_short(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(frame: DataFrame) -> int:
+    """A partition count for places where adaptive execution may not choose one, such as streaming state.
+
+    Large data gets the session's setting. Small data gets fewer: enough for the cores, unless they would be tiny.
+    """
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    for_cores = min(cores, math.ceil(size / _SMALLEST_PARTITION_BYTES))
+    return min(shuffle_partitions(frame), max(2, for_cores, math.ceil(size / _USUAL_PARTITION_BYTES)))
+
+
 def on_all_cores(frame: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input that is too small to give every core a split. Others stay put."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

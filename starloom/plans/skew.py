@@ -47,6 +47,13 @@ def every_slice(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
+def sliced(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add each row's ``_slice``, which is 0 unless its key is among the ``hot_keys``."""
+    # The input partition separates rows that are exact copies. It is the same when a lost task runs again.
+    own_slice = one_slice(F.col("_slices"), F.spark_partition_id(), *rows.columns)
+    return with_slices(rows, hot).withColumn("_slice", own_slice).drop("_slices")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
@@ -61,11 +68,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows, keys) if hot is None else hot
-    slices = F.col("_slices")
-    # The input partition separates rows that are exact copies. It is the same when a lost task runs again.
-    spread = with_slices(rows, hot).withColumn("_slice", one_slice(slices, F.spark_partition_id(), *rows.columns))
-    repeated = with_slices(table, hot).withColumn("_slice", every_slice(slices))
-    return spread.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+    repeated = with_slices(table, hot).withColumn("_slice", every_slice(F.col("_slices"))).drop("_slices")
+    return sliced(rows, hot).join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 def without_keys(totals: DataFrame, keys: DataFrame) -> DataFrame:

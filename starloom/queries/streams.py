@@ -11,13 +11,11 @@ from starloom.streaming.alerts import NegativeSurges, RatingAlerts
 from starloom.streaming.ingest import ProductNames, ReviewIngest
 from starloom.streaming.job import StreamJob
 from starloom.streaming.ratings import CurrentRatings, DailyActivity, ProductScores
-from starloom.streaming.sources import replay
 from starloom.streaming.words import WordFrequency
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    stored = read_table(job.spark, data_dir, job.input_table)
-    return job.drain(replay(stored, job.input_table, f"{job.folder}/arrivals"))
+    return job.backfill(read_table(job.spark, data_dir, job.input_table))
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

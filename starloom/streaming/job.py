@@ -1,11 +1,16 @@
 """What all streaming jobs share: one folder for checkpoint and tables, and exactly-once storing of each batch."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.scratch import cached
+from starloom.plans.sizes import partitions_for, shuffle_partitions
+from starloom.streaming.sources import replay
+
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -34,21 +39,38 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
-        """Run a batch every ``interval`` or, without one, until the input that exists now is used up."""
+    def start(
+        self, stream: DataFrame, interval: str | None = "1 minute", partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch every ``interval`` or, without one, until the input that exists now is used up.
+
+        ``partitions`` replaces the session's shuffle partitions for this query. Its state keeps those of the first start.
+        """
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        # A query copies the session's settings as it starts, so the change is undone right away.
+        with _STARTING:
+            usual = shuffle_partitions(stream)
+            stream.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                stream.sparkSession.conf.set("spark.sql.shuffle.partitions", usual)
 
-    def drain(self, stream: DataFrame) -> DataFrame:
+    def drain(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all input that exists now and return the result."""
-        self.start(stream, interval=None).awaitTermination()
+        self.start(stream, None, partitions).awaitTermination()
         return self.read()
 
+    def backfill(self, stored: DataFrame) -> DataFrame:
+        """Replay stored rows of the input table through a new job, in several batches, and return the result."""
+        return self.drain(replay(stored, self.input_table, f"{self.folder}/arrivals"), partitions_for(stored))
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Computing a batch is what commits its state, so that must happen once even if every write is skipped.
         with cached(batch):

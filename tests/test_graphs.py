@@ -11,8 +11,9 @@ from tests.helpers import DAY, assert_rows, prepared, review, rows
 
 
 @pytest.fixture(autouse=True)
-def small_slices(monkeypatch):
-    """Treat keys as hot already at the size of these inputs."""
+def plans_for_large_data(monkeypatch, set_conf):
+    """Broadcast no table, and treat keys as hot already at the size of these inputs."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 25)
 
 

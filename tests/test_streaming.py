@@ -9,7 +9,7 @@ from starloom.sources.tables import read_table
 from starloom.streaming.alerts import NegativeSurges, RatingAlerts
 from starloom.streaming.ingest import ProductNames, ReviewIngest
 from starloom.streaming.ratings import CurrentRatings, DailyActivity, ProductScores
-from starloom.streaming.sources import read_stream, replay
+from starloom.streaming.sources import read_stream
 from starloom.streaming.words import WordFrequency
 from tests.helpers import DAY, assert_rows, connect, crash_at_commit, delivery, frame, rows
 from tests.odd_tables import odd_records, write_tables
@@ -74,10 +74,13 @@ def test_a_job_resumed_on_shuffled_input_gives_the_batch_result(spark, tmp_path,
         assert len(late_ids) == len(set(late_ids)) == sum(row[3] for row in rows(result))
 
 
-def test_a_replay_has_several_batches(spark, tmp_path, tables):
+def test_a_backfill_has_several_batches_and_state_to_fit_its_input(spark, tmp_path, tables, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "200")
     job = ProductScores(spark, str(tmp_path))
-    job.drain(replay(read_table(spark, tables, "review_feed"), "review_feed", str(tmp_path / "arrivals")))
+    job.backfill(read_table(spark, tables, "review_feed"))
     assert len(job.scores.parts()) >= 2
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
 
 
 def test_a_delivery_is_late_only_after_a_full_week(spark, tmp_path):
