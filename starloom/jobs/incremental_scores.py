@@ -29,8 +29,10 @@ class IncrementalScores:
 
     def apply(self, feed: DataFrame) -> None:
         """Count each delivery of a batch as one more review, unless it has been counted before."""
-        deliveries = deliveries_once(feed, "asin", "overall")
-        self.ledger.append(without_keys(deliveries, self.ledger.read().select("delivery_id")))
+        # Ids mostly rise, so their range lets the scan skip nearly all of the ledger.
+        lowest, highest = feed.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        known = self.ledger.read().where(F.col("delivery_id").between(lowest, highest)).select("delivery_id")
+        self.ledger.append(without_keys(deliveries_once(feed, "asin", "overall"), known))
         counted = {part.label for part in self.totals.parts()}
         for entry in self.ledger.parts():
             if entry.number not in counted:

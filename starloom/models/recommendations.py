@@ -61,16 +61,15 @@ def _history(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _lists(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
     product = ["place", "asin", "share"]
-    pulled = lookup(owned.select("reviewerID", "products", F.col("asin").alias("own")), _neighbours(owned, popularity), ["own"])
+    own_products = owned.select("reviewerID", "products", F.col("asin").alias("own"))
+    pulled = lookup(own_products, _neighbours(owned, popularity), ["own"])
+    score = (1 - _NEIGHBOUR_WEIGHT) * F.max("share") + _NEIGHBOUR_WEIGHT * F.zeroifnull(F.sum("pull"))
     candidates = (
         pulled.select("reviewerID", *product, (F.col("pull") / F.col("products")).alias("pull"))
         .unionByName(_popular_enough(owned, popularity.select(*product), limit), allowMissingColumns=True)
         .unionByName(owned.select("reviewerID", "place", "asin", F.lit(True).alias("owned")), allowMissingColumns=True)
         .groupBy("reviewerID", "place", "asin")
-        .agg(
-            ((1 - _NEIGHBOUR_WEIGHT) * F.max("share") + _NEIGHBOUR_WEIGHT * F.zeroifnull(F.sum("pull"))).alias("score"),
-            F.count("owned").alias("owned"),
-        )
+        .agg(score.alias("score"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     best = top_per_group(candidates, ["reviewerID"], [F.desc("score"), F.asc("place")], limit)
@@ -81,8 +80,8 @@ def _neighbours(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each product, as ``own``, its most similar products and the ``pull``, the share of its audience, of each."""
     pull = F.col("shared_reviewers") / (F.col("audience") + _AUDIENCE_DAMPING)
     pairs = similar_products(owned, _NEIGHBOURS).join(popularity, "asin")
-    pairs = materialize(pairs.select(F.col("asin").alias("own"), F.col("similar_asin").alias("asin"), pull.alias("pull")), "pulls")
-    return materialize(lookup(pairs, popularity.drop("audience"), ["asin"]), "neighbours")
+    pulls = materialize(pairs.select("asin", "similar_asin", pull).toDF("own", "asin", "pull"), "pulls")
+    return materialize(lookup(pulls, popularity.drop("audience"), ["asin"]), "neighbours")
 
 
 def _popular_enough(owned: DataFrame, products: DataFrame, limit: int) -> DataFrame:

@@ -13,6 +13,8 @@ from starloom.sources.stored_table import StoredTable
 COORDINATES = ("activity", "generosity", "verification", "wordiness")
 SEGMENT_SCHEMA = "segment int, reviewer_count bigint, " + ", ".join(f"{name} double" for name in COORDINATES)
 
+_ROUNDING_NOISE = 1e-12
+
 
 def reviewer_features(reviews: DataFrame) -> DataFrame:
     """Each reviewer's review count, mean rating, share of verified purchases and mean text length."""
@@ -29,10 +31,14 @@ def reviewer_features(reviews: DataFrame) -> DataFrame:
 
 
 def _coordinates(features: DataFrame) -> dict[str, Column]:
-    """The coordinates in which reviewers differ, scaled to mean 0 and variance 1. Long tails are taken as logarithms."""
+    """The coordinates in which reviewers differ, scaled to mean 0 and variance 1. Logarithms tame long tails."""
     values = (F.ln("review_count"), F.col("avg_rating"), F.col("verified_share"), F.log1p("avg_length"))
     moments = features.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
-    return {name: (value - mean) / spread for name, value, (mean, spread) in zip(COORDINATES, values, moments) if spread}
+    return {
+        name: (value - mean) / spread
+        for name, value, (mean, spread) in zip(COORDINATES, values, moments)
+        if spread and spread > _ROUNDING_NOISE
+    }
 
 
 def reviewer_segments(reviews: DataFrame, summary_path: str, segments: int = 5, seed: int = 7) -> DataFrame:

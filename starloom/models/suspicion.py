@@ -90,7 +90,8 @@ def _author_signals(ratings: DataFrame) -> DataFrame:
 def learn_surprises(levels: DataFrame) -> Surprises:
     """For each signal, the surprise of every level. One pass over the reviews gives a few dozen counts."""
     counts = {name: [0] * (_MAX_LEVEL + 1) for name in SIGNALS}
-    for name, level, count in levels.unpivot([], list(SIGNALS), "name", "level").groupBy("name", "level").count().collect():
+    histogram = levels.unpivot([], list(SIGNALS), "name", "level").groupBy("name", "level").count()
+    for name, level, count in histogram.collect():
         counts[name][level] = count
     return {
         name: [math.log((sum(per_level) + 1) / (sum(per_level[level:]) + 1)) for level in range(len(per_level))]
@@ -102,7 +103,9 @@ def score_levels(levels: DataFrame, surprises: Surprises) -> DataFrame:
     """Replace levels by their surprises, and add their sum as ``score`` and the greatest as ``main_signal``."""
     parts = {f"{name}_surprise": F.get(F.lit(surprises[name]), name) for name in SIGNALS}
     score = sum(F.col(part) for part in parts)
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("name")) for name in SIGNALS))
+    strongest = F.greatest(
+        *(F.struct(F.col(part).alias("size"), F.lit(name).alias("name")) for part, name in zip(parts, SIGNALS))
+    )
     return (
         levels.withColumns(parts)
         .withColumns({"score": score, "main_signal": F.when(score > 0, strongest["name"])})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_date, utc_day
 from starloom.functions.ratings import review_count, rounded_mean
+from starloom.plans.ranking import first_per_group
 
 
 def _activity_per(reviews: DataFrame, period: str) -> DataFrame:
@@ -94,6 +95,32 @@ def product_rating_history(reviews: DataFrame, recent_days: int = 90) -> DataFra
     )
 
 
+def rating_shifts(reviews: DataFrame, min_reviews: int = 10, min_shift: float = 1.0) -> DataFrame:
+    """Products whose mean rating changed by ``min_shift`` stars, as after a patch, and the first day of the new level.
+
+    A product's history is cut where two levels fit it best, by least squares, with ``min_reviews`` on either side.
+    """
+    product = Window.partitionBy("asin")
+    earlier = product.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    count_before, sum_before = F.sum("day_count").over(earlier), F.sum("rating_sum").over(earlier)
+    count_after = F.sum("day_count").over(product) - count_before
+    cuts = (
+        _product_days(reviews)
+        .select(
+            "asin",
+            F.date_from_unix_date("day").alias("shift_date"),
+            count_before.alias("count_before"),
+            (sum_before / count_before).alias("avg_before"),
+            count_after.alias("count_after"),
+            ((F.sum("rating_sum").over(product) - sum_before) / count_after).alias("avg_after"),
+        )
+        .where(F.least("count_before", "count_after") >= min_reviews)
+        .withColumn("shift", F.col("avg_after") - F.col("avg_before"))
+    )
+    fit = F.col("shift") * F.col("shift") * F.col("count_before") * F.col("count_after")
+    return first_per_group(cuts, ["asin"], [fit.desc(), F.asc("shift_date")]).where(F.abs("shift") >= min_shift)
+
+
 def review_bursts(reviews: DataFrame, min_reviews: int = 5, factor: int = 5, prior_days: int = 30) -> DataFrame:
     """Days on which a product got ``min_reviews`` reviews and ``factor`` times its daily mean of the days before.
 

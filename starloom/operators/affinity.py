@@ -24,7 +24,7 @@ _SIMILARITY_PLACES = 6
 
 
 def _audience_overlaps(reviews: DataFrame, min_shared: int, ordinary: int) -> tuple[DataFrame, DataFrame]:
-    """The blocks of products that share reviewers, and the ``group``, ``asin`` and ``audience`` size of their members."""
+    """The blocks of products that share reviewers, and their members' ``group``, ``asin`` and ``audience`` size."""
     audiences = signed(reviews).select(F.col("asin").alias("set"), F.col("reviewerID").alias("element")).distinct()
     audiences = materialize(audiences, "audiences")
     overlaps = overlap_join(audiences, min_shared, ordinary)
@@ -99,23 +99,20 @@ def product_families(
     # A product linked to any member of a group is linked to the one with the smallest audience, its anchor, and then
     # so are the two anchors. Links to anchors therefore connect the same products as all links do.
     anchors = materialize(first_per_group(members, ["group"], [F.asc("audience"), F.asc("asin")]), "anchors")
+    # The largest audience with which a product still overlaps enough with the other group's anchor.
     reach = F.floor(F.pow(F.col("shared") * (1 / min_overlap), 2) / F.col("other_audience"))
     toward = lookup(blocks, _as_other(anchors), ["other_group"]).select("group", "other_asin", reach.alias("reach"))
-    anchor_links = materialize(
-        lookup(toward.where(F.col("reach") >= min_shared), anchors, ["group"]).where(F.col("audience") <= F.col("reach")),
-        "anchor-links",
-    )
+    within_reach = F.col("audience") <= F.col("reach")
+    anchor_links = lookup(toward.where(F.col("reach") >= min_shared), anchors, ["group"]).where(within_reach)
+    anchor_links = materialize(anchor_links, "anchor-links")
     farthest = first_per_group(anchor_links.select(*toward.columns), ["group"], [F.desc("reach"), F.asc("other_asin")])
-    member_links = lookup(members, farthest, ["group"]).where(F.col("audience") <= F.col("reach"))
+    member_links = lookup(members, farthest, ["group"]).where(within_reach)
 
     links = anchor_links.select("asin", "other_asin").union(member_links.select("asin", "other_asin"))
     families = connected_components(links).withColumnRenamed("node", "asin")
-    return (
-        signed(reviews)
-        .select("asin")
-        .distinct()
-        .join(families, "asin", "left")
-        .select("asin", F.coalesce("component", "asin").alias("family_id"), F.nvl("size", F.lit(1)).alias("family_size"))
+    products = signed(reviews).select("asin").distinct()
+    return products.join(families, "asin", "left").select(
+        "asin", F.coalesce("component", "asin").alias("family_id"), F.coalesce("size", F.lit(1)).alias("family_size")
     )
 
 

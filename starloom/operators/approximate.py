@@ -12,20 +12,15 @@ from starloom.functions.text import words
 from starloom.operators.activity import dated
 from starloom.operators.reviewers import signed
 from starloom.operators.words import banded_texts
-from starloom.plans.skew import lookup
+from starloom.plans.skew import lookup, merge_group
 
 LENGTH_PERCENTS = (25, 50, 75, 90, 99)
 
-_MERGE_GROUPS = 256
 # A HyperLogLog sketch of 2**k registers has a standard error of 1.04 / 2**(k/2): 0.4% and 0.8%.
 _GLOBAL_REGISTER_BITS = 16
 _MONTHLY_REGISTER_BITS = 14
 
 
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
-
-
 def _distinct_sketch(register_bits: int, *columns: str) -> Column:
     """Sketch the values for which the last column is not null. They are hashed first, as sketches skip empty text."""
     return F.hll_sketch_agg(F.when(F.col(columns[-1]).isNotNull(), F.xxhash64(*columns)), register_bits)
@@ -40,7 +35,7 @@ def approx_global_statistics(reviews: DataFrame) -> DataFrame:
     counted = {"unique_products": ["asin"], "unique_reviewers": ["reviewerID"], "unique_pairs": ["asin", "reviewerID"]}
     sketches = (_distinct_sketch(_GLOBAL_REGISTER_BITS, *columns).alias(name) for name, columns in counted.items())
     return (
-        reviews.withColumn("merge_group", _merge_group())
+        reviews.withColumn("merge_group", merge_group())
         .groupBy("merge_group")
         .agg(review_count(), *sketches)
         .agg(
@@ -90,7 +85,7 @@ def approx_frequent_words(reviews: DataFrame, min_share: float = 0.002) -> DataF
     tracked, reportable = F.lit(round(20 / min_share)), F.lit(round(2 / min_share))
     sketches = (
         banded_texts(reviews)
-        .withColumn("merge_group", _merge_group())
+        .withColumn("merge_group", merge_group())
         .select("band", "merge_group", F.explode(words("reviewText")).alias("word"))
         .groupBy("band", "merge_group")
         .agg(

@@ -31,7 +31,8 @@ def _sum_over_product(value: Column | int) -> Column:
 
 def _with_product_mean(histogram: DataFrame) -> DataFrame:
     count = _sum_over_product(1)
-    return histogram.withColumns({"review_count": count, "game_avg_rating": _sum_over_product(F.col("overall")) / count})
+    mean = _sum_over_product(F.col("overall")) / count
+    return histogram.withColumns({"review_count": count, "game_avg_rating": mean})
 
 
 def far_from_mean(ratings: DataFrame, threshold: float = OUTLIER_STARS) -> DataFrame:

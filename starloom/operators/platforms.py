@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count
-from starloom.operators.rankings import MIN_REVIEWS, best_rated_first, rated_products
+from starloom.operators.rankings import MIN_REVIEWS, best_rated_first, product_totals, rated_products
 from starloom.operators.statistics import rating_histogram
 from starloom.plans.quantiles import QUARTILES, histogram_quantiles
 from starloom.plans.ranking import top_per_group
@@ -36,7 +36,8 @@ def top_rated_per_platform(
     reviews: DataFrame, catalog: DataFrame, min_reviews: int = MIN_REVIEWS, limit: int = 10
 ) -> DataFrame:
     """The best-rated products of each platform, with their catalog titles."""
-    listed = rated_products(reviews, min_reviews).join(catalog.where(F.col("platform").isNotNull()), "asin")
+    rated = rated_products(product_totals(reviews), min_reviews)
+    listed = rated.join(catalog.where(F.col("platform").isNotNull()), "asin")
     best = top_per_group(listed, ["platform"], best_rated_first(), limit)
     return best.select("platform", "rank", "asin", "title", "review_count", "avg_rating")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.ratings import review_count, rounded_mean
 from starloom.operators.activity import dated
 from starloom.operators.prepare import deliveries_once
+from starloom.plans.merges import add_up
 from starloom.plans.ranking import numbered, rank_all, top, top_per_group
 
 RANKING_LENGTH = 1_000
@@ -47,28 +48,25 @@ def mean_of_totals() -> Column:
     return F.try_divide("rating_sum", "review_count")
 
 
-def rated_products(reviews: DataFrame, min_reviews: int = 1) -> DataFrame:
-    """Review count and rounded mean rating of the products with at least ``min_reviews`` reviews."""
-    return (
-        product_totals(reviews)
-        .where(F.col("review_count") >= min_reviews)
-        .select("asin", "review_count", F.round(mean_of_totals(), 2).alias("avg_rating"))
-    )
+def rated_products(totals: DataFrame, min_reviews: int = 1) -> DataFrame:
+    """From product totals, the count and rounded mean rating of those with at least ``min_reviews`` reviews."""
+    enough = totals.where(F.col("review_count") >= min_reviews)
+    return enough.select("asin", "review_count", F.round(mean_of_totals(), 2).alias("avg_rating"))
 
 
 def top_reviewed_games(reviews: DataFrame, limit: int = RANKING_LENGTH) -> DataFrame:
     """The products with the most reviews."""
-    return top(rated_products(reviews), most_reviewed_first(), limit)
+    return top(rated_products(product_totals(reviews)), most_reviewed_first(), limit)
 
 
 def top_rated_games(reviews: DataFrame, min_reviews: int = MIN_REVIEWS, limit: int = RANKING_LENGTH) -> DataFrame:
     """The best-rated products among those with enough reviews."""
-    return top(rated_products(reviews, min_reviews), best_rated_first(), limit)
+    return top(rated_products(product_totals(reviews), min_reviews), best_rated_first(), limit)
 
 
 def worst_rated_games(reviews: DataFrame, min_reviews: int = MIN_REVIEWS, limit: int = RANKING_LENGTH) -> DataFrame:
     """The worst-rated products among those with enough reviews."""
-    return top(rated_products(reviews, min_reviews), worst_rated_first(), limit)
+    return top(rated_products(product_totals(reviews), min_reviews), worst_rated_first(), limit)
 
 
 def top_reviewers(reviews: DataFrame, limit: int = RANKING_LENGTH) -> DataFrame:
@@ -114,11 +112,12 @@ def ranking_movement(
 ) -> DataFrame:
     """Which products enter, leave, climb or fall in the best-rated ranking once each delivery counts as a review."""
 
-    def places(ratings: DataFrame, name: str) -> DataFrame:
-        return numbered(top_rated_games(ratings, min_reviews, limit), best_rated_first(), name).select("asin", name)
+    def places(totals: DataFrame, name: str) -> DataFrame:
+        ranking = top(rated_products(totals, min_reviews), best_rated_first(), limit)
+        return numbered(ranking, best_rated_first(), name).select("asin", name)
 
-    history = reviews.select("asin", "overall")
-    delivered = deliveries_once(feed, "asin", "overall").drop("delivery_id")
+    history = product_totals(reviews)
+    combined = add_up(history.unionByName(product_totals(deliveries_once(feed, "asin", "overall"))), ["asin"])
     before, after = F.col("rank_before"), F.col("rank_after")
     movement = (
         F.when(before.isNull(), "entered")
@@ -127,8 +126,5 @@ def ranking_movement(
         .when(after > before, "down")
         .otherwise("same")
     )
-    return (
-        places(history, "rank_before")
-        .join(places(history.unionByName(delivered), "rank_after"), "asin", "full")
-        .withColumn("movement", movement)
-    )
+    both = places(history, "rank_before").join(places(combined, "rank_after"), "asin", "full")
+    return both.withColumn("movement", movement)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count, rounded_mean, sample_variance
+from starloom.plans.merges import add_up
 from starloom.plans.quantiles import QUARTILES, histogram_quantiles
 
 
@@ -62,8 +63,11 @@ def rating_quartiles(reviews: DataFrame, by: str | None = None, with_total: bool
         total = F.zeroifnull(F.sum("count")).alias("review_count")
         return histogram_quantiles(histogram, keys, "overall", QUARTILES, total)
 
-    of_all = quartiles(rating_histogram(reviews), [])
     if by is None:
-        return of_all
-    per_value = quartiles(rating_histogram(reviews, by), [by])
-    return per_value.unionByName(of_all, allowMissingColumns=True) if with_total else per_value
+        return quartiles(rating_histogram(reviews), [])
+    histogram = rating_histogram(reviews, by)
+    per_value = quartiles(histogram, [by])
+    if not with_total:
+        return per_value
+    of_all = quartiles(add_up(histogram.drop(by), ["overall"]), [])
+    return per_value.unionByName(of_all, allowMissingColumns=True)

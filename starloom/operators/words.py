@@ -68,12 +68,13 @@ def negative_words_frequency(
 
 
 def word_polarity(reviews: DataFrame, min_frequency: int = 10) -> DataFrame:
-    """For every common word, how many times likelier it is in positive than in negative text, with add-one smoothing."""
+    """For every common word, how many times likelier it is in positive than in negative text. Add-one smoothed."""
 
     def in_band(band: str) -> Column:
         return F.sum(F.when(F.col("band") == band, F.col("frequency")).otherwise(0)).alias(f"{band}_count")
 
-    counts = word_frequencies(banded_texts(reviews), "band").groupBy("word").agg(in_band("positive"), in_band("negative"))
+    frequencies = word_frequencies(banded_texts(reviews), "band")
+    counts = frequencies.groupBy("word").agg(in_band("positive"), in_band("negative"))
 
     def likelihood(count: str) -> Column:
         return (F.col(count) + 1) / counts.agg(F.sum(count) + F.count("*")).scalar()

@@ -33,7 +33,7 @@ class Side:
 def alternate(
     edges: DataFrame, first: Side, second: Side, start: float, iterations: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Update ``first`` and then ``second``, whose values begin at ``start``, so many times. Return both ``value`` tables.
+    """Update ``first`` and then ``second``, which begins at ``start``, so many times. Return each side's ``value``.
 
     ``edges`` is read several times, so it should be stored. It is partitioned once for each side, with busy nodes cut
     into slices, and then stays in place: an update shuffles only node values and partial sums. The values are stored

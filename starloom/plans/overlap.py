@@ -58,7 +58,8 @@ def overlap_join(memberships: DataFrame, min_shared: int, lowest_tier_holders: i
         .withColumn("group", F.monotonically_increasing_id()),
         "groups",
     )
-    members = lookup(views, groups.select(*signature, "group"), signature, hot=hot_keys(groups, signature, "member_count"))
+    large_groups = hot_keys(groups, signature, "member_count")
+    members = lookup(views, groups.select(*signature, "group"), signature, hot=large_groups)
 
     between = materialize(_pair_groups(tiered, groups, min_shared), "blocks")
     mirrored = between.withColumnsRenamed({"group": "_", "other_group": "group"}).withColumnRenamed("_", "other_group")
@@ -107,9 +108,9 @@ def _views(tiered: DataFrame, min_shared: int) -> DataFrame:
 
 def _pair_groups(tiered: DataFrame, groups: DataFrame, min_shared: int) -> DataFrame:
     """The blocks between different groups, in one direction. A group's first set stands for all its members."""
-    spokesmen = groups.select(F.col("first_set").alias("set"), "group", F.col("tier").alias("group_tier"), "units_above")
+    first_sets = groups.selectExpr("first_set AS set", "group", "tier AS group_tier", "units_above")
     holdings = materialize(
-        lookup(tiered, spokesmen, ["set"]).where(F.col("tier") >= F.col("group_tier")).drop("set"), "holdings"
+        lookup(tiered, first_sets, ["set"]).where(F.col("tier") >= F.col("group_tier")).drop("set"), "holdings"
     )
     in_own_tier = F.col("tier") == F.col("group_tier")
     candidates = materialize(_candidates(holdings.where(in_own_tier), min_shared), "candidates")

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.plans.scratch import materialize
+from starloom.plans.sizes import input_bytes
+from starloom.plans.skew import merge_group
+
+ONE_MERGE_BYTES = 128 * 2**30
 
 Order = Sequence[Column]
 
@@ -16,8 +20,14 @@ def _check_limit(limit: int) -> None:
 
 
 def top(frame: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows. Every task keeps only its own first rows; nothing is sorted in full."""
+    """The first ``limit`` rows. Every task keeps only its own first rows, and one task merges those lists.
+
+    A very large input has too many tasks for that, so their lists are first merged in groups.
+    """
     _check_limit(limit)
+    if input_bytes(frame) > ONE_MERGE_BYTES:
+        grouped = frame.withColumn("_merge_group", merge_group())
+        frame = top_per_group(grouped, ["_merge_group"], order, limit, "_position").select(*frame.columns)
     return frame.orderBy(*order).limit(limit)
 
 
@@ -60,5 +70,6 @@ def rank_all(frame: DataFrame, order: Order, name: str = "rank") -> DataFrame:
     )
     # One row per shuffle partition, which bounds both the window and the broadcast.
     extents = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    shifts = extents.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_last_id")).alias("_shift"))
-    return ranges.join(F.broadcast(shifts), "_range").select(*frame.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    last_rank = F.sum("_rows").over(Window.orderBy("_range"))
+    shifts = F.broadcast(extents.select("_range", (last_rank - F.col("_last_id")).alias("_shift")))
+    return ranges.join(shifts, "_range").select(*frame.columns, (F.col("_id") + F.col("_shift")).alias(name))

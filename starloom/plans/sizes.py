@@ -13,14 +13,23 @@ _SMALLEST_PARTITION_BYTES = 2**18
 _USUAL_PARTITION_BYTES = 32 * 2**20
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size of ``frame``: that of its files for a scan, and far on the high side after a join."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files and tables that ``frame`` reads."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the optimizer's size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    That size is exact for a stored table and on the high side after a filter, aggregate or join.
+    """
+    size = _bytes(frame._jdf.queryExecution().optimizedPlan())
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_short(frame: DataFrame, max_rows: int) -> DataFrame:
@@ -38,7 +47,7 @@ def partitions_for(frame: DataFrame) -> int:
 
     Large data gets the session's setting. Small data gets fewer: enough for the cores, unless they would be tiny.
     """
-    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     for_cores = min(cores, math.ceil(size / _SMALLEST_PARTITION_BYTES))
     return min(shuffle_partitions(frame), max(2, for_cores, math.ceil(size / _USUAL_PARTITION_BYTES)))
 
@@ -46,4 +55,4 @@ def partitions_for(frame: DataFrame) -> int:
 def on_all_cores(frame: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input that is too small to give every core a split. Others stay put."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if estimated_bytes(frame) < cores * _SMALLEST_SPLIT_BYTES else frame
+    return frame.repartition(cores) if input_bytes(frame) < cores * _SMALLEST_SPLIT_BYTES else frame

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and merges that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,13 +9,19 @@ from starloom.plans.sizes import MAX_BROADCAST_ROWS, fits_broadcast
 
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 4_096
+MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """Sorts tasks into a fixed number of groups. Merging per group first spares one task a result from every other."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The keys that have too many rows for one task, each with the number of ``_slices`` to cut it into.
 
-    If ``rows`` is already aggregated, ``weight`` names its row count. The result has at most ``MAX_BROADCAST_ROWS`` rows and
-    may be broadcast. A key that misses the list holds less than one in ``MAX_BROADCAST_ROWS`` rows and is joined uncut.
+    If ``rows`` is already aggregated, ``weight`` names its row count. The list is cut off at ``MAX_BROADCAST_ROWS`` so
+    that it may be broadcast. A key beyond that holds less than one in as many rows, and is processed in one piece.
     """
     size = F.count("*") if weight is None else F.sum(weight)
     return (

@@ -79,6 +79,30 @@ WINDOW so_far AS (PARTITION BY asin ORDER BY review_date),
 """
 
 
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose mean rating rose or fell by a star or more, with the day on which it did."""
+    return activity.rating_shifts(prepared_reviews(spark, data_dir))
+
+
+RATING_SHIFTS_SQL = f"""
+WITH cuts AS (
+    SELECT asin, review_date AS shift_date, (sum(n) OVER earlier)::BIGINT AS count_before,
+           sum(total) OVER earlier / count_before AS avg_before, (sum(n) OVER later)::BIGINT AS count_after,
+           sum(total) OVER later / count_after AS avg_after, avg_after - avg_before AS shift
+    FROM {_PRODUCT_DAYS_SQL}
+    WINDOW earlier AS (PARTITION BY asin ORDER BY review_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           later AS (PARTITION BY asin ORDER BY review_date DESC)
+),
+best AS (
+    SELECT * FROM cuts WHERE count_before >= 10 AND count_after >= 10
+    QUALIFY row_number() OVER (
+        PARTITION BY asin ORDER BY shift * shift * count_before * count_after DESC, shift_date
+    ) = 1
+)
+SELECT * FROM best WHERE abs(shift) >= 1
+"""
+
+
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a product got at least five reviews and five times its daily mean of the 30 days before."""
     return activity.review_bursts(prepared_reviews(spark, data_dir))

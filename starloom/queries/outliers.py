@@ -25,6 +25,17 @@ WHERE abs(diff_from_avg) > 2 ORDER BY diff_from_avg DESC, asin, reviewerID NULLS
 """
 
 
+def largest_rating_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 outliers farthest from their product's mean, be they above or below it."""
+    return outliers.rating_outliers(prepared_reviews(spark, data_dir), by_magnitude=True)
+
+
+LARGEST_RATING_OUTLIERS_SQL = f"""
+SELECT asin, overall, game_avg_rating, diff_from_avg, reviewerID FROM {_BESIDE_PRODUCT_SQL} WHERE abs(diff_from_avg) > 2
+ORDER BY abs(diff_from_avg) DESC, diff_from_avg DESC, asin, reviewerID NULLS LAST, overall LIMIT 1000
+"""
+
+
 def outliers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of high and low rating outliers of every product that has any."""
     return outliers.outliers_per_product(prepared_reviews(spark, data_dir))

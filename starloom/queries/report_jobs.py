@@ -59,7 +59,8 @@ def _cells(store: ReportStore, name: str) -> DataFrame:
         value, nothing = F.col(field.name), F.lit(None)
         number, label = (value, nothing) if isinstance(field.dataType, NumericType) else (nothing, value)
         cells.append(F.struct(F.lit(field.name), number.cast("double"), label.cast("string")))
-    return rows.select("report", "position", F.inline(F.array(*cells)).alias("column_name", "number_value", "text_value"))
+    one_row_per_cell = F.inline(F.array(*cells)).alias("column_name", "number_value", "text_value")
+    return rows.select("report", "position", one_row_per_cell)
 
 
 def _cells_sql(name: str) -> str:

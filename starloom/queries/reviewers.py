@@ -34,6 +34,7 @@ WITH dated AS (
 )
 SELECT cohort_year, year, count(DISTINCT reviewerID) AS active_reviewers, count(*) AS review_count,
        avg(overall) AS avg_rating, active_reviewers / cohort_size AS retention
-FROM dated JOIN (SELECT cohort_year, count(DISTINCT reviewerID) AS cohort_size FROM dated GROUP BY 1) USING (cohort_year)
+FROM dated
+JOIN (SELECT cohort_year, count(DISTINCT reviewerID) AS cohort_size FROM dated GROUP BY 1) USING (cohort_year)
 GROUP BY cohort_year, year, cohort_size
 """

@@ -21,6 +21,17 @@ WHERE vote_count >= 5 ORDER BY vote_count DESC, asin, overall LIMIT 1000
 """
 
 
+def most_voted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 reviews with the most helpful votes, including votes written with a thousands separator."""
+    return votes.helpful_votes_analysis(prepared_reviews(spark, data_dir), parse_thousands=True)
+
+
+MOST_VOTED_REVIEWS_SQL = f"""
+SELECT asin, overall, {_vote_count_sql("replace(vote, ',', '')")} AS vote_count FROM {KEPT_REVIEWS_SQL}
+WHERE vote_count >= 5 ORDER BY vote_count DESC, asin, overall LIMIT 1000
+"""
+
+
 def most_helpful_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most helpful positive and most helpful negative review."""
     return votes.most_helpful_per_product(prepared_reviews(spark, data_dir))

@@ -19,8 +19,8 @@ _COUNT_AND_MEAN = "review_count bigint, avg_rating double"
 class Report:
     """A report of bounded size.
 
-    ``compute`` takes prepared reviews, whose texts it does not need, or, if ``from_words`` is set, word frequencies per band. A
-    report without ``compute`` needs more than reviews; it is not part of a standard run but is stored the same way.
+    ``compute`` takes word frequencies per band if ``from_words`` is set, and otherwise prepared reviews, whose texts it
+    does not need. A report without ``compute`` needs more than reviews, so it is not part of a standard run.
     """
 
     name: str

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit the library. Results are the same in any other session."""
+"""A Spark session with settings that suit the library. It works in any other session too."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A JSON object that repeats a key then takes the last value instead of counting as broken.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A report run or an iterative fit compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time to build a plan.

@@ -1,12 +1,16 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def _names(entries: Iterable) -> list[str]:
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 class Location:
     """A file or folder, addressed by a Hadoop path or URI."""
 
@@ -30,9 +34,11 @@ class Location:
 
     def names(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return _names(self._fs.listStatus(self._path)) if self.exists() else []
+
+    def names_matching(self, pattern: str) -> list[str]:
+        """Sorted names of those entries of this existing folder that match a glob pattern."""
+        return _names(self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
 
     def read_bytes(self, limit: int | None = None) -> bytes:
         """The content of a small file, or the first ``limit`` bytes of any file."""

@@ -23,7 +23,8 @@ class FileFormat:
         return spark.read.format(self.name).schema(schema).options(**self.read_options)
 
 
-_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+# Standard CSV: a quote is doubled, and no other character has a meaning inside quotes.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json", read_options={"mode": "FAILFAST"})

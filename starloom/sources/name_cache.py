@@ -16,10 +16,16 @@ def name_cache(spark: SparkSession, path: str) -> StoredTable:
 
 
 def read_product_names(spark: SparkSession, path: str) -> DataFrame:
-    """Read names from a name cache, from JSON Lines files or from a file that holds one, possibly indented, array."""
-    location = Location(spark, path)
+    """Read names from a name cache, or from a file or folder of JSON Lines or of JSON arrays, indented or not."""
+    cache = name_cache(spark, path)
+    if cache.exists():
+        return cache.read()
     reader = JSON_LINES.reader(spark, schemas.PRODUCT_NAME)
+    return reader.option("multiLine", _holds_arrays(Location(spark, path))).load(path)
+
+
+def _holds_arrays(location: Location) -> bool:
     if location.is_file():
-        is_array = location.read_bytes(_BYTES_TO_TELL_LAYOUT).lstrip().startswith(b"[")
-        return reader.option("multiLine", is_array).load(location.path)
-    return reader.load(name_cache(spark, path).folders() or location.path)
+        return location.read_bytes(_BYTES_TO_TELL_LAYOUT).lstrip().startswith(b"[")
+    visible = [name for name in location.names() if not name.startswith((".", "_"))]
+    return bool(visible) and _holds_arrays(location / visible[0])

@@ -25,6 +25,11 @@ class Part(NamedTuple):
     attempt: str
     label: str
 
+    @classmethod
+    def parse(cls, name: str) -> "Part":
+        """The part whose marker file has this name."""
+        return cls(*name.split("-", 3))
+
     @property
     def name(self) -> str:
         """The name of the part's marker file."""
@@ -52,18 +57,24 @@ class StoredTable:
         self.file_format = file_format
         self.partition_by = partition_by
         self._markers = Location(spark, f"{self.path}/_committed")
+        self._parts: list[Part] = []
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self.parts())
 
-    def has(self, label: str) -> bool:
+    def has(self, label: str | None) -> bool:
         """Whether a write with this label has been committed."""
         return any(part.label == label for part in self.parts())
 
     def parts(self) -> list[Part]:
         """All committed writes, oldest first."""
-        return [Part(*name.split("-", 3)) for name in self._markers.names()]
+        if not self._parts:
+            self._parts = [Part.parse(name) for name in self._markers.names()]
+        # A stream commits thousands of times, so only the markers that are new are fetched.
+        while self._parts and (names := self._markers.names_matching(f"{self._next_number()}-*")):
+            self._parts += map(Part.parse, names)
+        return list(self._parts)
 
     def current_parts(self) -> list[Part]:
         """The latest replacement and what was added after it."""
@@ -93,14 +104,15 @@ class StoredTable:
         """Add ``rows`` without touching stored files. False if the label is known."""
         return self._write(rows, "added", label)
 
+    def _next_number(self) -> str:
+        return f"{int(self._parts[-1].number) + 1 if self._parts else 1:010d}"
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> bool:
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
-        parts = self.parts()
-        if any(part.label == label for part in parts):
+        if self.has(label):
             return False
-        number = int(parts[-1].number) + 1 if parts else 1
-        part = Part(f"{number:010d}", kind, uuid.uuid4().hex[:8], label or "")
+        part = Part(self._next_number(), kind, uuid.uuid4().hex[:8], label or "")
         writer = self.file_format.writer(rows)
         (writer.partitionBy(*self.partition_by) if self.partition_by else writer).save(*self.folders([part]))
         (self._markers / part.name).create()

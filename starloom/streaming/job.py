@@ -44,7 +44,7 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Run a batch every ``interval`` or, without one, until the input that exists now is used up.
 
-        ``partitions`` replaces the session's shuffle partitions for this query. Its state keeps those of the first start.
+        ``partitions`` replaces the session's shuffle partitions for this query. State keeps those of its first start.
         """
         writer = (
             self.transform(stream)

@@ -55,9 +55,10 @@ def product_families(records):
 
 
 def reviewer_rings(records):
+    dated = [r for r in records if r.get("unixReviewTime") is not None]
     acts = {
-        who: {(r["asin"], r["overall"], r["unixReviewTime"] // DAY) for r in rows if r.get("unixReviewTime") is not None}
-        for who, rows in grouped(records, "reviewerID").items()
+        who: {(r["asin"], r["overall"], r["unixReviewTime"] // DAY) for r in rows}
+        for who, rows in grouped(dated, "reviewerID").items()
     }
     links = [(a, b) for a, b in permutations(acts, 2) if len({act[0] for act in acts[a] & acts[b]}) >= 3]
     return [(who, min(ring), len(ring), sum(a == who for a, _ in links)) for ring in components(links) for who in ring]
@@ -72,7 +73,8 @@ def _alternate(records, start, product_update, reviewer_update):
             for asin, rows in products.items()
         }
         of_reviewer = {
-            who: reviewer_update([(r["overall"], of_product[r["asin"]]) for r in rows]) for who, rows in reviewers.items()
+            who: reviewer_update([(r["overall"], of_product[r["asin"]]) for r in rows])
+            for who, rows in reviewers.items()
         }
     return [(asin, len(rows), fmean(r["overall"] for r in rows), of_product[asin]) for asin, rows in products.items()]
 

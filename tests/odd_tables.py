@@ -15,7 +15,7 @@ TIMES += [NEW_YEAR_2018 - days * DAY for days in (30, 31, 89, 90, 400, 400, 400)
 VOTES = [None, None, "4", "5", "12", "1,234", " 7 ", "+6", "5.7", "5.", "1e2", "n/a", "-3", "3000000000", "", "8\n"]
 HELPFUL = [None, [], [1], [0, 0], [2, 3], [3, 2], [None, 2], [1, 2, 3], [-1, 4]]
 PIECES = ["Great", "GAME", "not", "good", "well-made", "dañado", "null", "awful!", "a", "PS4", "限定版", "😀", "x" * 60]
-GAPS = [" "] * 6 + ["  ", "\t", "\n", "\x0b", "\x0c", "\r\n", "\xa0", "　", "."]
+GAPS = [" "] * 6 + ["  ", "\t", "\n", "\x0b", "\x0c", "\r\n", "\xa0", "\u3000", "."]
 
 BROKEN_LINES = [
     "",
@@ -74,19 +74,24 @@ def odd_records(seed=5):
     rng = random.Random(seed)
     reviews = [odd_review(rng) for _ in range(500)]
     lines = [json.dumps(odd_review(rng), ensure_ascii=rng.random() < 0.5) for _ in range(300)] + BROKEN_LINES * 2
-    feed = [{**delivery(number, hours=rng.choice([0, 1, 6, 24, 800, 1600])), **odd_review(rng)} for number in range(300)]
+    feed = [delivery(number, hours=rng.choice([0, 1, 6, 24, 800, 1600])) | odd_review(rng) for number in range(300)]
     feed += [delivery(1_000 + number, "SURGING", 1, hours=5 + number) for number in range(7)]
     ids = sorted({asin for asin in PRODUCTS if asin is not None})
-    responses = [response(number, rng.choice(ids[1:]), body, hours=rng.randrange(3)) for number, body in enumerate(BODIES)]
+    responses = [response(n, rng.choice(ids[1:]), body, hours=rng.randrange(3)) for n, body in enumerate(BODIES)]
     responses += [
         response(100 + number, rng.choice(ids), BODIES[-1], status, error)
         for number, (status, error) in enumerate([(404, None), (None, "connection"), (200, "other"), (None, None)])
     ]
-    cached = [(" Pádded,\n\"Name\" ", "success"), ("N/A - Título no encontrado", "success"), ("N/A - Error 500", "http_error_500")]
+    cached = [
+        (' Pádded,\n"Name" ', "success"),
+        ("N/A - Título no encontrado", "success"),
+        ("N/A - Error 500", "http_error_500"),
+    ]
     return {
         "reviews": reviews + rng.sample(reviews, 60),
         "review_lines": [
-            {"line_id": number, "file_name": f"export-{number % 3}", "raw_line": line} for number, line in enumerate(lines)
+            {"line_id": number, "file_name": f"export-{number % 3}", "raw_line": line}
+            for number, line in enumerate(lines)
         ],
         "review_feed": feed + rng.sample(feed, 80),
         "product_responses": responses,

@@ -45,9 +45,10 @@ def test_from_exports_to_named_rankings(run, data, tmp_path):
     run("reports", table, reports, "--input-format", "parquet", "--only", "top_reviewed_games")
     run("platforms", data / "reviews.json", data / "product_catalog.parquet", reports)
     assert run("show", reports) == ["top_reviewed_games", "platform_statistics"]
-    assert run("show", reports, "product_scores", "--limit", 1) == ['{"asin": "007", "review_count": 2, "avg_rating": 4.5}']
+    best_score = ("show", reports, "product_scores", "--limit", 1)
+    assert run(*best_score) == ['{"asin": "007", "review_count": 2, "avg_rating": 4.5}']
     run("scores", data / "reviews.json", reports)
-    assert run("show", reports, "product_scores", "--limit", 1) == ['{"asin": "007", "avg_score": 4.5, "review_count": 2}']
+    assert run(*best_score) == ['{"asin": "007", "avg_score": 4.5, "review_count": 2}']
     named = run("top-names", reports, data / "product_responses.parquet", tmp_path / "cache")
     assert [json.loads(line)["product_name"] for line in named] == ["Añejo", "Other"]
 
@@ -58,7 +59,8 @@ def test_maintaining_the_name_cache(spark, run, data, tmp_path):
     run("import-names", tmp_path / "old.json", cache)
     run("refresh-names", data / "reviews.json", responses, cache)
     run("retry-names", responses, cache)
-    assert_rows(read_product_names(spark, str(cache)).select("asin", "product_name"), [("007", "Añejo"), ("B", "Other")])
+    cached = read_product_names(spark, str(cache)).select("asin", "product_name")
+    assert_rows(cached, [("007", "Añejo"), ("B", "Other")])
 
 
 def test_following_the_feed(spark, run, data, tmp_path):

@@ -44,7 +44,7 @@ def test_reviewer_reach(spark, large_dir):
             WHERE platform IS NOT NULL AND reviewerID IS NOT NULL AND review_date IS NOT NULL
             GROUP BY platform, ROLLUP (year(review_date))""",
     )
-    found = {(platform, year): figures for platform, year, *figures in rows(estimates.approx_reviewer_reach(spark, large_dir))}
+    found = {(p, year): figures for p, year, *figures in rows(estimates.approx_reviewer_reach(spark, large_dir))}
     assert found == {(p, year): [count, pytest.approx(reach, rel=0.04, abs=2)] for p, year, count, reach in true}
 
 

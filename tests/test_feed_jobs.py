@@ -38,7 +38,7 @@ def test_merging_keeps_the_newest_version_through_stops_and_replays(spark, tmp_p
     def state():
         return current.read().select("reviewerID", "reviewText", "delivery_id", "action")
 
-    stored = [review("P", stars, who, unixReviewTime=100, reviewText=f"{stars} stars") for who in "ab" for stars in (2, 4)]
+    stored = [review("P", n, who, unixReviewTime=100, reviewText=f"{n} stars") for who in "ab" for n in (2, 4)]
     current.load_history(history(spark, *stored, review("P", 5, None)))
     edits = feed(
         spark,

@@ -17,14 +17,16 @@ def assert_maps(spark, column, expression, expected):
 
 
 def test_votes_are_read_leniently(spark):
-    numbers = {"12": 12, " 7 ": 7, "\x0b8\n": 8, "+6": 6, "-3": -3, "5.": 5, "5.7": 5, "007": 7, "2147483647": 2**31 - 1}
-    junk = dict.fromkeys([None, "", "n/a", "1,234", "1e2", "1_000", ".5", "2147483648", "\xa07", "７", "7 ", "1 2"])
+    numbers = {"12": 12, " 7 ": 7, "\x0b8\n": 8, "+6": 6, "-3": -3, "5.": 5, "5.7": 5, "007": 7}
+    numbers["2147483647"] = 2**31 - 1
+    junk = dict.fromkeys([None, "", "n/a", "1,234", "1e2", "1_000", ".5", "2147483648", "\xa07", "７", "7\u2028", "1 2"])
     assert_maps(spark, "vote string", votes.vote_count(), numbers | junk)
 
 
 def test_enough_votes_may_be_any_size(spark):
     enough = dict.fromkeys(["5", " 7 ", "1,234", "3000000000", "9" * 400], True)
-    assert_maps(spark, "vote string", votes.has_votes(), enough | dict.fromkeys([None, "", "4", "+6", "5.7", "8\n"], False))
+    not_enough = dict.fromkeys([None, "", "4", "+6", "5.7", "8\n"], False)
+    assert_maps(spark, "vote string", votes.has_votes(), enough | not_enough)
 
 
 WORDS = {
@@ -32,7 +34,7 @@ WORDS = {
     "dañado niño": ["daado"],
     "good\x0bgame\tplay\r\nmore": ["good", "game", "play", "more"],
     "good\xa0game": ["goodgame"],
-    "Kids": ["kids"],
+    "\u212aids": ["kids"],
     "  a ps4 ": [],
     "": [],
 }

@@ -33,7 +33,8 @@ def random_reviews(seed, products, reviewers, count):
     for account in range(12):
         records += [one(product, f"-copy{account}", 5, 0) for product in (0, 1, 2, long_tailed(products))]
     records += [one(product, f"-twice{who}", 1, day) for product in (3, 4) for day in (7, 8) for who in range(2)]
-    records += [review("", 5, ""), review("p0", 5, ""), review(None, 5, "u0"), review("p0", None, "u0"), review("p0", 5)]
+    records += [review("", 5, ""), review("p0", 5, "")]
+    records += [review(None, 5, "u0"), review("p0", None, "u0"), review("p0", 5)]
     return records + rng.sample(records, 30)
 
 
@@ -68,11 +69,12 @@ def test_an_overlap_of_exactly_a_fifth_links(spark):
 @pytest.mark.parametrize(("seed", "ordinary"), [(0, 2), (2, 3)])
 def test_reviewer_rings(spark, seed, ordinary):
     records = random_reviews(seed, products=40, reviewers=150, count=900)
-    assert_rows(affinity.reviewer_rings(prepared(spark, records), ordinary=ordinary), brute_force.reviewer_rings(records))
+    found = affinity.reviewer_rings(prepared(spark, records), ordinary=ordinary)
+    assert_rows(found, brute_force.reviewer_rings(records))
 
 
 def test_elements_that_every_set_holds_make_one_block(spark):
-    sets = spark.range(20_000).select(F.col("id").alias("set"), F.explode(F.array(F.lit(-1), F.lit(-2), "id")).alias("element"))
+    sets = spark.range(20_000).selectExpr("id AS set", "explode(array(-1, -2, id)) AS element")
     overlaps = overlap_join(sets, min_shared=2, lowest_tier_holders=16)
     assert [row[2:] for row in rows(overlaps.blocks)] == [(2, 0)]
     assert overlaps.members.count() == 20_000

@@ -45,7 +45,10 @@ def test_audit_quarantines_every_rejected_line_unchanged(spark, tmp_path):
 
 
 def test_a_mistyped_value_leaves_the_other_fields_intact(spark, tmp_path):
-    line = '{"helpful": [1, {"asin": "no"}], "asin": "\\u00d1 ", "verified": 1, "overall": 4, "unixReviewTime": 1.0, "vote": 12}'
+    line = (
+        '{"helpful": [1, {"asin": "no"}], "asin": "\\u00d1 ", "verified": 1, "overall": 4, '
+        '"unixReviewTime": 1.0, "vote": 12}'
+    )
     (tmp_path / "lines.json").write_text(line)
     assert rows(read_reviews(spark, str(tmp_path))) == [("Ñ ", None, 4.0, None, None, None, None, "12", None)]
 

@@ -44,7 +44,7 @@ def test_sentiment(spark, reviews, table, tmp_path):
 
     texts = ["An excellent game", "An excellent game", "A broken, awful game", "", None]
     unseen = prepared(spark, [review(f"P{stars}", stars, reviewText=text) for stars, text in enumerate(texts)])
-    scores = [row[0] for row in rows(classifiers.SENTIMENT.score(unseen, str(tmp_path / "model")).select("score"))]
+    scores = [row[-1] for row in rows(classifiers.SENTIMENT.score(unseen, str(tmp_path / "model")).orderBy("asin"))]
     assert scores[0] == scores[1] > scores[3] == scores[4] > scores[2]
 
 
@@ -132,7 +132,8 @@ def test_segments(spark, reviews, tmp_path):
 
 
 def test_reviewers_who_are_all_alike_share_a_segment(spark, tmp_path):
-    records = [review("P", 4, who, verified=True, reviewText="four") for who in "ab"] + [review("P", 2, who) for who in "ab"]
+    records = [review("P", 4, who, verified=True, reviewText="four") for who in "ab"]
+    records += [review("P", 2, who) for who in "ab"]
     found = segments.reviewer_segments(prepared(spark, [*records, review()]), str(tmp_path))
     assert sorted(rows(found)) == [("a", 2, 3.0, 0.5, 2.0, 0), ("b", 2, 3.0, 0.5, 2.0, 0)]
 
@@ -142,9 +143,9 @@ def test_planted_topics_are_recovered(spark):
     themes = {1: "engine track wheel brake", 3: "sword spell quest dragon", 5: "cable battery charger plug"}
     filler = "really great awful game would recommend".split()
     records = [
-        review(f"{stars}-{number % 8}", stars, reviewText=" ".join(rng.sample(theme.split(), 2) + rng.sample(filler, 3)))
+        review(f"{stars}-{n % 8}", stars, reviewText=" ".join(rng.sample(theme.split(), 2) + rng.sample(filler, 3)))
         for stars, theme in themes.items()
-        for number in range(300)
+        for n in range(300)
     ]
     records += [review(overall=2, reviewText=None), review(overall=4, reviewText="really great")] * 50
     found = rows(topics.review_topics(prepared(spark, records), topics=3, words_per_topic=4))

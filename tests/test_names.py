@@ -56,10 +56,12 @@ def test_every_kind_of_response_gets_its_label(spark):
 def test_names_are_imported_from_either_json_layout(spark, tmp_path, layout):
     expected = [("007", AWKWARD_NAME, "u", "success"), ("", "", "u", "no_details")]
     records = [dict(zip(names.NAME_COLUMNS, row)) for row in [("007", "N/A", "u", "connection_error"), *expected]]
-    text = json.dumps(records, indent=2, ensure_ascii=False) if layout == "array" else "\n".join(map(json.dumps, records))
-    (tmp_path / "names.json").write_text("\n" + text, encoding="utf-8")
+    texts = {"array": json.dumps(records, indent=2, ensure_ascii=False), "lines": "\n".join(map(json.dumps, records))}
+    file = tmp_path / "old" / "names.json"
+    file.parent.mkdir()
+    file.write_text("\n" + texts[layout], encoding="utf-8")
     cache = name_cache(spark, str(tmp_path / "cache"))
-    assert [jobs.import_names(cache, str(tmp_path / "names.json")) for _ in range(2)] == [2, 0]
+    assert [jobs.import_names(cache, str(path)) for path in (file.parent, file)] == [2, 0]
     assert_rows(read_product_names(spark, cache.path), expected)
     assert "Añejo" in "".join(part.read_text(encoding="utf-8") for part in (tmp_path / "cache").rglob("part-*"))
 

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import skew
+from starloom.plans import ranking, skew
 from starloom.plans.components import connected_components
 from starloom.plans.quantiles import QUARTILES, histogram_quantiles
-from starloom.plans.ranking import rank_all, top_per_group
+from starloom.plans.ranking import rank_all, top, top_per_group
 from starloom.queries.index import all_queries
 from tests.brute_force import components
 from tests.helpers import assert_rows, final_plan, rows
@@ -37,12 +37,21 @@ def test_a_lookup_spreads_copies_and_null_keys(skewed):
     facts, table = skewed
 
     def fullest_task(joined):
-        return max(count for _, count in rows(joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()))
+        per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        return max(count for _, count in rows(per_task))
 
     assert fullest_task(facts.join(table, "key", "left")) > 2_000
     assert fullest_task(skew.lookup(facts, table, ["key"], "left")) < 1_400
 
 
+def test_a_lookup_broadcasts_only_a_table_of_checked_size(skewed, set_conf):
+    facts, table = skewed
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    assert "hashpartitioning" not in final_plan(skew.lookup(facts, table, ["key"]))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1KB")
+    assert "SortMergeJoin" in final_plan(skew.lookup(facts, table, ["key"]))
+
+
 def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(skewed, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
     facts, table = skewed
@@ -57,6 +66,14 @@ def test_top_per_group(spark, limit):
     assert_rows(top_per_group(numbers, ["group"], [F.desc("id")], limit), expected)
 
 
+def test_the_top_of_a_very_large_input_is_merged_in_groups_first(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ONE_MERGE_BYTES", 1_000)
+    monkeypatch.setattr(skew, "MERGE_GROUPS", 3)
+    first = top(spark.range(1_000, numPartitions=20), [(F.col("id") % 100).desc(), F.asc("id")], 3)
+    assert rows(first) == [(99,), (199,), (299,)]
+    assert "WindowGroupLimit" in final_plan(first)
+
+
 def test_ranks_run_on_across_ranges(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = rank_all(spark.range(1_000).repartition(5), [F.desc("id")])
@@ -106,6 +123,12 @@ def test_texts_are_read_once(spark, data_dir, name):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("name", ["rating_quartiles", "ranking_movement"])
+def test_an_aggregate_that_is_used_twice_is_computed_once(spark, data_dir, name):
+    scans = [line for line in plan_of(spark, data_dir, name).splitlines() if "FileScan" in line]
+    assert sum("delivery_id" not in scan for scan in scans) == 1
+
+
 def test_missing_names_are_found_after_aggregating(spark, data_dir):
     plan = plan_of(spark, data_dir, "missing_product_names")
     assert plan.index("Join") < plan.index("HashAggregate")

@@ -1,12 +1,14 @@
 """The standard reports on an input small enough to work out by hand."""
 
+from datetime import date
+
 import pytest
 
 from starloom.jobs.report_run import run_full_analysis
-from starloom.operators import lengths, outliers, platforms, rankings, statistics, votes, words
+from starloom.operators import activity, lengths, outliers, platforms, rankings, statistics, votes, words
 from starloom.reports import STANDARD_REPORTS
 from starloom.sources.report_store import ReportStore
-from tests.helpers import assert_rows, prepared, review, rows
+from tests.helpers import DAY, assert_rows, prepared, review, rows
 
 # Made up for the test. The times are midnight UTC on Sunday 2017-01-01, Sunday 2017-12-31 and Monday 2018-01-01.
 LINES = """\
@@ -123,6 +125,13 @@ def test_equal_ratings_have_no_spread_shape_or_correlation(spark):
     assert rows(outliers.zscore_outliers(reviews)) == []
 
 
+def test_a_shift_is_dated_to_the_first_day_of_the_new_level(spark):
+    patched = [review("patched", 5 if day < 20 else 2, unixReviewTime=day * DAY) for day in range(35)]
+    steady = [review("steady", 1 + day % 5, unixReviewTime=day * DAY) for day in range(35)]
+    found = activity.rating_shifts(prepared(spark, patched + steady))
+    assert rows(found) == [("patched", date(1970, 1, 21), 20, 5.0, 15, 2.0, -3.0)]
+
+
 def test_quartiles_interpolate_between_neighbours(spark):
     reviews = prepared(spark, [review(overall=stars, summary="PC") for stars in (1, 2, 5, 5)] + [review("other", 3)])
     assert_rows(statistics.rating_quartiles(reviews), [(5, 2.0, 3.0, 5.0)])

@@ -1,4 +1,5 @@
 import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,8 @@ from starloom.sources.report_store import ReportNotStored, ReportStore
 from starloom.sources.stored_table import KeyedTable, StoredTable
 from tests.helpers import Crash, assert_rows, crash_at_commit, rows, stored_files
 
-AWKWARD_IDS = ["007", " padded ", "", None, "null", "NaN", "\\N", 'a,"b"', "a\nb", "a\r\nb", "\r", "#c", "ñ😀", "\\", '""', " "]
+AWKWARD_IDS = ["007", " padded ", "", None, "null", "NaN", "\\N", 'a,"b"']
+AWKWARD_IDS += ["a\nb", "a\r\nb", "\r", "#c", "ñ😀", "\\", '""', " "]
 COUNTS = "key string, count bigint"
 
 
@@ -29,6 +31,15 @@ def test_storing_a_report_changes_no_value(spark, tmp_path, format_name):
     assert rows(store.read("top_reviewers")) == ranking
 
 
+def test_any_text_survives_csv(spark, tmp_path):
+    rng = random.Random(8)
+    alphabet = [*map(chr, range(36)), ",", "\\", "'", "a", "\x7f", "\x85", "\u2028", "\ufeff", "😀"]
+    values = [("".join(rng.choices(alphabet, k=rng.randrange(5))), number) for number in range(5_000)]
+    table = StoredTable(spark, tmp_path, COUNTS, FORMATS["csv"])
+    table.replace(spark.createDataFrame(values, COUNTS))
+    assert_rows(table.read(), values)
+
+
 def test_a_report_is_one_ordered_standard_csv_file(spark, tmp_path):
     ReportStore(spark, str(tmp_path)).write("top_reviewers", reviewer_ranking(spark, AWKWARD_IDS)[1])
     assert [path.name for path in tmp_path.iterdir() if path.suffix != ".crc"] == ["top_reviewers.csv"]
@@ -112,7 +123,8 @@ def test_labels_are_checked_and_outlive_compaction(spark, tmp_path):
 
 
 def test_the_greatest_version_wins_and_flags_gather(spark):
-    versions = [("a", None, "oldest", True), ("a", 2, "newest", False), ("a", 1, "older", False), ("b", None, None, False)]
+    versions = [("a", None, "oldest", True), ("a", 2, "newest", False), ("a", 1, "older", False)]
+    versions += [("b", None, None, False)]
     merged = keep_greatest("version", flags=["flag"])(
         spark.createDataFrame(versions, "key string, version int, value string, flag boolean"), ["key"]
     )
