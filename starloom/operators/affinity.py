@@ -13,7 +13,7 @@ from starloom.operators.reviewers import signed
 from starloom.plans.components import connected_components
 from starloom.plans.overlap import overlap_join
 from starloom.plans.ranking import first_per_group, top_per_group
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import materialize, materialized
 from starloom.plans.skew import lookup
 
 # Up to these sizes, a reviewer's products and the authors of one product's equal ratings of a day are paired directly.
@@ -26,10 +26,10 @@ _SIMILARITY_PLACES = 6
 def _audience_overlaps(reviews: DataFrame, min_shared: int, ordinary: int) -> tuple[DataFrame, DataFrame]:
     """The blocks of products that share reviewers, and their members' ``group``, ``asin`` and ``audience`` size."""
     audiences = signed(reviews).select(F.col("asin").alias("set"), F.col("reviewerID").alias("element")).distinct()
-    audiences = materialize(audiences, "audiences")
-    overlaps = overlap_join(audiences, min_shared, ordinary)
-    sizes = audiences.groupBy("set").agg(F.count("*").alias("audience"))
-    return overlaps.blocks, materialize(overlaps.members.join(sizes, "set").withColumnRenamed("set", "asin"), "members")
+    with materialized(audiences, "audiences") as audiences:
+        overlaps = overlap_join(audiences, min_shared, ordinary)
+        members = overlaps.members.join(audiences.groupBy("set").agg(F.count("*").alias("audience")), "set")
+        return overlaps.blocks, materialize(members.withColumnRenamed("set", "asin"), "members")
 
 
 def _as_other(members: DataFrame) -> DataFrame:

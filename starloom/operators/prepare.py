@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_date, utc_instant
+from starloom.plans.skew import thin_copies
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
@@ -26,5 +27,6 @@ def prepare_reviews(raw: DataFrame) -> DataFrame:
 def deliveries_once(feed: DataFrame, *columns: str) -> DataFrame:
     """The cleaned deliveries of a batch or stream, each once however often it was sent, with only ``columns``."""
     deliveries = clean_reviews(feed).select("delivery_id", *columns)
-    # Copies are equal in every column. A stream remembers only ids; a batch is faster grouped by whole rows.
-    return deliveries.dropDuplicates(["delivery_id"]) if feed.isStreaming else deliveries.distinct()
+    if feed.isStreaming:
+        return thin_copies(deliveries, "delivery_id").dropDuplicates(["delivery_id"])
+    return deliveries.distinct()

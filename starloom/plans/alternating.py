@@ -54,7 +54,8 @@ def alternate(
         by_first.unionByName(by_second).count()
         values = _gather(by_second.withColumn("value", F.lit(start)), first)
         for done in range(1, iterations):
-            values = _gather(_send(_gather(_send(values, first, by_first), second), second, by_second), first)
+            others = _gather(_send(values, first, by_first), second)
+            values = _gather(_send(others, second, by_second), first)
             if done % _ITERATIONS_PER_CUT == 0 and done < iterations - 1:
                 values = materialize(values, "node-values")
         values = materialize(values, "node-values")

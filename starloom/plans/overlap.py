@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import materialize, materialized
 from starloom.plans.skew import every_slice, hot_keys, lookup, one_slice
 
 _TIER_GROWTH = 4
@@ -49,20 +49,20 @@ def overlap_join(memberships: DataFrame, min_shared: int, lowest_tier_holders: i
     ``memberships`` has distinct rows of ``set`` and ``element``. If it also has the column ``unit``, shared elements of
     the same unit count as one. ``lowest_tier_holders`` affects only the cost, not the overlaps.
     """
-    tiered = materialize(_with_tiers(memberships, lowest_tier_holders), "tiers")
-    views = materialize(_views(tiered, min_shared), "views")
     signature = ["tier", "units", "units_above", "digest_1", "digest_2"]
-    groups = materialize(
-        views.groupBy(*signature)
-        .agg(F.min("set").alias("first_set"), F.count("*").alias("member_count"))
-        .withColumn("group", F.monotonically_increasing_id()),
-        "groups",
-    )
+    with materialized(_with_tiers(memberships, lowest_tier_holders), "tiers") as tiered:
+        views = materialize(_views(tiered, min_shared), "views")
+        groups = materialize(
+            views.groupBy(*signature)
+            .agg(F.min("set").alias("first_set"), F.count("*").alias("member_count"))
+            .withColumn("group", F.monotonically_increasing_id()),
+            "groups",
+        )
+        between = _pair_groups(tiered, groups, min_shared)
+
     large_groups = hot_keys(groups, signature, "member_count")
     members = lookup(views, groups.select(*signature, "group"), signature, hot=large_groups)
-
-    between = materialize(_pair_groups(tiered, groups, min_shared), "blocks")
-    mirrored = between.withColumnsRenamed({"group": "_", "other_group": "group"}).withColumnRenamed("_", "other_group")
+    mirrored = between.select("other_group", "group", "shared", "shared_above").toDF(*between.columns)
     within = groups.where(F.col("member_count") > 1).select(
         "group",
         F.col("group").alias("other_group"),
@@ -109,25 +109,14 @@ def _views(tiered: DataFrame, min_shared: int) -> DataFrame:
 def _pair_groups(tiered: DataFrame, groups: DataFrame, min_shared: int) -> DataFrame:
     """The blocks between different groups, in one direction. A group's first set stands for all its members."""
     first_sets = groups.selectExpr("first_set AS set", "group", "tier AS group_tier", "units_above")
-    holdings = materialize(
-        lookup(tiered, first_sets, ["set"]).where(F.col("tier") >= F.col("group_tier")).drop("set"), "holdings"
-    )
+    holdings = lookup(tiered, first_sets, ["set"]).where(F.col("tier") >= F.col("group_tier")).drop("set")
     in_own_tier = F.col("tier") == F.col("group_tier")
-    candidates = materialize(_candidates(holdings.where(in_own_tier), min_shared), "candidates")
-
-    # Only the group with fewer elements above is spelled out; the other is probed for each of them.
-    pair = ["group", "other_group"]
-    above = holdings.where(~in_own_tier).drop("holders", "tier", "group_tier", "units_above")
-    open_pairs = candidates.where(F.col("units_above") > 0).select(*pair)
-    others = above.select(F.col("group").alias("other_group"), "element")
-    probes = lookup(open_pairs, above, ["group"])
-    found = lookup(probes, others, others.columns, hot=hot_keys(open_pairs, ["other_group"]))
-    return (
-        candidates.join(found.groupBy(*pair).agg(_units(found).alias("found")), pair, "left")
-        .withColumn("shared_above", F.zeroifnull("found"))
-        .select(*pair, (F.col("shared_in_tier") + F.col("shared_above")).alias("shared"), "shared_above")
-        .where(F.col("shared") >= min_shared)
-    )
+    with (
+        materialized(holdings, "holdings") as holdings,
+        materialized(_candidates(holdings.where(in_own_tier), min_shared), "candidates") as candidates,
+    ):
+        blocks = _with_tiers_above(candidates, holdings.where(~in_own_tier))
+        return materialize(blocks.where(F.col("shared") >= min_shared), "blocks")
 
 
 def _candidates(holdings: DataFrame, min_shared: int) -> DataFrame:
@@ -148,3 +137,17 @@ def _candidates(holdings: DataFrame, min_shared: int) -> DataFrame:
         .agg(_units(holdings).alias("shared_in_tier"))
         .where(F.col("shared_in_tier") + above >= min_shared)
     )
+
+
+def _with_tiers_above(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Count what each pair shares in higher tiers. The first group has fewer elements there, so it probes the other."""
+    pair = ["group", "other_group"]
+    open_pairs = candidates.where(F.col("units_above") > 0).select(*pair)
+    others = holdings.select(F.col("group").alias("other_group"), "element")
+    probes = lookup(open_pairs, holdings.drop("holders", "tier", "group_tier", "units_above"), ["group"])
+    found = lookup(probes, others, others.columns, hot=hot_keys(open_pairs, ["other_group"]))
+    return (
+        candidates.join(found.groupBy(*pair).agg(_units(found).alias("found")), pair, "left")
+        .withColumn("shared_above", F.zeroifnull("found"))
+        .select(*pair, (F.col("shared_in_tier") + F.col("shared_above")).alias("shared"), "shared_above")
+    )

@@ -26,15 +26,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _shared_folder(spark).session_folder(f"starloom-{purpose}").path
 
 
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once, into a scratch table, and continue from there.
 
     This cuts the lineage like ``checkpoint()``. Being Parquet, the table is also compressed, can be read column by
     column and gives the optimizer its true size.
     """
-    path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stored(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that no result depends on once the block ends. It is removed then."""
+    with _shared_folder(frame.sparkSession).temporary_folder(f"starloom-{purpose}") as folder:
+        yield _stored(frame, f"{folder.path}/rows")
 
 
 @contextmanager

@@ -1,7 +1,9 @@
 """Joins and merges that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,20 @@ def lookup(
     return sliced(rows, hot).join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the copies that lie close together in a task's input, where rows with equal integer ids are copies.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all reach one task.
+    """
+
+    # Defined here so that it travels with the task and executors need not have this package installed.
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 def without_keys(totals: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an aggregate whose key is not among the distinct ``keys``.
 

@@ -8,6 +8,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Streams remember every delivery id, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that repeats a key then takes the last value instead of counting as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A report run or an iterative fit compiles more stages than the default cache of 100 holds.

@@ -1,7 +1,7 @@
 """Rating figures kept current from the review feed.
 
-A delivery may be sent again after any delay, so the ids seen are kept in state without a watermark. On a cluster, use
-Spark's RocksDB state store for them.
+A delivery may be sent again after any delay, so the ids seen are kept in state without a watermark. The library's own
+session keeps that state in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,17 +5,21 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
+from starloom.plans.sizes import partitions_for
 from starloom.sources.files import Location
 
+FILES_PER_BATCH = 1_000
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder in which Parquet files of an input table arrive, under that table's declared schema."""
     reader = spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
 def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream stored rows of an input table in about ``batches`` batches, as for a backfill, by way of a new folder."""
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    """Stream stored rows of an input table by way of a new folder, in ``batches`` batches or, if large, in more."""
+    rows_per_file = math.ceil(rows.count() / (batches * partitions_for(rows)))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = sum(name.startswith("part-") for name in Location(rows.sparkSession, folder).names())
-    return read_stream(rows.sparkSession, folder, table, max(1, math.ceil(files / batches)))
+    return read_stream(rows.sparkSession, folder, table, min(math.ceil(files / batches), FILES_PER_BATCH))

@@ -59,6 +59,11 @@ def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(skewed, monkeypatc
     assert_rows(skew.lookup(facts, table, ["key"], "left"), rows(facts.join(table, "key", "left")))
 
 
+def test_thinning_leaves_one_copy_per_task_and_every_other_row(spark):
+    flooded = spark.range(3_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    assert_rows(skew.thin_copies(flooded, "id"), [(0,), (0,)] + [(n,) for n in range(3_000) if n % 3])
+
+
 @pytest.mark.parametrize("limit", [3, 1_500])
 def test_top_per_group(spark, limit):
     numbers = spark.range(4_000, numPartitions=2).withColumn("group", F.col("id") < 2)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from starloom.plans.merges import add_up, keep_greatest
-from starloom.plans.scratch import materialize, scratch_folder
+from starloom.plans.scratch import materialize, materialized, scratch_folder
 from starloom.reports import PRODUCT_SCORES_SCHEMA, REPORTS
 from starloom.sources.formats import FORMATS
 from starloom.sources.report_store import ReportNotStored, ReportStore
@@ -136,6 +136,14 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_temporary_table_is_removed_with_its_block(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = stored_files(shared)
+    with materialized(spark.range(3), "test") as table:
+        assert table.count() == 3 and stored_files(shared) != before
+    assert stored_files(shared) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
