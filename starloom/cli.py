@@ -148,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     reports = command(_reports, "reviews", "report_dir")
-    reports.add_argument("--only", nargs="+", choices=STANDARD_REPORTS, default=STANDARD_REPORTS, metavar="REPORT")
+    reports.add_argument("--only", nargs="+", choices=REPORTS, default=STANDARD_REPORTS, metavar="REPORT")
     reports.add_argument("--resume", action="store_true", help="leave the reports of a stopped run as they are")
     command(_scores, "reviews", "report_dir")
     command(_platforms, "reviews", "catalog", "report_dir")

@@ -93,8 +93,8 @@ def run_reports(
     With ``resume``, reports that a stopped run completed are left untouched. ``on_stored`` hears of each published one.
 
     Product totals and word counts are computed once for all reports that need them. From a columnar table, each other
-    report reads just its columns. For a row format such as JSON, set ``cache_input``: the input is then read twice in
-    all, once to count words and once to cache everything but the texts.
+    report reads just its columns. For a row format such as JSON, set ``cache_input``: the standard reports then read
+    the input twice in all, once to count words and once to cache everything but the texts.
     """
     progress = Progress(store)
     reports = [report for report in _selected(names) if not (resume and report.name in progress.complete)]
@@ -111,14 +111,15 @@ def run_reports(
         pool = stack.enter_context(_report_threads())
 
         def start(report: Report) -> Future[Location]:
-            rows = frequencies if report.from_words else facts
+            rows = {"facts": facts, "texts": reviews, "words": frequencies}[report.needs]
             in_callers_job_group = inheritable_thread_target(store.spark)
             return pool.submit(in_callers_job_group(lambda: store.draft(report.name, report.compute(rows), drafts)))
 
-        files = {report.name: start(report) for report in reports if report.from_words}
+        # The other reports wait until counting the reviews has filled the caches that they share.
+        files = {report.name: start(report) for report in reports if report.needs != "facts"}
         review_count = totals.agg(F.zeroifnull(F.sum("review_count"))).first()[0]
         logger.info("%d reviews after cleaning", review_count)
-        files |= {report.name: start(report) for report in reports if not report.from_words}
+        files |= {report.name: start(report) for report in reports if report.needs == "facts"}
 
         for report in reports:
             files[report.name].result().publish_as(store.file(report.name))

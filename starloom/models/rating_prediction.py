@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, report_quality, split_by_time
-from starloom.operators.adjusted_ratings import rating_offsets
+from starloom.operators.adjusted_ratings import rating_offsets, rating_pairs
 from starloom.operators.reviewers import signed
 from starloom.plans.scratch import materialize
 from starloom.plans.skew import hot_keys, lookup
@@ -22,7 +22,7 @@ _ITERATIONS = 3
 
 def train(reviews: DataFrame, model_path: str) -> None:
     """Learn the mean and the offsets from ``reviews`` and store them in a new folder."""
-    mean, products, reviewers = rating_offsets(reviews, _DAMPING, _ITERATIONS)
+    mean, products, reviewers = rating_offsets(rating_pairs(reviews), _DAMPING, _ITERATIONS)
     products.write.parquet(f"{model_path}/asin")
     reviewers.write.parquet(f"{model_path}/reviewerID")
     mean = (LOWEST + HIGHEST) / 2 if mean is None else mean

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.rankings import mean_of_totals, product_totals
 from starloom.operators.reviewers import signed
 from starloom.plans.alternating import Side, alternate
 from starloom.plans.scratch import materialize
@@ -11,9 +10,9 @@ from starloom.plans.scratch import materialize
 ITERATIONS = 10
 
 
-def _pairs(reviews: DataFrame, *extras: Column) -> DataFrame:
-    """One row per product and reviewer, with the ``count`` and ``mean`` of its ratings."""
-    figures = (F.count("*").alias("count"), F.avg("overall").alias("mean"), *extras)
+def rating_pairs(reviews: DataFrame) -> DataFrame:
+    """A stored row per product and reviewer, with the ``count``, ``mean`` and ``variance`` of its ratings."""
+    figures = (F.count("*").alias("count"), F.avg("overall").alias("mean"), F.var_pop("overall").alias("variance"))
     return materialize(signed(reviews).groupBy("asin", "reviewerID").agg(*figures), "rating-pairs")
 
 
@@ -21,32 +20,37 @@ def _sum_over_reviews(value: Column | int) -> Column:
     return F.sum(F.col("count") * value)
 
 
-def _beside_plain_mean(reviews: DataFrame, values: DataFrame, rating: Column) -> DataFrame:
-    plain = product_totals(signed(reviews))
-    return plain.join(values, "asin").select("asin", "review_count", mean_of_totals().alias("avg_rating"), rating)
+def _plain_mean() -> Column:
+    return _sum_over_reviews(F.col("mean")) / _sum_over_reviews(1)
+
+
+def _beside_plain_mean(pairs: DataFrame, values: DataFrame, rating: Column) -> DataFrame:
+    plain = pairs.groupBy("asin").agg(_sum_over_reviews(1).alias("review_count"), _plain_mean().alias("avg_rating"))
+    return plain.join(values, "asin").select(*plain.columns, rating)
 
 
 def rating_offsets(
-    reviews: DataFrame, damping: float = 5, iterations: int = ITERATIONS
+    pairs: DataFrame, damping: float = 5, iterations: int = ITERATIONS
 ) -> tuple[float | None, DataFrame, DataFrame]:
-    """Split ratings into the global mean, an offset ``value`` per product and one per reviewer.
+    """Split ``rating_pairs`` into the global mean, an offset ``value`` per product and one per reviewer.
 
     Each offset is estimated as if it had ``damping`` further reviews without any, which keeps those of rarely seen
     products and reviewers small. The mean is None if there are no reviews.
     """
-    pairs = _pairs(reviews)
-    global_mean = pairs.agg(_sum_over_reviews(F.col("mean")) / _sum_over_reviews(1)).first()[0]
+    global_mean = pairs.agg(_plain_mean()).first()[0]
 
     def offset(other_offset: Column) -> Column:
         return _sum_over_reviews(F.col("mean") - (global_mean or 0.0) - other_offset) / (_sum_over_reviews(1) + damping)
 
-    return global_mean, *alternate(pairs, Side("asin", offset), Side("reviewerID", offset), 0.0, iterations)
+    sides = Side("asin", offset), Side("reviewerID", offset)
+    return global_mean, *alternate(pairs.drop("variance"), *sides, start=0.0, iterations=iterations)
 
 
 def debiased_product_ratings(reviews: DataFrame, damping: float = 5, iterations: int = ITERATIONS) -> DataFrame:
     """Each product's rating, corrected for the harshness or generosity of those who happened to review it."""
-    global_mean, products, _ = rating_offsets(reviews, damping, iterations)
-    return _beside_plain_mean(reviews, products, (F.col("value") + (global_mean or 0.0)).alias("adjusted_rating"))
+    pairs = rating_pairs(reviews)
+    global_mean, products, _ = rating_offsets(pairs, damping, iterations)
+    return _beside_plain_mean(pairs, products, (F.col("value") + (global_mean or 0.0)).alias("adjusted_rating"))
 
 
 def trust_weighted_ratings(reviews: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -63,6 +67,6 @@ def trust_weighted_ratings(reviews: DataFrame, iterations: int = ITERATIONS) ->
         distance = F.col("mean") - score
         return 1 / (1 + _sum_over_reviews(F.col("variance") + distance * distance) / _sum_over_reviews(1))
 
-    pairs = _pairs(reviews, F.var_pop("overall").alias("variance"))
-    scores, _ = alternate(pairs, Side("asin", score), Side("reviewerID", trust), 1.0, iterations)
-    return _beside_plain_mean(reviews, scores, F.col("value").alias("trusted_rating"))
+    pairs = rating_pairs(reviews)
+    scores, _ = alternate(pairs, Side("asin", score), Side("reviewerID", trust), start=1.0, iterations=iterations)
+    return _beside_plain_mean(pairs, scores, F.col("value").alias("trusted_rating"))

@@ -17,7 +17,7 @@ from starloom.plans.scratch import materialize, materialized
 from starloom.plans.skew import lookup
 
 # Up to these sizes, a reviewer's products and the authors of one product's equal ratings of a day are paired directly.
-ORDINARY_PRODUCTS_PER_REVIEWER = 256
+ORDINARY_PRODUCTS_PER_REVIEWER = 64
 ORDINARY_REVIEWERS_PER_DAY = 16
 
 _SIMILARITY_PLACES = 6

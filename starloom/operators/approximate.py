@@ -4,6 +4,8 @@ Each task builds its own sketches. They are merged in groups before the final me
 sketch for every input split.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ from starloom.functions.text import words
 from starloom.operators.activity import dated
 from starloom.operators.reviewers import signed
 from starloom.operators.words import banded_texts
-from starloom.plans.skew import lookup, merge_group
+from starloom.plans.sizes import on_all_cores
+from starloom.plans.skew import MERGE_GROUPS, lookup, merge_group
 
 LENGTH_PERCENTS = (25, 50, 75, 90, 99)
 
 # A HyperLogLog sketch of 2**k registers has a standard error of 1.04 / 2**(k/2): 0.4% and 0.8%.
 _GLOBAL_REGISTER_BITS = 16
 _MONTHLY_REGISTER_BITS = 14
+_QUANTILE_SKETCH_SIZE = 4_096
 
 
 def _distinct_sketch(register_bits: int, *columns: str) -> Column:
@@ -62,17 +66,20 @@ def reviewer_reach(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_length_quantiles(
-    reviews: DataFrame, percents: tuple[int, ...] = LENGTH_PERCENTS, rank_error: float = 0.001
-) -> DataFrame:
-    """Percentiles of text length per rating, each a length whose rank is off by at most ``rank_error``."""
-    estimates = F.percentile_approx("reviewText_length", [percent / 100 for percent in percents], round(1 / rank_error))
+def approx_length_quantiles(reviews: DataFrame, percents: Sequence[int] = LENGTH_PERCENTS) -> DataFrame:
+    """Percentiles of text length per rating, each a length whose rank is off by about 0.1 percentage points at most."""
+    sketches = F.collect_list("sketch")
+    merged = F.aggregate(F.slice(sketches, 2, MERGE_GROUPS), sketches[0], F.kll_sketch_merge_bigint)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit([percent / 100 for percent in percents]))
     return (
         reviews.where(F.col("reviewText").isNotNull())
+        .withColumn("merge_group", merge_group())
+        .groupBy("overall", "merge_group")
+        .agg(review_count(), F.kll_sketch_agg_bigint("reviewText_length", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("overall")
-        .agg(F.count("*").alias("text_count"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
-        .select("overall", "text_count", F.explode("estimates").alias("percent", "length_estimate"))
-        .select("overall", "percent", "text_count", "length_estimate")
+        .agg(F.sum("review_count").alias("text_count"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("at"))
+        .select("overall", "text_count", F.explode("at").alias("percent", "length_estimate"))
+        .select("overall", "percent", "text_count", F.col("length_estimate").cast("int"))
     )
 
 
@@ -84,7 +91,7 @@ def approx_frequent_words(reviews: DataFrame, min_share: float = 0.002) -> DataF
     """
     tracked, reportable = F.lit(round(20 / min_share)), F.lit(round(2 / min_share))
     sketches = (
-        banded_texts(reviews)
+        on_all_cores(banded_texts(reviews))
         .withColumn("merge_group", merge_group())
         .select("band", "merge_group", F.explode(words("reviewText")).alias("word"))
         .groupBy("band", "merge_group")
@@ -99,7 +106,5 @@ def approx_frequent_words(reviews: DataFrame, min_share: float = 0.002) -> DataF
         )
     )
     leading = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reportable))
-    return (
-        sketches.select("band", leading.alias("word", "frequency_estimate"), "total_words")
-        .where(F.col("frequency_estimate") >= 0.75 * min_share * F.col("total_words"))
-    )
+    estimates = sketches.select("band", leading.alias("word", "frequency_estimate"), "total_words")
+    return estimates.where(F.col("frequency_estimate") >= 0.75 * min_share * F.col("total_words"))

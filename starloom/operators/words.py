@@ -7,6 +7,7 @@ from starloom.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM, is_negativ
 from starloom.functions.text import MIN_WORD_LENGTH, word_pairs, words
 from starloom.plans.ranking import top, top_per_group
 from starloom.plans.scratch import materialize
+from starloom.plans.sizes import on_all_cores
 from starloom.plans.skew import hot_keys, lookup
 
 WORD_LIST_LENGTH = 100
@@ -87,7 +88,7 @@ def word_polarity(reviews: DataFrame, min_frequency: int = 10) -> DataFrame:
 def phrase_frequency(reviews: DataFrame, limit: int = WORD_LIST_LENGTH) -> DataFrame:
     """The commonest two-word phrases per band. One of the words may be short, which keeps negations like "not good"."""
     phrases = (
-        banded_texts(reviews)
+        on_all_cores(banded_texts(reviews))
         .select("band", words("reviewText", min_length=1).alias("words"))
         .select("band", F.inline(word_pairs("words")))
         .where(F.greatest(F.octet_length("first"), F.octet_length("second")) >= MIN_WORD_LENGTH)
@@ -113,7 +114,7 @@ def tfidf_words(reviews: DataFrame, limit: int = WORD_LIST_LENGTH) -> DataFrame:
     both_lists = F.concat("words", F.array_distinct("words"), F.array(F.lit(_EVERY_TEXT)))
     is_occurrence = F.col("position") < F.col("word_count")
     counts = materialize(
-        banded_texts(reviews)
+        on_all_cores(banded_texts(reviews))
         .select("band", words("reviewText").alias("words"))
         .withColumn("word_count", F.size("words"))
         .select("band", "word_count", F.posexplode(both_lists).alias("position", "word"))
@@ -133,7 +134,7 @@ def tfidf_words(reviews: DataFrame, limit: int = WORD_LIST_LENGTH) -> DataFrame:
 def product_keywords(reviews: DataFrame, limit: int = 5) -> DataFrame:
     """The words that best set each product apart, by TF-IDF with all reviews of a product as one document."""
     counts = materialize(
-        reviews.where(F.col("reviewText").isNotNull())
+        on_all_cores(reviews.where(F.col("reviewText").isNotNull()))
         .select("asin", F.explode(F.array_append(words("reviewText"), _EVERY_TEXT)).alias("word"))
         .groupBy("asin", "word")
         .agg(F.count("*").alias("frequency")),

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,15 @@ _COUNT_AND_MEAN = "review_count bigint, avg_rating double"
 class Report:
     """A report of bounded size.
 
-    ``compute`` takes word frequencies per band if ``from_words`` is set, and otherwise prepared reviews, whose texts it
-    does not need. A report without ``compute`` needs more than reviews, so it is not part of a standard run.
+    ``needs`` says what ``compute`` is given: prepared reviews of which it reads no text (``facts``), prepared reviews
+    (``texts``) or word frequencies per band (``words``). A report without ``compute`` needs more than reviews.
     """
 
     name: str
     schema: str
     order: Callable[[], list[Column]]
     compute: Callable[[DataFrame], DataFrame] | None = None
-    from_words: bool = False
+    needs: Literal["facts", "texts", "words"] = "facts"
 
 
 def _ascending(*columns: str) -> Callable[[], list[Column]]:
@@ -38,7 +39,7 @@ def _word_list(band: str, frequencies: DataFrame) -> DataFrame:
     return top(frequencies.where(F.col("band") == band).drop("band"), words.commonest_first(), words.WORD_LIST_LENGTH)
 
 
-_REPORTS = (
+_STANDARD = (
     Report(
         "global_statistics",
         "mean_rating double, std_rating double, variance_rating double, min_rating double, max_rating double, "
@@ -75,14 +76,14 @@ _REPORTS = (
         "word string, frequency bigint",
         words.commonest_first,
         partial(_word_list, "positive"),
-        from_words=True,
+        needs="words",
     ),
     Report(
         "negative_words_frequency",
         "word string, frequency bigint",
         words.commonest_first,
         partial(_word_list, "negative"),
-        from_words=True,
+        needs="words",
     ),
     Report(
         "rating_outliers",
@@ -114,6 +115,35 @@ _REPORTS = (
         rankings.most_active_first,
         rankings.top_reviewers,
     ),
+)
+
+_ON_REQUEST = (
+    Report(
+        "rating_shape",
+        "review_count bigint, median_rating double, skewness_rating double, kurtosis_rating double",
+        _ascending("review_count"),
+        statistics.rating_shape,
+    ),
+    Report(
+        "length_rating_correlation",
+        "review_count bigint, correlation double",
+        _ascending("review_count"),
+        lengths.length_rating_correlation,
+    ),
+    Report(
+        "text_statistics",
+        "text_count bigint, avg_review_length double, avg_word_count double",
+        _ascending("text_count"),
+        lengths.text_statistics,
+        needs="texts",
+    ),
+    Report(
+        "tfidf_words",
+        "band string, rank int, word string, frequency bigint, text_count bigint, tfidf double",
+        _ascending("band", "rank"),
+        words.tfidf_words,
+        needs="texts",
+    ),
     Report(
         "platform_statistics",
         f"platform string, {_COUNT_AND_MEAN}, q1 double, median double, q3 double",
@@ -121,8 +151,8 @@ _REPORTS = (
     ),
 )
 
-REPORTS = {report.name: report for report in _REPORTS}
-STANDARD_REPORTS = tuple(report.name for report in _REPORTS if report.compute)
+REPORTS = {report.name: report for report in _STANDARD + _ON_REQUEST}
+STANDARD_REPORTS = tuple(report.name for report in _STANDARD)
 
 
 def report_named(name: str) -> Report:

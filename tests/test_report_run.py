@@ -4,8 +4,10 @@ import pytest
 
 from starloom.jobs.product_tables import run_product_scores
 from starloom.jobs.report_run import Progress, run_reports
+from starloom.reports import REPORTS, STANDARD_REPORTS
 from starloom.sources.report_store import ReportStore
-from tests.helpers import Crash, prepared, review, rows, stored_files
+from tests.helpers import Crash, assert_rows, prepared, review, rows, stored_files
+from tests.odd_tables import odd_records
 
 NAMES = ("rating_distribution", "top_reviewed_games", "positive_words_frequency", "top_reviewers")
 
@@ -62,6 +64,16 @@ def test_a_run_frees_what_it_cached(spark, tmp_path):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_reports_on_request_read_back_as_they_were_computed(spark, tmp_path):
+    names = [name for name, report in REPORTS.items() if report.compute and name not in STANDARD_REPORTS]
+    reviews, store = prepared(spark, odd_records()["reviews"]), ReportStore(spark, str(tmp_path))
+    run_reports(reviews, store, names, cache_input=True)
+    for name in names:
+        computed = REPORTS[name].compute(reviews)
+        assert store.read(name).dtypes == computed.dtypes
+        assert_rows(store.read(name), rows(computed))
+
+
 @pytest.mark.parametrize("name", ["no_such_report", "platform_statistics"])
 def test_a_bad_selection_is_refused_before_anything_is_written(spark, tmp_path, name):
     with pytest.raises(ValueError, match=name):
