@@ -14,7 +14,7 @@ from starloom.functions.text import word_pairs, words
 from starloom.functions.votes import has_votes
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, classification_quality, report_quality, split_by_time
 from starloom.plans.scratch import cached, materialize
-from starloom.plans.sizes import on_all_cores
+from starloom.plans.sizes import on_all_cores, shuffle_partitions
 
 _HASHED_TERMS = 2**18
 _MAX_ITERATIONS = 20
@@ -35,7 +35,9 @@ class ReviewClassifier:
         prior = reviews.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
         examples = on_all_cores(examples.unionByName(prior, allowMissingColumns=True))
         learner = LogisticRegression(family="binomial", maxIter=_MAX_ITERATIONS, tol=1e-4, regParam=self.regularization)
-        with cached(self.featured(examples).select("label", "features")) as points:
+        # In every iteration each partition sends a whole gradient, so there must not be one for every input split.
+        points = self.featured(examples).select("label", "features").coalesce(shuffle_partitions(reviews))
+        with cached(points):
             learner.fit(points).save(model_path)
 
     def score(self, reviews: DataFrame, model_path: str) -> DataFrame:
@@ -60,9 +62,8 @@ def _labelled_by_rating(reviews: DataFrame) -> DataFrame:
 def _with_term_features(reviews: DataFrame) -> DataFrame:
     """Words and word pairs, the latter so that "not good" is not taken for praise. Hashing needs no vocabulary."""
     pairs = F.transform(word_pairs("_words"), lambda pair: F.concat_ws(" ", pair["first"], pair["second"]))
-    terms = reviews.withColumn("_words", words(F.coalesce("reviewText", F.lit("")), min_length=1)).withColumn(
-        "_terms", F.concat("_words", pairs)
-    )
+    all_words = words(F.coalesce("reviewText", F.lit("")), min_length=1)
+    terms = reviews.withColumn("_words", all_words).withColumn("_terms", F.concat("_words", pairs))
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True).transform(terms)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import utc_day
 from starloom.operators.reviewers import signed
 from starloom.plans.scratch import materialize
-from starloom.plans.skew import hot_keys, lookup
+from starloom.plans.skew import lookup
 
 SIGNALS = {
     "deviation": "the rating is far from the product's mean",
@@ -21,6 +21,7 @@ SIGNALS = {
     "unverified": "the purchase is known not to be verified",
     "spree": "the author reviewed many products that day",
     "one_sided": "the author has many reviews, all with the same rating",
+    "lockstep": "the author keeps turning up in bursts",
     "throwaway": "the author was active on that day only",
 }
 
@@ -35,8 +36,8 @@ def signal_levels(reviews: DataFrame) -> DataFrame:
     day = F.coalesce(utc_day(), F.lit(_NO_DAY)).alias("day")
     ratings = reviews.select("asin", "reviewerID", "unixReviewTime", "overall", "verified", day)
     product_key, author_key = ["asin", "day", "overall"], ["reviewerID", "day"]
-    by_product = lookup(ratings, _product_signals(ratings), product_key)
-    by_author = lookup(by_product, _author_signals(ratings), author_key, "left", hot_keys(ratings, author_key))
+    by_product = materialize(lookup(ratings, _product_signals(ratings), product_key), "product-signals")
+    by_author = lookup(by_product, _author_signals(by_product), author_key, "left")
     levels = by_author.withColumn("unverified", (~F.col("verified")).cast("int"))
     bounded = (F.least(F.zeroifnull(name), F.lit(_MAX_LEVEL)).cast("int").alias(name) for name in SIGNALS)
     return levels.select("asin", "reviewerID", "unixReviewTime", "overall", *bounded)
@@ -71,18 +72,23 @@ def _product_signals(ratings: DataFrame) -> DataFrame:
 def _author_signals(ratings: DataFrame) -> DataFrame:
     author = Window.partitionBy("reviewerID")
     always_alike = F.min("lowest").over(author) == F.max("highest").over(author)
+    days, burst_days = F.count("*").over(author), F.count_if(F.col("burst") > 0).over(author)
     return (
         signed(ratings)
         .groupBy("reviewerID", "day")
         .agg(
-            F.count_distinct("asin").alias("count"), F.min("overall").alias("lowest"), F.max("overall").alias("highest")
+            F.count_distinct("asin").alias("count"),
+            F.min("overall").alias("lowest"),
+            F.max("overall").alias("highest"),
+            F.max("burst").alias("burst"),
         )
         .select(
             "reviewerID",
             "day",
             _if_dated(_doublings(F.col("count"))).alias("spree"),
             F.when(always_alike, _doublings(F.sum("count").over(author))).alias("one_sided"),
-            _if_dated((F.count("*").over(author) == 1).cast("int")).alias("throwaway"),
+            F.when(2 * burst_days >= days, _doublings(burst_days)).alias("lockstep"),
+            _if_dated((days == 1).cast("int")).alias("throwaway"),
         )
     )
 

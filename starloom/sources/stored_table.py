@@ -82,9 +82,14 @@ class StoredTable:
         return parts[max((i for i, part in enumerate(parts) if part.kind == "full"), default=0) :]
 
     def folders(self, parts: Sequence[Part] | None = None) -> list[str]:
-        """Where the current rows lie, for other tools. Any other ``part=`` folder may be left to a retention policy."""
+        """Where the current rows, or those of the given parts, lie. Any tool can read these folders."""
         return [f"{self.path}/part={part.name}" for part in (self.current_parts() if parts is None else parts)]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of parts that have been replaced, which a retention policy may take once no reader uses them."""
+        current = self.current_parts()
+        return self.folders([part for part in self._parts if part < current[0]])
+
     def read(self) -> DataFrame:
         """The rows committed by now. Later writes do not change the returned DataFrame."""
         return self.read_parts(self.current_parts())

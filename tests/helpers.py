@@ -30,11 +30,11 @@ def frame(spark, schema, records):
     return spark.createDataFrame(pa.table({name: [record.get(name) for record in records] for name in names}), schema)
 
 
-def review(asin="P1", overall=5.0, reviewer=None, **others):
+def review(asin="GAME", overall=5.0, reviewer=None, **others):
     return {"asin": asin, "overall": None if overall is None else float(overall), "reviewerID": reviewer, **others}
 
 
-def delivery(delivery_id, asin="P1", overall=5.0, reviewer=None, hours=0.0, **others):
+def delivery(delivery_id, asin="GAME", overall=5.0, reviewer=None, hours=0.0, **others):
     arrival = {"delivery_id": delivery_id, "received_at": FEED_START + timedelta(hours=hours)}
     return {**arrival, **review(asin, overall, reviewer, **others)}
 

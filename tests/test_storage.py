@@ -108,6 +108,7 @@ def test_a_replacement_removes_nothing_and_does_not_disturb_readers(spark, tmp_p
     table.replace(earlier.selectExpr("key", "count + 1 AS count"))
     assert (rows(earlier), rows(table.read())) == ([("a", 1)], [("a", 2)])
     assert files.items() <= stored_files(tmp_path).items()
+    assert rows(spark.read.parquet(*table.superseded_folders())) == [("a", 1)]
 
 
 def test_labels_are_checked_and_outlive_compaction(spark, tmp_path):

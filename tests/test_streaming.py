@@ -93,9 +93,9 @@ def test_a_delivery_is_late_only_after_a_full_week(spark, tmp_path):
 def test_good_ratings_that_come_out_of_order_end_a_surge(spark, tmp_path):
     job = NegativeSurges(spark, str(tmp_path))
     surge = job.drain(arrive(job, [delivery(number, overall=1) for number in range(5)] + [delivery(9, hours=900)]))
-    assert_rows(surge, [("P1", FEED_START_SECONDS - hours * 3_600, 5, 5) for hours in (0, 6, 12, 18)])
+    assert_rows(surge, [("GAME", FEED_START_SECONDS - hours * 3_600, 5, 5) for hours in (0, 6, 12, 18)])
     remaining = job.drain(arrive(job, [delivery(10 + number, hours=-1) for number in range(6)]))
-    assert rows(remaining) == [("P1", FEED_START_SECONDS, 5, 5)]
+    assert rows(remaining) == [("GAME", FEED_START_SECONDS, 5, 5)]
 
 
 def test_a_word_can_climb_into_the_list_with_its_earlier_count(spark, tmp_path):
