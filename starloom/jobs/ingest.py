@@ -13,8 +13,6 @@ from starloom.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
-QUARANTINE_SCHEMA = f"{schemas.REVIEW_LINE}, outcome string"
-
 
 def review_table(spark: SparkSession, path: str) -> StoredTable:
     """The typed review table under ``path``. ``read_reviews(spark, path, "parquet")`` reads it too."""
@@ -36,5 +34,5 @@ def ingest_reviews(spark: SparkSession, input_path: str, table_path: str) -> int
 def audit_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Count the outcomes of raw lines per file, and replace the quarantine by the lines that cleaning would drop."""
     classified = materialize(classify_lines(lines).drop("review"), "line-outcomes")
-    StoredTable(lines.sparkSession, quarantine_path, QUARANTINE_SCHEMA).replace(rejected_lines(classified))
+    StoredTable(lines.sparkSession, quarantine_path, schemas.REJECTED_LINE).replace(rejected_lines(classified))
     return line_outcomes(classified)

@@ -7,8 +7,7 @@ from starloom import schemas
 from starloom.functions.dates import utc_date
 from starloom.functions.ratings import review_count, rounded_mean
 from starloom.jobs.batches import batch_label
-from starloom.operators.activity import dated
-from starloom.operators.prepare import clean_reviews, deliveries_once
+from starloom.operators.prepare import clean_reviews, dated, deliveries_once
 from starloom.plans.scratch import cached
 from starloom.plans.sizes import shuffle_partitions
 from starloom.plans.skew import hot_keys, sliced, without_keys

@@ -11,13 +11,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.files import Location
 from starloom.operators.prepare import prepare_reviews
 from starloom.operators.rankings import product_totals
 from starloom.operators.words import banded_texts, word_frequencies
 from starloom.plans.scratch import cached
 from starloom.reports import STANDARD_REPORTS, Report, report_named
 from starloom.schemas import review_fields
-from starloom.sources.files import Location
 from starloom.sources.report_store import ReportStore
 from starloom.sources.reviews import read_reviews
 

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.sources.files import Location
+from starloom.files import Location
 
 logger = logging.getLogger(__name__)
 

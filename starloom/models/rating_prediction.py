@@ -7,12 +7,12 @@ reviews to learn a taste from, and an unseen id simply has no offset.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.files import Location
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, report_quality, split_by_time
 from starloom.operators.adjusted_ratings import rating_offsets, rating_pairs
-from starloom.operators.reviewers import signed
+from starloom.operators.prepare import signed
 from starloom.plans.scratch import materialize
 from starloom.plans.skew import hot_keys, lookup
-from starloom.sources.files import Location
 
 LOWEST, HIGHEST = 1.0, 5.0
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.ratings import is_positive
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, Quality, report_quality, split_by_time
 from starloom.operators.affinity import similar_products
-from starloom.operators.reviewers import signed
+from starloom.operators.prepare import signed
 from starloom.plans.ranking import rank_all, top_per_group
 from starloom.plans.scratch import materialize
 from starloom.plans.skew import hot_keys, lookup, without_keys

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count
-from starloom.operators.reviewers import signed
+from starloom.operators.prepare import signed
 from starloom.plans.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 

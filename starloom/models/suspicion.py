@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_day
-from starloom.operators.reviewers import signed
+from starloom.operators.prepare import signed
 from starloom.plans.scratch import materialize
 from starloom.plans.skew import lookup
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_date, utc_day
 from starloom.functions.ratings import review_count, rounded_mean
+from starloom.operators.prepare import dated
 from starloom.plans.ranking import first_per_group
 
 
@@ -15,11 +16,6 @@ def _activity_per(reviews: DataFrame, period: str) -> DataFrame:
     return reviews.groupBy(period).agg(review_count(), rounded_mean()).orderBy(period)
 
 
-def dated(reviews: DataFrame) -> DataFrame:
-    """The reviews that have a usable time."""
-    return reviews.where(F.col("unixReviewTime").isNotNull() & utc_day().isNotNull())
-
-
 def yearly_activity(reviews: DataFrame) -> DataFrame:
     """Review count and mean rating per year."""
     return _activity_per(dated(reviews), "year")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.reviewers import signed
+from starloom.operators.prepare import signed
 from starloom.plans.alternating import Side, alternate
 from starloom.plans.scratch import materialize
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_day
-from starloom.operators.activity import dated
-from starloom.operators.reviewers import signed
+from starloom.operators.prepare import dated, signed
 from starloom.plans.components import connected_components
 from starloom.plans.overlap import overlap_join
 from starloom.plans.ranking import first_per_group, top_per_group

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count
 from starloom.functions.text import words
-from starloom.operators.activity import dated
-from starloom.operators.reviewers import signed
+from starloom.operators.prepare import dated, signed
 from starloom.operators.words import banded_texts
 from starloom.plans.sizes import on_all_cores
 from starloom.plans.skew import MERGE_GROUPS, lookup, merge_group

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import utc_date, utc_instant
+from starloom.functions.dates import utc_date, utc_day, utc_instant
 from starloom.plans.skew import thin_copies
 
 
@@ -24,6 +24,16 @@ def prepare_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
+def dated(reviews: DataFrame) -> DataFrame:
+    """The reviews that have a usable time."""
+    return reviews.where(F.col("unixReviewTime").isNotNull() & utc_day().isNotNull())
+
+
+def signed(reviews: DataFrame) -> DataFrame:
+    """The reviews that name their author."""
+    return reviews.where(F.col("reviewerID").isNotNull())
+
+
 def deliveries_once(feed: DataFrame, *columns: str) -> DataFrame:
     """The cleaned deliveries of a batch or stream, each once however often it was sent, with only ``columns``."""
     deliveries = clean_reviews(feed).select("delivery_id", *columns)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count, rounded_mean
-from starloom.operators.activity import dated
-from starloom.operators.prepare import deliveries_once
+from starloom.operators.prepare import dated, deliveries_once
 from starloom.plans.merges import add_up
 from starloom.plans.ranking import numbered, rank_all, top, top_per_group
 

@@ -5,16 +5,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_date
 from starloom.functions.ratings import OUTLIER_STARS, review_count
-from starloom.operators.activity import dated
 from starloom.operators.outliers import product_means
+from starloom.operators.prepare import dated, signed
 from starloom.plans.skew import lookup
 
 
-def signed(reviews: DataFrame) -> DataFrame:
-    """The reviews that name their author."""
-    return reviews.where(F.col("reviewerID").isNotNull())
-
-
 def reviewer_profiles(reviews: DataFrame) -> DataFrame:
     """Each reviewer's activity, their ratings beside what the same products usually get, and their outlier count."""
     ratings = signed(reviews).select("asin", "reviewerID", "overall", "verified", utc_date().alias("review_date"))

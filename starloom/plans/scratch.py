@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.files import Location
+from starloom.files import Location
 
 
 def _shared_folder(spark: SparkSession) -> Location:

@@ -5,6 +5,7 @@ REVIEW = (
     "unixReviewTime bigint, verified boolean, vote string, helpful array<bigint>"
 )
 REVIEW_LINE = "line_id bigint, file_name string, raw_line string"
+REJECTED_LINE = f"{REVIEW_LINE}, outcome string"
 DELIVERY = f"delivery_id bigint, received_at timestamp_ntz, {REVIEW}"
 PRODUCT_RESPONSE = (
     "response_id bigint, asin string, fetched_at timestamp_ntz, http_status int, error string, body string"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
-from starloom.sources.files import Location
+from starloom.files import Location
 from starloom.sources.formats import JSON_LINES
 from starloom.sources.stored_table import StoredTable
 

@@ -5,10 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.files import Location
 from starloom.operators.rankings import best_score_first
 from starloom.plans.ranking import top
 from starloom.reports import PRODUCT_SCORES_SCHEMA, REPORTS, report_named
-from starloom.sources.files import Location
 from starloom.sources.formats import CSV, FileFormat
 from starloom.sources.stored_table import StoredTable
 

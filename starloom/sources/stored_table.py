@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.files import Location
 from starloom.plans.merges import Merge
-from starloom.sources.files import Location
 from starloom.sources.formats import PARQUET, FileFormat
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.jobs.ingest import QUARANTINE_SCHEMA
 from starloom.operators.names import NAME_COLUMNS, parse_product_responses
 from starloom.operators.prepare import prepare_reviews
 from starloom.operators.quality import classify_lines, rejected_lines
@@ -22,7 +21,7 @@ class ReviewIngest(StreamJob):
         super().__init__(spark, folder)
         derived = "reviewTime_unix timestamp, reviewText_length int, year int, month int"
         self.reviews = StoredTable(spark, f"{folder}/reviews", f"line_id bigint, {schemas.REVIEW}, {derived}")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", schemas.REJECTED_LINE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return classify_lines(stream)

@@ -11,8 +11,7 @@ from starloom import schemas
 from starloom.functions.dates import SECONDS_PER_DAY, epoch_seconds, utc_date
 from starloom.functions.ratings import is_negative, review_count
 from starloom.jobs.current_reviews import REVIEW_KEY, VERSION_ORDER, is_attributable
-from starloom.operators.activity import dated
-from starloom.operators.prepare import deliveries_once
+from starloom.operators.prepare import dated, deliveries_once
 from starloom.operators.rankings import mean_of_totals
 from starloom.plans.merges import add_up, keep_greatest
 from starloom.plans.scratch import cached

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
+from starloom.files import Location
 from starloom.plans.sizes import partitions_for
-from starloom.sources.files import Location
 
 FILES_PER_BATCH = 1_000
 

@@ -12,9 +12,9 @@ import duckdb
 import pyarrow as pa
 
 from starloom import schemas
+from starloom.files import Location
 from starloom.operators.prepare import prepare_reviews
 from starloom.queries.index import all_queries
-from starloom.sources.files import Location
 
 DAY = 86_400
 NEW_YEAR_2018 = 1_514_764_800

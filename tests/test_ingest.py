@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from starloom import schemas
-from starloom.jobs.ingest import QUARANTINE_SCHEMA, audit_lines, ingest_reviews
+from starloom.jobs.ingest import audit_lines, ingest_reviews
 from starloom.operators.quality import infer_review_schema
 from starloom.sources.reviews import read_reviews
 from starloom.sources.stored_table import StoredTable
@@ -41,7 +41,7 @@ def test_audit_quarantines_every_rejected_line_unchanged(spark, tmp_path):
     counts = audit_lines(line_table(spark, OUTCOMES), str(tmp_path))
     assert sum(row[2] for row in rows(counts)) == len(OUTCOMES)
     expected = [(n, "f", line, outcome) for n, (line, outcome) in enumerate(OUTCOMES.items()) if outcome != "kept"]
-    assert_rows(StoredTable(spark, tmp_path, QUARANTINE_SCHEMA).read(), expected)
+    assert_rows(StoredTable(spark, tmp_path, schemas.REJECTED_LINE).read(), expected)
 
 
 def test_a_mistyped_value_leaves_the_other_fields_intact(spark, tmp_path):
