@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.names import NAME_COLUMNS, URL_PREFIX, name_repairs, resolve_names, rows_for_list, with_names
 from starloom.plans.ranking import first_per_group, numbered, top
-from starloom.plans.scratch import cached
+from starloom.plans.scratch import cached, materialized
 from starloom.plans.skew import without_keys
 from starloom.reports import report_named
 from starloom.sources.name_cache import read_product_names
@@ -44,7 +44,9 @@ def import_names(cache: StoredTable, path: str) -> int:
 def refresh_names(cache: StoredTable, reviews: DataFrame, responses: DataFrame, url_prefix: str = URL_PREFIX) -> int:
     """Add every reviewed product that was looked up but is not cached, and return their number. Cached rows stay."""
     uncached = without_keys(reviews.select("asin").distinct(), cache.read().select("asin"))
-    return _add(cache, resolve_names(uncached, responses, url_prefix))
+    # Once stored, the ids have a known size. In a routine refresh they are few, and most responses are never touched.
+    with materialized(uncached, "uncached-ids") as ids:
+        return _add(cache, resolve_names(ids, responses, url_prefix))
 
 
 def retry_failed_names(cache: StoredTable, responses: DataFrame) -> int:
@@ -68,7 +70,7 @@ def leading_products(store: ReportStore, ranking: str, limit: int = LIST_LENGTH)
 def _named(leaders: DataFrame, max_rows: int, cache: StoredTable, responses: DataFrame, url_prefix: str) -> DataFrame:
     ids = leaders.select("asin").distinct()
     uncached = ids.join(rows_for_list(cache.read(), ids, max_rows), "asin", "left_anti")
-    _add(cache, resolve_names(uncached, rows_for_list(responses, uncached, max_rows), url_prefix))
+    _add(cache, resolve_names(uncached, responses, url_prefix))
     named = with_names(leaders, cache.read(), max_rows, url_prefix)
     return top(named, [F.asc(name) for name in leaders.columns], max_rows)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.json_values import is_blank, is_object, json_kind, value_at, with_json_value
 from starloom.functions.ratings import review_count
 from starloom.plans.ranking import first_per_group
-from starloom.plans.sizes import broadcast_if_short
+from starloom.plans.sizes import broadcast_if_short, fits_broadcast
 from starloom.plans.skew import without_keys
 
 URL_PREFIX = "https://shop.example/dp/"
@@ -87,9 +87,14 @@ def parse_product_responses(responses: DataFrame, url_prefix: str = URL_PREFIX)
     )
 
 
+def _narrowed(responses: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the responses for other products before any body is parsed or shuffled, if that takes no shuffle itself."""
+    return responses.join(F.broadcast(ids), "asin", "left_semi") if fits_broadcast(ids) else responses
+
+
 def resolve_names(ids: DataFrame, responses: DataFrame, url_prefix: str = URL_PREFIX) -> DataFrame:
     """Names for those of the distinct ``ids`` that were looked up, each from its latest response, be it a failure."""
-    latest = first_per_group(responses, ["asin"], latest_first()).join(ids.select("asin"), "asin")
+    latest = first_per_group(_narrowed(responses, ids), ["asin"], latest_first()).join(ids, "asin")
     return parse_product_responses(latest, url_prefix).select(*NAME_COLUMNS)
 
 
@@ -118,7 +123,8 @@ def name_repairs(names: DataFrame, responses: DataFrame) -> DataFrame:
     """``asin`` and ``title`` for each failed entry of ``names`` that some lookup gave a real title; the latest wins."""
     title, fallback = (value_at(F.col("_body"), f"$.result.detail.{key}") for key in TITLE_KEYS)
     lacks_title = title.isNull() | F.to_json(title).isin("null", '""')
-    answered = responses.where(F.col("error").isNull() & (F.col("http_status") == 200))
+    failed = names.where(F.col("status") != "success").select("asin")
+    answered = _narrowed(responses, failed).where(F.col("error").isNull() & (F.col("http_status") == 200))
     titled = (
         with_json_value(answered, "body", "_body")
         .withColumn("title", F.when(lacks_title, fallback).otherwise(title))
@@ -126,7 +132,6 @@ def name_repairs(names: DataFrame, responses: DataFrame) -> DataFrame:
         .select("asin", "fetched_at", "response_id", F.col("title").cast("string"))
         .where(F.col("title") != "")
     )
-    failed = names.where(F.col("status") != "success").select("asin")
     return first_per_group(titled, ["asin"], latest_first()).join(failed, "asin").select("asin", "title")
 
 

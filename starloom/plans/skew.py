@@ -67,14 +67,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
-    A small table is broadcast. Otherwise the rows of a hot key are spread over several slices, and only that key's
-    table rows are repeated for each. Adaptive execution cannot stand in for this: it does not split a join one of whose
-    sides comes straight from an aggregate.
+    A side that is small enough is broadcast. Otherwise the rows of a hot key are spread over several slices, and only
+    that key's table rows are repeated for each. Adaptive execution cannot stand in for this: it does not split a join
+    one of whose sides comes straight from an aggregate.
 
     Pass ``hot``, for all or some of the keys, if ``hot_keys`` can be had more cheaply than from ``rows``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if how == "inner" and fits_broadcast(rows):
+        return F.broadcast(rows).join(table, list(keys))
     hot = hot_keys(rows, keys) if hot is None else hot
     repeated = with_slices(table, hot).withColumn("_slice", every_slice(F.col("_slices"))).drop("_slices")
     return sliced(rows, hot).join(repeated, [*keys, "_slice"], how).drop("_slice")

@@ -99,17 +99,19 @@ class DailyActivity(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = epoch_seconds("received_at") - F.col("unixReviewTime") > self.max_delay_seconds
-        return deliveries_once(dated(stream), *stream.drop("delivery_id").columns).withColumn("is_late", is_late)
+        # Only a late delivery is carried through the shuffle whole.
+        marked = dated(stream).withColumn("late_delivery", F.when(is_late, F.struct(*stream.columns)))
+        return deliveries_once(marked, "overall", "unixReviewTime", "late_delivery")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        is_late = F.col("is_late")
+        is_late = F.col("late_delivery").isNotNull()
         days = batch.groupBy(utc_date().alias("review_date")).agg(
             F.count_if(~is_late).alias("review_count"),
             F.sum(F.when(~is_late, F.col("overall"))).alias("rating_sum"),
             F.count_if(is_late).alias("late_count"),
         )
         self.days.upsert(days, label)
-        self.late.append(batch.where(is_late).drop("is_late"), label)
+        self.late.append(batch.where(is_late).select("late_delivery.*"), label)
 
     def read(self) -> DataFrame:
         mean = F.round(mean_of_totals(), 2).alias("avg_rating")

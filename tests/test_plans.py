@@ -49,6 +49,7 @@ def test_a_lookup_broadcasts_only_a_table_of_checked_size(skewed, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "1MB")
     assert "hashpartitioning" not in final_plan(skew.lookup(facts, table, ["key"]))
     set_conf("spark.sql.autoBroadcastJoinThreshold", "1KB")
+    assert "hashpartitioning" not in final_plan(skew.lookup(facts.limit(5), table, ["key"]))
     assert "SortMergeJoin" in final_plan(skew.lookup(facts, table, ["key"]))
 
 

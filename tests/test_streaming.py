@@ -85,9 +85,9 @@ def test_a_backfill_has_several_batches_and_state_to_fit_its_input(spark, tmp_pa
 
 def test_a_delivery_is_late_only_after_a_full_week(spark, tmp_path):
     job, written = DailyActivity(spark, str(tmp_path)), FEED_START_SECONDS - 7 * DAY
-    on_time, late = delivery(1, unixReviewTime=written), delivery(2, hours=1e-6, unixReviewTime=written)
+    on_time, late = delivery(1, unixReviewTime=written), delivery(2, hours=1e-6, unixReviewTime=written, helpful=[1])
     assert [row[1:] for row in rows(job.drain(arrive(job, [on_time, late])))] == [(1, 5.0, 1)]
-    assert [row[0] for row in rows(job.late.read())] == [2]
+    assert rows(job.late.read()) == rows(frame(spark, schemas.DELIVERY, [late]))
 
 
 def test_good_ratings_that_come_out_of_order_end_a_surge(spark, tmp_path):
