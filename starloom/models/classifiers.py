@@ -4,13 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import is_negative, is_positive
-from starloom.functions.text import word_pairs, words
+from starloom.functions.text import words
 from starloom.functions.votes import has_votes
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, classification_quality, report_quality, split_by_time
 from starloom.plans.scratch import cached, materialize
@@ -61,9 +61,9 @@ def _labelled_by_rating(reviews: DataFrame) -> DataFrame:
 
 def _with_term_features(reviews: DataFrame) -> DataFrame:
     """Words and word pairs, the latter so that "not good" is not taken for praise. Hashing needs no vocabulary."""
-    pairs = F.transform(word_pairs("_words"), lambda pair: F.concat_ws(" ", pair["first"], pair["second"]))
-    all_words = words(F.coalesce("reviewText", F.lit("")), min_length=1)
-    terms = reviews.withColumn("_words", all_words).withColumn("_terms", F.concat("_words", pairs))
+    split = reviews.withColumn("_words", words(F.coalesce("reviewText", F.lit("")), min_length=1))
+    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(split)
+    terms = paired.withColumn("_terms", F.concat("_words", "_pairs"))
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True).transform(terms)
 
 

@@ -31,7 +31,8 @@ def train(reviews: DataFrame, model_path: str) -> None:
 
 def predict(pairs: DataFrame, model_path: str) -> DataFrame:
     """Add a stored model's ``predicted_rating`` for each ``asin`` and ``reviewerID``, and whether either was unseen."""
-    scored = pairs
+    # Remembering where a row came from keeps exact copies as widely spread in the second join as in the first.
+    scored = pairs.withColumn("_origin", F.spark_partition_id())
     for key in ("asin", "reviewerID"):
         offsets = pairs.sparkSession.read.schema(f"{key} string, value double").parquet(f"{model_path}/{key}")
         scored = lookup(scored, offsets.toDF(key, f"_{key}"), [key], "left", hot_keys(pairs, [key]))
