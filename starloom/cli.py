@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import names
@@ -178,5 +179,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ReportNotStored, ValueError) as error:
+    except (AnalysisException, ReportNotStored, ValueError) as error:
         parser.exit(1, f"starloom: {error}\n")

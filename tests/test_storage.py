@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from starloom.files import Location
 from starloom.plans.merges import add_up, keep_greatest
 from starloom.plans.scratch import materialize, materialized, scratch_folder
 from starloom.reports import PRODUCT_SCORES_SCHEMA, REPORTS
@@ -74,6 +75,15 @@ def test_a_folder_in_a_reports_place_is_left_alone(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["top_reviewers.csv"]
 
 
+def test_publishing_where_a_plain_rename_refuses_to_replace(spark, tmp_path):
+    draft, target = Location(spark, tmp_path / "draft"), Location(spark, tmp_path / "target")
+    draft.create(b"new")
+    target.create(b"earlier")
+    draft._fs = SimpleNamespace(rename=lambda *paths: False, getUri=draft._fs.getUri, getConf=draft._fs.getConf)
+    draft.publish_as(target)
+    assert (Location(spark, tmp_path).names(), target.read_bytes()) == (["target"], b"new")
+
+
 def test_product_scores_fall_back_to_the_ranking(spark, tmp_path):
     store = ReportStore(spark, str(tmp_path))
     with pytest.raises(ReportNotStored, match="neither"):
