@@ -7,7 +7,11 @@ as the first element of a list whose second and last element is a null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "troubled",
+}
 
 
 def _with_end_mark(text: str) -> Column:
@@ -25,10 +29,13 @@ def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> Dat
     A value of the wrong type becomes null and leaves the other fields intact. String fields take other values as
     their JSON text.
     """
-    elements = F.from_json(_with_end_mark(text), f"array<struct<{schema}>>", _STANDARD_JSON_ONLY)
-    parsed = F.col(name)
-    complete = (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
-    return frame.withColumn(name, _evaluated_once(elements)).withColumn(name, F.when(complete, F.get(parsed, 0)))
+    document = F.concat(F.lit('{"elements":'), _with_end_mark(text), F.lit("}"))
+    parsed = F.from_json(document, f"elements array<struct<{schema}>>, troubled string", _PARSER_OPTIONS)
+    elements = F.col(name)["elements"]
+    # Spark passes over a syntax error within a field as it does over a wrong type. Only such texts are checked again.
+    well_formed = F.col(name)["troubled"].isNull() | (F.json_array_length(_with_end_mark(text)) == 2)
+    value = F.when((F.size(elements) == 2) & F.get(elements, 1).isNull() & well_formed, F.get(elements, 0))
+    return frame.withColumn(name, _evaluated_once(parsed)).withColumn(name, _evaluated_once(value))
 
 
 def with_json_value(frame: DataFrame, text: str, name: str) -> DataFrame:

@@ -23,6 +23,7 @@ OUTCOMES = {
     '{"asin": "A", "overall": 5}]': "malformed",
     '{"asin": "A", "overall": 5}, {"asin": "B", "overall": 5}': "malformed",
     '{"asin": "A", "overall": NaN}': "malformed",
+    '{"asin": "A", "overall": 5, "helpful": [1, tru], "verified": true}': "malformed",
     '{"Asin": "A", "overall": 5}': "no_asin",
     '{"asin": null}': "no_asin",
     '{"asin": "A", "overall": null}': "no_rating",
