@@ -15,17 +15,21 @@ from starloom.plans.skew import lookup
 EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` of a graph with its ``component``, named after its smallest node, and the component's ``size``.
+def component_labels(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each ``node`` of a graph with its ``component``, which is named after its smallest node.
 
-    ``edges`` has two string columns. In each step every task contracts its own share of the edges, and a node that
-    several tasks saw ties their results together in a smaller graph. Shares have a fixed size, whatever the degree of a
-    node or the size of a component, and each step is stored, so a lost executor costs at most a part of one step.
+    ``edges`` has two columns, both of strings or both of integers. In each step every task contracts its own share of
+    the edges, and a node that several tasks saw ties their results together in a smaller graph. Shares have a bounded
+    size, whatever the degree of a node or the size of a component, and each step is stored, so a lost executor costs at
+    most a part of one step.
     """
     edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")), "edges")
     steps = []
     while edge_count := edges.count():
-        shares = edges.repartitionByRange(math.ceil(edge_count / edges_per_task), "a", "b")
+        # The whole graph is spread over all cores; what contraction leaves of it takes only the tasks that it needs.
+        fewest = 1 if steps else edges.sparkSession.sparkContext.defaultParallelism
+        tasks = max(fewest, math.ceil(edge_count / edges_per_task))
+        shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
         # A node has at most one row per share.
         parent = F.min("root").over(Window.partitionBy("node"))
         step = materialize(_local_roots(shares).withColumn("parent", parent), "contraction")
@@ -36,6 +40,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for parents in reversed(steps):
         followed = lookup(parents, labels.toDF("parent", "component"), ["parent"], "left")
         labels = materialize(followed.select("node", F.coalesce("component", "parent").alias("component")), "labels")
+    return labels
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """The ``component_labels`` of a graph, with the ``size`` of each node's component."""
+    labels = component_labels(edges, edges_per_task)
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return lookup(labels, sizes, ["component"]).select("node", "component", "size")
 
@@ -58,4 +68,5 @@ def _local_roots(shares: DataFrame) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    return shares.mapInArrow(contract, "node string, root string")
+    kind = shares.dtypes[0][1]
+    return shares.mapInArrow(contract, f"node {kind}, root {kind}")
