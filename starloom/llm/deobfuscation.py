@@ -38,6 +38,7 @@ _CONTEXT_MASK = 2 ** (_SYMBOL_BITS * (ORDER - 1)) - 1
 _BOUNDARY, _NOTHING = 0, -1
 # A longer token is decoded in spans of this many characters, with a fresh context for each.
 _SPAN = 96
+_WORDS_AT_ONCE = 2**16
 _EDGE_PUNCTUATION = ".,;:?\"')"
 _SPACED_OUT = re.compile(r"\s[^\s](?:[ \t]+[^\s](?![^\W_])){2,}")
 # 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
@@ -66,8 +67,8 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest plain form of each text: its words in lower-case letters, joined by single spaces."""
         tokens = _tokens(texts)
-        encoded = pc.dictionary_encode(tokens.flatten())
-        words = pc.utf8_trim(encoded.dictionary, _EDGE_PUNCTUATION)
+        encoded = pc.dictionary_encode(pc.ascii_trim(tokens.flatten(), _EDGE_PUNCTUATION))
+        words = encoded.dictionary
         # Letters without a repeat have only one path.
         doubtful = ~_only_letters(words) | _has_run(words, 2)
         if doubtful.any():
@@ -83,13 +84,16 @@ def fit_character_model(documents: DataFrame, *, text_column: str = "text") -> C
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _summed(_grams(portion) for portion in portions(batch["text"]))
+            tokens = (pc.ascii_trim(_tokens(texts).flatten(), _EDGE_PUNCTUATION) for texts in portions(batch["text"]))
+            words = _summed(pc.value_counts(some).flatten() for some in tokens)
+            shares = (words.slice(start, _WORDS_AT_ONCE) for start in range(0, len(words) + 1, _WORDS_AT_ONCE))
+            yield _summed(_grams(*share.columns) for share in shares)
 
     def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contexts, symbols = np.divmod(batch["key"].to_numpy(), 2**_SYMBOL_BITS)
             slots = (_slot(contexts, last, length) for length in range(ORDER) for last in (symbols, _ANY_SYMBOL))
-            yield from _summed(pa.table({"key": keys, "count": batch["count"]}) for keys in slots)
+            yield _summed((pa.array(keys), batch["count"]) for keys in slots)
 
     counts = documents.select(readable_text(text_column).alias("text"))
     for step in (count_grams, count_slots):
@@ -178,24 +182,25 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(pc.utf8_lower(pa.array(tied, pa.string())))
 
 
-def _grams(texts: pa.Array) -> pa.Table:
-    """The packed n-grams that end at each letter and word end, with the number of words in which they occur there."""
-    tokens, counts = pc.value_counts(_tokens(texts).flatten()).flatten()
-    words = pc.utf8_trim(tokens, _EDGE_PUNCTUATION)
+def _grams(words: pa.Array, counts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The packed n-gram that ends at each letter and at the end of each plain word, with the count of that word."""
     plain = _only_letters(words) & ~_has_run(words, 3)
     codes, lengths = _code_points(words.filter(plain))
     symbols = _symbols(np.where(codes == ord(" "), _BOUNDARY, codes))
     offsets = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     grams = sum(np.where(offsets >= back, np.roll(symbols, back), 0) << _SYMBOL_BITS * back for back in range(ORDER))
-    return pa.table({"key": grams, "count": np.repeat(counts.to_numpy()[plain], lengths)})
+    return pa.array(grams), pa.array(np.repeat(counts.to_numpy()[plain], lengths))
 
 
-def _summed(tables: Iterator[pa.Table]) -> list[pa.RecordBatch]:
-    def total(table: pa.Table) -> pa.Table:
-        sums = table.group_by("key", use_threads=False).aggregate([("count", "sum")])
-        return pa.table({"key": sums["key"], "count": sums["count_sum"]})
+def _summed(parts: Iterator[tuple[pa.Array, pa.Array]]) -> pa.RecordBatch:
+    """Add up the counts by key, first within each part so that no more than one is held in full."""
 
-    return total(pa.concat_tables(map(total, tables))).to_batches()
+    def total(keys: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+        distinct = pc.dictionary_encode(keys)
+        sums = np.bincount(distinct.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+        return pa.record_batch({"key": distinct.dictionary, "count": sums})
+
+    return total(*pa.concat_batches([total(*part) for part in parts]).columns)
 
 
 def _code_points(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

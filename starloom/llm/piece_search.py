@@ -6,81 +6,101 @@ there a piece may only follow one that merging would leave apart from it. Exactl
 step, and it is the result of merging (Berglund and van der Merwe, 2023).
 """
 
+import itertools
 import math
 from collections import deque
 from collections.abc import Mapping
 
-# What SentencePiece takes from its lowest score for a character that no piece covers.
+# What SentencePiece takes from its lowest score for a character that is no piece.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_PAIRS = 500_000
+
+_NEVER = -math.inf
 
 
 class PieceSearch:
-    """The automaton over the pieces of a vocabulary, given with their scores."""
+    """The automaton over the pieces of a vocabulary, given with their scores. State 0 is the root."""
 
     def __init__(self, scores: Mapping[str, float], by_merging: bool):
         self._scores, self._by_merging = scores, by_merging
-        self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._stay_apart: dict[tuple[str, str], bool] = {}
         self._children: list[dict[str, int]] = [{}]
         self._pieces = [""]
-        for piece in scores:
+        for piece in (*sorted(set("".join(scores))), *scores):
             self._insert(piece)
-        # Each state's longest proper suffix that is a state, and that is a piece. State 0 is the root.
+        unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self._state_scores = [scores.get(piece, unknown) for piece in self._pieces]
+        # Each state's longest proper suffix that is a state, and the longest that is a piece.
         self._failures, self._outputs = [0] * len(self._pieces), [0] * len(self._pieces)
         self._link()
+        self._allowed: dict[int, bool] = {}
+        self._histories: dict[str, list[tuple[float, str, str]]] = {}
 
     def best_pieces(self, text: str) -> list[str]:
         """The best cut of ``text``. A character that is no piece comes back on its own."""
         children, failures, outputs, pieces = self._children, self._failures, self._outputs, self._pieces
-        best, last, state = [0.0], [""], 0
-        for end, character in enumerate(text, 1):
+        scores, allowed, states = self._state_scores, self._allowed.get, len(pieces)
+        best, last, state = [0.0], [0], 0
+        for character in text:
             while state and character not in children[state]:
                 state = failures[state]
             state = children[state].get(character, 0)
-            score, choice = -math.inf, character
-            if character not in self._scores and self._may_follow(last[-1], character):
-                score = best[-1] + self._unknown_score
+            score, choice = _NEVER if state else best[-1] + scores[0], 0
             match = state if pieces[state] else outputs[state]
             while match:
-                piece = pieces[match]
-                start = end - len(piece)
-                relaxed = best[start] + self._scores[piece]
-                if relaxed > score and self._may_follow(last[start], piece):
-                    score, choice = relaxed, piece
-                    if self._by_merging:
+                start = -len(pieces[match])
+                if self._by_merging:
+                    pair = last[start] * states + match
+                    if (known := allowed(pair)) or (known is None and self._remember(pair)):
+                        score, choice = best[start] + scores[match], match
                         break
+                elif (relaxed := best[start] + scores[match]) > score:
+                    score, choice = relaxed, match
                 match = outputs[match]
             best.append(score)
             last.append(choice)
 
         cut, end = [], len(text)
         while end:
-            cut.append(last[end])
-            end -= len(last[end])
+            cut.append(pieces[last[end]] or text[end - 1])
+            end -= len(cut[-1])
         return cut[::-1]
 
-    def _may_follow(self, previous: str, piece: str) -> bool:
-        if not self._by_merging:
-            return True
-        allowed = self._stay_apart.get((previous, piece))
-        if allowed is None:
-            if len(self._stay_apart) >= REMEMBERED_PAIRS:
-                self._stay_apart.clear()
-            allowed = self._merged(previous + piece) == ([previous, piece] if previous else [piece])
-            self._stay_apart[previous, piece] = allowed
-        return allowed
+    def _remember(self, pair: int) -> bool:
+        if len(self._allowed) >= REMEMBERED_PAIRS:
+            self._allowed.clear()
+        left, right = divmod(pair, len(self._pieces))
+        return self._allowed.setdefault(pair, self._stay_apart(self._pieces[left], self._pieces[right]))
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Replay the merges of two pieces side by side, and see whether one across their border would come first."""
+        rights = self._history(right)
+        if not left or rights[-1][1] != right:
+            return rights[-1][1] == right
+        lefts, done_left, done_right = self._history(left), 0, 0
+        while True:
+            (next_left, _, before), (next_right, after, _) = lefts[done_left], rights[done_right]
+            across = self._scores.get(before + after, _NEVER)
+            if across > next_left and across >= next_right:
+                return False
+            if next_right > next_left:
+                done_right += 1
+            elif next_left > _NEVER:
+                done_left += 1
+            else:
+                return True
 
-    def _merged(self, pair: str) -> list[str]:
-        """What is left of the characters of two pieces after all merges, the best and leftmost first."""
-        parts = list(pair)
-        while len(parts) > 1:
-            priorities = [self._scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            if max(priorities) == -math.inf:
-                break
-            at = priorities.index(max(priorities))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """As a piece's characters merge, best and leftmost first: the next merge's priority, the first and last part."""
+        history = self._histories.get(piece)
+        if history is None:
+            history, parts, priority = self._histories.setdefault(piece, []), list(piece), 0.0
+            while priority > _NEVER:
+                priorities = [*(self._scores.get(a + b, _NEVER) for a, b in itertools.pairwise(parts)), _NEVER]
+                priority = max(priorities)
+                history.append((priority, parts[0], parts[-1]))
+                at = priorities.index(priority)
+                parts[at : at + 2] = ["".join(parts[at : at + 2])]
+        return history
 
     def _insert(self, piece: str) -> None:
         state = 0

@@ -1,12 +1,13 @@
 """SentencePiece encoding and decoding of whole texts, for unigram and BPE models.
 
-The sentencepiece library supplies a model's vocabulary and applies its normalization rules. The cutting is done by
-``piece_search``, once for each distinct word of a task, and gives the ids that the library gives.
+The sentencepiece library supplies a model's vocabulary and applies its normalization rules. A text falls into segments,
+mostly words, at the places that no piece can span. ``piece_search`` cuts each distinct segment of a task once, which gives
+the ids that the library gives.
 """
 
 import itertools
-import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from starloom.llm.texts import by_portion, readable_text, regrouped
 from starloom.llm.vocabularies import read_vocabulary
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-REMEMBERED_WORDS = 300_000
-LONGEST_REMEMBERED_WORD = 64
+REMEMBERED_SEGMENTS = 300_000
+LONGEST_REMEMBERED_SEGMENT = 64
 
 # Field numbers and values in SentencePiece's model file format.
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
@@ -66,36 +67,53 @@ class PieceEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._search is None:
             self._load()
-        encoded = [self._encode(text) for text in texts.to_pylist()]
+        normalized = [self._normalize(text).encode() for text in texts.to_pylist()]
+        segments, segment_counts = self._segments(normalized)
+        distinct = pc.dictionary_encode(segments)
+        packed_ids = pa.array(map(self._segment_ids.__getitem__, distinct.dictionary.to_pylist()), pa.binary())
+        per_text = pc.binary_join(regrouped(packed_ids.take(distinct.indices), segment_counts), b"")
+        encoded = [self._unpack(packed) for packed in per_text.to_pylist()]
         return regrouped(pa.array(np.concatenate([np.empty(0, np.int32), *encoded])), list(map(len, encoded)))
 
     def _load(self) -> None:
         library = sentencepiece.SentencePieceProcessor(model_proto=self._model)
         reserved = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
-        ordinary = (number for number in range(len(library)) if not any(test(number) for test in reserved))
-        self._ids = {library.id_to_piece(number): number for number in ordinary}
-        self._search = PieceSearch({piece: library.get_score(n) for piece, n in self._ids.items()}, self._by_merging)
+        numbers = list(range(len(library)))
+        ordinary = np.flatnonzero(~np.any([test(numbers) for test in reserved], axis=0)).tolist()
+        pieces = library.id_to_piece(ordinary)
+        self._ids = {piece: struct.pack("=i", number) for piece, number in zip(pieces, ordinary)}
+        self._search = PieceSearch(dict(zip(pieces, library.get_score(ordinary))), self._by_merging)
         self._normalize, self._unknown = library.normalize, library.unk_id()
-        self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        # Words can be cut one by one unless some piece reaches from a word into the space after it.
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
-        self._words = re.compile("(?s).+" if spans_words else f"{SPACE_MARK}*+[^{SPACE_MARK}]*")
-        self._word_ids = _Remembered(self._encode_word)
-
-    def _encode(self, text: str) -> np.ndarray:
-        words = self._words.findall(self._normalize(text))
-        ids = np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), np.int32)
+        self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
+        self._segment_ids = _Remembered(self._encode_segment)
+        # Two bytes belong together if they are neighbours in some piece, or if the second continues a character.
+        self._together = np.zeros((256, 256), bool)
+        self._together[:, 0x80:0xC0] = True
+        for pair in {pair for piece in self._ids for pair in itertools.pairwise(piece.encode())}:
+            self._together[pair] = True
+
+    def _segments(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The texts, split wherever no piece can reach across, and the number of segments of each."""
+        joined = b"".join(texts)
+        data, text_bounds = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
+        is_bound = np.ones(len(data) + 1, bool)
+        is_bound[1:-1] = ~self._together.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound).astype(np.int32)
+        segments = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined))
+        return segments, np.diff(bounds.searchsorted(text_bounds))
+
+    def _encode_segment(self, segment: str) -> bytes:
+        pieces = self._search.best_pieces(segment)
+        return b"".join([self._ids.get(piece) or self._byte_ids[list(piece.encode())].tobytes() for piece in pieces])
+
+    def _unpack(self, packed: bytes) -> np.ndarray:
+        ids = np.frombuffer(packed, np.int32)
         if self._byte_ids[0] != self._unknown:
             return ids
         # Without byte pieces, a run of uncovered characters is one unknown piece.
         return ids[(ids != self._unknown) | (np.diff(ids, prepend=-1) != 0)]
 
-    def _encode_word(self, word: str) -> bytes:
-        ids = []
-        for piece in self._search.best_pieces(word):
-            ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
-
 
 class PieceDecoder:
     """Turns lists of ids into texts."""
@@ -116,17 +134,17 @@ class PieceDecoder:
 
 
 class _Remembered(dict):
-    """The results of a function of words, forgotten when there are too many."""
+    """The results of a function for short segments, forgotten when there are too many."""
 
-    def __init__(self, function):
+    def __init__(self, function: Callable[[str], bytes]):
         self._function = function
 
-    def __missing__(self, word: str) -> bytes:
-        result = self._function(word)
-        if len(self) >= REMEMBERED_WORDS:
+    def __missing__(self, segment: str) -> bytes:
+        result = self._function(segment)
+        if len(self) >= REMEMBERED_SEGMENTS:
             self.clear()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self[word] = result
+        if len(segment) <= LONGEST_REMEMBERED_SEGMENT:
+            self[segment] = result
         return result
 
 
