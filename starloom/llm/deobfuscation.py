@@ -21,6 +21,7 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e",
 }
+NON_LETTER_COST = 0.5
 SUBSTITUTION_COST = 2.0
 SEPARATOR_COST = 1.5
 DOUBLING_COST = 3.0
@@ -28,7 +29,7 @@ STRETCHING_COST = 0.2
 
 ORDER = 5
 # The weight, in occurrences, that the next shorter context has in each estimate.
-SMOOTHING = 5.0
+SMOOTHING = 3.0
 TABLE_BITS = 22
 
 # A context is the last ORDER - 1 letters of the word so far, packed into an integer, so 0 is the start of a word.
@@ -130,7 +131,7 @@ def lattice(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     alphabet, index = np.unique(codes, return_inverse=True)
     emitted, costs = np.full((len(alphabet), 4), _NOTHING), np.full((len(alphabet), 4), np.inf)
     for row, character in enumerate(map(chr, alphabet)):
-        emitted[row, 0], costs[row, 0] = ord(character) if character.isalpha() else _BOUNDARY, 0.0
+        emitted[row, 0], costs[row, 0] = (ord(character), 0.0) if character.isalpha() else (_BOUNDARY, NON_LETTER_COST)
         for arc, letter in enumerate(LEET.get(character, ""), 1):
             emitted[row, arc], costs[row, arc] = ord(letter), SUBSTITUTION_COST
         if not (character.isalnum() or character == " "):

@@ -57,7 +57,10 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document, with all its columns, of each group that ``exact_duplicates`` finds. A repeated row stays once."""
+    """One document, with all its columns, of each group that ``exact_duplicates`` finds.
+
+    A repeated row stays once. Different texts under one id, or without an id, all stay if one of them does.
+    """
     groups = exact_duplicates(documents, id_column=id_column, text_column=text_column)
     return pick_documents(documents, groups, F.col("kept"), id_column, text_column)
 

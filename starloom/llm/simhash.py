@@ -90,7 +90,10 @@ def drop_near_duplicates(
     shingle_length: int = SHINGLE_LENGTH,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """The document with the smallest id, with all its columns, of each of the ``simhash_groups``."""
+    """The document with the smallest id, with all its columns, of each of the ``simhash_groups``.
+
+    A repeated row stays once. Different texts under one id, or without an id, all stay if one of them does.
+    """
     groups = simhash_groups(
         documents, id_column=id_column, text_column=text_column, shingle_length=shingle_length, max_distance=max_distance
     )
