@@ -1,21 +1,31 @@
 """Strict parsing of JSON text, and tests on the parsed values.
 
 Spark's parsers stop after the first value and so accept ``{"a": 1} junk``. To notice what follows, the text is parsed
-as the first element of a list whose second and last element is a null.
+as the middle element of a list, between two marks. A mark holds a digest of the text, so the text cannot forge one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "troubled",
 }
+# How Spark spells a number, or a list or object that may hold one, where its spelling can differ from the source's.
+_RESPELLED = r'\A(0\z|-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z|"-?Infinity"\z|[\[{])'
+# All up to the next number outside strings, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
 
-def _with_end_mark(text: str) -> Column:
-    return F.concat(F.lit("["), F.col(text), F.lit(",null]"))
+def _digest(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def _between_marks(text: Column) -> Column:
+    mark = F.concat(F.lit('{"_mark":'), _digest(text).cast("string"), F.lit("}"))
+    return F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]"))
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -27,23 +37,48 @@ def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> Dat
     """Add the struct ``name``: the column ``text`` read under ``schema``, or null unless it is one JSON object.
 
     A value of the wrong type becomes null and leaves the other fields intact. String fields take other values as
-    their JSON text.
+    their JSON text, with every number spelled as it was written.
     """
-    document = F.concat(F.lit('{"elements":'), _with_end_mark(text), F.lit("}"))
-    parsed = F.from_json(document, f"elements array<struct<{schema}>>, troubled string", _PARSER_OPTIONS)
+    source = F.col(text)
+    document = F.concat(F.lit('{"elements":'), _between_marks(source), F.lit("}"))
+    parsed = F.from_json(document, f"elements array<struct<{schema}, _mark long>>, troubled string", _PARSER_OPTIONS)
     elements = F.col(name)["elements"]
+    first, middle, last = (F.get(elements, index) for index in range(3))
+    complete = (F.size(elements) == 3) & (first["_mark"] == _digest(source)) & (last["_mark"] == first["_mark"])
     # Spark passes over a syntax error within a field as it does over a wrong type. Only such texts are checked again.
-    well_formed = F.col(name)["troubled"].isNull() | (F.json_array_length(_with_end_mark(text)) == 2)
-    value = F.when((F.size(elements) == 2) & F.get(elements, 1).isNull() & well_formed, F.get(elements, 0))
-    return frame.withColumn(name, _evaluated_once(parsed)).withColumn(name, _evaluated_once(value))
+    well_formed = F.col(name)["troubled"].isNull() | (F.json_array_length(_between_marks(source)) == 3)
+    value = F.when(complete & well_formed, middle.dropFields("_mark"))
+    frame = frame.withColumn(name, _evaluated_once(parsed)).withColumn(name, _evaluated_once(value))
+    return frame.withColumn(name, _evaluated_once(_numbers_as_written(F.col(name), frame.schema[name].dataType, source)))
+
+
+def _numbers_as_written(value: Column, kind: StructType, source: Column) -> Column:
+    """Spark gives the string field ``1.50`` as "1.5". The few such texts are read again with their numbers quoted."""
+    tag = F.concat(F.lit("#"), F.hex(_digest(source)), F.lit("#"))
+    quoted = F.regexp_replace(source, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"<'), tag, F.lit("$2"), tag, F.lit('>"')))
+    quoting = F.concat(F.lit('"?<'), tag, F.lit("|"), tag, F.lit('>"?'))
+
+    def as_written(field: StructField) -> Column:
+        if field.dataType != StringType():
+            return value[field.name].alias(field.name)
+        again = F.regexp_replace(F.from_json(quoted, StructType([field]))[field.name], quoting, F.lit(""))
+        # The first characters tell, so a long text is not searched.
+        doubtful = F.substring(value[field.name], 1, 32).rlike(_RESPELLED)
+        return F.when(doubtful, again).otherwise(value[field.name]).alias(field.name)
+
+    return F.when(value.isNotNull(), F.struct(*map(as_written, kind.fields)))
 
 
 def with_json_value(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant ``name``: the column ``text`` parsed, or null unless it is exactly one JSON value."""
-    elements = F.try_parse_json(_with_end_mark(text))
-    first, second, third = (value_at(F.col(name), f"$[{index}]") for index in range(3))
-    complete = F.is_variant_null(second) & third.isNull()
-    return frame.withColumn(name, _evaluated_once(elements)).withColumn(name, F.when(complete, first))
+    """Add the variant ``name``: the column ``text`` parsed, or null unless it is exactly one JSON value.
+
+    An object that repeats a key takes the last value. Spark offers that only as a session setting, which this turns on.
+    """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    elements = F.try_parse_json(_between_marks(F.col(text)))
+    complete = F.try_variant_get(F.col(name), "$[2]._mark", "long") == _digest(F.col(text))
+    value = F.when(complete, value_at(F.col(name), "$[1]"))
+    return frame.withColumn(name, _evaluated_once(elements)).withColumn(name, value)
 
 
 def value_at(value: Column, path: str) -> Column:
