@@ -6,6 +6,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+RETIRED = "_retired"
+
 
 def _names(entries: Iterable) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
@@ -24,6 +26,21 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this file or folder."""
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
@@ -40,6 +57,10 @@ class Location:
         """Sorted names of those entries of this existing folder that match a glob pattern."""
         return _names(self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_bytes(self, limit: int | None = None) -> bytes:
         """The content of a small file, or the first ``limit`` bytes of any file."""
         with closing(self._fs.open(self._path)) as stream:
@@ -62,23 +83,41 @@ class Location:
             context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
             context.rename(self._path, target._path, options)
 
+    def move_to(self, target: "Location") -> None:
+        """Move this file or folder to a path that is still free, making the folders above it."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def retire(self) -> None:
+        """Hide this file or folder from readers by moving it into the folder ``_retired`` beside it, where it stays."""
+        target = self.parent / RETIRED / self.name
+        self.move_to(target.parent / f"{uuid.uuid4().hex}-{self.name}" if target.exists() else target)
+
     def session_folder(self, prefix: str) -> "Location":
         """Make a new, uniquely named subfolder that is removed when the application ends."""
-        folder = self._new_folder(prefix)
+        folder = OwnFolder(self, prefix)
         folder._fs.deleteOnExit(folder._path)
         return folder
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator["Location"]:
         """Make a new, uniquely named subfolder that is removed when the block ends."""
-        folder = self._new_folder(prefix)
+        folder = OwnFolder(self, prefix)
         try:
             yield folder
         finally:
-            folder._fs.delete(folder._path, True)
+            folder.remove()
 
-    def _new_folder(self, prefix: str) -> "Location":
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        if not folder._fs.mkdirs(folder._path):
-            raise OSError(f"cannot create the folder {folder.path}")
-        return folder
+
+class OwnFolder(Location):
+    """A new, uniquely named folder. Only such a folder can be removed, and only by the run that made it."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"cannot create the folder {self.path}")
+
+    def remove(self) -> None:
+        """Delete the folder with what it holds."""
+        self._fs.delete(self._path, True)

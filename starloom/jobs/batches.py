@@ -24,3 +24,19 @@ def monthly_batches(feed: DataFrame) -> list[DataFrame]:
         return feed.where((received >= start) & (received < end))
 
     return [batch(first_day) for first_day in months]
+
+
+def several_batches(feed: DataFrame) -> list[DataFrame]:
+    """The ``monthly_batches`` or, for a feed within one month, the lower and upper half of its range of ids."""
+    months = monthly_batches(feed)
+    if len(months) > 1:
+        return months
+    lowest, highest = feed.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    is_early = F.col("delivery_id") <= ((lowest or 0) + (highest or 0)) // 2
+    return [feed.where(is_early), feed.where(~is_early)]
+
+
+def stored_ids(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored delivery ids that a batch might repeat. Ids mostly rise, so the scan skips nearly all files."""
+    lowest, highest = feed.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    return stored.where(F.col("delivery_id").between(lowest, highest)).select("delivery_id")

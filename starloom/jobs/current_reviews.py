@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.jobs.batches import batch_label
-from starloom.plans.merges import keep_greatest
+from starloom.jobs.batches import batch_label, stored_ids
+from starloom.plans.merges import KeepGreatest
+from starloom.plans.skew import without_keys
 from starloom.sources.stored_table import KeyedTable, StoredTable
 
 REVIEW_KEY = ("asin", "reviewerID")
@@ -22,7 +23,7 @@ class CurrentReviews:
     """The current reviews under ``folder``, beside the rows that were set aside as not attributable."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._newest = keep_greatest(*VERSION_ORDER, flags=["in_history"])
+        self._newest = KeepGreatest(*VERSION_ORDER, flags=["in_history"])
         schema = f"{schemas.DELIVERY}, in_history boolean"
         self.table = KeyedTable(spark, f"{folder}/current", schema, REVIEW_KEY, self._newest)
         self.set_aside = StoredTable(spark, f"{folder}/set_aside", schemas.DELIVERY)
@@ -30,14 +31,20 @@ class CurrentReviews:
     def load_history(self, raw: DataFrame) -> None:
         """Start the table from the raw review history. Once that is done, calling this again changes nothing."""
         undelivered = {"delivery_id": F.lit(None).cast("bigint"), "received_at": F.lit(None).cast("timestamp_ntz")}
-        current = self._sort_out(raw.withColumns(undelivered), "history", in_history=True)
+        history = raw.withColumns(undelivered)
+        self.set_aside.append(history.where(~is_attributable()), "history")
         store = self.table.upsert if self.table.exists() else self.table.replace
-        store(current, "history")
+        store(self._versions(history, in_history=True), "history")
 
     def apply(self, feed: DataFrame) -> None:
-        """Upsert a batch of deliveries. An older edit never replaces a newer one, and a replayed batch is skipped."""
+        """Upsert a batch of deliveries without reading the stored reviews.
+
+        An older edit never replaces a newer one, a replayed batch is skipped, and a delivery is set aside only once.
+        """
         label = batch_label(feed)
-        self.table.upsert(self._sort_out(feed, label, in_history=False), label)
+        unusable = feed.where(~is_attributable())
+        self.set_aside.append(without_keys(unusable.distinct(), stored_ids(self.set_aside.read(), unusable)), label)
+        self.table.upsert(self._versions(feed, in_history=False), label)
 
     def read(self) -> DataFrame:
         """The current reviews. ``action`` says whether the feed ``inserted``, ``updated`` or ``kept`` each."""
@@ -46,6 +53,5 @@ class CurrentReviews:
         )
         return self.table.read().withColumn("action", action).drop("in_history")
 
-    def _sort_out(self, rows: DataFrame, label: str, in_history: bool) -> DataFrame:
-        self.set_aside.append(rows.where(~is_attributable()), label)
+    def _versions(self, rows: DataFrame, in_history: bool) -> DataFrame:
         return self._newest(rows.where(is_attributable()).withColumn("in_history", F.lit(in_history)), REVIEW_KEY)

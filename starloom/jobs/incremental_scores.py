@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.jobs.batches import stored_ids
 from starloom.operators.prepare import clean_reviews, deliveries_once
 from starloom.operators.rankings import mean_of_totals, product_totals
-from starloom.plans.merges import add_up
+from starloom.plans.merges import AddUp
 from starloom.plans.skew import without_keys
 from starloom.sources.stored_table import KeyedTable, StoredTable
 
@@ -19,7 +20,7 @@ class IncrementalScores:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "asin string, review_count bigint, rating_sum double, added_count bigint"
-        self.totals = KeyedTable(spark, f"{folder}/totals", schema, ["asin"], add_up)
+        self.totals = KeyedTable(spark, f"{folder}/totals", schema, ["asin"], AddUp())
         self.ledger = StoredTable(spark, f"{folder}/ledger", "delivery_id bigint, asin string, overall double")
 
     def load_history(self, raw: DataFrame) -> None:
@@ -29,9 +30,7 @@ class IncrementalScores:
 
     def apply(self, feed: DataFrame) -> None:
         """Count each delivery of a batch as one more review, unless it has been counted before."""
-        # Ids mostly rise, so their range lets the scan skip nearly all of the ledger.
-        lowest, highest = feed.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-        known = self.ledger.read().where(F.col("delivery_id").between(lowest, highest)).select("delivery_id")
+        known = stored_ids(self.ledger.read(), feed)
         self.ledger.append(without_keys(deliveries_once(feed, "asin", "overall"), known))
         counted = {part.label for part in self.totals.parts()}
         for entry in self.ledger.parts():

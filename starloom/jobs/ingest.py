@@ -9,14 +9,14 @@ from starloom.operators.prepare import clean_reviews
 from starloom.operators.quality import classify_lines, line_outcomes, rejected_lines
 from starloom.plans.scratch import materialize
 from starloom.sources.reviews import read_reviews
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 
 logger = logging.getLogger(__name__)
 
 
-def review_table(spark: SparkSession, path: str) -> StoredTable:
+def review_table(spark: SparkSession, path: str) -> PublishedTable:
     """The typed review table under ``path``. ``read_reviews(spark, path, "parquet")`` reads it too."""
-    return StoredTable(spark, path, schemas.REVIEW)
+    return PublishedTable(spark, path, schemas.REVIEW)
 
 
 def ingest_reviews(spark: SparkSession, input_path: str, table_path: str) -> int:
@@ -34,5 +34,5 @@ def ingest_reviews(spark: SparkSession, input_path: str, table_path: str) -> int
 def audit_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Count the outcomes of raw lines per file, and replace the quarantine by the lines that cleaning would drop."""
     classified = materialize(classify_lines(lines).drop("review"), "line-outcomes")
-    StoredTable(lines.sparkSession, quarantine_path, schemas.REJECTED_LINE).replace(rejected_lines(classified))
+    PublishedTable(lines.sparkSession, quarantine_path, schemas.REJECTED_LINE).replace(rejected_lines(classified))
     return line_outcomes(classified)

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from starloom.operators.names import NAME_COLUMNS, URL_PREFIX, name_repairs, resolve_names, rows_for_list, with_names
 from starloom.plans.ranking import first_per_group, numbered, top
-from starloom.plans.scratch import cached, materialized
+from starloom.plans.scratch import cached, materialize, materialized
 from starloom.plans.skew import without_keys
 from starloom.reports import report_named
-from starloom.sources.name_cache import read_product_names
+from starloom.sources.name_cache import NameCache, read_product_names
 from starloom.sources.report_store import ReportStore
-from starloom.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ LIST_LENGTH = 5
 RANKING_OF_LIST = {"top_reviewed": "top_reviewed_games", "top_rated": "top_rated_games"}
 
 
-def _add(cache: StoredTable, names: DataFrame) -> int:
+def _add(cache: NameCache, names: DataFrame) -> int:
     with cached(names):
         added = names.count()
         if added:
@@ -34,14 +33,14 @@ def _add(cache: StoredTable, names: DataFrame) -> int:
     return added
 
 
-def import_names(cache: StoredTable, path: str) -> int:
-    """Add the names of a JSON file or folder that are not cached yet, and return their number."""
+def import_names(cache: NameCache, path: str) -> int:
+    """Add the names of a second JSON file or folder that are not cached yet, and return their number."""
     successes_first = [F.col("status") != "success", *map(F.col, NAME_COLUMNS[1:])]
     names = first_per_group(read_product_names(cache.spark, path).dropna(subset="asin"), ["asin"], successes_first)
     return _add(cache, without_keys(names, cache.read().select("asin")))
 
 
-def refresh_names(cache: StoredTable, reviews: DataFrame, responses: DataFrame, url_prefix: str = URL_PREFIX) -> int:
+def refresh_names(cache: NameCache, reviews: DataFrame, responses: DataFrame, url_prefix: str = URL_PREFIX) -> int:
     """Add every reviewed product that was looked up but is not cached, and return their number. Cached rows stay."""
     uncached = without_keys(reviews.select("asin").distinct(), cache.read().select("asin"))
     # Once stored, the ids have a known size. In a routine refresh they are few, and most responses are never touched.
@@ -49,7 +48,7 @@ def refresh_names(cache: StoredTable, reviews: DataFrame, responses: DataFrame,
         return _add(cache, resolve_names(ids, responses, url_prefix))
 
 
-def retry_failed_names(cache: StoredTable, responses: DataFrame) -> int:
+def retry_failed_names(cache: NameCache, responses: DataFrame) -> int:
     """Replace cached failures by the real titles that other lookups gave, and return the number repaired."""
     names = cache.read()
     with cached(name_repairs(names, responses)) as repairs:
@@ -67,18 +66,19 @@ def leading_products(store: ReportStore, ranking: str, limit: int = LIST_LENGTH)
     return numbered(store.read(ranking, limit), report_named(ranking).order()).select("rank", "asin")
 
 
-def _named(leaders: DataFrame, max_rows: int, cache: StoredTable, responses: DataFrame, url_prefix: str) -> DataFrame:
+def _named(leaders: DataFrame, max_rows: int, cache: NameCache, responses: DataFrame, url_prefix: str) -> DataFrame:
     ids = leaders.select("asin").distinct()
     uncached = ids.join(rows_for_list(cache.read(), ids, max_rows), "asin", "left_anti")
     _add(cache, resolve_names(uncached, responses, url_prefix))
     named = with_names(leaders, cache.read(), max_rows, url_prefix)
-    return top(named, [F.asc(name) for name in leaders.columns], max_rows)
+    # The list is stored, so that it outlasts a later repair of the cache.
+    return top(materialize(named, "named-list"), [F.asc(name) for name in leaders.columns], max_rows)
 
 
 def named_ranking(
     store: ReportStore,
     ranking: str,
-    cache: StoredTable,
+    cache: NameCache,
     responses: DataFrame,
     limit: int = LIST_LENGTH,
     url_prefix: str = URL_PREFIX,
@@ -88,7 +88,7 @@ def named_ranking(
 
 
 def named_lists(
-    store: ReportStore, cache: StoredTable, responses: DataFrame, limit: int = LIST_LENGTH, url_prefix: str = URL_PREFIX
+    store: ReportStore, cache: NameCache, responses: DataFrame, limit: int = LIST_LENGTH, url_prefix: str = URL_PREFIX
 ) -> DataFrame:
     """The most-reviewed and best-rated products with their names. A ranking that is not stored is an empty list."""
     stored = store.names()

@@ -8,7 +8,7 @@ from starloom.operators.rankings import product_scores
 from starloom.schemas import review_fields
 from starloom.sources.report_store import ReportStore
 from starloom.sources.reviews import read_reviews
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 
 SCORECARD_SCHEMA = (
     "asin string, product_name string, platform string, review_count bigint, reviewer_count bigint, "
@@ -19,7 +19,7 @@ SCORECARD_SCHEMA = (
 
 def run_product_scores(
     spark: SparkSession, input_path: str, output_dir: str, input_format: str = "json", preview_rows: int = 10
-) -> StoredTable:
+) -> PublishedTable:
     """The basic analysis: store every product's mean score and review count as ordered CSV, replacing earlier scores.
 
     The input schema and the leading rows are printed. The preview comes from the stored table, so the input is read
@@ -33,8 +33,8 @@ def run_product_scores(
     return store.score_table
 
 
-def store_scorecard(reviews: DataFrame, names: DataFrame, catalog: DataFrame, path: str) -> StoredTable:
+def store_scorecard(reviews: DataFrame, names: DataFrame, catalog: DataFrame, path: str) -> PublishedTable:
     """Store the product scorecard of prepared reviews, replacing the earlier one."""
-    table = StoredTable(reviews.sparkSession, path, SCORECARD_SCHEMA)
+    table = PublishedTable(reviews.sparkSession, path, SCORECARD_SCHEMA)
     table.replace(product_scorecard(reviews, names, catalog))
     return table

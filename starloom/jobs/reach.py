@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from starloom.operators.approximate import monthly_reach_summaries
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 
 SUMMARY_SCHEMA = "platform string, year int, month int, review_count bigint, reviewers binary"
 
 
-def store_reach_summaries(reviews: DataFrame, catalog: DataFrame, path: str) -> StoredTable:
+def store_reach_summaries(reviews: DataFrame, catalog: DataFrame, path: str) -> PublishedTable:
     """Store one small summary per platform and month. ``approximate.reviewer_reach`` answers from them alone."""
-    table = StoredTable(reviews.sparkSession, path, SUMMARY_SCHEMA)
+    table = PublishedTable(reviews.sparkSession, path, SUMMARY_SCHEMA)
     table.replace(monthly_reach_summaries(reviews, catalog))
     return table

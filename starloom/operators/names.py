@@ -122,12 +122,11 @@ def missing_product_names(reviews: DataFrame, names: DataFrame) -> DataFrame:
 def name_repairs(names: DataFrame, responses: DataFrame) -> DataFrame:
     """``asin`` and ``title`` for each failed entry of ``names`` that some lookup gave a real title; the latest wins."""
     title, fallback = (value_at(F.col("_body"), f"$.result.detail.{key}") for key in TITLE_KEYS)
-    lacks_title = title.isNull() | F.to_json(title).isin("null", '""')
     failed = names.where(F.col("status") != "success").select("asin")
     answered = _narrowed(responses, failed).where(F.col("error").isNull() & (F.col("http_status") == 200))
     titled = (
         with_json_value(answered, "body", "_body")
-        .withColumn("title", F.when(lacks_title, fallback).otherwise(title))
+        .withColumn("title", F.when(is_blank(title), fallback).otherwise(title))
         .where(json_kind(F.col("title")) == "STRING")
         .select("asin", "fetched_at", "response_id", F.col("title").cast("string"))
         .where(F.col("title") != "")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count, rounded_mean
 from starloom.operators.prepare import dated, deliveries_once
-from starloom.plans.merges import add_up
+from starloom.plans.merges import AddUp
 from starloom.plans.ranking import numbered, rank_all, top, top_per_group
+from starloom.plans.scratch import materialize
 
 RANKING_LENGTH = 1_000
 MIN_REVIEWS = 10
@@ -96,8 +97,8 @@ def weighted_product_ranking(reviews: DataFrame, prior_reviews: int = 10) -> Dat
 
 def top_games_per_year(reviews: DataFrame, limit: int = 10) -> DataFrame:
     """Each year's most-reviewed products, with their share of that year's reviews."""
-    products = dated(reviews).groupBy("year", "asin").agg(review_count(), rounded_mean())
-    years = dated(reviews).groupBy("year").agg(F.count("*").alias("year_count"))
+    products = materialize(dated(reviews).groupBy("year", "asin").agg(review_count(), rounded_mean()), "product-years")
+    years = products.groupBy("year").agg(F.sum("review_count").alias("year_count"))
     return (
         top_per_group(products, ["year"], most_reviewed_first(), limit)
         .join(years, "year")
@@ -116,7 +117,7 @@ def ranking_movement(
         return numbered(ranking, best_rated_first(), name).select("asin", name)
 
     history = product_totals(reviews)
-    combined = add_up(history.unionByName(product_totals(deliveries_once(feed, "asin", "overall"))), ["asin"])
+    combined = AddUp()(history.unionByName(product_totals(deliveries_once(feed, "asin", "overall"))), ["asin"])
     before, after = F.col("rank_before"), F.col("rank_after")
     movement = (
         F.when(before.isNull(), "entered")

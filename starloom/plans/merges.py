@@ -1,32 +1,64 @@
 """Ways to reduce rows to one per key. The result is the same however the rows are ordered or batched."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+class Merge(ABC):
+    """A rule for rows with the same key, as an aggregate and as a combination of two rows."""
 
-def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    @abstractmethod
+    def __call__(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key."""
+
+    @abstractmethod
+    def of_two(self, name: str) -> Column:
+        """The merged value of a column, from the joined rows ``old`` and ``new``."""
+
+    def joined(self, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge two tables that each have one row per non-null key, reading each once."""
+        same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
+
+        def value(name: str) -> Column:
+            alone = F.when(F.col(f"old.{keys[0]}").isNull(), F.col(f"new.{name}"))
+            alone = alone.when(F.col(f"new.{keys[0]}").isNull(), F.col(f"old.{name}"))
+            return alone.otherwise(F.col(f"old.{name}") if name in keys else self.of_two(name)).alias(name)
+
+        return old.alias("old").join(new.alias("new"), same_key, "full").select(*map(value, old.columns))
+
+
+class AddUp(Merge):
     """Sum every column that is not a key."""
-    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
+    def __call__(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
+
+    def of_two(self, name: str) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        return F.coalesce(old + new, old, new)
 
-def keep_greatest(*version: str, flags: Sequence[str] = ()) -> Merge:
-    """Keep the row that is greatest in the ``version`` columns, null being least; the other columns break ties.
+
+class KeepGreatest(Merge):
+    """Keep the row that is greatest in the ``version`` columns, null being least. Equal versions count as copies.
 
     A column in ``flags`` is not taken from that row but is true if it is true in any row of the key.
     """
 
-    def merge(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        others = (name for name in rows.columns if name not in (*keys, *version, *flags))
-        return (
-            rows.groupBy(*keys)
-            .agg(F.max(F.struct(*version, *others)).alias("_winner"), *(F.bool_or(name).alias(name) for name in flags))
-            .select(*keys, *flags, "_winner.*")
-            .select(*rows.columns)
-        )
+    def __init__(self, *version: str, flags: Sequence[str] = ()):
+        self.version = version
+        self.flags = flags
+
+    def __call__(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        others = (name for name in rows.columns if name not in (*keys, *self.version, *self.flags))
+        winner = F.max(F.struct(*self.version, *others)).alias("_winner")
+        merged = rows.groupBy(*keys).agg(winner, *(F.bool_or(name).alias(name) for name in self.flags))
+        return merged.select(*keys, *self.flags, "_winner.*").select(*rows.columns)
 
-    return merge
+    def of_two(self, name: str) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        earlier, later = (F.struct(*(f"{side}.{part}" for part in self.version)) for side in ("old", "new"))
+        return old | new if name in self.flags else F.when(later > earlier, new).otherwise(old)

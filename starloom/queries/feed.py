@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.batches import monthly_batches
+from starloom.jobs.batches import several_batches
 from starloom.jobs.current_reviews import CurrentReviews
 from starloom.jobs.incremental_scores import IncrementalScores
 from starloom.jobs.monthly_store import MonthlyStore
@@ -14,10 +14,10 @@ _HISTORY_AND_FEED_SQL = f"(SELECT * FROM {KEPT_REVIEWS_SQL} UNION ALL BY NAME SE
 
 
 def merge_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed, month by month, into the table of each reviewer's current review of each product."""
+    """Upsert the feed, batch by batch, into the table of each reviewer's current review of each product."""
     current = CurrentReviews(spark, scratch_folder(spark, "current-reviews"))
     current.load_history(read_table(spark, data_dir, "reviews"))
-    for batch in monthly_batches(read_table(spark, data_dir, "review_feed")):
+    for batch in several_batches(read_table(spark, data_dir, "review_feed")):
         current.apply(batch)
     return current.read().select("asin", "reviewerID", "overall", "unixReviewTime", "delivery_id", "action")
 
@@ -36,10 +36,10 @@ QUALIFY row_number() OVER (
 
 
 def incremental_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the product scores of the review history, then update them from the feed month by month."""
+    """Store the product scores of the review history, then update them from the feed batch by batch."""
     scores = IncrementalScores(spark, scratch_folder(spark, "scores"))
     scores.load_history(read_table(spark, data_dir, "reviews"))
-    for batch in monthly_batches(read_table(spark, data_dir, "review_feed")):
+    for batch in several_batches(read_table(spark, data_dir, "review_feed")):
         scores.apply(batch)
     return scores.read()
 

@@ -1,24 +1,28 @@
-"""Product names. Jobs work on a JSON name cache that starts out as the table ``product_names``."""
+"""Product names. Jobs work on a plain JSON name cache that starts out as the table ``product_names``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs import names as name_jobs
-from starloom.jobs.report_run import run_reports
 from starloom.operators import names
 from starloom.plans.scratch import scratch_folder
 from starloom.queries.common import KEPT_REVIEWS_SQL, prepared_reviews
 from starloom.queries.rankings import TOP_RATED_GAMES_SQL, TOP_REVIEWED_GAMES_SQL
-from starloom.sources.name_cache import name_cache
+from starloom.reports import report_named
+from starloom.sources.name_cache import NameCache, export_names
 from starloom.sources.report_store import ReportStore
-from starloom.sources.stored_table import StoredTable
 from starloom.sources.tables import read_table
 
 
-def _cache(spark: SparkSession, data_dir: str) -> StoredTable:
-    cache = name_cache(spark, scratch_folder(spark, "names"))
-    cache.replace(read_table(spark, data_dir, "product_names"))
-    return cache
+def _cache(spark: SparkSession, data_dir: str, layout: str = "lines") -> NameCache:
+    path = f"{scratch_folder(spark, 'names')}/cache"
+    export_names(read_table(spark, data_dir, "product_names"), path, layout)
+    return NameCache(spark, path)
+
+
+def _with_earlier_status(cache: NameCache, data_dir: str) -> DataFrame:
+    earlier = read_table(cache.spark, data_dir, "product_names").select("asin", F.col("status").alias("earlier_status"))
+    return cache.read().join(earlier, "asin", "left")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,8 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_rankings(spark: SparkSession, data_dir: str, *rankings: str) -> ReportStore:
     store = ReportStore(spark, scratch_folder(spark, "reports"))
-    run_reports(prepared_reviews(spark, data_dir), store, rankings)
+    for ranking in rankings:
+        store.write(ranking, report_named(ranking).compute(prepared_reviews(spark, data_dir)))
     return store
 
 
@@ -134,9 +139,8 @@ def refresh_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the missing names of all reviewed products to the cache; ``origin`` tells stored rows from added ones."""
     cache = _cache(spark, data_dir)
     name_jobs.refresh_names(cache, prepared_reviews(spark, data_dir), _responses(spark, data_dir))
-    first, *later = cache.current_parts()
-    stored = cache.read_parts([first]).withColumn("origin", F.lit("stored"))
-    return stored.unionByName(cache.read_parts(later).withColumn("origin", F.lit("added")))
+    origin = F.when(F.col("earlier_status").isNull(), "added").otherwise("stored")
+    return _with_earlier_status(cache, data_dir).select(*names.NAME_COLUMNS, origin.alias("origin"))
 
 
 REFRESH_PRODUCT_NAMES_SQL = f"""
@@ -147,26 +151,53 @@ SELECT * FROM {_KNOWN_NAMES_SQL} WHERE origin = 'stored' OR asin IN (SELECT asin
 def retry_failed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the cache's failed entries with lookups that gave a real title, and mark the repaired rows."""
     cache = _cache(spark, data_dir)
-    before = cache.read().select("asin", F.col("status").alias("earlier_status"))
     name_jobs.retry_failed_names(cache, _responses(spark, data_dir))
     repaired = F.col("status") != F.col("earlier_status")
-    return cache.read().join(before, "asin").select(*names.NAME_COLUMNS, repaired.alias("repaired"))
+    return _with_earlier_status(cache, data_dir).select(*names.NAME_COLUMNS, repaired.alias("repaired"))
 
 
-RETRY_FAILED_NAMES_SQL = f"""
-WITH titles AS (
-    SELECT asin, title ->> '$' AS title
-    FROM (
-        SELECT *, if(coalesce(j ->> '{_TITLE}', '') = '', json_extract(j, '{_FALLBACK}'), json_extract(j, '{_TITLE}'))
-                      AS title
-        FROM {_JSON_RESPONSES_SQL} WHERE error IS NULL AND http_status = 200
-    ) r
-    WHERE json_type(r.title) = 'VARCHAR' AND (r.title ->> '$') <> ''
-    QUALIFY row_number() OVER (PARTITION BY asin ORDER BY fetched_at DESC, response_id DESC) = 1
-)
-SELECT n.asin, coalesce(title, product_name) AS product_name, url, if(title IS NULL, n.status, 'success') AS status,
-       title IS NOT NULL AS repaired
-FROM product_names n LEFT JOIN titles t ON n.asin = t.asin AND n.status <> 'success'
+def _repaired_sql(table: str) -> str:
+    return f"""
+    WITH titles AS (
+        SELECT asin, title ->> '$' AS title
+        FROM (
+            SELECT *, if({_blank_sql(_TITLE)}, json_extract(j, '{_FALLBACK}'), json_extract(j, '{_TITLE}')) AS title
+            FROM {_JSON_RESPONSES_SQL} WHERE error IS NULL AND http_status = 200
+        ) r
+        WHERE json_type(r.title) = 'VARCHAR' AND (r.title ->> '$') <> ''
+        QUALIFY row_number() OVER (PARTITION BY asin ORDER BY fetched_at DESC, response_id DESC) = 1
+    )
+    SELECT n.asin, coalesce(title, product_name) AS product_name, url, if(title IS NULL, n.status, 'success') AS status,
+           title IS NOT NULL AS repaired
+    FROM {table} n LEFT JOIN titles t ON n.asin = t.asin AND n.status <> 'success'
+    """
+
+
+RETRY_FAILED_NAMES_SQL = _repaired_sql("product_names")
+
+
+def adopt_name_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole name upkeep on a cache that another program left as JSON arrays, and on one of JSON Lines."""
+    store = _stored_rankings(spark, data_dir, *name_jobs.RANKING_OF_LIST.values())
+    responses, earlier = _responses(spark, data_dir), F.col("earlier_status")
+    origin = F.when(earlier.isNull(), "added").when(earlier != F.col("status"), "repaired").otherwise("kept")
+
+    def kept_up(layout: str) -> DataFrame:
+        cache = _cache(spark, data_dir, layout)
+        name_jobs.named_lists(store, cache, responses)
+        name_jobs.refresh_names(cache, prepared_reviews(spark, data_dir), responses)
+        name_jobs.retry_failed_names(cache, responses)
+        columns = (F.lit(layout).alias("layout"), *names.NAME_COLUMNS, origin.alias("origin"))
+        return _with_earlier_status(cache, data_dir).select(*columns)
+
+    return kept_up("array").union(kept_up("lines"))
+
+
+ADOPT_NAME_CACHE_SQL = f"""
+SELECT unnest(['array', 'lines']) AS layout, * EXCLUDE (repaired),
+       CASE WHEN asin NOT IN (SELECT asin FROM product_names) THEN 'added'
+            WHEN repaired THEN 'repaired' ELSE 'kept' END AS origin
+FROM ({_repaired_sql(f"({REFRESH_PRODUCT_NAMES_SQL})")})
 """
 
 

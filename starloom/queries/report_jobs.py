@@ -9,14 +9,17 @@ from pyspark.sql.types import NumericType
 
 from starloom.jobs.product_tables import run_product_scores
 from starloom.jobs.report_run import Progress, run_full_analysis, run_reports
+from starloom.operators.prepare import deliveries_once
 from starloom.operators.rankings import product_scores, top_reviewed_games
 from starloom.plans.ranking import numbered
-from starloom.plans.scratch import scratch_folder
+from starloom.plans.scratch import materialize, scratch_folder
 from starloom.queries import activity, outliers, rankings, statistics, text, votes
-from starloom.queries.common import exported_lines, prepared_reviews
+from starloom.queries.common import DELIVERIES_SQL, KEPT_REVIEWS_SQL, exported_lines, prepared_reviews
 from starloom.queries.ingest import PARSED_LINES_SQL
-from starloom.reports import REPORTS, STANDARD_REPORTS
+from starloom.reports import PRODUCT_SCORES_SCHEMA, REPORTS, STANDARD_REPORTS
+from starloom.sources.formats import CSV
 from starloom.sources.report_store import ReportStore
+from starloom.sources.tables import read_table
 
 _PRODUCT_RANKINGS = ("top_reviewed_games", "top_rated_games", "worst_rated_games")
 
@@ -94,6 +97,36 @@ def product_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_SCORES_JOB_SQL = f"WITH reviews AS {PARSED_LINES_SQL} {rankings.PRODUCT_SCORES_SQL}"
 
+
+def publish_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A publishing drill: what a plain CSV reader finds after a first run, a run that stopped and a finished rerun."""
+    table = ReportStore(spark, scratch_folder(spark, "scores")).score_table
+    history = prepared_reviews(spark, data_dir).select("asin", "overall")
+    deliveries = deliveries_once(read_table(spark, data_dir, "review_feed"), "asin", "overall").drop("delivery_id")
+    with_feed = product_scores(history.union(deliveries))
+
+    def reading(run: int) -> DataFrame:
+        found = CSV.reader(spark, PRODUCT_SCORES_SCHEMA).option("recursiveFileLookup", True).load(table.path)
+        return materialize(found.select(F.lit(run).alias("after_run"), "*"), "reading")
+
+    table.replace(product_scores(history))
+    first = reading(1)
+    table.draft(with_feed)
+    second = reading(2)
+    table.replace(with_feed)
+    return first.union(second).union(reading(3))
+
+
+PUBLISH_PRODUCT_SCORES_SQL = f"""
+SELECT after_run, asin, avg(overall) AS avg_score, count(*) AS review_count
+FROM (
+    SELECT unnest([1, 2, 3]) AS after_run, asin, overall FROM {KEPT_REVIEWS_SQL}
+    UNION ALL
+    SELECT 3, asin, overall FROM {DELIVERIES_SQL}
+)
+GROUP BY after_run, asin
+"""
+
 _COMPLETE_AT_STOP = 7
 
 
@@ -106,7 +139,7 @@ def resume_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
             raise InterruptedError
 
     with suppress(InterruptedError):
-        run_reports(reviews, store, STANDARD_REPORTS[: _COMPLETE_AT_STOP + 1], on_stored=stop_when_due)
+        run_reports(reviews, store, on_stored=stop_when_due)
     run_reports(reviews, store, resume=True)
 
     def describe(name: str, run: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.scratch import scratch_folder
+from starloom.plans.sizes import partitions_for
 from starloom.queries.common import DELIVERIES_SQL, KEPT_REVIEWS_SQL, REVIEW_DATE_SQL, rounded_sql, words_sql
 from starloom.queries.ingest import PARSED_LINES_SQL
 from starloom.queries.names import PARSED_RESPONSES_SQL
@@ -15,7 +16,9 @@ from starloom.streaming.words import WordFrequency
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.backfill(read_table(job.spark, data_dir, job.input_table))
+    """No stream follows these runs, so their state is sized for the stored rows alone."""
+    stored = read_table(job.spark, data_dir, job.input_table)
+    return job.backfill(stored, partitions_for(stored))
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

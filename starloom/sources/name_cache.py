@@ -1,31 +1,103 @@
-"""The cache of product names, stored as UTF-8 JSON."""
+"""The cache of product names, stored as plain UTF-8 JSON."""
 
+import json
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.files import Location
+from starloom.files import Location, OwnFolder
+from starloom.plans.scratch import materialized
 from starloom.sources.formats import JSON_LINES
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 
 _BYTES_TO_TELL_LAYOUT = 4_096
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+class NameCache(PublishedTable):
+    """One row per product, in a file or a folder of files that each hold JSON Lines or one JSON array.
+
+    Every visible file counts, whichever program wrote it, so an existing cache is used as it is. Added names go into
+    further files of JSON Lines, and a repair retires all files for new ones. A cache that is a single file becomes, at
+    its first change, a folder of the same name that holds that file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.PRODUCT_NAME, JSON_LINES)
+        self._folder_to_be = self.folder.parent / f"_{self.folder.name}.folder"
 
+    def files(self) -> list[Location]:
+        if self._folder_to_be.exists() and not self.folder.exists():
+            self._folder_to_be.move_to(self.folder)
+        return [self.folder] if self.folder.is_file() else [file for entry in super().files() for file in _below(entry)]
 
-def name_cache(spark: SparkSession, path: str) -> StoredTable:
-    """The name cache under ``path``: JSON Lines, one row per product."""
-    return StoredTable(spark, path, schemas.PRODUCT_NAME, JSON_LINES)
+    def read(self) -> DataFrame:
+        """The cached names. Reading a file that is not valid JSON fails with an error that names it."""
+        layouts = {False: []}
+        for file in self.files():
+            layouts.setdefault(_holds_an_array(file), []).append(file.path)
+        return reduce(DataFrame.union, (self._read(paths, as_arrays) for as_arrays, paths in layouts.items()))
+
+    def draft(self, rows: DataFrame) -> OwnFolder:
+        if self.files() != [self.folder]:
+            return super().draft(rows)
+        # The rows may come from the file that is about to move.
+        with materialized(rows, "names") as stored:
+            self.folder.move_to(self._folder_to_be / self.folder.name)
+            self._folder_to_be.move_to(self.folder)
+            return super().draft(stored)
+
+    def _holds_rows(self, name: str) -> bool:
+        return _is_visible(name)
+
+    def _read(self, paths: list[str], as_arrays: bool) -> DataFrame:
+        options = {"multiLine": as_arrays, "columnNameOfCorruptRecord": "broken", "allowSingleQuotes": False}
+        names = self.spark.read.schema(f"{self.schema}, broken string").options(**options).json(paths)
+        problem = F.concat(F.lit("the name cache is not valid JSON: "), "_metadata.file_path")
+        asin = F.when(F.col("broken").isNull(), F.col("asin")).otherwise(F.raise_error(problem))
+        return names.withColumn("asin", asin).drop("broken")
 
 
 def read_product_names(spark: SparkSession, path: str) -> DataFrame:
-    """Read names from a name cache, or from a file or folder of JSON Lines or of JSON arrays, indented or not."""
-    cache = name_cache(spark, path)
-    if cache.exists():
-        return cache.read()
-    reader = JSON_LINES.reader(spark, schemas.PRODUCT_NAME)
-    return reader.option("multiLine", _holds_arrays(Location(spark, path))).load(path)
-
-
-def _holds_arrays(location: Location) -> bool:
-    if location.is_file():
-        return location.read_bytes(_BYTES_TO_TELL_LAYOUT).lstrip().startswith(b"[")
-    visible = [name for name in location.names() if not name.startswith((".", "_"))]
-    return bool(visible) and _holds_arrays(location / visible[0])
+    """Read the names in a file or folder of JSON Lines or of JSON arrays, indented or not."""
+    cache = NameCache(spark, path)
+    if not (cache.exists() or cache.folder.exists()):
+        raise FileNotFoundError(f"there are no names at {path}")
+    return cache.read()
+
+
+def export_names(names: DataFrame, path: str, layout: str = "lines") -> None:
+    """Write names as a new folder of plain JSON: ``lines``, or in each file one indented ``array``."""
+
+    # Defined here so that it travels with the task and executors need not have this package installed.
+    def one_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"text": ["["]})
+        for number, batch in enumerate(filter(len, batches)):
+            elements = json.dumps(batch.to_pylist(), indent=2, ensure_ascii=False).strip("[]\n")
+            yield pa.record_batch({"text": [",", elements] if number else [elements]})
+        yield pa.record_batch({"text": ["]"]})
+
+    if layout == "lines":
+        JSON_LINES.writer(names).save(path)
+    elif layout == "array":
+        names.mapInArrow(one_array, "text string").write.option("maxRecordsPerFile", 0).text(path)
+    else:
+        raise ValueError(f"a layout is 'lines' or 'array', not {layout!r}")
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
+
+
+def _below(entry: Location) -> list[Location]:
+    if entry.is_file():
+        return [entry]
+    return [file for name in filter(_is_visible, entry.names()) for file in _below(entry / name)]
+
+
+def _holds_an_array(file: Location) -> bool:
+    return file.read_bytes(_BYTES_TO_TELL_LAYOUT).removeprefix(_BYTE_ORDER_MARK).lstrip().startswith(b"[")

@@ -1,5 +1,6 @@
 """A folder of finished reports."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,7 +11,9 @@ from starloom.operators.rankings import best_score_first
 from starloom.plans.ranking import top
 from starloom.reports import PRODUCT_SCORES_SCHEMA, REPORTS, report_named
 from starloom.sources.formats import CSV, FileFormat
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
+
+_DRAFTS = re.compile("_drafts-[0-9a-f]{32}")
 
 
 class ReportNotStored(FileNotFoundError):
@@ -20,15 +23,15 @@ class ReportNotStored(FileNotFoundError):
 class ReportStore:
     """Reports in ``folder``, each one ordered file such as ``top_rated_games.csv``.
 
-    Reports have a bounded number of rows. The score table grows with the number of products, so it is a stored table
-    of many files in the subfolder ``product_scores``.
+    Reports have a bounded number of rows. The score table grows with the number of products, so it is a table of
+    many plain files in the subfolder ``product_scores``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = CSV):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.file_format = file_format
-        self.score_table = StoredTable(spark, f"{folder}/product_scores", PRODUCT_SCORES_SCHEMA, file_format)
+        self.score_table = PublishedTable(spark, f"{folder}/product_scores", PRODUCT_SCORES_SCHEMA, file_format)
 
     def file(self, name: str) -> Location:
         """Where the report ``name`` is stored."""
@@ -46,7 +49,9 @@ class ReportStore:
 
     @contextmanager
     def drafts(self) -> Iterator[Location]:
-        """A hidden folder for unfinished files, which lasts as long as the block."""
+        """A hidden folder for unfinished files, which lasts as long as the block. That of a killed run is retired."""
+        for name in filter(_DRAFTS.fullmatch, self.folder.names()):
+            (self.folder / name).retire()
         with self.folder.temporary_folder("_drafts") as folder:
             yield folder
 

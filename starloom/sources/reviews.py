@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.json_values import with_json_object
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 
 
 def read_reviews(
@@ -24,7 +24,8 @@ def read_reviews(
         return lines.where(F.col("review").isNotNull()).select("review.*")
     if file_format == "parquet":
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(*(StoredTable(spark, path, schemas.REVIEW).folders() or [path]))
+        published = [file.path for file in PublishedTable(spark, path, schemas.REVIEW).files()]
+        return reader.parquet(*(published or [path]))
     raise ValueError(f"reviews are read from 'json' or 'parquet', not from {file_format!r}")
 
 

@@ -1,24 +1,29 @@
-"""Output tables that readers see whole or not at all.
+"""The tables in which feed jobs and streams keep their state. Readers see each change whole or not at all.
 
-Spark writes each change into a new subfolder, and an empty marker file then commits it. A job that stops in between
+Spark writes each change into a new subfolder, and a marker file then commits it. A job that stops in between
 leaves the previous table readable. Nothing is renamed or removed, so this also holds on object stores. A table has
 one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.files import Location
 from starloom.plans.merges import Merge
+from starloom.plans.sizes import shuffle_partitions
 from starloom.sources.formats import PARQUET, FileFormat
 
 
 class Part(NamedTuple):
-    """One committed write. Its kind is ``full`` if it replaces the earlier parts and ``added`` if it extends them."""
+    """One committed write. A ``full`` part replaces all earlier ones, and an ``added`` part extends them.
+
+    A ``merged`` part replaces the parts since the last full one.
+    """
 
     number: str
     kind: str
@@ -77,9 +82,14 @@ class StoredTable:
         return list(self._parts)
 
     def current_parts(self) -> list[Part]:
-        """The latest replacement and what was added after it."""
-        parts = self.parts()
-        return parts[max((i for i, part in enumerate(parts) if part.kind == "full"), default=0) :]
+        """The parts that no later one has replaced."""
+        full, since = [], []
+        for part in self.parts():
+            if part.kind == "added":
+                since.append(part)
+            else:
+                full, since = ([part], []) if part.kind == "full" else (full, [part])
+        return full + since
 
     def folders(self, parts: Sequence[Part] | None = None) -> list[str]:
         """Where the current rows, or those of the given parts, lie. Any tool can read these folders."""
@@ -87,8 +97,8 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders of parts that have been replaced, which a retention policy may take once no reader uses them."""
-        current = self.current_parts()
-        return self.folders([part for part in self._parts if part < current[0]])
+        current = set(self.current_parts())
+        return self.folders([part for part in self._parts if part not in current])
 
     def read(self) -> DataFrame:
         """The rows committed by now. Later writes do not change the returned DataFrame."""
@@ -118,17 +128,23 @@ class StoredTable:
         if self.has(label):
             return False
         part = Part(self._next_number(), kind, uuid.uuid4().hex[:8], label or "")
+        note = self._store(rows, part)
+        (self._markers / part.name).create(note.encode())
+        return True
+
+    def _store(self, rows: DataFrame, part: Part) -> str:
+        """Write a part's files, and return what its marker is to say about them."""
         writer = self.file_format.writer(rows)
         (writer.partitionBy(*self.partition_by) if self.partition_by else writer).save(*self.folders([part]))
-        (self._markers / part.name).create()
-        return True
+        return ""
 
 
 class KeyedTable(StoredTable):
     """A table with one row per value of the non-null ``keys``, kept current by upserts.
 
-    An upsert stores only its own rows and reading merges them in, so its cost follows the size of the batch, not of the
-    table. Once ``max_parts`` parts have gathered, the merged table is stored in their place.
+    An upsert stores only its own rows and reads nothing. The bulk of the table is one full part, bucketed by key, which a
+    read scans once and joins to the upserts without shuffling it. Once ``max_parts`` parts have gathered, the upserts are
+    merged into one. The bulk is rewritten only when they have reached half its size.
     """
 
     def __init__(
@@ -140,29 +156,61 @@ class KeyedTable(StoredTable):
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
-        """The current row of every key. Rows that no upsert has touched since the last compaction are not merged."""
-        parts = self.current_parts()
-        if not parts or parts[0].kind != "full":
-            return self.merge(self.read_parts(parts), self.keys)
-        base = self.read_parts(parts[:1])
-        if len(parts) == 1:
-            return base
-        upserts = self.read_parts(parts[1:])
-        touched = base.join(upserts, self.keys, "left_semi").unionByName(upserts)
-        untouched = base.join(upserts, self.keys, "left_anti")
-        return untouched.unionByName(self.merge(touched, self.keys)).select(*base.columns)
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given distinct keys only."""
-        return self.merge(super().read().join(keys, self.keys, "left_semi"), self.keys)
+        """The current row of every key."""
+        bulk, upserts = self._bulk_and_upserts()
+        changes = self.merge(self.read_parts(upserts), self.keys)
+        if not bulk:
+            return changes
+        stored = self._read_buckets(*bulk)
+        return self.merge.joined(stored, changes, self.keys) if upserts else stored
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
         """Merge ``rows``, at most one per key, into the table. False if the label is known."""
         written = self.append(rows, label)
-        if written and len(self.current_parts()) >= self.max_parts:
-            self.compact()
+        bulk, upserts = self._bulk_and_upserts()
+        if written and len(bulk + upserts) >= self.max_parts:
+            if 2 * self._bytes(upserts) >= self._bytes(bulk):
+                self.compact()
+            else:
+                self._write(self.merge(self.read_parts(upserts), self.keys), "merged", None)
         return written
 
     def compact(self) -> None:
         """Store the merged table, so that readers have nothing left to merge."""
         self.replace(self.read())
+
+    def _bulk_and_upserts(self) -> tuple[list[Part], list[Part]]:
+        parts = self.current_parts()
+        return [part for part in parts if part.kind == "full"], [part for part in parts if part.kind != "full"]
+
+    def _bytes(self, parts: Sequence[Part]) -> int:
+        return sum(Location(self.spark, folder).size() for folder in self.folders(parts))
+
+    def _store(self, rows: DataFrame, part: Part) -> str:
+        if part.kind != "full":
+            return super()._store(rows, part)
+        buckets, (folder,) = shuffle_partitions(rows), self.folders([part])
+        writer = self.file_format.writer(rows.repartition(buckets, *self.keys)).bucketBy(buckets, *self.keys)
+        with _catalog_name(rows.sparkSession) as name:
+            writer.sortBy(*self.keys).saveAsTable(name, path=Location(self.spark, folder).uri)
+        return str(buckets)
+
+    def _read_buckets(self, part: Part) -> DataFrame:
+        buckets, (folder,) = (self._markers / part.name).read_bytes(), self.folders([part])
+        if not buckets:
+            return self.read_parts([part])
+        layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {int(buckets)} BUCKETS"
+        with _catalog_name(self.spark) as name:
+            statement = f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION {{folder}}"
+            self.spark.sql(statement, folder=Location(self.spark, folder).uri)
+            return self.spark.table(name)
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. The entry is external, so its files stay when it goes."""
+    name = f"starloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

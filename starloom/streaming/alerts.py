@@ -7,7 +7,7 @@ from starloom.functions.dates import epoch_seconds
 from starloom.functions.ratings import OUTLIER_STARS, is_negative, review_count
 from starloom.operators.outliers import far_from_mean, product_means
 from starloom.operators.prepare import clean_reviews, deliveries_once
-from starloom.plans.merges import keep_greatest
+from starloom.plans.merges import KeepGreatest
 from starloom.plans.skew import lookup
 from starloom.sources.stored_table import KeyedTable, StoredTable
 from starloom.streaming.job import StreamJob
@@ -46,27 +46,36 @@ class RatingAlerts(StreamJob):
 class NegativeSurges(StreamJob):
     """Finds sliding windows of arrival time in which a product got many ratings, at least half of them bad.
 
-    Windows are never closed, so a delivery that comes out of order still counts and can also end a surge.
+    By default windows are never closed, so a delivery that comes out of order still counts and can also end a surge. With
+    ``close_after``, such as "7 days", a window leaves the state once arrivals are that far past it, and stays as stored.
     """
 
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, min_negative: int = 5, window: str = "24 hours", slide: str = "6 hours"
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_negative: int = 5,
+        window: str = "24 hours",
+        slide: str = "6 hours",
+        close_after: str | None = None,
     ):
         super().__init__(spark, folder)
         self.min_negative = min_negative
         self.window = window
         self.slide = slide
+        self.close_after = close_after
         schema = "asin string, window_start bigint, review_count bigint, negative_count bigint"
         keys = ["asin", "window_start"]
-        self.windows = KeyedTable(spark, f"{folder}/windows", schema, keys, keep_greatest("review_count"))
+        self.windows = KeyedTable(spark, f"{folder}/windows", schema, keys, KeepGreatest("review_count"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         arrival = F.timestamp_seconds(epoch_seconds("received_at"))
+        deliveries = deliveries_once(stream, "asin", "overall", "received_at").withColumn("arrival", arrival)
         return (
-            deliveries_once(stream, "asin", "overall", "received_at")
-            .groupBy("asin", F.window(arrival, self.window, self.slide))
+            (deliveries.withWatermark("arrival", self.close_after) if self.close_after else deliveries)
+            .groupBy("asin", F.window("arrival", self.window, self.slide))
             .agg(review_count(), F.count_if(is_negative()).alias("negative_count"))
             # The count only grows, so a window that has been stored also has all its later versions stored.
             .where(F.col("negative_count") >= self.min_negative)

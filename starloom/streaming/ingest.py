@@ -7,7 +7,7 @@ from starloom import schemas
 from starloom.operators.names import NAME_COLUMNS, parse_product_responses
 from starloom.operators.prepare import prepare_reviews
 from starloom.operators.quality import classify_lines, rejected_lines
-from starloom.plans.merges import keep_greatest
+from starloom.plans.merges import KeepGreatest
 from starloom.sources.stored_table import KeyedTable, StoredTable
 from starloom.streaming.job import StreamJob
 
@@ -41,7 +41,7 @@ class ProductNames(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._best = keep_greatest("succeeded", "fetched_at", "response_id")
+        self._best = KeepGreatest("succeeded", "fetched_at", "response_id")
         schema = f"{schemas.PRODUCT_NAME}, succeeded boolean, fetched_at timestamp_ntz, response_id bigint"
         self.names = KeyedTable(spark, f"{folder}/names", schema, ["asin"], self._best)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.scratch import cached
-from starloom.plans.sizes import partitions_for, shuffle_partitions
+from starloom.plans.sizes import shuffle_partitions
 from starloom.streaming.sources import replay
 
 _STARTING = threading.Lock()
@@ -67,9 +67,12 @@ class StreamJob(ABC):
         self.start(stream, None, partitions).awaitTermination()
         return self.read()
 
-    def backfill(self, stored: DataFrame) -> DataFrame:
-        """Replay stored rows of the input table through a new job, in several batches, and return the result."""
-        return self.drain(replay(stored, self.input_table, f"{self.folder}/arrivals"), partitions_for(stored))
+    def backfill(self, stored: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Replay stored rows of the input table through a new job, in several batches, and return the result.
+
+        The state keeps its ``partitions``, by default the session's, for good: choose them for the stream that follows.
+        """
+        return self.drain(replay(stored, self.input_table, f"{self.folder}/arrivals"), partitions)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Computing a batch is what commits its state, so that must happen once even if every write is skipped.

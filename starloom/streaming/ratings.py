@@ -4,20 +4,26 @@ A delivery may be sent again after any delay, so the ids seen are kept in state
 session keeps that state in RocksDB.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloom import schemas
 from starloom.functions.dates import SECONDS_PER_DAY, epoch_seconds, utc_date
-from starloom.functions.ratings import is_negative, review_count
-from starloom.jobs.current_reviews import REVIEW_KEY, VERSION_ORDER, is_attributable
+from starloom.functions.ratings import NEGATIVE_UP_TO, review_count
+from starloom.jobs.current_reviews import REVIEW_KEY, is_attributable
 from starloom.operators.prepare import dated, deliveries_once
 from starloom.operators.rankings import mean_of_totals
-from starloom.plans.merges import add_up, keep_greatest
-from starloom.plans.scratch import cached
+from starloom.plans.merges import AddUp, KeepGreatest
 from starloom.sources.stored_table import KeyedTable, StoredTable
 from starloom.streaming.job import StreamJob
 
+_BEFORE_ALL_TIMES = -(2**63)
+
 
 class ProductScores(StreamJob):
     """Every product's review count, mean score and spread. A batch stores only the products it changed."""
@@ -27,7 +33,7 @@ class ProductScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "asin string, review_count bigint, avg_score double, std_score double"
-        self.scores = KeyedTable(spark, f"{folder}/scores", schema, ["asin"], keep_greatest("review_count"))
+        self.scores = KeyedTable(spark, f"{folder}/scores", schema, ["asin"], KeepGreatest("review_count"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         figures = (review_count(), F.avg("overall").alias("avg_score"), F.stddev_samp("overall").alias("std_score"))
@@ -43,41 +49,49 @@ class ProductScores(StreamJob):
 class CurrentRatings(StreamJob):
     """Product ratings in which only each reviewer's newest rating counts.
 
-    For the reviews that a batch touches, the rating that was current is taken out of the product's totals and the one
-    that is current now is put in. For a repeat or an older version the two cancel out.
+    Spark's keyed state holds the newest version of each review. A newer one takes the earlier rating out of the product's
+    totals and puts its own in; a repeat or an older version gives nothing. So a batch touches only its own reviews.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._newest = keep_greatest(*VERSION_ORDER)
-        rating_schema = (
-            "asin string, reviewerID string, unixReviewTime bigint, received_at timestamp_ntz, delivery_id bigint, "
-            "overall double"
-        )
-        totals_schema = "asin string, review_count bigint, rating_sum double, negative_count bigint"
-        self.ratings = KeyedTable(spark, f"{folder}/ratings", rating_schema, REVIEW_KEY, self._newest)
-        self.totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["asin"], add_up)
+        schema = "asin string, review_count bigint, rating_sum double, negative_count bigint"
+        self.totals = KeyedTable(spark, f"{folder}/totals", schema, ["asin"], AddUp())
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_attributable()).select(*REVIEW_KEY, *VERSION_ORDER)
+        key, version = list(REVIEW_KEY), ["written", "received", "delivery_id", "overall"]
+
+        # These are defined here so that they travel with the task and executors need not have this package installed.
+        def newest_nearby(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for chunk in chunks:
+                yield chunk.sort_values(version).drop_duplicates(key, keep="last")
+
+        def changes(review: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            newest = max(row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in version)))
+            current = state.getOption
+            if current is None or newest > tuple(current):
+                state.update(newest)
+                before = current[-1] if current else math.nan
+                yield pd.DataFrame({"asin": [review[0]], "before": [before], "after": [newest[-1]]})
+
+        written = F.coalesce("unixReviewTime", F.lit(_BEFORE_ALL_TIMES))
+        received = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
+        versions = stream.where(is_attributable()).select(*key, written, received, *version[2:]).toDF(*key, *version)
+        # Thinning each task's input first keeps a flood of versions of one review from reaching one task.
+        by_review = versions.mapInPandas(newest_nearby, versions.schema).groupBy(*key)
+        output, state = "asin string, before double, after double", versions.select(*version).schema
+        return by_review.applyInPandasWithState(changes, output, state, "append", GroupStateTimeout.NoTimeout)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with cached(self._newest(batch, REVIEW_KEY)) as delivered, cached(self.ratings.read_keys(delivered)) as before:
-            after = self._newest(before.unionByName(delivered), REVIEW_KEY)
-            sign = F.col("sign")
-            changes = (
-                after.withColumn("sign", F.lit(1))
-                .unionByName(before.withColumn("sign", F.lit(-1)))
-                .groupBy("asin")
-                .agg(
-                    F.sum(sign).alias("review_count"),
-                    F.sum(sign * F.col("overall")).alias("rating_sum"),
-                    F.sum(sign * is_negative().cast("int")).alias("negative_count"),
-                )
-            )
-            # Totals first: if the job stops between the two writes, the repeated batch still finds the old ratings.
-            self.totals.upsert(changes, label)
-            self.ratings.upsert(delivered, label)
+        def negatives(rating: str) -> Column:
+            return F.count_if(F.col(rating) <= NEGATIVE_UP_TO)
+
+        changes = batch.groupBy("asin").agg(
+            F.count_if(F.col("before").isNull()).alias("review_count"),
+            F.sum(F.col("after") - F.zeroifnull("before")).alias("rating_sum"),
+            (negatives("after") - negatives("before")).alias("negative_count"),
+        )
+        self.totals.upsert(changes, label)
 
     def read(self) -> DataFrame:
         reviewers = F.col("review_count").alias("reviewer_count")
@@ -94,7 +108,7 @@ class DailyActivity(StreamJob):
         super().__init__(spark, folder)
         self.max_delay_seconds = max_delay_seconds
         schema = "review_date date, review_count bigint, rating_sum double, late_count bigint"
-        self.days = KeyedTable(spark, f"{folder}/days", schema, ["review_date"], add_up)
+        self.days = KeyedTable(spark, f"{folder}/days", schema, ["review_date"], AddUp())
         self.late = StoredTable(spark, f"{folder}/late", schemas.DELIVERY)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from starloom import schemas
-from starloom.jobs.batches import monthly_batches
+from starloom.jobs.batches import monthly_batches, several_batches
 from starloom.jobs.current_reviews import CurrentReviews
 from starloom.jobs.incremental_scores import IncrementalScores
 from starloom.jobs.monthly_store import MonthlyStore
@@ -32,6 +32,18 @@ def test_batches_follow_the_calendar_month_of_arrival(spark):
     assert [sorted(row[0] for row in rows(batch)) for batch in monthly_batches(deliveries)] == [[1], [2, 3], [4]]
 
 
+def test_a_feed_within_one_month_still_has_two_batches(spark):
+    deliveries = feed(spark, *map(delivery, (1, 2, 3, 4)))
+    assert [sorted(row[0] for row in rows(batch)) for batch in several_batches(deliveries)] == [[1, 2], [3, 4]]
+
+
+def test_a_bad_delivery_is_set_aside_once(spark, tmp_path):
+    current, bad = CurrentReviews(spark, str(tmp_path)), delivery(1, "P", None, "a")
+    current.apply(feed(spark, bad, bad))
+    current.apply(feed(spark, bad, delivery(2, None, 5, "a")))
+    assert_rows(current.set_aside.read().select("delivery_id"), [(1,), (2,)])
+
+
 def test_merging_keeps_the_newest_version_through_stops_and_replays(spark, tmp_path):
     current = CurrentReviews(spark, str(tmp_path))
 

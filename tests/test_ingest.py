@@ -7,8 +7,8 @@ import pytest
 from starloom import schemas
 from starloom.jobs.ingest import audit_lines, ingest_reviews
 from starloom.operators.quality import infer_review_schema
+from starloom.sources.published_table import PublishedTable
 from starloom.sources.reviews import read_reviews
-from starloom.sources.stored_table import StoredTable
 from tests.helpers import assert_rows, frame, review, rows
 
 OUTCOMES = {
@@ -22,6 +22,9 @@ OUTCOMES = {
     '{"asin": "A", "overall": 5},': "malformed",
     '{"asin": "A", "overall": 5}]': "malformed",
     '{"asin": "A", "overall": 5}, {"asin": "B", "overall": 5}': "malformed",
+    '{"asin": "A", "overall": 5},null]} junk': "malformed",
+    '{"asin": "A", "overall": 5},{"_mark":0}]} junk': "malformed",
+    '{}],"elements":[{},{"asin": "A", "overall": 5}': "malformed",
     '{"asin": "A", "overall": NaN}': "malformed",
     '{"asin": "A", "overall": 5, "helpful": [1, tru], "verified": true}': "malformed",
     '{"Asin": "A", "overall": 5}': "no_asin",
@@ -42,7 +45,7 @@ def test_audit_quarantines_every_rejected_line_unchanged(spark, tmp_path):
     counts = audit_lines(line_table(spark, OUTCOMES), str(tmp_path))
     assert sum(row[2] for row in rows(counts)) == len(OUTCOMES)
     expected = [(n, "f", line, outcome) for n, (line, outcome) in enumerate(OUTCOMES.items()) if outcome != "kept"]
-    assert_rows(StoredTable(spark, tmp_path, schemas.REJECTED_LINE).read(), expected)
+    assert_rows(PublishedTable(spark, tmp_path, schemas.REJECTED_LINE).read(), expected)
 
 
 def test_a_mistyped_value_leaves_the_other_fields_intact(spark, tmp_path):
@@ -98,3 +101,18 @@ def test_field_types_follow_all_values(spark):
         ("a.b", "struct", 1),
     ]
     assert_rows(infer_review_schema(line_table(spark, lines)), expected)
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark, tmp_path):
+    written = ["1.50", "1e2", "-0", "1E+999", "12", "true", '[1.50,"2.50",{"a\\"1":-1e1}]']
+    expected = {value: value for value in written} | {'"1.5"': "1.5", '"[2.50] ok"': "[2.50] ok"}
+    lines = (f'{{"asin": {value}, "overall": 4.50, "vote": {value}}}' for value in expected)
+    (tmp_path / "lines.json").write_text("\n".join(lines))
+    found = read_reviews(spark, str(tmp_path)).select("asin", "overall", "vote")
+    assert rows(found) == [(text, 4.5, text) for text in expected.values()]
+
+
+def test_a_repeated_key_takes_its_last_value_in_any_session(spark, set_conf):
+    set_conf("spark.sql.variant.allowDuplicateKeys", "false")
+    found = infer_review_schema(line_table(spark, ['{"id": "text", "id": 2, "inner": {"a": 1, "a": 2}}']))
+    assert_rows(found, [("id", "long", 1), ("inner", "struct", 1)])

@@ -8,7 +8,7 @@ from starloom import schemas
 from starloom.jobs import names as jobs
 from starloom.operators import names
 from starloom.operators.rankings import top_rated_games, top_reviewed_games
-from starloom.sources.name_cache import name_cache, read_product_names
+from starloom.sources.name_cache import NameCache, read_product_names
 from starloom.sources.report_store import ReportNotStored, ReportStore
 from tests.helpers import Crash, assert_rows, crash_at_commit, frame, prepared, response, review, rows, stored_files
 
@@ -28,7 +28,8 @@ def responses(spark, *records):
     return frame(spark, schemas.PRODUCT_RESPONSE, records)
 
 
-def test_every_kind_of_response_gets_its_label(spark):
+def test_every_kind_of_response_gets_its_label(spark, set_conf):
+    set_conf("spark.sql.variant.allowDuplicateKeys", "false")
     broken = ("N/A - Error de conexión", "connection_error")
     unexpected = ("N/A - Error inesperado", "unexpected_error")
     no_details = ("N/A - Detalles no encontrados", "no_details")
@@ -43,6 +44,8 @@ def test_every_kind_of_response_gets_its_label(spark):
         *(({"body": body(detail)}, no_details) for detail in (None, {}, [], "", 0, 0.0, False)),
         *(({"body": body(detail)}, unexpected) for detail in ("text", "{}", [1], 7, True, {"title": 7})),
         ({"body": titled(AWKWARD_NAME)}, (AWKWARD_NAME, "success")),
+        ({"body": '{"id": 1, "id": 2, "result": 7, ' + titled("Last")[1:]}, ("Last", "success")),
+        *(({"body": titled("Forged") + tail}, broken) for tail in (",null] junk", ',{"_mark":0}] junk')),
         ({"body": titled("null")}, ("null", "success")),
         ({"body": body({"title": 0, "title_excluding_variant_name": "Plain"})}, ("Plain", "success")),
         ({"body": body({"title": "", "seller": {"title": "Shop"}})}, ("N/A - Título no encontrado", "success")),
@@ -60,7 +63,7 @@ def test_names_are_imported_from_either_json_layout(spark, tmp_path, layout):
     file = tmp_path / "old" / "names.json"
     file.parent.mkdir()
     file.write_text("\n" + texts[layout], encoding="utf-8")
-    cache = name_cache(spark, str(tmp_path / "cache"))
+    cache = NameCache(spark, str(tmp_path / "cache"))
     assert [jobs.import_names(cache, str(path)) for path in (file.parent, file)] == [2, 0]
     assert_rows(read_product_names(spark, cache.path), expected)
     assert "Añejo" in "".join(part.read_text(encoding="utf-8") for part in (tmp_path / "cache").rglob("part-*"))
@@ -68,7 +71,7 @@ def test_names_are_imported_from_either_json_layout(spark, tmp_path, layout):
 
 @pytest.fixture
 def cache(spark, tmp_path):
-    table = name_cache(spark, str(tmp_path / "cache"))
+    table = NameCache(spark, str(tmp_path / "cache"))
     record = {"asin": "failed", "product_name": "N/A - Error 500", "url": "old", "status": "http_error_500"}
     table.replace(frame(spark, schemas.PRODUCT_NAME, [record]))
     return table
@@ -149,3 +152,39 @@ def test_a_repair_takes_the_latest_real_title_once(cache, lookups):
     assert jobs.retry_failed_names(cache, lookups) == 0
     assert stored_files(cache.path) == files
     assert rows(cache.read()) == [("failed", AWKWARD_NAME, "old", "success")]
+
+
+@pytest.mark.parametrize("title", [0, False, [], {}])
+def test_a_repair_passes_over_a_blank_title(spark, cache, title):
+    lookup = response(1, "failed", body({"title": title, "title_excluding_variant_name": "Plain"}))
+    assert rows(names.name_repairs(cache.read(), responses(spark, lookup))) == [("failed", "Plain")]
+
+
+@pytest.mark.parametrize(("layout", "path"), [("array", "old/names.json"), ("lines", "old")])
+def test_a_plain_json_cache_is_used_as_it_is(spark, tmp_path, reviews, lookups, layout, path):
+    stored = [NAMED[0], ("gone", "Stored name", "old", "success"), ("007", AWKWARD_NAME, "old", "success")]
+    records = [dict(zip(names.NAME_COLUMNS, row)) for row in stored]
+    texts = {"array": json.dumps(records, indent=2, ensure_ascii=False), "lines": "\n".join(map(json.dumps, records))}
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old/names.json").write_text(texts[layout], encoding="utf-8")
+    store = ReportStore(spark, str(tmp_path / "reports"))
+    store.write("top_reviewed_games", top_reviewed_games(reviews.where("asin <> 'new'")))
+
+    def upkeep():
+        cache = NameCache(spark, str(tmp_path / path))
+        assert rows(jobs.named_lists(store, cache, lookups, limit=2))[1][2:] == stored[1]
+        return jobs.refresh_names(cache, reviews, lookups), jobs.retry_failed_names(cache, lookups)
+
+    assert upkeep() == (1, 1)
+    files = stored_files(tmp_path)
+    assert upkeep() == (0, 0) and stored_files(tmp_path) == files
+    expected = [("failed", AWKWARD_NAME, "old", "success"), *stored[1:], NAMED[1]]
+    assert_rows(spark.read.schema(schemas.PRODUCT_NAME).json(str(tmp_path / path)), expected)
+
+
+@pytest.mark.parametrize("text", ['[\n {"asin": "A"},\n {"asin": ', '{"asin": "A"}\n{"asin"', "asin,name\nA,B"])
+def test_a_cache_that_is_not_json_is_an_error(spark, tmp_path, reviews, lookups, text):
+    (tmp_path / "names.json").write_text(text)
+    with pytest.raises(Exception, match="not valid JSON.*names.json"):
+        jobs.refresh_names(NameCache(spark, str(tmp_path)), reviews, lookups)
+    assert list(stored_files(tmp_path)) == ["names.json"]

@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from starloom.files import Location
-from starloom.plans.merges import add_up, keep_greatest
+from starloom.plans.merges import AddUp, KeepGreatest
 from starloom.plans.scratch import materialize, materialized, scratch_folder
 from starloom.reports import PRODUCT_SCORES_SCHEMA, REPORTS
 from starloom.sources.formats import FORMATS
+from starloom.sources.published_table import PublishedTable
 from starloom.sources.report_store import ReportNotStored, ReportStore
 from starloom.sources.stored_table import KeyedTable, StoredTable
-from tests.helpers import Crash, assert_rows, crash_at_commit, rows, stored_files
+from tests.helpers import Crash, assert_rows, crash_at_commit, final_plan, rows, stored_files
 
 AWKWARD_IDS = ["007", " padded ", "", None, "null", "NaN", "\\N", 'a,"b"']
 AWKWARD_IDS += ["a\nb", "a\r\nb", "\r", "#c", "ñ😀", "\\", '""', " "]
@@ -122,21 +123,79 @@ def test_a_replacement_removes_nothing_and_does_not_disturb_readers(spark, tmp_p
 
 
 def test_labels_are_checked_and_outlive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, COUNTS, ["key"], add_up, max_parts=3)
+    table = KeyedTable(spark, tmp_path, COUNTS, ["key"], AddUp(), max_parts=3)
     for batch in range(4):
         assert table.upsert(counts(spark, a=1, **{f"only{batch}": 1}), f"batch-{batch}")
     assert [part.kind for part in table.current_parts()] == ["full", "added"]
     assert not table.upsert(counts(spark, a=1), "batch-0")
     assert_rows(table.read(), [("a", 4)] + [(f"only{batch}", 1) for batch in range(4)])
-    assert rows(table.read_keys(counts(spark, a=0))) == [("a", 4)]
     with pytest.raises(ValueError, match="label"):
         table.upsert(counts(spark, a=1), "../up")
 
 
+def test_small_upserts_neither_read_nor_rewrite_the_bulk(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(spark, tmp_path / "a table", COUNTS, ["key"], AddUp(), max_parts=3)
+    table.replace(spark.range(20_000).selectExpr("if(id = 0, 'a', string(id)) AS key", "id AS count"))
+    bulk = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    # Made-up damage: reading the bulk would now fail.
+    for file, content in bulk.items():
+        file.write_bytes(bytes(len(content)))
+    for _ in range(3):
+        table.upsert(counts(spark, a=1, b=2))
+    for file, content in bulk.items():
+        file.write_bytes(content)
+    assert [part.kind for part in table.current_parts()] == ["full", "merged"]
+    assert_rows(table.read().where("key IN ('a', 'b', '7')"), [("a", 3), ("b", 6), ("7", 7)])
+    plan = final_plan(table.read())
+    assert (plan.count("FileScan"), plan.count("Bucketed: true"), plan.count("Exchange")) == (2, 1, 1)
+    assert spark.catalog.listTables() == []
+
+
+def test_a_plain_reader_finds_exactly_the_last_published_rows(spark, tmp_path):
+    def plain_reading():
+        return rows(spark.read.csv(str(tmp_path), COUNTS, header=True, pathGlobFilter="*.csv"))
+
+    table = PublishedTable(spark, tmp_path, COUNTS, FORMATS["csv"])
+    (tmp_path / "part-notes.txt").write_text("not part of the table")
+    table.replace(counts(spark, a=1))
+    table.replace(table.read().selectExpr("key", "count + 1 AS count"))
+    with crash_at_commit(1), pytest.raises(Crash):
+        table.replace(counts(spark, stopped=1))
+    assert plain_reading() == rows(table.read()) == [("a", 2)]
+    table.replace(counts(spark, b=3))
+    assert plain_reading() == [("b", 3)] and not list(tmp_path.glob("_draft*"))
+    assert (tmp_path / "part-notes.txt").read_text() == "not part of the table"
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_run_that_stops_while_publishing_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch, moves):
+    table, move, allowed = PublishedTable(spark, tmp_path, COUNTS), Location.move_to, iter(range(moves))
+    table.replace(counts(spark, old=1))
+
+    def move_until_crash(location, target):
+        if next(allowed, None) is None:
+            raise Crash
+        move(location, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Location, "move_to", move_until_crash)
+        table.replace(spark.createDataFrame([("a", 1), ("b", 2)], COUNTS).repartitionByRange(2, "key"))
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_the_drafts_of_a_killed_report_run_are_retired(spark, tmp_path):
+    left_over, foreign = tmp_path / f"_drafts-{'0' * 32}", tmp_path / "_drafts-of-someone-else"
+    for folder in (left_over, foreign):
+        folder.mkdir()
+    ReportStore(spark, str(tmp_path)).write("top_reviewers", reviewer_ranking(spark, ["a"])[1])
+    assert list(tmp_path.glob("_drafts*")) == [foreign] and (tmp_path / "_retired" / left_over.name).exists()
+
+
 def test_the_greatest_version_wins_and_flags_gather(spark):
     versions = [("a", None, "oldest", True), ("a", 2, "newest", False), ("a", 1, "older", False)]
     versions += [("b", None, None, False)]
-    merged = keep_greatest("version", flags=["flag"])(
+    merged = KeepGreatest("version", flags=["flag"])(
         spark.createDataFrame(versions, "key string, version int, value string, flag boolean"), ["key"]
     )
     assert_rows(merged, [("a", 2, "newest", True), ("b", None, None, False)])

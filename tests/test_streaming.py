@@ -42,7 +42,7 @@ def arrive(job, records):
         (ReviewIngest, 4, streams.STREAM_REVIEW_INGEST_SQL),
         (ProductNames, 2, streams.STREAM_PRODUCT_NAMES_SQL),
         (ProductScores, 2, streams.STREAM_PRODUCT_SCORES_SQL),
-        (CurrentRatings, 4, streams.STREAM_CURRENT_RATINGS_SQL),
+        (CurrentRatings, 2, streams.STREAM_CURRENT_RATINGS_SQL),
         (DailyActivity, 4, streams.STREAM_DAILY_ACTIVITY_SQL),
         (RatingAlerts, 2, streams.STREAM_RATING_ALERTS_SQL),
         (NegativeSurges, 2, streams.STREAM_NEGATIVE_SURGES_SQL),
@@ -74,10 +74,10 @@ def test_a_job_resumed_on_shuffled_input_gives_the_batch_result(spark, tmp_path,
         assert len(late_ids) == len(set(late_ids)) == sum(row[3] for row in rows(result))
 
 
-def test_a_backfill_has_several_batches_and_state_to_fit_its_input(spark, tmp_path, tables, set_conf):
+def test_a_backfill_has_several_batches_and_the_state_partitions_asked_for(spark, tmp_path, tables, set_conf):
     set_conf("spark.sql.shuffle.partitions", "200")
     job = ProductScores(spark, str(tmp_path))
-    job.backfill(read_table(spark, tables, "review_feed"))
+    job.backfill(read_table(spark, tables, "review_feed"), partitions=2)
     assert len(job.scores.parts()) >= 2
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
@@ -98,6 +98,25 @@ def test_good_ratings_that_come_out_of_order_end_a_surge(spark, tmp_path):
     assert rows(remaining) == [("GAME", FEED_START_SECONDS, 5, 5)]
 
 
+def test_closed_windows_leave_the_state(spark, tmp_path):
+    job = NegativeSurges(spark, str(tmp_path), close_after="1 day")
+    job.drain(arrive(job, [delivery(number, overall=1) for number in range(5)]))
+    query = job.start(arrive(job, [delivery(9, hours=900)]), interval=None)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4 and job.read().count() == 4
+
+
+def test_a_batch_of_edits_touches_only_its_own_reviews(spark, tmp_path):
+    job = CurrentRatings(spark, str(tmp_path))
+    job.drain(arrive(job, [delivery(number, "P", 5, f"u{number}", unixReviewTime=10) for number in range(100)]))
+    edits = [delivery(100, "P", 1, "u0", unixReviewTime=11), delivery(101, "P", 1, "u1", unixReviewTime=None)]
+    query = job.start(arrive(job, edits), interval=None)
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 100)
+    assert_rows(job.read(), [("P", 100, 4.96, 1)])
+
+
 def test_a_word_can_climb_into_the_list_with_its_earlier_count(spark, tmp_path):
     job = WordFrequency(spark, str(tmp_path), limit=1)
     first = job.drain(arrive(job, [delivery(1, reviewText="early early early later later")]))
