@@ -15,13 +15,14 @@ from starloom.jobs.ingest import ingest_reviews
 from starloom.jobs.monthly_store import MonthlyStore
 from starloom.jobs.product_tables import run_product_scores
 from starloom.jobs.report_run import run_full_analysis
+from starloom.jobs.screening import ScreenedReviews
 from starloom.operators.platforms import platform_statistics
 from starloom.operators.prepare import prepare_reviews
 from starloom.queries.index import all_queries
 from starloom.reports import REPORTS, STANDARD_REPORTS
 from starloom.session import build_session
 from starloom.sources.formats import FORMATS
-from starloom.sources.name_cache import name_cache
+from starloom.sources.name_cache import NameCache
 from starloom.sources.report_store import ReportNotStored, ReportStore
 from starloom.sources.reviews import read_reviews
 from starloom.sources.tables import read_parquet
@@ -70,6 +71,11 @@ def _platforms(spark: SparkSession, args: argparse.Namespace) -> None:
     ReportStore(spark, args.report_dir).write("platform_statistics", report)
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the reviews of rings and bursts, and store the others for the reports."""
+    ScreenedReviews(spark, args.folder).screen(_reviews(spark, args))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load JSON Lines exports into a typed review table."""
     ingest_reviews(spark, args.exports, args.table)
@@ -88,7 +94,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _top_names(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the leaders of stored rankings with their product names."""
-    store, cache = ReportStore(spark, args.report_dir), name_cache(spark, args.cache)
+    store, cache = ReportStore(spark, args.report_dir), NameCache(spark, args.cache)
     responses = read_parquet(spark, args.responses, "product_responses")
     if args.list:
         _print_json_lines(names.named_ranking(store, names.RANKING_OF_LIST[args.list], cache, responses, args.limit))
@@ -97,19 +103,19 @@ def _top_names(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_names(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the names of a JSON file to the name cache."""
-    names.import_names(name_cache(spark, args.cache), args.json)
+    """Merge the names of another JSON file or folder into the name cache."""
+    names.import_names(NameCache(spark, args.cache), args.json)
 
 
 def _refresh_names(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cache the names of all reviewed products that were looked up."""
     responses = read_parquet(spark, args.responses, "product_responses")
-    names.refresh_names(name_cache(spark, args.cache), prepare_reviews(_reviews(spark, args)), responses)
+    names.refresh_names(NameCache(spark, args.cache), prepare_reviews(_reviews(spark, args)), responses)
 
 
 def _retry_names(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair cached failures with lookups that gave a title."""
-    names.retry_failed_names(name_cache(spark, args.cache), read_parquet(spark, args.responses, "product_responses"))
+    names.retry_failed_names(NameCache(spark, args.cache), read_parquet(spark, args.responses, "product_responses"))
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,7 +131,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _STREAM_JOBS[args.job](spark, args.folder)
     if args.reviews and isinstance(job, RatingAlerts):
         job.load_history(_reviews(spark, args))
-    job.start(read_stream(spark, args.arrivals, job.input_table), args.every).awaitTermination()
+    job.start(read_stream(spark, args.arrivals, job.input_table), args.every, args.partitions).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--resume", action="store_true", help="leave the reports of a stopped run as they are")
     command(_scores, "reviews", "report_dir")
     command(_platforms, "reviews", "catalog", "report_dir")
+    command(_screen, "reviews", "folder")
     command(_ingest, "exports", "table")
     show = command(_show, "report_dir")
     show.add_argument("report", nargs="?", choices=[*REPORTS, "product_scores"], metavar="report")
@@ -166,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_feed, "deliveries", "folder", "--reviews", store=list(_FEED_STORES))
     stream = command(_stream, "arrivals", "folder", "--reviews", job=list(_STREAM_JOBS))
     stream.add_argument("--every", help="such as '1 minute'; default: stop when the present files are done")
+    stream.add_argument("--partitions", type=int, help="of the state, fixed at the first start; default: the session's")
     query = command(_query, "data_dir", "output", name=sorted(all_queries()))
     query.add_argument("--format", choices=FORMATS, default="parquet")
     return parser

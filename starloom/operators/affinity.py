@@ -1,7 +1,7 @@
 """Products that share their reviewers, and reviewers who act together.
 
 All results are exact: every reviewer counts however active, and every product however popular. They are worked out on
-the grouped result of ``plans.overlap``, which is never expanded into all the pairs it stands for.
+the groups of ``plans.overlap``, which are never expanded into all the pairs they stand for.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import utc_day
 from starloom.operators.prepare import dated, signed
 from starloom.plans.components import connected_components
-from starloom.plans.overlap import overlap_join
-from starloom.plans.ranking import first_per_group, top_per_group
-from starloom.plans.scratch import materialize, materialized
-from starloom.plans.skew import lookup
+from starloom.plans.overlap import Overlaps
+from starloom.plans.ranking import top_per_group
+from starloom.plans.scratch import materialize
+from starloom.plans.skew import hot_keys, lookup
 
 # Up to these sizes, a reviewer's products and the authors of one product's equal ratings of a day are paired directly.
 ORDINARY_PRODUCTS_PER_REVIEWER = 64
@@ -22,65 +22,63 @@ ORDINARY_REVIEWERS_PER_DAY = 16
 _SIMILARITY_PLACES = 6
 
 
-def _audience_overlaps(reviews: DataFrame, min_shared: int, ordinary: int) -> tuple[DataFrame, DataFrame]:
-    """The blocks of products that share reviewers, and their members' ``group``, ``asin`` and ``audience`` size."""
+def _audience_overlaps(reviews: DataFrame, min_shared: int, ordinary: int) -> Overlaps:
     audiences = signed(reviews).select(F.col("asin").alias("set"), F.col("reviewerID").alias("element")).distinct()
-    with materialized(audiences, "audiences") as audiences:
-        overlaps = overlap_join(audiences, min_shared, ordinary)
-        members = overlaps.members.join(audiences.groupBy("set").agg(F.count("*").alias("audience")), "set")
-        return overlaps.blocks, materialize(members.withColumnRenamed("set", "asin"), "members")
+    return Overlaps(audiences, min_shared, ordinary, by_size=True)
 
 
-def _as_other(members: DataFrame) -> DataFrame:
-    return members.toDF(*(f"other_{name}" for name in members.columns))
-
+def _act_overlaps(reviews: DataFrame, min_products: int, ordinary: int) -> Overlaps:
+    acts = dated(signed(reviews)).select(
+        F.col("reviewerID").alias("set"),
+        F.struct("asin", "overall", utc_day().alias("day")).alias("element"),
+        F.col("asin").alias("unit"),
+    )
+    return Overlaps(acts.distinct(), min_products, ordinary)
 
-def _similarity() -> Column:
-    return F.col("shared") / F.sqrt(F.col("audience").cast("double") * F.col("other_audience"))
 
+def _linked_sets(overlaps: Overlaps, min_cosine: float = 0.0) -> DataFrame:
+    """Each linked set as ``node``, with its ``component``, the component's ``size`` and its number of ``partners``."""
+    links = materialize(overlaps.links(min_cosine), "group-links")
+    first_sets = overlaps.groups.select("group", "first_set")
+    linked_groups = links.groupBy("group").agg(F.sum("partners").alias("partners")).join(first_sets, "group")
+    large = hot_keys(overlaps.groups, ["group"], "member_count")
+    members = materialize(lookup(overlaps.members, linked_groups, ["group"], hot=large), "linked-sets")
+    # Every member of a linked group has the same partners, so it is connected with the group's first set.
+    between = lookup(lookup(links, first_sets, ["group"]), first_sets.toDF("other_group", "set"), ["other_group"])
+    components = connected_components(between.select("first_set", "set").union(members.select("first_set", "set")))
+    return components.join(members.groupBy(F.col("set").alias("node")).agg(F.sum("partners").alias("partners")), "node")
 
-def _most_similar(pairs: DataFrame, per: list[str], limit: int) -> DataFrame:
-    rounded = pairs.withColumn("closeness", F.round(_similarity(), _SIMILARITY_PLACES))
-    return top_per_group(rounded, per, [F.desc("closeness"), F.desc("shared"), F.asc("other_asin")], limit)
 
+def _similarity() -> Column:
+    return F.col("shared") / F.sqrt(F.col("size").cast("double") * F.col("other_size"))
 
-def _contenders(members: DataFrame, places: int) -> DataFrame:
-    """The members of each group that can be among the first ``places`` partners of a product through that group.
 
-    All share equally many reviewers with that product, so these are the ones with the smallest audiences, and those
-    whose audience is so little larger that the rounded similarity might be the same.
-    """
-    smallest = top_per_group(members, ["group"], [F.asc("audience"), F.asc("asin")], places)
-    cutoffs = smallest.groupBy("group").agg(F.max("audience").alias("cutoff"))
-    rounding_slack = F.sqrt(members.agg(F.max("audience")).scalar()) * 10.0**-_SIMILARITY_PLACES
-    return (
-        top_per_group(members, ["group", "audience"], [F.asc("asin")], places)
-        .join(cutoffs, "group")
-        .where(1 / F.sqrt("audience") >= 1 / F.sqrt("cutoff") - rounding_slack)
-        .select(*members.columns)
-    )
+def _most_similar(pairs: DataFrame, per: str, limit: int) -> DataFrame:
+    rounded = pairs.withColumn("closeness", F.round(_similarity(), _SIMILARITY_PLACES))
+    return top_per_group(rounded, [per], [F.desc("closeness"), F.desc("shared"), F.asc("other_set")], limit)
 
 
 def similar_products(
     reviews: DataFrame, limit: int = 10, min_shared: int = 2, ordinary: int = ORDINARY_PRODUCTS_PER_REVIEWER
 ) -> DataFrame:
     """For every product, those whose sets of reviewers have the highest cosine overlap with its own."""
-    blocks, members = _audience_overlaps(reviews, min_shared, ordinary)
-    # Members of a group with equal audiences have the same partners. One more is kept, as it may be the product itself.
-    alike = ["group", "audience"]
-    partners = lookup(blocks.drop("shared_above"), _as_other(_contenders(members, limit + 1)), ["other_group"])
-    options = lookup(materialize(partners, "partners"), members.select(*alike).distinct(), ["group"])
-    shortlists = _most_similar(options, alike, limit + 1).select(*alike, "other_asin", "other_audience", "shared")
+    overlaps = _audience_overlaps(reviews, min_shared, ordinary)
+    members = materialize(overlaps.members, "members")
+    # Cosines this close may be equal once they are rounded.
+    blocks = materialize(overlaps.closest(limit, slack=2 * 10.0**-_SIMILARITY_PLACES), "close-groups")
+    # The members of a group have the same partners. One more is kept, as it may be the product itself.
+    contenders = top_per_group(members, ["group"], [F.asc("set")], limit + 1).drop("rank")
+    options = lookup(blocks, contenders.toDF("other_group", "other_set"), ["other_group"])
     pairs = (
-        lookup(members, shortlists, alike)
-        .where(F.col("asin") != F.col("other_asin"))
-        .groupBy("asin", "other_asin", "audience", "other_audience")
+        lookup(members, _most_similar(options, "group", limit + 1), ["group"])
+        .where(F.col("set") != F.col("other_set"))
+        .groupBy("set", "other_set", "size", "other_size")
         .agg(F.max("shared").alias("shared"))
     )
-    return _most_similar(pairs, ["asin"], limit).select(
-        "asin",
+    return _most_similar(pairs, "set", limit).select(
+        F.col("set").alias("asin"),
         "rank",
-        F.col("other_asin").alias("similar_asin"),
+        F.col("other_set").alias("similar_asin"),
         F.col("shared").alias("shared_reviewers"),
         _similarity().alias("similarity"),
     )
@@ -94,23 +92,9 @@ def product_families(
     Two products are linked if they share ``min_shared`` reviewers and their cosine overlap reaches ``min_overlap``. A
     family is named after its smallest id; a product without links is a family of one.
     """
-    blocks, members = _audience_overlaps(reviews, min_shared, ordinary)
-    # A product linked to any member of a group is linked to the one with the smallest audience, its anchor, and then
-    # so are the two anchors. Links to anchors therefore connect the same products as all links do.
-    anchors = materialize(first_per_group(members, ["group"], [F.asc("audience"), F.asc("asin")]), "anchors")
-    # The largest audience with which a product still overlaps enough with the other group's anchor.
-    reach = F.floor(F.pow(F.col("shared") * (1 / min_overlap), 2) / F.col("other_audience"))
-    toward = lookup(blocks, _as_other(anchors), ["other_group"]).select("group", "other_asin", reach.alias("reach"))
-    within_reach = F.col("audience") <= F.col("reach")
-    anchor_links = lookup(toward.where(F.col("reach") >= min_shared), anchors, ["group"]).where(within_reach)
-    anchor_links = materialize(anchor_links, "anchor-links")
-    farthest = first_per_group(anchor_links.select(*toward.columns), ["group"], [F.desc("reach"), F.asc("other_asin")])
-    member_links = lookup(members, farthest, ["group"]).where(within_reach)
-
-    links = anchor_links.select("asin", "other_asin").union(member_links.select("asin", "other_asin"))
-    families = connected_components(links).withColumnRenamed("node", "asin")
+    families = _linked_sets(_audience_overlaps(reviews, min_shared, ordinary), min_overlap)
     products = signed(reviews).select("asin").distinct()
-    return products.join(families, "asin", "left").select(
+    return products.join(families.withColumnRenamed("node", "asin"), "asin", "left").select(
         "asin", F.coalesce("component", "asin").alias("family_id"), F.coalesce("size", F.lit(1)).alias("family_size")
     )
 
@@ -121,20 +105,11 @@ def reviewer_rings(reviews: DataFrame, min_products: int = 3, ordinary: int = OR
     Two reviewers are linked if that happens on ``min_products`` different products. A ring is what chains of links
     connect, and is named after its smallest id. ``link_count`` is a member's number of direct links.
     """
-    acts = dated(signed(reviews)).select(
-        F.col("reviewerID").alias("set"),
-        F.struct("asin", "overall", utc_day().alias("day")).alias("element"),
-        F.col("asin").alias("unit"),
-    )
-    overlaps = overlap_join(acts.distinct(), min_products, ordinary)
-    # Of the blocks that hold two linked reviewers, exactly one would fall short without its own tier.
-    blocks = overlaps.blocks.where(F.col("shared_above") < min_products).select("group", "other_group")
-    links = materialize(lookup(blocks, _as_other(overlaps.groups), ["other_group"]), "group-links")
-    partners = F.col("other_member_count") - (F.col("group") == F.col("other_group")).cast("int")
-    linked_groups = links.groupBy("group").agg(F.sum(partners).alias("partners")).join(overlaps.groups, "group")
-    members = materialize(lookup(overlaps.members, linked_groups, ["group"]), "linked-reviewers")
-
-    between_groups = lookup(links, overlaps.groups, ["group"]).select("first_set", "other_first_set")
-    rings = connected_components(between_groups.union(members.select("first_set", "set")))
-    link_counts = members.groupBy(F.col("set").alias("node")).agg(F.sum("partners"))
-    return rings.join(link_counts, "node").toDF("reviewerID", "ring_id", "ring_size", "link_count")
+    rings = _linked_sets(_act_overlaps(reviews, min_products, ordinary))
+    return rings.toDF("reviewerID", "ring_id", "ring_size", "link_count")
+
+
+def ring_acts(reviews: DataFrame, min_products: int = 3, ordinary: int = ORDINARY_REVIEWERS_PER_DAY) -> DataFrame:
+    """The distinct ``reviewerID``, ``asin``, ``overall`` and UTC ``day`` on which a directly linked reviewer did alike."""
+    shared = _act_overlaps(reviews, min_products, ordinary).shared_memberships()
+    return shared.select(F.col("set").alias("reviewerID"), "element.*")

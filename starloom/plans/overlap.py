@@ -1,153 +1,205 @@
 """An exact overlap join: which sets share at least so many elements, and how many do they share?
 
 Joining the sets on their elements would pair up all holders of a popular element, which is quadratic. Instead the
-elements are sorted into tiers by their number of holders, and two sets are paired in the tier of a shared element,
+elements are sorted into tiers by their number of holders, and two sets are compared in the tier of a shared element,
 looking only at that tier and those above it:
 
 * A set with fewer than ``min_shared`` elements from a tier upwards takes no part in that tier. So an element that
   nearly all sets hold, being alone at the top, pairs up nothing and is only looked up for pairs found below.
-* Sets that are equal from a tier upwards form one group there and are paired as one. So a few popular elements, or any
-  number of copies of a set, make a few pairs of groups.
-
-In the lowest tier an element has a fixed maximum of holders, so its pairs grow in proportion to the input. No element,
-set or pair is left out; the result just stays in its grouped form.
+* Sets that are equal from a tier upwards form one group there and are compared as one. So a few popular elements, or
+  any number of copies of a set, make a few groups.
+* In the lowest tier an element has a fixed maximum of holders, so its pairs are listed: they grow with the input.
+* In higher tiers the holders of an element are compared in memory, in tiles. A tile gives out only each group's closest
+  partners, or one link per group, so the pairs themselves are neither shuffled nor stored.
+* A group with more than ``MOST_IN_A_ROW`` popular elements is too long for a tile's row. Such groups are few, and their
+  pairs are listed.
+
+No element, set or link is left out.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.plans import overlap_tiles
 from starloom.plans.scratch import materialize, materialized
+from starloom.plans.sizes import shuffle_partitions
 from starloom.plans.skew import every_slice, hot_keys, lookup, one_slice
 
+MOST_IN_A_ROW = 512
+GROUPS_PER_BLOCK = 1_024
+
 _TIER_GROWTH = 4
-_HOLDERS_PER_SLICE = 1_024
-_MAX_PAIRING_SLICES = 256
+_GROUP = ("group", "size", "member_count")
 
 
-@dataclass(frozen=True)
 class Overlaps:
-    """All overlapping pairs of sets, as blocks between groups of sets.
+    """The sets that share at least ``min_shared`` elements, as groups of sets that are alike in some tier.
 
-    ``members`` has ``group`` and ``set``; a set is in at most one group per tier. ``groups`` has each ``group``'s
-    ``member_count`` and ``first_set``.
+    ``memberships`` has distinct rows of ``set`` and ``element``. If it also has the column ``unit``, shared elements of
+    the same unit count as one. ``lowest_tier_holders`` affects only the cost. With ``by_size``, which cosines need, the
+    sets of a group also have the same ``size``.
 
-    ``blocks`` has ``group``, ``other_group``, ``shared`` and ``shared_above``, in both directions, and pairs a group of
-    several sets with itself. Any two sets from the two groups share ``shared`` elements from the groups' tier upwards,
-    ``shared_above`` of them in higher tiers. The full overlap of two sets is the greatest ``shared`` of their blocks.
+    ``members`` has ``group`` and ``set``; a set is in at most one group per tier. ``groups`` has each ``group``'s
+    ``size``, ``member_count`` and ``first_set``.
     """
 
-    members: DataFrame
-    groups: DataFrame
-    blocks: DataFrame
+    def __init__(self, memberships: DataFrame, min_shared: int, lowest_tier_holders: int, by_size: bool = False):
+        self.min_shared = min_shared
+        self._shared_units = F.count_distinct("unit") if "unit" in memberships.columns else F.count("*")
+        signature = ["tier", "size", "units", "units_above", "elements", "digest_1", "digest_2"]
+        with materialized(memberships, "memberships") as memberships:
+            self._elements = _numbered_elements(memberships)
+            self._tiered = materialize(_with_tiers(memberships, self._elements, lowest_tier_holders), "tiers")
+            views = self._views()
+            sizes = memberships.groupBy("set").agg(F.count("*").alias("size"))
+            views = materialize(views.join(sizes, "set") if by_size else views.withColumn("size", F.lit(1)), "views")
+        groups = views.groupBy(*signature).agg(F.min("set").alias("first_set"), F.count("*").alias("member_count"))
+        self.groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
+        large = hot_keys(self.groups, signature, "member_count")
+        self.members = lookup(views, self.groups.select(*signature, "group"), signature, hot=large).select("group", "set")
+
+        # A group's first set stands for all its members.
+        listed = ((F.col("tier") == 0) | (F.col("elements") > MOST_IN_A_ROW)).alias("listed")
+        first_sets = self.groups.select(
+            *_GROUP, F.col("first_set").alias("set"), F.col("tier").alias("group_tier"), "units_above", listed
+        )
+        holdings = lookup(self._tiered, first_sets, ["set"]).where(F.col("tier") >= F.col("group_tier"))
+        holdings = holdings.withColumn("above", F.col("tier") > F.col("group_tier")).drop("tier", "group_tier")
+        self._holdings = materialize(holdings, "holdings")
+
+    def closest(self, places: int, slack: float) -> DataFrame:
+        """Rows of ``group``, ``other_group``, their sizes and what any two of their sets have ``shared`` at least.
+
+        Each set finds among them, with the full overlap, all that are within ``slack`` of its ``places`` highest
+        cosines. Of partners that are alike in overlap and size, the smallest sets count first.
+        """
+        columns = ("group", "size", "other_group", "other_size", "shared")
+        schema = ", ".join(f"{name} long" for name in columns)
+        tiled = self._from_tiles(partial(overlap_tiles.closest, self.min_shared, places, slack), schema)
+        return self._listed_pairs().select(*columns).union(tiled)
+
+    def links(self, min_cosine: float = 0.0) -> DataFrame:
+        """Rows of ``group`` and ``other_group`` that connect exactly the groups that chains of overlaps connect.
+
+        Without ``min_cosine``, the ``partners`` of a set's groups add up to the number of sets that it overlaps with.
+        """
+        # Of the tiers in which two sets overlap enough, exactly one would fall short without its own elements.
+        counts_here = (F.col("shared_above") < self.min_shared).cast("int")
+        others = F.col("other_member_count") - (F.col("group") == F.col("other_group")).cast("int")
+        sizes = F.col("size").cast("double") * F.col("other_size")
+        listed = self._listed_pairs().where(overlap_tiles.reaches(F.col("shared"), sizes, min_cosine))
+        schema = "group long, other_group long, partners long"
+        tiled = self._from_tiles(partial(overlap_tiles.links, self.min_shared, min_cosine), schema)
+        return listed.select("group", "other_group", (others * counts_here).alias("partners")).union(tiled)
+
+    def shared_memberships(self) -> DataFrame:
+        """The rows of ``set`` and ``element`` where the element is also held by a set that overlaps enough with it."""
+        held = self._holdings.select("group", "element")
+        pairs = self._pairs_between().select("group", "other_group")
+        probes = lookup(pairs, held, ["group"])
+        others = held.toDF("other_group", "element")
+        found = lookup(probes, others, others.columns, hot=hot_keys(pairs, ["other_group"]))
+        of_copies = self._holdings.where(F.col("member_count") > 1).select("group", "element")
+        shared = (
+            found.select(F.explode(F.array("group", "other_group")).alias("group"), "element")
+            .union(self._from_tiles(partial(overlap_tiles.shared_elements, self.min_shared), "group long, element long"))
+            .union(of_copies)
+        )
+        by_set = lookup(self.members, materialize(shared.distinct(), "shared-elements"), ["group"])
+        numbered = by_set.select("set", F.col("element").alias("number")).distinct()
+        hot = hot_keys(self._elements, ["number"], "holders")
+        return lookup(numbered, self._elements, ["number"], hot=hot).select("set", "element")
+
+    def _views(self) -> DataFrame:
+        """Per set and tier that it takes part in, the size and a 128-bit digest of its elements from that tier upwards."""
+        digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)}
+        totals = {"own_units": self._shared_units, "elements": F.count("*"), **digests}
+        from_the_top = Window.partitionBy("set").orderBy(F.desc("tier"))
+        return (
+            self._tiered.groupBy("set", "tier")
+            .agg(*(total.alias(name) for name, total in totals.items()))
+            .withColumns({name: F.bit_xor(name).over(from_the_top) for name in digests})
+            .withColumn("elements", F.sum("elements").over(from_the_top))
+            .withColumn("units", F.sum("own_units").over(from_the_top))
+            .withColumn("units_above", F.col("units") - F.col("own_units"))
+            .where(F.col("units") >= self.min_shared)
+            .drop("own_units")
+        )
+
+    def _listed_pairs(self) -> DataFrame:
+        """The pairs that no tile sees, in both directions, and each group of several sets with itself."""
+        between = self._pairs_between()
+        mirrored = between.select(*between.columns[3:6], *_GROUP, "shared", "shared_above")
+        within = self.groups.where(F.col("member_count") > 1).select(*_GROUP, *_GROUP, "units", "units_above")
+        return between.union(mirrored).union(within)
+
+    def _pairs_between(self) -> DataFrame:
+        """Each overlapping pair with a listed group once. The first has fewer elements above, so it probes the other."""
+        pair, other = ["group", "other_group"], [f"other_{name}" for name in _GROUP]
+        own, above = self._holdings.where(~F.col("above")), self._holdings.where("above")
+        slices = F.ceil(F.col("holders") / GROUPS_PER_BLOCK).cast("int")
+        right = own.where("listed").select("element", every_slice(slices), *_GROUP, "units_above")
+        comes_first = F.struct("units_above", "group") < F.struct(
+            F.col("other_above").alias("units_above"), F.col("other_group").alias("group")
+        )
+        candidates = (
+            own.withColumn("slice", one_slice(slices, "group"))
+            .join(right.toDF("element", "slice", *other, "other_above").hint("merge"), ["element", "slice"])
+            .where(~F.col("listed") | comes_first)
+            .groupBy(*_GROUP, *other, "units_above")
+            .agg(self._shared_units.alias("shared_in_tier"))
+            .where(F.col("shared_in_tier") + F.col("units_above") >= self.min_shared)
+        )
+        with materialized(candidates, "candidates") as candidates:
+            open_pairs = candidates.where(F.col("units_above") > 0).select(*pair)
+            others = above.select(F.col("group").alias("other_group"), "element")
+            probes = lookup(open_pairs, above.select("group", "element", "unit"), ["group"])
+            found = lookup(probes, others, others.columns, hot=hot_keys(open_pairs, ["other_group"]))
+            counted = candidates.join(found.groupBy(*pair).agg(self._shared_units.alias("found")), pair, "left")
+            shared = (F.col("shared_in_tier") + F.zeroifnull("found")).alias("shared")
+            pairs = counted.select(*_GROUP, *other, shared, F.zeroifnull("found").alias("shared_above"))
+            return materialize(pairs.where(F.col("shared") >= self.min_shared), "listed-pairs")
+
+    def _from_tiles(self, reduce_tile: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Deal the unlisted holders of each element into blocks, and hand every pair of blocks to ``reduce_tile``."""
+        holdings = self._holdings.where(~F.col("listed"))
+        holders = holdings.where(~F.col("above")).groupBy("element").count().where(F.col("count") > 1)
+        rows = holdings.groupBy(*_GROUP, "set").agg(F.collect_list(F.struct("element", "unit", "above")).alias("held"))
+        rows = rows.withColumn("element", F.explode(F.filter("held", lambda held: ~held["above"])["element"]))
+        blocks = F.ceil(F.col("count") / GROUPS_PER_BLOCK).cast("int")
+        tile = ("element", "low_block", "high_block")
+        return (
+            lookup(rows, holders, ["element"], hot=hot_keys(holders, ["element"], "count"))
+            .withColumn("block", one_slice(blocks, "group"))
+            .withColumn("other_block", every_slice(blocks))
+            .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
+            # A tile is little data but much work, so adaptive execution must not merge partitions by their size.
+            .repartition(shuffle_partitions(rows), *tile)
+            .groupBy(*tile)
+            .applyInArrow(lambda table: reduce_tile(table), schema)
+        )
 
 
-def overlap_join(memberships: DataFrame, min_shared: int, lowest_tier_holders: int) -> Overlaps:
-    """Find the sets that share at least ``min_shared`` elements.
+def _numbered_elements(memberships: DataFrame) -> DataFrame:
+    """The elements that more than one set holds, each with its ``holders`` and a ``number``."""
+    elements = memberships.groupBy(*memberships.drop("set").columns).agg(F.count("*").alias("holders"))
+    return materialize(elements.where("holders > 1").withColumn("number", F.monotonically_increasing_id()), "elements")
 
-    ``memberships`` has distinct rows of ``set`` and ``element``. If it also has the column ``unit``, shared elements of
-    the same unit count as one. ``lowest_tier_holders`` affects only the cost, not the overlaps.
-    """
-    signature = ["tier", "units", "units_above", "digest_1", "digest_2"]
-    with materialized(_with_tiers(memberships, lowest_tier_holders), "tiers") as tiered:
-        views = materialize(_views(tiered, min_shared), "views")
-        groups = materialize(
-            views.groupBy(*signature)
-            .agg(F.min("set").alias("first_set"), F.count("*").alias("member_count"))
-            .withColumn("group", F.monotonically_increasing_id()),
-            "groups",
-        )
-        between = _pair_groups(tiered, groups, min_shared)
-
-    large_groups = hot_keys(groups, signature, "member_count")
-    members = lookup(views, groups.select(*signature, "group"), signature, hot=large_groups)
-    mirrored = between.select("other_group", "group", "shared", "shared_above").toDF(*between.columns)
-    within = groups.where(F.col("member_count") > 1).select(
-        "group",
-        F.col("group").alias("other_group"),
-        F.col("units").alias("shared"),
-        F.col("units_above").alias("shared_above"),
-    )
-    return Overlaps(
-        members.select("group", "set"),
-        groups.select("group", "member_count", "first_set"),
-        between.unionByName(mirrored).unionByName(within),
-    )
-
-
-def _units(frame: DataFrame) -> Column:
-    return F.count_distinct("unit") if "unit" in frame.columns else F.count("*")
-
-
-def _with_tiers(memberships: DataFrame, lowest_tier_holders: int) -> DataFrame:
-    """The memberships in elements that more than one set holds, with each element's ``holders`` and ``tier``."""
-    element = memberships.drop("set").columns
-    elements = memberships.groupBy(*element).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    # All elements of a unit take one tier, so that counts of units from different tiers add up.
-    holders = F.max("holders").over(Window.partitionBy("unit")) if "unit" in element else F.col("holders")
-    tier = F.greatest(F.ceil(F.log(float(_TIER_GROWTH), holders / lowest_tier_holders)), F.lit(0))
-    tiers = elements.select("element", "holders", tier.cast("int").alias("tier"))
-    return lookup(memberships, tiers, ["element"], hot=hot_keys(elements, ["element"], "holders"))
-
-
-def _views(tiered: DataFrame, min_shared: int) -> DataFrame:
-    """Per set and tier that it takes part in, the size and a 128-bit digest of its elements from that tier upwards."""
-    digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)}
-    from_the_top = Window.partitionBy("set").orderBy(F.desc("tier"))
-    return (
-        tiered.groupBy("set", "tier")
-        .agg(_units(tiered).alias("own_units"), *(digest.alias(name) for name, digest in digests.items()))
-        .withColumns({name: F.bit_xor(name).over(from_the_top) for name in digests})
-        .withColumn("units", F.sum("own_units").over(from_the_top))
-        .withColumn("units_above", F.col("units") - F.col("own_units"))
-        .where(F.col("units") >= min_shared)
-        .drop("own_units")
-    )
-
-
-def _pair_groups(tiered: DataFrame, groups: DataFrame, min_shared: int) -> DataFrame:
-    """The blocks between different groups, in one direction. A group's first set stands for all its members."""
-    first_sets = groups.selectExpr("first_set AS set", "group", "tier AS group_tier", "units_above")
-    holdings = lookup(tiered, first_sets, ["set"]).where(F.col("tier") >= F.col("group_tier")).drop("set")
-    in_own_tier = F.col("tier") == F.col("group_tier")
-    with (
-        materialized(holdings, "holdings") as holdings,
-        materialized(_candidates(holdings.where(in_own_tier), min_shared), "candidates") as candidates,
-    ):
-        blocks = _with_tiers_above(candidates, holdings.where(~in_own_tier))
-        return materialize(blocks.where(F.col("shared") >= min_shared), "blocks")
-
-
-def _candidates(holdings: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of groups that share an element of their own tier and may reach ``min_shared`` with the tiers above."""
-    slices = F.least(F.ceil(F.col("holders") / _HOLDERS_PER_SLICE), F.lit(_MAX_PAIRING_SLICES)).cast("int")
-    left = holdings.withColumn("slice", one_slice(slices, "group"))
-    right = holdings.select(
-        "element",
-        every_slice(slices).alias("slice"),
-        F.col("group").alias("other_group"),
-        F.col("units_above").alias("other_above"),
-    )
-    above, other_above = F.col("units_above"), F.col("other_above")
-    return (
-        left.join(right.hint("merge"), ["element", "slice"])
-        .where((above < other_above) | ((above == other_above) & (F.col("group") < F.col("other_group"))))
-        .groupBy("group", "other_group", "units_above")
-        .agg(_units(holdings).alias("shared_in_tier"))
-        .where(F.col("shared_in_tier") + above >= min_shared)
-    )
-
-
-def _with_tiers_above(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Count what each pair shares in higher tiers. The first group has fewer elements there, so it probes the other."""
-    pair = ["group", "other_group"]
-    open_pairs = candidates.where(F.col("units_above") > 0).select(*pair)
-    others = holdings.select(F.col("group").alias("other_group"), "element")
-    probes = lookup(open_pairs, holdings.drop("holders", "tier", "group_tier", "units_above"), ["group"])
-    found = lookup(probes, others, others.columns, hot=hot_keys(open_pairs, ["other_group"]))
-    return (
-        candidates.join(found.groupBy(*pair).agg(_units(found).alias("found")), pair, "left")
-        .withColumn("shared_above", F.zeroifnull("found"))
-        .select(*pair, (F.col("shared_in_tier") + F.col("shared_above")).alias("shared"), "shared_above")
-    )
+
+def _with_tiers(memberships: DataFrame, elements: DataFrame, lowest_tier_holders: int) -> DataFrame:
+    """The memberships in the ``elements``, with numbers for ``element`` and ``unit``, ``holders`` and ``tier``."""
+    holders, unit = F.col("holders"), F.col("number")
+    if "unit" in elements.columns:
+        # All elements of a unit take one tier, so that counts of units from different tiers add up.
+        holders, unit = (F.max(value).over(Window.partitionBy("unit")) for value in (holders, unit))
+    tiers = elements.select("element", "number", unit.alias("unit"), "holders", _tier(holders / lowest_tier_holders))
+    found = lookup(memberships.drop("unit"), tiers, ["element"], hot=hot_keys(elements, ["element"], "holders"))
+    return found.select("set", F.col("number").alias("element"), "unit", "holders", "tier")
+
+
+def _tier(times_the_lowest: Column) -> Column:
+    return F.greatest(F.ceil(F.log(float(_TIER_GROWTH), times_the_lowest)), F.lit(0)).cast("int").alias("tier")

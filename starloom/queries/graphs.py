@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.jobs.screening import ScreenedReviews
 from starloom.operators import adjusted_ratings, affinity
-from starloom.queries.common import KEPT_REVIEWS_SQL, prepared_reviews, rounded_sql
+from starloom.plans.scratch import scratch_folder
+from starloom.queries.activity import REVIEW_BURSTS_SQL
+from starloom.queries.common import KEPT_REVIEWS_SQL, MEAN_RATING_SQL, prepared_reviews, rounded_sql
+from starloom.sources.tables import read_table
 
 _SIGNED_SQL = f"signed AS MATERIALIZED (SELECT * FROM {KEPT_REVIEWS_SQL} WHERE reviewerID IS NOT NULL)"
 
@@ -59,18 +63,55 @@ def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.reviewer_rings(prepared_reviews(spark, data_dir))
 
 
-REVIEWER_RINGS_SQL = f"""
-WITH RECURSIVE {_SIGNED_SQL},
+_RING_LINKS_SQL = f"""
+{_SIGNED_SQL},
 acts AS (SELECT DISTINCT reviewerID, asin, overall, review_date FROM signed),
 links AS MATERIALIZED (
     SELECT l.reviewerID AS a, r.reviewerID AS b FROM acts l JOIN acts r USING (asin, overall, review_date)
     WHERE l.reviewerID <> r.reviewerID GROUP BY 1, 2 HAVING count(DISTINCT asin) >= 3
-), {_COMPONENTS_SQL}
+)"""
+
+REVIEWER_RINGS_SQL = f"""
+WITH RECURSIVE {_RING_LINKS_SQL}, {_COMPONENTS_SQL}
 SELECT node AS reviewerID, label AS ring_id, count(*) OVER (PARTITION BY label) AS ring_size, count(*) AS link_count
 FROM labels JOIN links ON a = node GROUP BY node, label
 """
 
 
+def screen_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the reviews of rings and bursts, store the rest, and show the effect on scores and the ranking."""
+    screened = ScreenedReviews(spark, scratch_folder(spark, "screened"))
+    screened.screen(read_table(spark, data_dir, "reviews"))
+    return screened.impact()
+
+
+def _places_sql(reviews: str) -> str:
+    return f"""(
+        SELECT asin, (row_number() OVER (ORDER BY {MEAN_RATING_SQL} DESC, count(*) DESC, asin))::INT AS place
+        FROM {reviews} GROUP BY asin HAVING count(*) >= 10 QUALIFY place <= 1000
+    )"""
+
+
+SCREEN_REVIEWS_JOB_SQL = f"""
+WITH {_RING_LINKS_SQL},
+ring_acts AS (
+    SELECT DISTINCT l.*, true AS in_ring
+    FROM acts l JOIN acts r USING (asin, overall, review_date) JOIN links ON a = l.reviewerID AND b = r.reviewerID
+),
+judged AS MATERIALIZED (
+    SELECT asin, overall, CASE WHEN in_ring THEN 'ring' WHEN day_count > 0 AND NOT verified THEN 'burst' END AS reason
+    FROM {KEPT_REVIEWS_SQL} LEFT JOIN ring_acts USING (reviewerID, asin, overall, review_date)
+    LEFT JOIN ({REVIEW_BURSTS_SQL}) USING (asin, review_date)
+)
+SELECT asin, count(*) AS review_count, avg(overall) AS avg_score, count(*) FILTER (reason = 'ring') AS ring_count,
+       count(*) FILTER (reason = 'burst') AS burst_count, avg(overall) FILTER (reason IS NULL) AS screened_score,
+       min(earlier.place) AS rank_before, min(later.place) AS rank_after
+FROM judged LEFT JOIN {_places_sql("judged")} earlier USING (asin)
+LEFT JOIN {_places_sql("judged WHERE reason IS NULL")} later USING (asin)
+GROUP BY asin
+"""
+
+
 def _alternating_sql(start: int, product_update: str, reviewer_update: str, result: str) -> str:
     steps = ", ".join(
         f"""p{i} AS (SELECT asin, {product_update} AS v FROM rated JOIN r{i - 1} USING (reviewerID) GROUP BY asin),

@@ -93,3 +93,12 @@ def trust_weighted_ratings(records):
         return sum(stars * trust for stars, trust in ratings) / sum(trust for _, trust in ratings)
 
     return _alternate(records, 1, score, lambda ratings: 1 / (1 + fmean((stars - s) ** 2 for stars, s in ratings)))
+
+
+def ring_acts(records):
+    acts = defaultdict(set)
+    for row in records:
+        if None not in (row["asin"], row["overall"], row["reviewerID"], row.get("unixReviewTime")):
+            acts[row["reviewerID"]].add((row["asin"], row["overall"], row["unixReviewTime"] // 86_400))
+    shared = ((a, acts[a] & acts[b]) for a in acts for b in acts if a != b)
+    return list({(who, *act) for who, both in shared if len({act[0] for act in both}) >= 3 for act in both})

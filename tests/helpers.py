@@ -3,6 +3,7 @@
 import inspect
 import itertools
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -137,3 +138,16 @@ def final_plan(result):
             skip_from_column = column if "== Initial Plan ==" in line else None
             kept.append(line)
     return "\n".join(kept)
+
+
+def rows_shuffled_and_written(spark, action):
+    """The rows that all Spark jobs of an action hand to shuffles and write to files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    return sum(attempt.shuffleWriteRecords() + attempt.outputRecords() for attempt in attempts)

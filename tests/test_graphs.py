@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import adjusted_ratings, affinity
-from starloom.plans import skew
-from starloom.plans.overlap import overlap_join
+from starloom.plans import overlap, skew
 from tests import brute_force
-from tests.helpers import DAY, assert_rows, prepared, review, rows
+from tests.helpers import DAY, assert_rows, prepared, review, rows, rows_shuffled_and_written
 
 
 @pytest.fixture(autouse=True)
@@ -17,6 +16,13 @@ def plans_for_large_data(monkeypatch, set_conf):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 25)
 
 
+@pytest.fixture
+def small_tiles(monkeypatch):
+    """Cut an element's holders into several blocks, and make some groups too long for a tile."""
+    monkeypatch.setattr(overlap, "GROUPS_PER_BLOCK", 12)
+    monkeypatch.setattr(overlap, "MOST_IN_A_ROW", 14)
+
+
 def random_reviews(seed, products, reviewers, count):
     """Long-tailed reviews, plus reviewers of nearly everything, accounts that are near copies and odd rows."""
     rng = random.Random(seed)
@@ -39,7 +45,7 @@ def random_reviews(seed, products, reviewers, count):
 
 
 @pytest.mark.parametrize(("seed", "ordinary", "places"), [(1, 4, 6), (3, 2, 1)])
-def test_similar_products(spark, monkeypatch, seed, ordinary, places):
+def test_similar_products(spark, small_tiles, monkeypatch, seed, ordinary, places):
     # With one place, different audience sizes tie as they do with six at a very large scale.
     monkeypatch.setattr(affinity, "_SIMILARITY_PLACES", places)
     records = random_reviews(seed, products=150, reviewers=200, count=600)
@@ -48,7 +54,7 @@ def test_similar_products(spark, monkeypatch, seed, ordinary, places):
 
 
 @pytest.mark.parametrize(("seed", "reviewers", "count"), [(0, 300, 900), (2, 3_000, 2_200)])
-def test_product_families(spark, seed, reviewers, count):
+def test_product_families(spark, small_tiles, seed, reviewers, count):
     records = random_reviews(seed, products=120, reviewers=reviewers, count=count)
     expected = brute_force.product_families(records)
     assert {size == 1 for _, _, size in expected} == {True, False}
@@ -67,16 +73,35 @@ def test_an_overlap_of_exactly_a_fifth_links(spark):
 
 
 @pytest.mark.parametrize(("seed", "ordinary"), [(0, 2), (2, 3)])
-def test_reviewer_rings(spark, seed, ordinary):
+def test_reviewer_rings(spark, small_tiles, seed, ordinary):
     records = random_reviews(seed, products=40, reviewers=150, count=900)
     found = affinity.reviewer_rings(prepared(spark, records), ordinary=ordinary)
     assert_rows(found, brute_force.reviewer_rings(records))
 
 
+def test_the_acts_of_rings(spark, small_tiles):
+    records = random_reviews(1, products=40, reviewers=150, count=900)
+    assert_rows(affinity.ring_acts(prepared(spark, records), ordinary=3), brute_force.ring_acts(records))
+
+
+@pytest.mark.parametrize("analysis", [affinity.similar_products, affinity.reviewer_rings])
+def test_dense_overlaps_move_rows_in_proportion_to_the_input(spark, monkeypatch, analysis):
+    """Each of 40 reviewers has a random fifth of the products; for rings, each of 40 products a fifth of the reviewers."""
+    monkeypatch.undo()
+    many, few = ("asin", "reviewerID") if analysis is affinity.similar_products else ("reviewerID", "asin")
+
+    def moved(count):
+        cells = spark.range(count * 40).where("pmod(hash(id), 5) = 0")
+        columns = (f"string(id DIV 40) AS {many}", f"string(id % 40) AS {few}", "5D AS overall", "0L AS unixReviewTime")
+        return rows_shuffled_and_written(spark, lambda: analysis(cells.selectExpr(*columns)).count())
+
+    assert moved(2_000) < 2.3 * moved(1_000)
+
+
 def test_elements_that_every_set_holds_make_one_block(spark):
     sets = spark.range(20_000).selectExpr("id AS set", "explode(array(-1, -2, id)) AS element")
-    overlaps = overlap_join(sets, min_shared=2, lowest_tier_holders=16)
-    assert [row[2:] for row in rows(overlaps.blocks)] == [(2, 0)]
+    overlaps = overlap.Overlaps(sets, min_shared=2, lowest_tier_holders=16)
+    assert [partners for _, _, partners in rows(overlaps.links())] == [19_999]
     assert overlaps.members.count() == 20_000
 
 
