@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -9,15 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.files import Location
 from starloom.functions.ratings import is_negative, is_positive
 from starloom.functions.text import words
 from starloom.functions.votes import has_votes
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, classification_quality, report_quality, split_by_time
 from starloom.plans.scratch import cached, materialize
-from starloom.plans.sizes import on_all_cores, shuffle_partitions
-
-_HASHED_TERMS = 2**18
-_MAX_ITERATIONS = 20
+from starloom.plans.sizes import partitions_for
 
 
 @dataclass(frozen=True)
@@ -27,22 +26,29 @@ class ReviewClassifier:
     labelled: Callable[[DataFrame], DataFrame]
     featured: Callable[[DataFrame], DataFrame]
     regularization: float
+    max_iterations: int = 20
 
     def train(self, reviews: DataFrame, model_path: str) -> None:
-        """Learn from ``reviews`` and store the model in a new folder."""
+        """Learn from ``reviews`` and store the model in a new folder.
+
+        Unless both labels occur there is nothing to fit, and the model is the smoothed share of label 1.
+        """
         examples = self.labelled(reviews)
-        # One blank example of each label acts as a prior and keeps the fit defined if a label never occurs.
-        prior = reviews.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
-        examples = on_all_cores(examples.unionByName(prior, allowMissingColumns=True))
-        learner = LogisticRegression(family="binomial", maxIter=_MAX_ITERATIONS, tol=1e-4, regParam=self.regularization)
+        count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if positives in (0, count):
+            _constant_file(reviews, model_path).create(repr((positives + 1) / (count + 2)).encode())
+            return
+        learner = LogisticRegression(family="binomial", tol=1e-4, regParam=self.regularization)
         # In every iteration each partition sends a whole gradient, so there must not be one for every input split.
-        points = self.featured(examples).select("label", "features").coalesce(shuffle_partitions(reviews))
-        with cached(points):
-            learner.fit(points).save(model_path)
+        with cached(self.featured(examples).select("label", "features").repartition(partitions_for(reviews))) as points:
+            learner.setMaxIter(self.max_iterations).fit(points).save(model_path)
 
     def score(self, reviews: DataFrame, model_path: str) -> DataFrame:
         """Add the ``score`` that a stored model gives each review: its chance of label 1."""
-        scored = LogisticRegressionModel.load(model_path).transform(self.featured(on_all_cores(reviews)))
+        constant = _constant_file(reviews, model_path)
+        if constant.exists():
+            return reviews.withColumn("score", F.lit(float(constant.read_bytes())))
+        scored = LogisticRegressionModel.load(model_path).transform(self.featured(reviews))
         return scored.select(*reviews.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
     def evaluate(self, reviews: DataFrame, folder: str, first_test_year: int = FIRST_TEST_YEAR) -> Evaluation:
@@ -54,17 +60,21 @@ class ReviewClassifier:
         return report_quality(scored, classification_quality(scored), folder)
 
 
+def _constant_file(reviews: DataFrame, model_path: str) -> Location:
+    return Location(reviews.sparkSession, f"{model_path}/constant.txt")
+
+
 def _labelled_by_rating(reviews: DataFrame) -> DataFrame:
     opinions = reviews.where((is_positive() | is_negative()) & F.col("reviewText").isNotNull())
     return opinions.withColumn("label", is_positive().cast("int"))
 
 
-def _with_term_features(reviews: DataFrame) -> DataFrame:
+def _with_term_features(reviews: DataFrame, hashed_terms: int) -> DataFrame:
     """Words and word pairs, the latter so that "not good" is not taken for praise. Hashing needs no vocabulary."""
     split = reviews.withColumn("_words", words(F.coalesce("reviewText", F.lit("")), min_length=1))
     paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(split)
     terms = paired.withColumn("_terms", F.concat("_words", "_pairs"))
-    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True).transform(terms)
+    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=hashed_terms, binary=True).transform(terms)
 
 
 def _labelled_by_votes(reviews: DataFrame) -> DataFrame:
@@ -86,5 +96,13 @@ def _with_shape_features(reviews: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(numbers)
 
 
-SENTIMENT = ReviewClassifier(_labelled_by_rating, _with_term_features, regularization=0.1)
+def sentiment_classifier(
+    hashed_terms: int = 2**18, regularization: float = 0.1, max_iterations: int = 20
+) -> ReviewClassifier:
+    """The classifier that tells positive from negative reviews by their text."""
+    featured = partial(_with_term_features, hashed_terms=hashed_terms)
+    return ReviewClassifier(_labelled_by_rating, featured, regularization, max_iterations)
+
+
+SENTIMENT = sentiment_classifier()
 HELPFULNESS = ReviewClassifier(_labelled_by_votes, _with_shape_features, regularization=0.001)

@@ -16,13 +16,10 @@ from starloom.plans.skew import hot_keys, lookup
 
 LOWEST, HIGHEST = 1.0, 5.0
 
-_DAMPING = 4
-_ITERATIONS = 3
 
-
-def train(reviews: DataFrame, model_path: str) -> None:
+def train(reviews: DataFrame, model_path: str, damping: float = 4, iterations: int = 3) -> None:
     """Learn the mean and the offsets from ``reviews`` and store them in a new folder."""
-    mean, products, reviewers = rating_offsets(rating_pairs(reviews), _DAMPING, _ITERATIONS)
+    mean, products, reviewers = rating_offsets(rating_pairs(reviews), damping, iterations)
     products.write.parquet(f"{model_path}/asin")
     reviewers.write.parquet(f"{model_path}/reviewerID")
     mean = (LOWEST + HIGHEST) / 2 if mean is None else mean

@@ -1,8 +1,9 @@
 """Recommending products from who reviewed what.
 
-A product's score for a reviewer estimates the chance that they review it next: its share of all reviews, mixed with how
-often the authors of each product they reviewed also reviewed it. Only the neighbours of their own products and the most
-popular products that they lack can lead, so reviewers are never scored against the whole catalog.
+Products are grouped into neighbourhoods by joining each to the one whose reviewers overlap most with its own. A
+product's score for a reviewer estimates the chance that they review it next: its share of all reviews, mixed with its
+share of its neighbourhood times the part of their own products that lie there. Within a neighbourhood, and outside all
+of theirs, scores follow popularity. So each list is exact although no reviewer is scored against the whole catalog.
 """
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,17 @@ from starloom.functions.ratings import is_positive
 from starloom.models.holdout import FIRST_TEST_YEAR, Evaluation, Quality, report_quality, split_by_time
 from starloom.operators.affinity import similar_products
 from starloom.operators.prepare import signed
+from starloom.plans.components import component_labels
 from starloom.plans.ranking import rank_all, top_per_group
 from starloom.plans.scratch import materialize
 from starloom.plans.skew import hot_keys, lookup, without_keys
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 
 RECOMMENDATION_SCHEMA = "reviewerID string, rank int, asin string, score double"
 LIST_LENGTH = 10
 
-_NEIGHBOURS = 10
-_NEIGHBOUR_WEIGHT = 0.1
-# Shares among a product's reviewers are estimated as if it had so many more, which discounts chance overlaps.
+_NEIGHBOURHOOD_WEIGHT = 0.1
+# Shares within a neighbourhood are estimated as if it had so many more reviewers, which discounts chance overlaps.
 _AUDIENCE_DAMPING = 10
 _PLACES_PER_CHUNK = 1_000
 
@@ -38,7 +39,7 @@ def evaluate(
     """Store lists learned from the earlier reviews, and count those that hold a product their reviewer later liked."""
     training, test = split_by_time(reviews, first_test_year)
     owned, popularity = _history(training)
-    table = StoredTable(reviews.sparkSession, f"{folder}/recommendations", RECOMMENDATION_SCHEMA)
+    table = PublishedTable(reviews.sparkSession, f"{folder}/recommendations", RECOMMENDATION_SCHEMA)
     table.replace(_lists(owned, popularity, limit))
     return report_quality(table.read(), _hit_rates(table.read(), test, owned, popularity, limit), folder)
 
@@ -60,15 +61,25 @@ def _history(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _lists(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
-    product = ["place", "asin", "share"]
-    own_products = owned.select("reviewerID", "products", F.col("asin").alias("own"))
-    pulled = lookup(own_products, _neighbours(owned, popularity), ["own"])
-    score = (1 - _NEIGHBOUR_WEIGHT) * F.max("share") + _NEIGHBOUR_WEIGHT * F.zeroifnull(F.sum("pull"))
+    ranked = _with_neighbourhoods(owned, popularity)
+    located = lookup(owned.drop("place"), ranked, ["asin"], hot=hot_keys(popularity, ["asin"], "audience"))
+    # Each ranking is read for ``limit`` places, and one more for each own product that could be in the way.
+    interests = located.groupBy("reviewerID", "first", "end").agg(
+        F.least(F.col("first") + F.count("*") + limit - 1, F.col("end")).alias("last"),
+        F.sum(1 / F.col("products")).alias("interest"),
+    )
+    nearby = lookup(_places(interests).withColumnRenamed("place", "position"), ranked.drop("first", "end"), ["position"])
+    in_the_way = F.count_if(F.col("place") <= F.col("products") + limit)
+    needs = owned.groupBy("reviewerID").agg(F.lit(1).cast("long").alias("first"), (in_the_way + limit).alias("last"))
+    popular = lookup(_places(needs), popularity, ["place"])
+
+    product = ["reviewerID", "place", "asin"]
+    score = (1 - _NEIGHBOURHOOD_WEIGHT) * F.max("share") + _NEIGHBOURHOOD_WEIGHT * F.zeroifnull(F.max("pull"))
     candidates = (
-        pulled.select("reviewerID", *product, (F.col("pull") / F.col("products")).alias("pull"))
-        .unionByName(_popular_enough(owned, popularity.select(*product), limit), allowMissingColumns=True)
-        .unionByName(owned.select("reviewerID", "place", "asin", F.lit(True).alias("owned")), allowMissingColumns=True)
-        .groupBy("reviewerID", "place", "asin")
+        nearby.select(*product, "share", (F.col("interest") * F.col("local_share")).alias("pull"))
+        .unionByName(popular.select(*product, "share"), allowMissingColumns=True)
+        .unionByName(owned.select(*product, F.lit(True).alias("owned")), allowMissingColumns=True)
+        .groupBy(*product)
         .agg(score.alias("score"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
@@ -76,36 +87,28 @@ def _lists(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
     return best.select("reviewerID", "rank", "asin", "score")
 
 
-def _neighbours(owned: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each product, as ``own``, its most similar products and the ``pull``, the share of its audience, of each."""
-    pull = F.col("shared_reviewers") / (F.col("audience") + _AUDIENCE_DAMPING)
-    pairs = similar_products(owned, _NEIGHBOURS).join(popularity, "asin")
-    pulls = materialize(pairs.select("asin", "similar_asin", pull).toDF("own", "asin", "pull"), "pulls")
-    return materialize(lookup(pulls, popularity.drop("audience"), ["asin"]), "neighbours")
+def _with_neighbourhoods(owned: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The products that have a neighbourhood, with their ``local_share`` of it and a ``position``.
 
-
-def _popular_enough(owned: DataFrame, products: DataFrame, limit: int) -> DataFrame:
-    """Per reviewer, as many of the most popular products as it takes to include ``limit`` that they have not reviewed.
-
-    That is ``limit`` places and one more for each own product that could be in the way. The ranking is handed out in
-    chunks: a bounded first one, which is all that most reviewers need, and further ones that spread the long list of a
-    very active reviewer over many tasks.
+    A neighbourhood has the positions from ``first`` to ``end``, in the order of popularity.
     """
-    in_the_way = F.count_if(F.col("place") <= F.col("products") + limit)
-    needs = owned.groupBy("reviewerID").agg((in_the_way + limit).alias("last"))
-
-    def places(chunks: DataFrame) -> DataFrame:
-        last = F.least("last", F.col("first") + _PLACES_PER_CHUNK - 1)
-        return chunks.select("reviewerID", F.explode(F.sequence("first", last)).alias("place"))
-
-    later_starts = F.sequence(F.lit(_PLACES_PER_CHUNK + 1), "last", F.lit(_PLACES_PER_CHUNK))
-    later_chunks = needs.where(F.col("last") > _PLACES_PER_CHUNK).withColumn("first", F.explode(later_starts))
-    first_chunk = F.broadcast(products.where(F.col("place") <= _PLACES_PER_CHUNK))
-    return (
-        places(needs.withColumn("first", F.lit(1)))
-        .join(first_chunk, "place")
-        .unionByName(lookup(places(later_chunks.repartition("reviewerID", "first")), products, ["place"]))
+    labels = component_labels(similar_products(owned, limit=1).select("asin", "similar_asin")).toDF("asin", "component")
+    ranked = rank_all(popularity.join(labels, "asin"), [F.asc("component"), F.asc("place")], "position")
+    extents = ranked.groupBy("component").agg(
+        F.min("position").alias("first"), F.max("position").alias("end"), F.sum("audience").alias("total")
     )
+    local_share = F.col("audience") / (F.col("total") + _AUDIENCE_DAMPING)
+    located = lookup(ranked, extents, ["component"]).withColumn("local_share", local_share)
+    return materialize(located.drop("component", "audience", "total"), "neighbourhoods")
+
+
+def _places(needs: DataFrame) -> DataFrame:
+    """A row for each ``place`` from ``first`` to ``last``. The long range of a very active reviewer is spread over tasks."""
+    needs = materialize(needs, "needed-places")
+    later_starts = F.sequence(F.col("first") + _PLACES_PER_CHUNK, "last", F.lit(_PLACES_PER_CHUNK))
+    later = needs.where(F.col("last") - F.col("first") >= _PLACES_PER_CHUNK).withColumn("first", F.explode(later_starts))
+    chunk = F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_CHUNK - 1))
+    return needs.union(later.repartition("reviewerID", "first")).withColumn("place", F.explode(chunk))
 
 
 def _hit_rates(lists: DataFrame, test: DataFrame, owned: DataFrame, popularity: DataFrame, limit: int) -> Quality:

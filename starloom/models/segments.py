@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.ratings import review_count
 from starloom.operators.prepare import signed
 from starloom.plans.scratch import materialize
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 
 COORDINATES = ("activity", "generosity", "verification", "wordiness")
 SEGMENT_SCHEMA = "segment int, reviewer_count bigint, " + ", ".join(f"{name} double" for name in COORDINATES)
@@ -41,19 +41,21 @@ def _coordinates(features: DataFrame) -> dict[str, Column]:
     }
 
 
-def reviewer_segments(reviews: DataFrame, summary_path: str, segments: int = 5, seed: int = 7) -> DataFrame:
+def reviewer_segments(
+    reviews: DataFrame, summary_path: str, segments: int = 5, seed: int = 7, max_iterations: int = 100
+) -> DataFrame:
     """Give every reviewer a ``segment`` by k-means, and store each segment's size and mean point."""
     features = materialize(reviewer_features(reviews), "reviewer-features")
     varying = _coordinates(features)
     points = features.withColumns({name: varying.get(name, F.lit(0.0)) for name in COORDINATES})
     if varying:
         points = VectorAssembler(inputCols=list(varying), outputCol="point").transform(points)
-        learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.005)
-        assigned = learner.fit(points).transform(points)
+        learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, tol=0.005)
+        assigned = learner.setMaxIter(max_iterations).fit(points).transform(points)
     else:
         assigned = points.withColumn("segment", F.lit(0))
     summary = assigned.groupBy("segment").agg(
         F.count("*").alias("reviewer_count"), *(F.avg(name).alias(name) for name in COORDINATES)
     )
-    StoredTable(reviews.sparkSession, summary_path, SEGMENT_SCHEMA).replace(summary)
+    PublishedTable(reviews.sparkSession, summary_path, SEGMENT_SCHEMA).replace(summary)
     return assigned.select(*features.columns, "segment")

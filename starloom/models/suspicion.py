@@ -25,10 +25,11 @@ SIGNALS = {
     "throwaway": "the author was active on that day only",
 }
 
-_MAX_LEVEL = 40
+# A product's usual day is judged as if it also had so many days like those of all products.
+_PRIOR_DAYS = 5
 _NO_DAY = -(2**31)
 
-Surprises = dict[str, list[float]]
+Surprises = dict[str, dict[int, float]]
 
 
 def signal_levels(reviews: DataFrame) -> DataFrame:
@@ -39,8 +40,8 @@ def signal_levels(reviews: DataFrame) -> DataFrame:
     by_product = materialize(lookup(ratings, _product_signals(ratings), product_key), "product-signals")
     by_author = lookup(by_product, _author_signals(by_product), author_key, "left")
     levels = by_author.withColumn("unverified", (~F.col("verified")).cast("int"))
-    bounded = (F.least(F.zeroifnull(name), F.lit(_MAX_LEVEL)).cast("int").alias(name) for name in SIGNALS)
-    return levels.select("asin", "reviewerID", "unixReviewTime", "overall", *bounded)
+    signals = (F.zeroifnull(name).cast("int").alias(name) for name in SIGNALS)
+    return levels.select("asin", "reviewerID", "unixReviewTime", "overall", *signals)
 
 
 def _doublings(ratio: Column) -> Column:
@@ -54,19 +55,17 @@ def _if_dated(level: Column) -> Column:
 def _product_signals(ratings: DataFrame) -> DataFrame:
     product, count = Window.partitionBy("asin"), F.col("count")
     mean = F.sum(count * F.col("overall")).over(product) / F.sum(count).over(product)
-    # The geometric mean is the product's usual day; the bursts themselves hardly move it.
-    usual = F.exp(F.avg(F.ln(count)).over(product))
-    return (
-        ratings.groupBy("asin", "day", "overall")
-        .count()
-        .select(
-            "asin",
-            "day",
-            "overall",
-            F.floor(2 * F.abs(F.col("overall") - mean)).alias("deviation"),
-            _if_dated(_doublings(count / usual)).alias("burst"),
-        )
-    )
+    days = materialize(ratings.groupBy("asin", "day", "overall").count(), "product-days")
+    # The usual day is the geometric mean of the product's other days, which bursts hardly move.
+    size = _if_dated(F.ln(count))
+    everywhere = days.agg(F.zeroifnull(F.avg(size))).first()[0]
+    others = F.sum(size).over(product) - size + _PRIOR_DAYS * everywhere
+    usual = F.exp(others / (F.count(size).over(product) - 1 + _PRIOR_DAYS))
+    # Distances count in half stars as far as the star scale goes, and in doublings beyond it.
+    half_stars = 2 * F.abs(F.col("overall") - mean)
+    deviation = F.when(half_stars < 8, F.floor(half_stars)).otherwise(8 + _doublings(half_stars / 8)).try_cast("int")
+    burst = _if_dated(_doublings(count / usual))
+    return days.select("asin", "day", "overall", deviation.alias("deviation"), burst.alias("burst"))
 
 
 def _author_signals(ratings: DataFrame) -> DataFrame:
@@ -94,20 +93,31 @@ def _author_signals(ratings: DataFrame) -> DataFrame:
 
 
 def learn_surprises(levels: DataFrame) -> Surprises:
-    """For each signal, the surprise of every level. One pass over the reviews gives a few dozen counts."""
-    counts = {name: [0] * (_MAX_LEVEL + 1) for name in SIGNALS}
+    """For each signal, the surprise of every level that occurs. Levels are logarithms, so there are few."""
+    counts = {name: {} for name in SIGNALS}
     histogram = levels.unpivot([], list(SIGNALS), "name", "level").groupBy("name", "level").count()
     for name, level, count in histogram.collect():
         counts[name][level] = count
+
+    def surprise(per_level: dict[int, int], level: int) -> float:
+        reaching = sum(count for other, count in per_level.items() if other >= level)
+        return math.log((sum(per_level.values()) + 1) / (reaching + 1))
+
     return {
-        name: [math.log((sum(per_level) + 1) / (sum(per_level[level:]) + 1)) for level in range(len(per_level))]
+        name: {level: surprise(per_level, level) for level in (*per_level, max(per_level, default=0) + 1)}
         for name, per_level in counts.items()
     }
 
 
+def _surprise_of(level: Column, surprises: dict[int, float]) -> Column:
+    """A level that never occurred is as surprising as the next one that is listed, or as the last."""
+    steps = (F.when(level <= listed, surprises[listed]) for listed in sorted(surprises))
+    return F.coalesce(*steps, F.lit(surprises[max(surprises)]))
+
+
 def score_levels(levels: DataFrame, surprises: Surprises) -> DataFrame:
     """Replace levels by their surprises, and add their sum as ``score`` and the greatest as ``main_signal``."""
-    parts = {f"{name}_surprise": F.get(F.lit(surprises[name]), name) for name in SIGNALS}
+    parts = {f"{name}_surprise": _surprise_of(F.col(name), surprises[name]) for name in SIGNALS}
     score = sum(F.col(part) for part in parts)
     strongest = F.greatest(
         *(F.struct(F.col(part).alias("size"), F.lit(name).alias("name")) for part, name in zip(parts, SIGNALS))

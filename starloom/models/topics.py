@@ -1,128 +1,131 @@
 """The themes that reviews discuss.
 
 Most words of a review are opinion or filler and are used alike for all products. Words about a subject are not: they
-gather in the reviews of some products. Those words are found first, without a stop list. Products are then clustered by
-them, and each review goes to the cluster that its own words fit best.
+gather in the reviews of some products. Those words are found first, without a stop list and however many there are.
+Products are then clustered by them, the words of each cluster are weighed, and each review goes to the theme that its own
+words fit best. Words and their weights stay in tables throughout.
 """
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count
 from starloom.functions.text import words
-from starloom.plans.ranking import top
-from starloom.plans.scratch import cached, materialize
-from starloom.plans.sizes import on_all_cores
-from starloom.plans.skew import lookup
-
-_MAX_VOCABULARY = 5_000
-_MIN_MENTIONS = 3
-_MIN_SHARE_OF_MENTIONS = 1e-4
+from starloom.plans.ranking import top, top_per_group
+from starloom.plans.scratch import materialize
+from starloom.plans.skew import hot_keys, lookup
+
 _MIN_CONCENTRATION = 1.5
-# A product's mentions are counted as if it had so many more, so that two copies of a short review prove nothing.
+# A product's mentions are counted as if it had so many more, so that two copies of a short review prove little.
 _MENTION_DAMPING = 200
-# Products count in the clustering by their number of different subject words, up to this many.
-_WELL_DESCRIBED = 20
 # K-means tends to split one theme and lump two others together. Asking for more clusters and merging avoids that.
 _CLUSTERS_PER_TOPIC = 3
 
 
-def review_topics(reviews: DataFrame, topics: int = 8, words_per_topic: int = 10, seed: int = 7) -> DataFrame:
+def review_topics(
+    reviews: DataFrame,
+    topics: int = 8,
+    words_per_topic: int = 10,
+    hashed_words: int = 2**15,
+    max_iterations: int = 100,
+    seed: int = 7,
+) -> DataFrame:
     """Each theme's leading words, number and share of reviews, and mean rating.
 
-    Reviews without any subject word, or without a text, make up a row whose ``topic`` is null.
+    Reviews without any subject word, or without a text, make up a row whose ``topic`` is null. For clustering products
+    only, all subject words are hashed into ``hashed_words`` dimensions. K-means normally settles long before
+    ``max_iterations``.
     """
-    distinct_words = F.array_distinct(words(F.coalesce("reviewText", F.lit(""))))
-    texts = on_all_cores(reviews.select("asin", "overall", "reviewText")).withColumn("words", distinct_words)
-    mentions = texts.select("asin", F.explode("words").alias("word")).groupBy("asin", "word").count()
-    mentions = materialize(mentions, "mentions")
+    distinct_words = F.array_distinct(words(F.coalesce("reviewText", F.lit("")))).alias("words")
+    texts = reviews.select(F.monotonically_increasing_id().alias("review"), "asin", "overall", distinct_words)
+    texts = materialize(texts, "review-words")
+    # A repeated text would make all its words look as if they gathered in its product.
+    said_once = texts.select("asin", "words").distinct().select("asin", F.explode("words").alias("word"))
+    mentions = materialize(said_once.groupBy("asin", "word").count(), "mentions")
     vocabulary = subject_words(mentions, at_least=topics * words_per_topic)
+    hot = hot_keys(vocabulary, ["word"], "mentions")
+    subjects = materialize(lookup(mentions, vocabulary.select("word"), ["word"], hot=hot), "subject-mentions")
+
+    themes = _product_themes(subjects, topics, hashed_words, max_iterations, seed)
+    weights = _word_weights(lookup(subjects, themes, ["asin"]))
+    said = texts.select("review", F.explode("words").alias("word"))
+    fits = lookup(said, weights, ["word"]).groupBy("review", "topic").agg(F.sum("weight").alias("fit"))
+    assigned = fits.groupBy("review").agg(F.max_by("topic", F.struct("fit", "topic")).alias("topic"))
 
-    with cached(_product_documents(mentions, vocabulary)) as products:
-        assigned, weights = _with_topics(texts, products, vocabulary, topics, seed)
-    labels = [" ".join(vocabulary[i] for i in np.argsort(-row)[:words_per_topic] if row[i] > 0) for row in weights]
+    leading = top_per_group(weights, ["topic"], [F.desc("weight"), F.asc("word")], words_per_topic)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return (
-        assigned.groupBy("topic")
+        texts.join(assigned, "review", "left")
+        .groupBy("topic")
         .agg(review_count(), F.avg("overall").alias("avg_rating"))
-        .select(
-            "topic",
-            F.get(F.lit(labels), "topic").cast("string").alias("leading_words"),
-            "review_count",
-            (F.col("review_count") / F.sum("review_count").over(Window.partitionBy())).alias("review_share"),
-            "avg_rating",
-        )
+        .join(leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("leading_words")), "topic", "left")
+        .withColumn("review_share", F.col("review_count") / F.sum("review_count").over(Window.partitionBy()))
+        .select("topic", "leading_words", "review_count", "review_share", "avg_rating")
     )
 
 
-def subject_words(mentions: DataFrame, at_least: int) -> list[str]:
-    """The common words that gather most in particular products, from the ``count`` of reviews per product and word.
+def subject_words(mentions: DataFrame, at_least: int) -> DataFrame:
+    """The words that gather in particular products, with their ``mentions``, from the ``count`` per product and word.
 
-    A word's concentration is how much more often two reviews of one product both use it than chance would have them.
+    A word's concentration is how much more often two reviews of one product both use it than chance would have them. The
+    ``at_least`` most concentrated words count even where none stands out.
     """
     count, size = F.col("count").cast("double"), F.col("size")
     sizes = materialize(mentions.groupBy("asin").agg(F.sum(count).alias("size")), "product-sizes")
     total, chance = sizes.agg(F.sum(size), F.sum(size * size / (size + _MENTION_DAMPING))).first()
-    if not total:
-        return []
-    concentrations = (
-        lookup(mentions, sizes, ["asin"])
-        .groupBy("word")
-        .agg(F.sum(count).alias("mentions"), F.sum(count * (count - 1) / (size + _MENTION_DAMPING)).alias("together"))
-        .where(F.col("mentions") >= max(_MIN_MENTIONS, _MIN_SHARE_OF_MENTIONS * total))
-        .select("word", (F.col("together") / (F.pow(F.col("mentions") / total, 2) * chance)).alias("concentration"))
+    together = F.sum(count * (count - 1) / (size + _MENTION_DAMPING))
+    concentration = together / (F.pow(F.sum(count) / total, 2) * chance)
+    scored = lookup(mentions, sizes, ["asin"]).groupBy("word").agg(F.sum("count"), concentration)
+    scored = materialize(scored.toDF("word", "mentions", "concentration"), "concentrations")
+    leading = top(scored, [F.desc("concentration"), F.asc("word")], at_least)
+    stands_out = F.col("concentration") >= _MIN_CONCENTRATION
+    return materialize(scored.where(stands_out).union(leading.where(~stands_out)).drop("concentration"), "subject-words")
+
+
+def _product_themes(subjects: DataFrame, topics: int, hashed_words: int, max_iterations: int, seed: int) -> DataFrame:
+    """The ``topic`` of every product with a subject word. Products that do not differ all have the same."""
+    slots = subjects.groupBy("asin", F.pmod(F.xxhash64("word"), F.lit(hashed_words)).alias("slot")).agg(
+        F.ceil(F.log2(F.sum("count") + 1)).cast("int").alias("repeats")
     )
-    leading = top(concentrations, [F.desc("concentration"), F.asc("word")], _MAX_VOCABULARY).collect()
-    return [word for place, (word, value) in enumerate(leading) if place < at_least or value >= _MIN_CONCENTRATION]
-
-
-def _product_documents(mentions: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each product's ``subjects``, repeated by the logarithm of their count. The vocabulary bounds the list."""
-    repeated = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
-    weight = F.pow(F.least(F.count("*"), F.lit(_WELL_DESCRIBED)), 2)
-    return (
-        mentions.where(F.col("word").isin(vocabulary))
-        .groupBy("asin")
-        .agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("subjects"), weight.alias("weight"))
+    # A product with more different words says more about its theme, though ever less so.
+    products = slots.groupBy("asin").agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("slot", "repeats")))).alias("slots"),
+        F.pow(F.log1p(F.count("*")), 4).alias("weight"),
     )
+    products = materialize(products, "product-subjects")
+    fingerprint = F.xxhash64(F.array_distinct("slots"))
+    if not products.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        return products.select("asin", F.lit(0).alias("topic"))
 
+    points = HashingTF(inputCol="slots", outputCol="features", numFeatures=hashed_words).transform(products)
+    learner = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, distanceMeasure="cosine", weightCol="weight")
+    model = learner.setMaxIter(max_iterations).fit(points)
+    topic_of_cluster = _merge_closest(model.clusterCenters(), model.summary.clusterSizes, topics)
+    themes = model.transform(points).select("asin", F.get(F.lit(topic_of_cluster), "prediction").alias("topic"))
+    return materialize(themes, "product-themes")
 
-def _with_topics(
-    texts: DataFrame, products: DataFrame, vocabulary: list[str], topics: int, seed: int
-) -> tuple[DataFrame, list[np.ndarray]]:
-    """The texts with their ``topic``, and each topic's word weights. Products that do not differ have no topics."""
-    fingerprint = F.xxhash64(F.array_distinct("subjects"))
-    if not products.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
-        return texts.withColumn("topic", F.lit(None).cast("int")), []
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="subjects", outputCol="features")
-    learner = KMeans(k=topics * _CLUSTERS_PER_TOPIC, seed=seed, distanceMeasure="cosine", weightCol="weight", maxIter=8)
-    model = learner.fit(vectorizer.transform(products))
-    topic_of_cluster, weights = _merge_closest(model.clusterCenters(), model.summary.clusterSizes, topics)
-
-    # A text without subject words has no direction to measure. It is lent one, and its topic is then withheld.
-    measurable = (
-        texts.withColumn("subjects", F.filter("words", lambda word: word.isin(vocabulary)))
-        .withColumn("has_subject", F.size("subjects") > 0)
-        .withColumn("subjects", F.when(F.col("has_subject"), F.col("subjects")).otherwise(F.lit(vocabulary[:1])))
-    )
-    topic = F.when(F.col("has_subject"), F.get(F.lit(topic_of_cluster), "prediction"))
-    return model.transform(vectorizer.transform(measurable)).withColumn("topic", topic), weights
+
+def _word_weights(subjects: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``word`` in each ``topic``, scaled so that all topics have the same length."""
+    sums = materialize(subjects.groupBy("topic", "word").agg(F.sum(F.log1p("count")).alias("sum")), "topic-words")
+    one_per_topic = sums.groupBy("topic").agg(F.sqrt(F.sum(F.col("sum") * F.col("sum"))).alias("length"))
+    scaled = sums.join(F.broadcast(one_per_topic), "topic").withColumn("weight", F.col("sum") / F.col("length"))
+    return materialize(scaled.select("topic", "word", "weight"), "word-weights")
 
 
-def _merge_closest(centers: list[np.ndarray], sizes: list[int], topics: int) -> tuple[list[int], list[np.ndarray]]:
-    """Merge clusters, each time the two that lose the least cohesion. Return each one's topic, and the topics."""
-    sums = [center * size for center, size in zip(centers, sizes)]
+def _merge_closest(centers: list[np.ndarray], sizes: list[int], topics: int) -> list[int]:
+    """Merge clusters, each time the two that lose the least cohesion, and return each one's topic."""
+    sums = np.array([center * size for center, size in zip(centers, sizes)])
     topic_of_cluster = np.arange(len(sums))
     while len(sums) > topics:
-        lengths = np.linalg.norm(sums, axis=1)
-        _, kept, merged = min(
-            (lengths[a] + lengths[b] - np.linalg.norm(sums[a] + sums[b]), a, b)
-            for b in range(len(sums))
-            for a in range(b)
-        )
-        sums[kept] = sums[kept] + sums.pop(merged)
+        products = sums @ sums.T
+        squares, (a, b) = np.diag(products), np.triu_indices(len(sums), 1)
+        losses = np.sqrt(squares[a]) + np.sqrt(squares[b]) - np.sqrt(squares[a] + squares[b] + 2 * products[a, b])
+        kept, merged = a[losses.argmin()], b[losses.argmin()]
+        sums[kept] += sums[merged]
+        sums = np.delete(sums, merged, axis=0)
         topic_of_cluster = np.where(topic_of_cluster == merged, kept, topic_of_cluster - (topic_of_cluster > merged))
-    return topic_of_cluster.tolist(), sums
+    return topic_of_cluster.tolist()

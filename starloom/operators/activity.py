@@ -3,6 +3,8 @@
 Windows run over rows that are already totals per day or month, so the calendar bounds their size.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -73,6 +75,7 @@ def _product_days(reviews: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("day_count"),
             F.sum("overall").alias("rating_sum"),
+            F.sum(F.col("overall") * F.col("overall")).alias("square_sum"),
             F.count_if(~F.col("verified")).alias("unverified_count"),
         )
     )
@@ -91,15 +94,20 @@ def product_rating_history(reviews: DataFrame, recent_days: int = 90) -> DataFra
     )
 
 
-def rating_shifts(reviews: DataFrame, min_reviews: int = 10, min_shift: float = 1.0) -> DataFrame:
+def rating_shifts(
+    reviews: DataFrame, min_reviews: int = 10, min_shift: float = 1.0, max_p_value: float = 0.01
+) -> DataFrame:
     """Products whose mean rating changed by ``min_shift`` stars, as after a patch, and the first day of the new level.
 
     A product's history is cut where two levels fit it best, by least squares, with ``min_reviews`` on either side.
+    ``z_score`` is the shift over its standard deviation if the product's ratings came in random order. ``p_value`` bounds
+    the chance of so large a score at any of the cuts that were tried, and must not exceed ``max_p_value``.
     """
     product = Window.partitionBy("asin")
     earlier = product.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     count_before, sum_before = F.sum("day_count").over(earlier), F.sum("rating_sum").over(earlier)
-    count_after = F.sum("day_count").over(product) - count_before
+    count, total, squares = (F.sum(name).over(product) for name in ("day_count", "rating_sum", "square_sum"))
+    count_after = count - count_before
     cuts = (
         _product_days(reviews)
         .select(
@@ -108,13 +116,19 @@ def rating_shifts(reviews: DataFrame, min_reviews: int = 10, min_shift: float =
             count_before.alias("count_before"),
             (sum_before / count_before).alias("avg_before"),
             count_after.alias("count_after"),
-            ((F.sum("rating_sum").over(product) - sum_before) / count_after).alias("avg_after"),
+            ((total - sum_before) / count_after).alias("avg_after"),
+            F.try_divide(squares - total * total / count, count - 1).alias("variance"),
         )
         .where(F.least("count_before", "count_after") >= min_reviews)
         .withColumn("shift", F.col("avg_after") - F.col("avg_before"))
     )
-    fit = F.col("shift") * F.col("shift") * F.col("count_before") * F.col("count_after")
-    return first_per_group(cuts, ["asin"], [fit.desc(), F.asc("shift_date")]).where(F.abs("shift") >= min_shift)
+    spread = F.sqrt(F.col("variance") * (1 / F.col("count_before") + 1 / F.col("count_after")))
+    z = F.abs("z_score")
+    # Mills' bound on both tails of the normal distribution, once for every cut.
+    p_value = F.try_divide(F.col("cuts") * F.exp(-z * z / 2), z * math.sqrt(math.pi / 2))
+    tested = cuts.withColumns({"z_score": F.try_divide("shift", spread), "cuts": F.count("*").over(product)})
+    best = first_per_group(tested, ["asin"], [F.round(z, 9).desc(), F.asc("shift_date")]).withColumn("p_value", p_value)
+    return best.where((F.abs("shift") >= min_shift) & (F.col("p_value") <= max_p_value)).drop("variance", "cuts")
 
 
 def review_bursts(reviews: DataFrame, min_reviews: int = 5, factor: int = 5, prior_days: int = 30) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions.dates import utc_date
 from starloom.functions.json_values import json_kind, with_json_object, with_json_value
-from starloom.plans.sizes import on_all_cores
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def infer_review_schema(lines: DataFrame) -> DataFrame:
     for name in ("boolean", "array", "struct"):
         inferred = inferred.when(all_are(name), name)
     return (
-        with_json_value(on_all_cores(lines), "raw_line", "line")
+        with_json_value(lines, "raw_line", "line")
         .select("raw_line", F.explode(F.col("line").try_cast("map<string,variant>")).alias("field_name", "value"))
         .withColumn("kind", json_kind(F.col("value")))
         .select("field_name", value_type.alias("type"))

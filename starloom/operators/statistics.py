@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count, rounded_mean, sample_variance
-from starloom.plans.merges import add_up
+from starloom.plans.merges import AddUp
 from starloom.plans.quantiles import QUARTILES, histogram_quantiles
 
 
@@ -69,5 +69,5 @@ def rating_quartiles(reviews: DataFrame, by: str | None = None, with_total: bool
     per_value = quartiles(histogram, [by])
     if not with_total:
         return per_value
-    of_all = quartiles(add_up(histogram.drop(by), ["overall"]), [])
+    of_all = quartiles(AddUp()(histogram.drop(by), ["overall"]), [])
     return per_value.unionByName(of_all, allowMissingColumns=True)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 50_000
 
-# By default Spark cuts files into splits no smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SMALLEST_PARTITION_BYTES = 2**18
 _USUAL_PARTITION_BYTES = 32 * 2**20
 
@@ -43,16 +41,10 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def partitions_for(frame: DataFrame) -> int:
-    """A partition count for places where adaptive execution may not choose one, such as streaming state.
+    """A partition count for places where adaptive execution may not choose one, such as a cached layout.
 
     Large data gets the session's setting. Small data gets fewer: enough for the cores, unless they would be tiny.
     """
     size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     for_cores = min(cores, math.ceil(size / _SMALLEST_PARTITION_BYTES))
     return min(shuffle_partitions(frame), max(2, for_cores, math.ceil(size / _USUAL_PARTITION_BYTES)))
-
-
-def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Before costly work per row, spread an input that is too small to give every core a split. Others stay put."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if input_bytes(frame) < cores * _SMALLEST_SPLIT_BYTES else frame

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starloom.plans.sizes import MAX_BROADCAST_ROWS, fits_broadcast
 
 ROWS_PER_SLICE = 50_000
-MAX_SLICES = 4_096
 MERGE_GROUPS = 256
 
 
@@ -32,7 +31,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
         .where(F.col("_rows") > ROWS_PER_SLICE)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_BROADCAST_ROWS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int").alias("_slices"))
+        .select(*keys, F.ceil(F.col("_rows") / ROWS_PER_SLICE).cast("int").alias("_slices"))
     )
 
 

@@ -59,7 +59,8 @@ FROM months WINDOW w AS (ORDER BY month_start ROWS 11 PRECEDING)
 """
 
 _PRODUCT_DAYS_SQL = f"""(
-    SELECT asin, review_date, count(*) AS n, sum(overall) AS total, count(*) FILTER (NOT verified) AS unverified
+    SELECT asin, review_date, count(*) AS n, sum(overall) AS total, count(*) FILTER (NOT verified) AS unverified,
+           sum(overall * overall) AS squares
     FROM {KEPT_REVIEWS_SQL} WHERE review_date IS NOT NULL GROUP BY asin, review_date
 )"""
 
@@ -80,7 +81,7 @@ WINDOW so_far AS (PARTITION BY asin ORDER BY review_date),
 
 
 def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose mean rating rose or fell by a star or more, with the day on which it did."""
+    """Products whose mean rating rose or fell by a star or more, beyond chance, with the day on which it did."""
     return activity.rating_shifts(prepared_reviews(spark, data_dir))
 
 
@@ -88,18 +89,19 @@ RATING_SHIFTS_SQL = f"""
 WITH cuts AS (
     SELECT asin, review_date AS shift_date, (sum(n) OVER earlier)::BIGINT AS count_before,
            sum(total) OVER earlier / count_before AS avg_before, (sum(n) OVER later)::BIGINT AS count_after,
-           sum(total) OVER later / count_after AS avg_after, avg_after - avg_before AS shift
+           sum(total) OVER later / count_after AS avg_after, avg_after - avg_before AS shift,
+           (sum(squares) OVER whole - sum(total) OVER whole ** 2 / sum(n) OVER whole) / (sum(n) OVER whole - 1) AS variance
     FROM {_PRODUCT_DAYS_SQL}
     WINDOW earlier AS (PARTITION BY asin ORDER BY review_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-           later AS (PARTITION BY asin ORDER BY review_date DESC)
+           later AS (PARTITION BY asin ORDER BY review_date DESC), whole AS (PARTITION BY asin)
 ),
 best AS (
-    SELECT * FROM cuts WHERE count_before >= 10 AND count_after >= 10
-    QUALIFY row_number() OVER (
-        PARTITION BY asin ORDER BY shift * shift * count_before * count_after DESC, shift_date
-    ) = 1
+    SELECT *, shift / sqrt(variance / count_before + variance / count_after) AS z_score,
+           count(*) OVER (PARTITION BY asin) * 2 * exp(-z_score * z_score / 2) / abs(z_score) / sqrt(2 * pi()) AS p_value
+    FROM cuts WHERE count_before >= 10 AND count_after >= 10 AND variance > 0
+    QUALIFY row_number() OVER (PARTITION BY asin ORDER BY round(abs(z_score), 9) DESC, shift_date) = 1
 )
-SELECT * FROM best WHERE abs(shift) >= 1
+SELECT * EXCLUDE (variance) FROM best WHERE abs(shift) >= 1 AND p_value <= 0.01
 """
 
 

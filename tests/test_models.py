@@ -1,15 +1,18 @@
 """Models against held-out reviews, and on small made-up inputs whose structure is known."""
 
+import itertools
 import json
 import random
+import string
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from starloom.models import classifiers, rating_prediction, recommendations, segments, suspicion, topics
+from starloom.operators.activity import rating_shifts
 from starloom.queries.common import prepared_reviews
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.published_table import PublishedTable
 from tests.helpers import DAY, NEW_YEAR_2018, prepared, review, rows
 
 NEW_YEAR_2017 = NEW_YEAR_2018 - 365 * DAY
@@ -126,7 +129,7 @@ def test_segments(spark, reviews, tmp_path):
     assert (distances.argmin(axis=1) == found.segment).mean() > 0.98
     assert distances[np.arange(len(found)), found.segment].sum() < 0.5 * (points**2).sum()
 
-    stored = StoredTable(spark, tmp_path, segments.SEGMENT_SCHEMA).read().orderBy("segment").toPandas()
+    stored = PublishedTable(spark, tmp_path, segments.SEGMENT_SCHEMA).read().orderBy("segment").toPandas()
     assert stored.reviewer_count.tolist() == found.segment.value_counts().sort_index().tolist()
     np.testing.assert_allclose(stored[list(segments.COORDINATES)], means, atol=1e-9)
 
@@ -172,3 +175,46 @@ def test_a_planted_review_bombing_is_the_most_suspicious(spark):
     assert len(scored) == 2_022 and (scored.score >= 0).all()
     assert scored.nlargest(20, "score").reviewerID.str.startswith("bomber").all()
     np.testing.assert_allclose(scored.filter(like="_surprise").sum(axis=1), scored.score)
+
+
+def test_a_burst_on_a_product_without_history_stands_out(spark):
+    ordinary = [review(f"p{n % 20}", 5, f"u{n}", unixReviewTime=n * DAY, verified=True) for n in range(2_000)]
+    burst = [review("new", 5, f"fan{number}", unixReviewTime=77 * DAY, verified=True) for number in range(200)]
+    scored = suspicion.suspicious_review_scores(prepared(spark, ordinary + burst)).toPandas()
+    in_burst = scored.asin == "new"
+    assert scored.score[in_burst].min() > scored.score[~in_burst].max()
+    assert set(scored.main_signal[in_burst]) == {"burst"}
+
+
+def test_no_subject_word_is_left_out_however_many_there_are(spark):
+    rng = random.Random(9)
+    endings = ["".join(letters) for letters in itertools.product(string.ascii_lowercase, repeat=3)][:3_300]
+    records = []
+    for stars, theme in enumerate(("race", "myth", "plug", "yarn"), 1):
+        vocabulary = [theme + ending for _ in range(3) for ending in rng.sample(endings, len(endings))]
+        for product, own in enumerate(itertools.batched(vocabulary, 150)):
+            for text in itertools.batched([word for _ in range(2) for word in rng.sample(own, len(own))], 15):
+                records.append(review(f"{theme}{product}", stars, reviewText="really great " + " ".join(text)))
+    found = rows(topics.review_topics(prepared(spark, records), topics=4))
+    described = {(*{word[:4] for word in words.split()}, share, stars) for _, words, _, share, stars in found}
+    assert described == {("race", 0.25, 1), ("myth", 0.25, 2), ("plug", 0.25, 3), ("yarn", 0.25, 4)}
+
+
+def test_with_one_label_the_model_is_its_smoothed_share(spark, tmp_path):
+    reviews = prepared(spark, [review(reviewText="fine")] * 3)
+    classifiers.SENTIMENT.train(reviews, str(tmp_path))
+    assert rows(classifiers.SENTIMENT.score(reviews, str(tmp_path)).select("score")) == [(0.8,)] * 3
+
+
+def test_rating_shifts_are_told_from_chance(spark):
+    rng, stars = random.Random(7), [1, 2, 3, 4, 4, 5, 5, 5, 5, 5]
+    steady = [review(f"p{n}", rng.choice(stars), unixReviewTime=day * DAY) for n in range(600) for day in range(20 + n % 60)]
+    fallen = [
+        review(f"fallen{n}", rng.choice([3, 4, 5, 5]) - 2 * (day >= 25), unixReviewTime=day * DAY)
+        for n in range(30)
+        for day in range(50)
+    ]
+    found = rating_shifts(prepared(spark, steady + fallen)).toPandas()
+    planted = found[found.asin.str.startswith("fallen")]
+    assert len(planted) == 30 and planted.count_before.between(22, 28).all()
+    assert len(found) - len(planted) <= 6
