@@ -21,7 +21,7 @@ from starloom.plans.ranking import rank_all
 from starloom.plans.scratch import materialize
 from starloom.plans.skew import hot_keys, lookup
 
-BLOCK_SIZE = 2_048
+BLOCK_SIZE = 1_024
 LANDING_SIZE = 10
 
 _DECIDED_WITHIN = 1e-9
@@ -116,18 +116,16 @@ def apply_mix(documents: DataFrame, plan: DataFrame, *, id_column: str = "doc_id
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but ``LANDING_SIZE`` chances, keeping the expectation of each and both totals exactly.
 
-    Three documents have one direction that changes neither total. Each step moves many such triples along theirs,
-    forward or back, until one of the three is decided.
+    Each step pushes the longest undecided document, projected onto the null space so that the others make up for it. It
+    goes forward or back until some chance is decided. Long documents thus go first, and short ones are left to land.
     """
     chances = _snapped(chances)
     while len(undecided := _undecided(chances)) > LANDING_SIZE:
-        count = min(len(undecided) // 3, len(undecided) - LANDING_SIZE)
-        triples = undecided[: 3 * count].reshape(count, 3)
-        direction = (sizes[triples[:, [1, 2, 0]]] - sizes[triples[:, [2, 0, 1]]]).astype(float)
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        forward, back = _room(chances[triples], direction), _room(chances[triples], -direction)
-        step = np.where(random.random(count) * (forward + back) < back, forward, -back)
-        chances[triples] = _snapped(chances[triples] + step[:, None] * direction)
+        current = chances[undecided]
+        direction = _null_direction(sizes[undecided])
+        forward, back = _room(current, direction), _room(current, -direction)
+        step = forward if random.random() * (forward + back) < back else -back
+        chances[undecided] = _snapped(current + step * direction)
     return chances
 
 
@@ -161,8 +159,7 @@ def _balanced_draws(units: DataFrame, most_blocks: int) -> DataFrame:
     """Turn every ``chance`` into 0 or 1. A source is dealt into ``blocks``, fewer at each level, and lands in its last."""
 
     def decide(block: pa.Table) -> pa.Table:
-        # Long documents fly first and beside their like, which leaves short ones for a close landing.
-        block = block.sort_by([("size", "descending"), ("draw", "ascending")])
+        block = block.sort_by([("draw", "ascending"), ("size", "ascending")])
         sizes, blocks = block["size"].to_numpy(), block["blocks"][0].as_py()
         random = np.random.default_rng([blocks, np.bitwise_xor.reduce(block["draw"].to_numpy().view(np.uint64))])
         chances = fly(block["chance"].to_numpy(), sizes, random)
@@ -181,10 +178,21 @@ def _balanced_draws(units: DataFrame, most_blocks: int) -> DataFrame:
         most_blocks = math.ceil(most_blocks / pooled)
 
 
-def _room(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each triple can move in its direction before a chance reaches 0 or 1."""
-    gaps = np.where(direction > 0, 1 - chances, chances)
-    return np.divide(gaps, np.abs(direction), out=np.full(gaps.shape, np.inf), where=direction != 0).min(axis=1)
+def _null_direction(sizes: np.ndarray) -> np.ndarray:
+    """The unit vector of the longest document, less its parts along the two constraints."""
+    centred, longest = sizes - sizes.mean(), sizes.argmax()
+    # A document that alone differs in size cannot move at all; the one before it is then pushed.
+    for pushed in (longest, longest - 1):
+        direction = -1 / len(sizes) - centred * (centred[pushed] / (centred @ centred or 1))
+        direction[pushed] += 1
+        if direction[pushed] > _DECIDED_WITHIN:
+            break
+    return direction
+
+
+def _room(chances: np.ndarray, direction: np.ndarray) -> float:
+    """How far the chances can move in a direction before one reaches 0 or 1."""
+    return 1 / np.maximum(direction / (1 - chances), -direction / chances).max()
 
 
 def _snapped(chances: np.ndarray) -> np.ndarray:
