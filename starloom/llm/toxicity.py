@@ -48,8 +48,8 @@ def fit_toxicity_model(
     label_column: str = "toxic",
     sample_size: int = 20_000,
     max_terms: int = 5_000,
-    min_evidence: float = 6.0,
-    shrinkage: float = 1.0,
+    min_evidence: float = 3.0,
+    shrinkage: float = 0.5,
 ) -> ToxicityModel:
     """Learn from at most ``sample_size`` distinct labelled texts; rows with a null label are ignored.
 
@@ -116,7 +116,19 @@ def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[
 
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("texts") - F.col("toxic"), 1 - share)
     leaning = counts.where((evidence >= min_evidence) & (F.col("toxic") / F.col("texts") > (1 + share) / 2))
-    return [row["term"] for row in top(leaning, [evidence.desc(), F.col("term")], max_terms).collect()]
+    strongest = top(leaning, [evidence.desc(), F.col("term")], max_terms)
+    return _most_specific(dict(strongest.select("term", "toxic").collect()))
+
+
+def _most_specific(toxic_texts: dict[str, int]) -> list[str]:
+    """Leave out a stem that owes nearly all its toxic texts to one longer term, as "tra" does to "trash"."""
+    covered = {
+        term[:length]
+        for term, count in toxic_texts.items()
+        for length in STEM_LENGTHS
+        if length < len(term) and count >= 0.8 * toxic_texts.get(term[:length], 0)
+    }
+    return [term for term in toxic_texts if term not in covered]
 
 
 def _find_terms(restored: pa.Array, terms: list[str]) -> pa.ListArray:
