@@ -27,12 +27,12 @@ def embedding_groups(
     bits: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """For every row its id, ``n_links`` to other rows, ``component_id`` (the smallest id that links reach) and ``kept``.
+    """For every row its id, ``n_links`` to other rows, ``component_id`` (the smallest id they reach) and ``kept``.
 
     Two vectors are linked if they share a bucket in some table and their cosine, in double precision, is at least
-    ``threshold``. A key has ``bits`` signs, by default enough for about sixteen buckets per distinct vector. There are as
-    many tables as it takes to miss a pair right at the threshold with a chance of at most ``miss_rate``, so recall is the
-    same at every size; closer pairs are missed far more rarely. Equal vectors are hashed and compared once.
+    ``threshold``. A key has ``bits`` signs, by default enough for about sixteen buckets per distinct vector. There are
+    as many tables as it takes to miss a pair right at the threshold with a chance of at most ``miss_rate``, so recall
+    is the same at every size; closer pairs are missed far more rarely. Equal vectors are hashed and compared once.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and vectors of
     different lengths never link. The repeats of a row link with each other. A null id is kept only if its component has

@@ -1,4 +1,4 @@
-"""Language identification by the nearest of several centroids per language, over TF-IDF vectors of character n-grams."""
+"""Language identification: the nearest of several centroids per language, on TF-IDF vectors of letter n-grams."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -93,7 +93,7 @@ def fit_language_model(
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
-    """Add the ``nearest_language``, its cosine as ``language_score``, and ``language``, which is "und" if it is too far.
+    """Add the ``nearest_language``, its cosine as ``language_score``, and ``language``, which is "und" if too far.
 
     A null text, a text without a letter and any text under a model that learned nothing get "und" in both columns and
     the score 0. A tie goes to the language that sorts first. Only the text matters, so repeated rows get one answer.

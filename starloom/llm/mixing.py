@@ -1,9 +1,9 @@
 """Mixing sources to target weights by the cube method of balanced sampling (Deville and Tillé, 2004).
 
-A source whose target is r times its size gives each document floor(r) copies, and one more with the chance that is left.
-The flight moves these chances at random through the null space of two constraints, the source's expected totals of
-tokens and of documents, until nearly all are 0 or 1. It runs in blocks of bounded size, whose undecided documents are
-pooled into new blocks, so a source may be of any size. The last few documents of a source are the landing problem.
+A source whose target is r times its size gives each document floor(r) copies, and one more with the chance that is
+left. The flight moves these chances at random through the null space of two constraints, the source's expected totals
+of tokens and of documents, until nearly all are 0 or 1. It runs in blocks of bounded size, whose undecided documents
+are pooled into new blocks, so a source may be of any size. The last few documents of a source are the landing problem.
 """
 
 import math
@@ -59,12 +59,12 @@ def plan_mix(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """For every row its id, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (size * copies).
+    """For every row its id, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and the size ``taken``.
 
-    The sources share ``budget_share`` times the size of all documents by weight. A target stops at ``max_repeats`` times
-    its source's size, and the excess is shared again. ``size`` counts words unless another column, such as a token
-    count, is given. A source takes its expected number of documents to within one, and as nearly its target as the
-    landing allows. All draws come from ``seed`` and the rows' content, so reruns and retried tasks agree.
+    The sources share ``budget_share`` times the size of all documents by weight. A target stops at ``max_repeats``
+    times its source's size, and the excess is shared again. ``size`` counts words unless another column, such as a
+    token count, is given. A source takes its expected number of documents to within one, and as nearly its target as
+    the landing allows. All draws come from ``seed`` and the rows' content, so reruns and retried tasks agree.
 
     A null text or size is size 0, and a null source is a source of its own. Rows that are equal in id, text, source and
     size are one document: it counts once, and each of the rows gets its answer.
@@ -73,7 +73,7 @@ def plan_mix(
     # A struct is equal to itself even if it holds a null.
     origin = F.struct(F.col(source_column).cast("string").alias("name"))
     draw = F.xxhash64(F.lit(seed), id_column, text_of(text_column))
-    units = documents.select(F.col(id_column).alias("id"), origin.alias("origin"), size.alias("size"), draw.alias("draw"))
+    units = documents.select(id_column, origin, size, draw).toDF("id", "origin", "size", "draw")
     units = materialize(units.groupBy(*units.columns).agg(F.count("*").alias("rows")), "document-sizes")
 
     sources = units.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
@@ -102,10 +102,13 @@ def plan_mix(
     )
 
 
-def apply_mix(documents: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def apply_mix(
+    documents: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The documents, with all their columns, each as often as ``plan_mix`` takes it.
 
-    Pass k over the corpus holds the documents with at least k copies, so copies lie far apart and no text is shuffled.
+    Pass k over the corpus holds the documents with at least k copies, so copies lie far apart. Rows with the same id
+    get the most copies that any of them has, each different text once per pass.
     """
     copies = materialize(plan.select(id_column, "copies"), "copies")
     passes = range(1, (copies.agg(F.max("copies")).first()[0] or 1) + 1)
@@ -156,7 +159,7 @@ def _with_targets(sources: DataFrame, budget_share: float, max_repeats: int) ->
 
 
 def _balanced_draws(units: DataFrame, most_blocks: int) -> DataFrame:
-    """Turn every ``chance`` into 0 or 1. A source is dealt into ``blocks``, fewer at each level, and lands in its last."""
+    """Turn every ``chance`` into 0 or 1. A source has fewer ``blocks`` at each level, and lands in its last one."""
 
     def decide(block: pa.Table) -> pa.Table:
         block = block.sort_by([("draw", "ascending"), ("size", "ascending")])

@@ -90,7 +90,7 @@ class PieceSearch:
                 return True
 
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
-        """As a piece's characters merge, best and leftmost first: the next merge's priority, the first and last part."""
+        """As a piece's characters merge, best and leftmost first: the next priority, the first and the last part."""
         history = self._histories.get(piece)
         if history is None:
             history, parts, priority = self._histories.setdefault(piece, []), list(piece), 0.0

@@ -39,6 +39,7 @@ MEASURES = (
 )
 
 # For each labeller, the conditions on the measures under which it votes "bad" and "good". Otherwise it abstains.
+# They suit scripts that put spaces between words; for others, pass labellers of your own.
 LABELLERS = {
     "plain_words": ("plain_word_share < 0.6 AND words >= 8", "plain_word_share > 0.85 AND stutter_share < 0.3"),
     "symbols": ("symbols_per_word > 0.3 AND words >= 8", "false"),
@@ -207,7 +208,7 @@ def _measures(text: bytes) -> dict[str, float] | None:
 
 
 def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and values for a text's shapes, pairs of shapes and words. A word that repeats the last has its own shape."""
+    """Slots and values for shapes, pairs of shapes and words. A word that repeats the last has its own shape."""
     words, shapes = _words_and_shapes(text)
     for position in np.flatnonzero(np.fromiter(map(operator.eq, words, words[1:]), bool)).tolist():
         shapes[position + 1] = b"again"

@@ -78,7 +78,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's nearest language, learned from three quarters of them. ``rejected`` marks those too far from it."""
+    """Every document's nearest language, learned from three quarters of them. ``rejected`` marks distant ones."""
     documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
     model = fit_language_model(documents.where(~F.col("held_out")))
     return identify_language(documents, model).select(

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole texts, for unigram and BPE models.
 
 The sentencepiece library supplies a model's vocabulary and applies its normalization rules. A text falls into segments,
-mostly words, at the places that no piece can span. ``piece_search`` cuts each distinct segment of a task once, which gives
-the ids that the library gives.
+mostly words, at the places that no piece can span. ``piece_search`` cuts each distinct segment of a task once, which
+gives the ids that the library gives.
 """
 
 import itertools
@@ -35,8 +35,8 @@ def encode_pieces(
     """Add the ids of each text's pieces, without begin or end tokens.
 
     Null and empty texts get an empty list. A character that no piece covers becomes byte pieces if the model has them,
-    and the unknown piece otherwise. Of two cuts with equal scores, the one whose last piece is longer wins. Every row is
-    encoded on its own, so repeated rows and nulls in other columns change nothing.
+    and the unknown piece otherwise. Of two cuts with equal scores, the one whose last piece is longer wins. Every row
+    is encoded on its own, so repeated rows and nulls in other columns change nothing.
     """
     encoder = PieceEncoder(read_vocabulary(documents.sparkSession, model_path))
     return documents.withColumn(ids_column, by_portion(encoder, readable_text(text_column), "array<int>"))

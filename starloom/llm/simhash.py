@@ -1,9 +1,9 @@
 """Near duplicates by SimHash, searched with the pigeonring principle (Qin and Xiao, 2018).
 
 Cut two fingerprints that differ in at most t bits into a ring of t + 1 segments. Then there is a segment from which
-every chain of l consecutive segments differs in at most l * t / (t + 1) bits. So that segment is equal, and the next has
-at most one differing bit, which leaves one of its halves equal too. Those bits are the key of a bucket. Inside a bucket,
-longer and longer chains prune the candidates, and only the rest get the full Hamming check. No link is missed.
+every chain of l consecutive segments differs in at most l * t / (t + 1) bits. So that segment is equal, and the next
+has at most one differing bit, which leaves one of its halves equal too. Those bits are the key of a bucket. Inside a
+bucket, longer and longer chains prune the candidates, and only the rest get the full Hamming check. No link is missed.
 """
 
 import itertools
@@ -95,7 +95,11 @@ def drop_near_duplicates(
     A repeated row stays once. Different texts under one id, or without an id, all stay if one of them does.
     """
     groups = simhash_groups(
-        documents, id_column=id_column, text_column=text_column, shingle_length=shingle_length, max_distance=max_distance
+        documents,
+        id_column=id_column,
+        text_column=text_column,
+        shingle_length=shingle_length,
+        max_distance=max_distance,
     )
     return pick_documents(documents, groups, F.col("kept"), id_column, text_column)
 

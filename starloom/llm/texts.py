@@ -21,7 +21,8 @@ def text_of(column: str) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     only_ascii = F.octet_length(text) == F.length(text)
-    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def word_count(text: Column) -> Column:

@@ -58,9 +58,9 @@ def count_tokens(
     """For every row its id, ``n_bytes`` in UTF-8, ``n_tokens``, and whether the count was ``cached`` before this call.
 
     The content that is counted is the text with null as empty, as valid UTF-8, and after ``normalize`` if one is given.
-    Its SHA-256 and the tokenizer's version are looked up in the Parquet table at ``cache_path``. Of each missing content
-    one document is encoded, where it lies, and the counts are appended to the cache. Every entry is true on its own, so
-    a stopped run only leaves less to do, and an entry that was stored twice does no harm.
+    Its SHA-256 and the tokenizer's version are looked up in the Parquet table at ``cache_path``. Of each missing
+    content one document is encoded, where it lies, and the counts are appended to the cache. Every entry is true on its
+    own, so a stopped run only leaves less to do, and an entry that was stored twice does no harm.
 
     Null and empty texts have no bytes and no tokens. Repeated rows and rows without an id are counted like any other.
     """

@@ -1,8 +1,8 @@
 """Toxicity scores for texts whose disguises have been undone.
 
-One insult makes a text toxic however long it is, so the scorer is a noisy OR: each learned word or word beginning in the
-restored text has its own chance of making the text toxic. Those chances are fitted together, which takes the blame away
-from harmless words that merely keep bad company.
+One insult makes a text toxic however long it is, so the scorer is a noisy OR: each learned word or word beginning in
+the restored text has its own chance of making the text toxic. Those chances are fitted together, which takes the blame
+away from harmless words that merely keep bad company.
 """
 
 from dataclasses import dataclass
@@ -105,7 +105,8 @@ def _terms(text: Column) -> Column:
 
 def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
     # Long texts hold more terms, so chance alone gives a term the toxic texts' share of all characters.
-    share = sample.agg(F.try_divide(F.sum(F.when(F.col("toxic"), F.length("text"))), F.sum(F.length("text")))).first()[0]
+    length = F.length("text")
+    share = sample.agg(F.try_divide(F.sum(F.when(F.col("toxic"), length)), F.sum(length))).first()[0]
     if not share or share == 1:
         return []
     mentions = sample.select("toxic", F.explode(_terms(F.col("text"))).alias("term")).dropna()

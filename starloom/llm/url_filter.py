@@ -6,6 +6,7 @@ labelled pages is judged mostly by its relatives, and one with many by itself.
 """
 
 import re
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ class Rule(NamedTuple):
 
 def host_of(url: Column) -> Column:
     """What follows the first "://" up to "/", "?", "#" or the end, with A-Z lower-cased; empty without "://"."""
-    return F.translate(_part(url, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def path_of(url: Column) -> Column:
@@ -85,7 +86,7 @@ def judge_urls(
     max_bad_rate: float = 0.5,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
-    """For every row its id, ``host``, ``path``, ``rule``, ``verdict``, and its host's ``bad_rate`` and ``bad_rate_low``.
+    """For every row its id, ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low``.
 
     The longest rule that fits gives the verdict; of equally long ones, a block. Without a rule, a page is blocked if
     even the lower bound of its ``host_reputation`` is above ``max_bad_rate``, so a host is allowed until there is

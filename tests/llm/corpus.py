@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own columns.
-CLASHING = ("id", "slot", "bits", "wanted", "digest", "node", "size", "copies", "kept", "draw", "votes", "count", "rows")
+CLASHING = ("id", "slot", "bits", "wanted", "digest", "node", "size", "copies", "kept", "draw", "votes", "count")
 
 _SYLLABLES = "ba be do fi gu ka le mi no pa re si tu va wo".split()
 

@@ -23,7 +23,8 @@ def test_held_out_foreign_and_odd_texts(spark):
     held_out = sample(range(1_000, 1_100), 25)
     # Only the end of this text is German, but that is most of it.
     late = (2_000, prose(1, 2_000) + " " + prose(2, 3_000, STYLES[1][1]) * 30)
-    table = with_clashing_columns(documents(spark, [*held_out, late, (2_001, "ένα κείμενο στα ελληνικά"), *ODD_RECORDS]))
+    foreign = (2_001, "ένα κείμενο στα ελληνικά")
+    table = with_clashing_columns(documents(spark, [*held_out, late, foreign, *ODD_RECORDS]))
     answered = identify_language(table.withColumn("language", table.lang), model)
     assert answered.count() == table.count()
     found = by_id(answered, "language", "nearest_language", "language_score")

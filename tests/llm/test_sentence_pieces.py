@@ -39,7 +39,8 @@ def test_viterbi_finds_the_best_of_all_cuts():
 
 
 def test_a_bpe_model_gives_the_librarys_ids_and_an_exact_round_trip(spark):
-    parts = [*"aeinrst=-.\n\t\r1é漢😀\x00\U000f0000", " ", "  ", " " * 19, "the", "tion", "<s>", "<0x41>", "====", "Привет"]
+    parts = [*"aeinrst=-.\n\t\r1é漢😀\x00\U000f0000", " ", "  ", " " * 19]
+    parts += ["the", "tion", "<s>", "<0x41>", "====", "Привет"]
     found = assert_like_the_library(spark, vocabulary_path(), [*enumerate(random_texts(parts)), *ODD_RECORDS])
     assert all(decoded == (text or "") for text, _, decoded in found)
 

@@ -44,7 +44,8 @@ def test_components_equal_brute_force_when_buckets_are_tiled(spark, monkeypatch,
     rng = random.Random(max_distance)
     prints = [rng.getrandbits(64) for _ in range(5)]
     for _ in range(500):
-        prints.append(rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(max_distance + 3))))
+        flipped = rng.sample(range(64), rng.randrange(max_distance + 3))
+        prints.append(rng.choice(prints) ^ sum(1 << bit for bit in flipped))
     pairs = itertools.combinations(range(len(prints)), 2)
     links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
     table = spark.createDataFrame([(n, bits - 2**63) for n, bits in enumerate(prints)], "doc_id long, fingerprint long")

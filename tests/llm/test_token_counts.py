@@ -18,7 +18,7 @@ def test_each_tokenizer_counts_odd_rows_like_its_library(spark, tmp_path):
     records = [*ODD_RECORDS, (1, "<s> and <|endoftext|>"), (1, "another text with that id"), (None, "without an id")]
     table = with_clashing_columns(documents(spark, records))
     for name, encode in encoders.items():
-        expected = [(number, len((text or "").encode()), len(encode(text or "")), False) for number, text, *_ in records]
+        expected = [(n, len((text or "").encode()), len(encode(text or "")), False) for n, text, *_ in records]
         assert_rows(count_tokens(table, vocabulary_path(name), str(tmp_path)), expected)
 
 
