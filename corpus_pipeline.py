@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of their input. Null and empty texts go in the first stage and repeated rows in the second; nulls in other columns
-and further columns pass through, and an empty table stays empty.
+columns of their input. Null and empty texts go in the first stage and repeated rows in the second; nulls in other
+columns and further columns pass through, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
