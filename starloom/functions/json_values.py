@@ -49,7 +49,8 @@ def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> Dat
     well_formed = F.col(name)["troubled"].isNull() | (F.json_array_length(_between_marks(source)) == 3)
     value = F.when(complete & well_formed, middle.dropFields("_mark"))
     frame = frame.withColumn(name, _evaluated_once(parsed)).withColumn(name, _evaluated_once(value))
-    return frame.withColumn(name, _evaluated_once(_numbers_as_written(F.col(name), frame.schema[name].dataType, source)))
+    exact = _numbers_as_written(F.col(name), frame.schema[name].dataType, source)
+    return frame.withColumn(name, _evaluated_once(exact))
 
 
 def _numbers_as_written(value: Column, kind: StructType, source: Column) -> Column:

@@ -28,16 +28,17 @@ RING, BURST = "ring", "burst"
 def with_quarantine_reason(reviews: DataFrame) -> DataFrame:
     """Add to each cleaned review the first ``reason`` to set it aside, or null. Both are judged on all reviews.
 
-    ``ring``: a reviewer directly linked to its author gave the product the same rating on the same UTC day. ``burst``: it
-    is known to be unverified, and its product had a burst of reviews on that day.
+    ``ring``: a reviewer directly linked to its author gave the product the same rating on the same UTC day. ``burst``:
+    it is known to be unverified, and its product had a burst of reviews on that day.
     """
     act, day = ["reviewerID", "asin", "overall", "day"], ["asin", "day"]
     in_rings = materialize(ring_acts(reviews).withColumn("in_ring", F.lit(True)), "ring-acts")
-    bursts = review_bursts(reviews).select("asin", F.unix_date("review_date").alias("day"), F.lit(True).alias("in_burst"))
+    bursts = review_bursts(reviews).select("asin", F.unix_date("review_date").alias("day"))
+    bursts = materialize(bursts.withColumn("in_burst", F.lit(True)), "bursts")
     # Remembering where a row came from keeps exact copies as widely spread in the second join as in the first.
     rows = reviews.withColumns({"day": utc_day(), "origin": F.spark_partition_id()})
     marked = lookup(rows, in_rings, act, "left")
-    marked = lookup(marked, materialize(bursts, "bursts"), day, "left", hot_keys(rows, day))
+    marked = lookup(marked, bursts, day, "left", hot_keys(rows, day))
     reason = F.when(F.col("in_ring"), RING).when(F.col("in_burst") & ~F.col("verified"), BURST)
     return marked.select(*reviews.columns, reason.alias("reason"))
 
@@ -61,11 +62,12 @@ class ScreenedReviews:
         """Per product, what was set aside, and its mean and place in the best-rated ranking before and after."""
         reviews = self.passed.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
         passed_rating = F.when(F.col("reason").isNull(), F.col("overall"))
+        passed = (F.count(passed_rating).alias("review_count"), F.sum(passed_rating).alias("rating_sum"))
         totals = reviews.groupBy("asin").agg(
             F.count("*").alias("review_count"),
             F.sum("overall").alias("rating_sum"),
             *(F.count_if(F.col("reason") == reason).alias(f"{reason}_count") for reason in (RING, BURST)),
-            F.struct(F.count(passed_rating).alias("review_count"), F.sum(passed_rating).alias("rating_sum")).alias("passed"),
+            F.struct(*passed).alias("passed"),
         )
         totals = materialize(totals, "screened-totals")
         return (

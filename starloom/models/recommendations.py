@@ -68,7 +68,8 @@ def _lists(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
         F.least(F.col("first") + F.count("*") + limit - 1, F.col("end")).alias("last"),
         F.sum(1 / F.col("products")).alias("interest"),
     )
-    nearby = lookup(_places(interests).withColumnRenamed("place", "position"), ranked.drop("first", "end"), ["position"])
+    positions = _places(interests).select("reviewerID", "interest", F.col("place").alias("position"))
+    nearby = lookup(positions, ranked, ["position"])
     in_the_way = F.count_if(F.col("place") <= F.col("products") + limit)
     needs = owned.groupBy("reviewerID").agg(F.lit(1).cast("long").alias("first"), (in_the_way + limit).alias("last"))
     popular = lookup(_places(needs), popularity, ["place"])
@@ -103,10 +104,11 @@ def _with_neighbourhoods(owned: DataFrame, popularity: DataFrame) -> DataFrame:
 
 
 def _places(needs: DataFrame) -> DataFrame:
-    """A row for each ``place`` from ``first`` to ``last``. The long range of a very active reviewer is spread over tasks."""
+    """A row for each ``place`` from ``first`` to ``last``. A very long range is spread over tasks."""
     needs = materialize(needs, "needed-places")
     later_starts = F.sequence(F.col("first") + _PLACES_PER_CHUNK, "last", F.lit(_PLACES_PER_CHUNK))
-    later = needs.where(F.col("last") - F.col("first") >= _PLACES_PER_CHUNK).withColumn("first", F.explode(later_starts))
+    long_ranges = needs.where(F.col("last") - F.col("first") >= _PLACES_PER_CHUNK)
+    later = long_ranges.withColumn("first", F.explode(later_starts))
     chunk = F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_CHUNK - 1))
     return needs.union(later.repartition("reviewerID", "first")).withColumn("place", F.explode(chunk))
 

@@ -2,8 +2,8 @@
 
 Most words of a review are opinion or filler and are used alike for all products. Words about a subject are not: they
 gather in the reviews of some products. Those words are found first, without a stop list and however many there are.
-Products are then clustered by them, the words of each cluster are weighed, and each review goes to the theme that its own
-words fit best. Words and their weights stay in tables throughout.
+Products are then clustered by them, the words of each cluster are weighed, and each review goes to the theme that its
+own words fit best. Words and their weights stay in tables throughout.
 """
 
 import numpy as np
@@ -70,8 +70,8 @@ def review_topics(
 def subject_words(mentions: DataFrame, at_least: int) -> DataFrame:
     """The words that gather in particular products, with their ``mentions``, from the ``count`` per product and word.
 
-    A word's concentration is how much more often two reviews of one product both use it than chance would have them. The
-    ``at_least`` most concentrated words count even where none stands out.
+    A word's concentration is how much more often two reviews of one product both use it than chance would have them.
+    The ``at_least`` most concentrated words count even where none stands out.
     """
     count, size = F.col("count").cast("double"), F.col("size")
     sizes = materialize(mentions.groupBy("asin").agg(F.sum(count).alias("size")), "product-sizes")
@@ -82,7 +82,8 @@ def subject_words(mentions: DataFrame, at_least: int) -> DataFrame:
     scored = materialize(scored.toDF("word", "mentions", "concentration"), "concentrations")
     leading = top(scored, [F.desc("concentration"), F.asc("word")], at_least)
     stands_out = F.col("concentration") >= _MIN_CONCENTRATION
-    return materialize(scored.where(stands_out).union(leading.where(~stands_out)).drop("concentration"), "subject-words")
+    chosen = scored.where(stands_out).union(leading.where(~stands_out))
+    return materialize(chosen.drop("concentration"), "subject-words")
 
 
 def _product_themes(subjects: DataFrame, topics: int, hashed_words: int, max_iterations: int, seed: int) -> DataFrame:

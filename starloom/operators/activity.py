@@ -100,8 +100,8 @@ def rating_shifts(
     """Products whose mean rating changed by ``min_shift`` stars, as after a patch, and the first day of the new level.
 
     A product's history is cut where two levels fit it best, by least squares, with ``min_reviews`` on either side.
-    ``z_score`` is the shift over its standard deviation if the product's ratings came in random order. ``p_value`` bounds
-    the chance of so large a score at any of the cuts that were tried, and must not exceed ``max_p_value``.
+    ``z_score`` is the shift over its standard deviation if the product's ratings came in random order. ``p_value``
+    bounds the chance of so large a score at any of the cuts that were tried, and must not exceed ``max_p_value``.
     """
     product = Window.partitionBy("asin")
     earlier = product.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -110,6 +110,6 @@ def reviewer_rings(reviews: DataFrame, min_products: int = 3, ordinary: int = OR
 
 
 def ring_acts(reviews: DataFrame, min_products: int = 3, ordinary: int = ORDINARY_REVIEWERS_PER_DAY) -> DataFrame:
-    """The distinct ``reviewerID``, ``asin``, ``overall`` and UTC ``day`` on which a directly linked reviewer did alike."""
+    """Each ``reviewerID``, ``asin``, ``overall`` and UTC ``day`` on which a directly linked reviewer did alike."""
     shared = _act_overlaps(reviews, min_products, ordinary).shared_memberships()
     return shared.select(F.col("set").alias("reviewerID"), "element.*")

@@ -60,7 +60,8 @@ class Overlaps:
         groups = views.groupBy(*signature).agg(F.min("set").alias("first_set"), F.count("*").alias("member_count"))
         self.groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
         large = hot_keys(self.groups, signature, "member_count")
-        self.members = lookup(views, self.groups.select(*signature, "group"), signature, hot=large).select("group", "set")
+        members = lookup(views, self.groups.select(*signature, "group"), signature, hot=large)
+        self.members = members.select("group", "set")
 
         # A group's first set stands for all its members.
         listed = ((F.col("tier") == 0) | (F.col("elements") > MOST_IN_A_ROW)).alias("listed")
@@ -104,18 +105,15 @@ class Overlaps:
         others = held.toDF("other_group", "element")
         found = lookup(probes, others, others.columns, hot=hot_keys(pairs, ["other_group"]))
         of_copies = self._holdings.where(F.col("member_count") > 1).select("group", "element")
-        shared = (
-            found.select(F.explode(F.array("group", "other_group")).alias("group"), "element")
-            .union(self._from_tiles(partial(overlap_tiles.shared_elements, self.min_shared), "group long, element long"))
-            .union(of_copies)
-        )
+        in_tiles = self._from_tiles(partial(overlap_tiles.shared_elements, self.min_shared), "group long, element long")
+        shared = in_tiles.union(of_copies).union(found.select(F.explode(F.array("group", "other_group")), "element"))
         by_set = lookup(self.members, materialize(shared.distinct(), "shared-elements"), ["group"])
         numbered = by_set.select("set", F.col("element").alias("number")).distinct()
         hot = hot_keys(self._elements, ["number"], "holders")
         return lookup(numbered, self._elements, ["number"], hot=hot).select("set", "element")
 
     def _views(self) -> DataFrame:
-        """Per set and tier that it takes part in, the size and a 128-bit digest of its elements from that tier upwards."""
+        """Per set and tier that it takes part in, the number and a 128-bit digest of its elements from there up."""
         digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)}
         totals = {"own_units": self._shared_units, "elements": F.count("*"), **digests}
         from_the_top = Window.partitionBy("set").orderBy(F.desc("tier"))
@@ -138,7 +136,7 @@ class Overlaps:
         return between.union(mirrored).union(within)
 
     def _pairs_between(self) -> DataFrame:
-        """Each overlapping pair with a listed group once. The first has fewer elements above, so it probes the other."""
+        """Each overlapping pair that has a listed group, once. The shorter group comes first and probes the other."""
         pair, other = ["group", "other_group"], [f"other_{name}" for name in _GROUP]
         own, above = self._holdings.where(~F.col("above")), self._holdings.where("above")
         slices = F.ceil(F.col("holders") / GROUPS_PER_BLOCK).cast("int")
@@ -175,8 +173,8 @@ class Overlaps:
         return (
             lookup(rows, holders, ["element"], hot=hot_keys(holders, ["element"], "count"))
             .withColumn("block", one_slice(blocks, "group"))
-            .withColumn("other_block", every_slice(blocks))
-            .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
+            .withColumn("other", every_slice(blocks))
+            .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
             # A tile is little data but much work, so adaptive execution must not merge partitions by their size.
             .repartition(shuffle_partitions(rows), *tile)
             .groupBy(*tile)

@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, min_cosine: float) -> Column | np.ndarray:
-    """Whether an overlap has ``min_cosine``, given the product of the two sizes. No root is taken, so ties are exact."""
+    """Whether an overlap has ``min_cosine``, given the product of the sizes. Without a root, ties are exact."""
     return (shared * (1 / min_cosine)) ** 2 >= sizes if min_cosine else shared >= 0
 
 
@@ -71,11 +71,11 @@ class _Tile:
             table[name].to_numpy() for name in ("group", "member_count", "order", "block")
         )
         self.sizes = table["size"].to_numpy().astype(float)
-        self.left, self.right = (np.flatnonzero(blocks == table[name][0].as_py()) for name in ("low_block", "high_block"))
-        self._pivot = table["element"][0].as_py()
+        self._pivot, low, high = (table[name][0].as_py() for name in ("element", "low_block", "high_block"))
+        self.left, self.right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
         held = table["held"].combine_chunks()
-        fields = [field.to_numpy(zero_copy_only=False) for field in (*held.flatten().flatten(), held.value_parent_indices())]
+        fields = [np.asarray(field) for field in (*held.flatten().flatten(), held.value_parent_indices())]
         _, index, holders = np.unique(fields[0], return_inverse=True, return_counts=True)
         self.element, self._unit, self.above, self._row = (field[holders[index] > 1] for field in fields)
         self.shared = self.shared_units(np.ones(len(self.element), bool))
@@ -90,7 +90,7 @@ class _Tile:
         return sum((self._shared_elements(among & (self._unit == unit)) > 0 for unit in held_twice), simple)
 
     def first_meeting(self) -> np.ndarray:
-        """Whether the tile's element is the first of its tier that a pair shares. That holds in just one of their tiles."""
+        """Whether the tile's element is the first of its tier that a pair shares. It is so in just one tile."""
         return self._shared_elements(~self.above & (self.element < self._pivot)) == 0
 
     def both_ways(self, chosen: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -90,14 +90,16 @@ WITH cuts AS (
     SELECT asin, review_date AS shift_date, (sum(n) OVER earlier)::BIGINT AS count_before,
            sum(total) OVER earlier / count_before AS avg_before, (sum(n) OVER later)::BIGINT AS count_after,
            sum(total) OVER later / count_after AS avg_after, avg_after - avg_before AS shift,
-           (sum(squares) OVER whole - sum(total) OVER whole ** 2 / sum(n) OVER whole) / (sum(n) OVER whole - 1) AS variance
+           (sum(squares) OVER whole - sum(total) OVER whole ** 2 / sum(n) OVER whole)
+               / (sum(n) OVER whole - 1) AS variance
     FROM {_PRODUCT_DAYS_SQL}
     WINDOW earlier AS (PARTITION BY asin ORDER BY review_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            later AS (PARTITION BY asin ORDER BY review_date DESC), whole AS (PARTITION BY asin)
 ),
 best AS (
     SELECT *, shift / sqrt(variance / count_before + variance / count_after) AS z_score,
-           count(*) OVER (PARTITION BY asin) * 2 * exp(-z_score * z_score / 2) / abs(z_score) / sqrt(2 * pi()) AS p_value
+           count(*) OVER (PARTITION BY asin) * 2 * exp(-z_score * z_score / 2)
+               / abs(z_score) / sqrt(2 * pi()) AS p_value
     FROM cuts WHERE count_before >= 10 AND count_after >= 10 AND variance > 0
     QUALIFY row_number() OVER (PARTITION BY asin ORDER BY round(abs(z_score), 9) DESC, shift_date) = 1
 )

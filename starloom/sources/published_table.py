@@ -17,8 +17,8 @@ class PublishedTable:
 
     Spark writes into a hidden draft folder, a marker commits the draft, and its files then move up. So a run that stops
     before the marker leaves the previous table in place, and one that stops after it is finished by the next read or
-    write. Replaced files and the drafts of stopped runs go to the hidden folder ``_retired``; they are not deleted. Other
-    files in the folder are left alone. A table has one writer at a time.
+    write. Replaced files and the drafts of stopped runs go to the hidden folder ``_retired``; they are not deleted.
+    Other files in the folder are left alone. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: FileFormat = PARQUET):

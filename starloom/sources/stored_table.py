@@ -142,9 +142,9 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per value of the non-null ``keys``, kept current by upserts.
 
-    An upsert stores only its own rows and reads nothing. The bulk of the table is one full part, bucketed by key, which a
-    read scans once and joins to the upserts without shuffling it. Once ``max_parts`` parts have gathered, the upserts are
-    merged into one. The bulk is rewritten only when they have reached half its size.
+    An upsert stores only its own rows and reads nothing. The bulk of the table is one full part, bucketed by key, which
+    a read scans once and joins to the upserts without shuffling it. Once ``max_parts`` parts have gathered, the upserts
+    are merged into one. The bulk is rewritten only when they have reached half its size.
     """
 
     def __init__(

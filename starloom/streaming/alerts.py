@@ -46,8 +46,9 @@ class RatingAlerts(StreamJob):
 class NegativeSurges(StreamJob):
     """Finds sliding windows of arrival time in which a product got many ratings, at least half of them bad.
 
-    By default windows are never closed, so a delivery that comes out of order still counts and can also end a surge. With
-    ``close_after``, such as "7 days", a window leaves the state once arrivals are that far past it, and stays as stored.
+    By default windows are never closed, so a delivery that comes out of order still counts and can also end a surge.
+    With ``close_after``, such as "7 days", a window leaves the state once arrivals are that far past it, and stays as
+    stored.
     """
 
     output_mode = "update"

@@ -49,8 +49,9 @@ class ProductScores(StreamJob):
 class CurrentRatings(StreamJob):
     """Product ratings in which only each reviewer's newest rating counts.
 
-    Spark's keyed state holds the newest version of each review. A newer one takes the earlier rating out of the product's
-    totals and puts its own in; a repeat or an older version gives nothing. So a batch touches only its own reviews.
+    Spark's keyed state holds the newest version of each review. A newer one takes the earlier rating out of the
+    product's totals and puts its own in; a repeat or an older version gives nothing. So a batch touches only its own
+    reviews.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

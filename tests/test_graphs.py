@@ -86,7 +86,7 @@ def test_the_acts_of_rings(spark, small_tiles):
 
 @pytest.mark.parametrize("analysis", [affinity.similar_products, affinity.reviewer_rings])
 def test_dense_overlaps_move_rows_in_proportion_to_the_input(spark, monkeypatch, analysis):
-    """Each of 40 reviewers has a random fifth of the products; for rings, each of 40 products a fifth of the reviewers."""
+    """Each of 40 reviewers has a random fifth of the products; for rings, the two change places."""
     monkeypatch.undo()
     many, few = ("asin", "reviewerID") if analysis is affinity.similar_products else ("reviewerID", "asin")
 

@@ -208,7 +208,9 @@ def test_with_one_label_the_model_is_its_smoothed_share(spark, tmp_path):
 
 def test_rating_shifts_are_told_from_chance(spark):
     rng, stars = random.Random(7), [1, 2, 3, 4, 4, 5, 5, 5, 5, 5]
-    steady = [review(f"p{n}", rng.choice(stars), unixReviewTime=day * DAY) for n in range(600) for day in range(20 + n % 60)]
+    steady = [
+        review(f"p{n}", rng.choice(stars), unixReviewTime=day * DAY) for n in range(600) for day in range(20 + n % 60)
+    ]
     fallen = [
         review(f"fallen{n}", rng.choice([3, 4, 5, 5]) - 2 * (day >= 25), unixReviewTime=day * DAY)
         for n in range(30)

@@ -293,7 +293,7 @@ example(
 )
 example(
     "stream_product_scores",
-    review_feed=[delivery(1, "A", 1), delivery(2, "A", 3), delivery(3, "B", 2), delivery(4, "A", 5), delivery(1, "A", 1)],
+    review_feed=[delivery(*sent) for sent in ((1, "A", 1), (2, "A", 3), (3, "B", 2), (4, "A", 5), (1, "A", 1))],
     expected=[("A", 3, 3.0, 2.0), ("B", 1, 2.0, None)],
 )
 example(
