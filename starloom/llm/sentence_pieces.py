@@ -25,6 +25,7 @@ REMEMBERED_SEGMENTS = 300_000
 LONGEST_REMEMBERED_SEGMENT = 64
 
 # Field numbers and values in SentencePiece's model file format.
+_PIECES, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 _NORMALIZER_SPEC, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES = 3, 3, 4
 
@@ -60,8 +61,9 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         kind = _settings(model, _TRAINER_SPEC).get(_MODEL_TYPE, _UNIGRAM)
-        if kind not in (_UNIGRAM, _BPE):
-            raise ValueError("only unigram and BPE models are supported")
+        piece_types = (dict(_fields(piece)).get(_PIECE_TYPE) for number, piece in _fields(model) if number == _PIECES)
+        if kind not in (_UNIGRAM, _BPE) or _USER_DEFINED in piece_types:
+            raise ValueError("only unigram and BPE models without user-defined symbols are supported")
         self._model, self._by_merging, self._search = model, kind == _BPE, None
 
     def __call__(self, texts: pa.Array) -> pa.Array:

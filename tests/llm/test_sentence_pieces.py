@@ -58,6 +58,9 @@ def test_a_unigram_model_gives_the_librarys_ids(spark, tmp_path):
     path = tmp_path / "small.model"
     path.write_bytes(piece("<unk>", 0, kind=2) + pieces + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
     assert_like_the_library(spark, str(path), list(enumerate(random_texts("aabbcc  xé"))))
+    path.write_bytes(path.read_bytes() + piece("<mask>", 0, kind=4))
+    with pytest.raises(ValueError, match="user-defined"):
+        encode_pieces(documents(spark, []), str(path))
 
 
 def test_odd_ids_are_decoded(spark):
