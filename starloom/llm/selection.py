@@ -67,19 +67,17 @@ def pick_documents(
     by_id = decisions.groupBy(F.col(id_column).alias("id"))
     fates = materialize(by_id.agg(F.bool_or(wanted).alias("wanted"), F.count("*").alias("rows")), "fates")
     bit = _bit(key(F.col("id")))
-    bitmap = fates.groupBy(_slot(key(F.col("id"))).alias("slot")).agg(
-        F.bit_or(F.when(F.col("wanted"), bit).otherwise(0)).alias("wanted"),
-        F.bit_or(F.when(F.col("wanted") & (F.col("rows") == 1), 0).otherwise(bit)).alias("disputed"),
-    )
-    bitmap = materialize(bitmap, "bitmap")
+    kinds = {"wanted": F.col("wanted"), "unwanted": ~F.col("wanted").eqNullSafe(True), "repeated": F.col("rows") > 1}
+    masks = (F.bit_or(F.when(applies, bit).otherwise(0)).alias(kind) for kind, applies in kinds.items())
+    bitmap = materialize(fates.groupBy(_slot(key(F.col("id"))).alias("slot")).agg(*masks), "bitmap")
 
-    def wanted_among(bits: Column) -> DataFrame:
-        return _with_bit_set(documents, key(documents[id_column]), bitmap, F.col("wanted").bitwiseAND(bits))
+    def with_bits(bits: str) -> DataFrame:
+        return _with_bit_set(documents, key(documents[id_column]), bitmap, F.expr(bits))
 
-    wanted_ids = fates.where("wanted")
-    doubtful = wanted_among(F.col("disputed")).dropDuplicates([id_column, text_column])
+    repeated = with_bits("wanted & repeated").dropDuplicates([id_column, text_column])
+    doubtful, wanted_ids = with_bits("wanted & unwanted & ~repeated").union(repeated), fates.where("wanted")
     confirmed = doubtful.join(wanted_ids, doubtful[id_column].eqNullSafe(wanted_ids["id"]), "left_semi")
-    return wanted_among(F.bitwise_not("disputed")).union(confirmed)
+    return with_bits("wanted & ~unwanted & ~repeated").union(confirmed)
 
 
 def training_sample(examples: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:

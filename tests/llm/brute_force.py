@@ -13,4 +13,5 @@ def all_cuts(text, pieces):
     """Every way to write a text as a sequence of pieces."""
     if not text:
         return [[]]
-    return [[piece, *rest] for piece in filter(text.startswith, pieces) for rest in all_cuts(text[len(piece) :], pieces)]
+    firsts = filter(text.startswith, pieces)
+    return [[piece, *rest] for piece in firsts for rest in all_cuts(text[len(piece) :], pieces)]
