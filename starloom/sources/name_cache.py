@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -31,8 +31,8 @@ class NameCache(PublishedTable):
         self._folder_to_be = self.folder.parent / f"_{self.folder.name}.folder"
 
     def files(self) -> list[Location]:
-        if self._folder_to_be.exists() and not self.folder.exists():
-            self._folder_to_be.move_to(self.folder)
+        if not self.folder.exists():
+            return _below(self._folder_to_be)
         return [self.folder] if self.folder.is_file() else [file for entry in super().files() for file in _below(entry)]
 
     def read(self) -> DataFrame:
@@ -43,11 +43,12 @@ class NameCache(PublishedTable):
         return reduce(DataFrame.union, (self._read(paths, as_arrays) for as_arrays, paths in layouts.items()))
 
     def draft(self, rows: DataFrame) -> OwnFolder:
-        if self.files() != [self.folder]:
+        if not (self.folder.is_file() or self._folder_to_be.exists()):
             return super().draft(rows)
         # The rows may come from the file that is about to move.
         with materialized(rows, "names") as stored:
-            self.folder.move_to(self._folder_to_be / self.folder.name)
+            if self.folder.is_file():
+                self.folder.move_to(self._folder_to_be / self.folder.name)
             self._folder_to_be.move_to(self.folder)
             return super().draft(stored)
 
@@ -58,8 +59,13 @@ class NameCache(PublishedTable):
         options = {"multiLine": as_arrays, "columnNameOfCorruptRecord": "broken", "allowSingleQuotes": False}
         names = self.spark.read.schema(f"{self.schema}, broken string").options(**options).json(paths)
         problem = F.concat(F.lit("the name cache is not valid JSON: "), "_metadata.file_path")
-        asin = F.when(F.col("broken").isNull(), F.col("asin")).otherwise(F.raise_error(problem))
-        return names.withColumn("asin", asin).drop("broken")
+
+        def checked(value: Column) -> Column:
+            return F.when(F.col("broken").isNull(), value).otherwise(F.raise_error(problem))
+
+        # The rows and each column are checked, so that no filter or projection can pass over a broken record.
+        columns = (checked(F.col(name)).alias(name) for name in names.drop("broken").columns)
+        return names.where(checked(F.lit(True))).select(*columns)
 
 
 def read_product_names(spark: SparkSession, path: str) -> DataFrame:

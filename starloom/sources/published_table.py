@@ -16,7 +16,7 @@ class PublishedTable:
     """A table whose current rows are the visible files that it has put directly under ``path``.
 
     Spark writes into a hidden draft folder, a marker commits the draft, and its files then move up. So a run that stops
-    before the marker leaves the previous table in place, and one that stops after it is finished by the next read or
+    before the marker leaves the previous table in place, and one that stops after it is finished by the next
     write. Replaced files and the drafts of stopped runs go to the hidden folder ``_retired``; they are not deleted.
     Other files in the folder are left alone. A table has one writer at a time.
     """
@@ -34,9 +34,10 @@ class PublishedTable:
 
     def files(self) -> list[Location]:
         """The files that hold the current rows."""
-        for draft in filter(_is_committed, self._drafts()):
-            self._reveal(draft)
-        return [self.folder / name for name in self.folder.names() if self._holds_rows(name)]
+        unfinished = list(filter(_is_committed, self._drafts()))
+        replaced = {name for draft in unfinished for name in self._replaced_by(draft)}
+        visible = [self.folder / name for name in filter(self._holds_rows, self.folder.names()) if name not in replaced]
+        return visible + [file for draft in unfinished for file in _waiting_files(draft)]
 
     def read(self) -> DataFrame:
         """The rows published by now. The DataFrame stays valid until the table is replaced."""
@@ -72,15 +73,24 @@ class PublishedTable:
     def _drafts(self) -> list[Location]:
         return [self.folder / name for name in self.folder.names() if _DRAFT.fullmatch(name)]
 
+    def _replaced_by(self, draft: Location) -> list[str]:
+        names = self.folder.names() if (draft / _REPLACES).exists() else []
+        return [name for name in names if self._holds_rows(name) and not name.startswith(_prefix(draft))]
+
     def _reveal(self, draft: Location) -> None:
         """Can be repeated from any point."""
-        prefix = f"part-starloom-{_DRAFT.fullmatch(draft.name)[1]}-"
-        if (draft / _REPLACES).exists():
-            for name in self.folder.names():
-                if self._holds_rows(name) and not name.startswith(prefix):
-                    (self.folder / name).retire()
-        for name in (draft / "rows").names_matching("part-*"):
-            (draft / "rows" / name).move_to(self.folder / name.replace("part-", prefix, 1))
+        for name in self._replaced_by(draft):
+            (self.folder / name).retire()
+        for file in _waiting_files(draft):
+            file.move_to(self.folder / file.name.replace("part-", _prefix(draft), 1))
+
+
+def _prefix(draft: Location) -> str:
+    return f"part-starloom-{_DRAFT.fullmatch(draft.name)[1]}-"
+
+
+def _waiting_files(draft: Location) -> list[Location]:
+    return [draft / f"rows/{name}" for name in (draft / "rows").names_matching("part-*")]
 
 
 def _is_committed(draft: Location) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions.json_values import with_json_object
 from starloom.sources.published_table import PublishedTable
+from starloom.sources.stored_table import StoredTable
 
 
 def read_reviews(
@@ -14,7 +15,7 @@ def read_reviews(
     """Read reviews, not yet cleaned, from a file or folder at any Hadoop URI.
 
     ``json`` means JSON Lines, plain or compressed; a line that is not one JSON object is skipped. ``parquet`` means
-    plain or partitioned Parquet, or a table written by the ingest job. With ``schema=None`` Spark infers the schema
+    plain or partitioned Parquet, or a table written by a job or stream. With ``schema=None`` Spark infers the schema
     in an extra pass, and a single quoted rating then turns the whole column into text.
     """
     if file_format == "json":
@@ -25,7 +26,7 @@ def read_reviews(
     if file_format == "parquet":
         reader = spark.read if schema is None else spark.read.schema(schema)
         published = [file.path for file in PublishedTable(spark, path, schemas.REVIEW).files()]
-        return reader.parquet(*(published or [path]))
+        return reader.parquet(*(published or StoredTable(spark, path, schemas.REVIEW).folders() or [path]))
     raise ValueError(f"reviews are read from 'json' or 'parquet', not from {file_format!r}")
 
 

@@ -185,6 +185,8 @@ def test_a_plain_json_cache_is_used_as_it_is(spark, tmp_path, reviews, lookups,
 @pytest.mark.parametrize("text", ['[\n {"asin": "A"},\n {"asin": ', '{"asin": "A"}\n{"asin"', "asin,name\nA,B"])
 def test_a_cache_that_is_not_json_is_an_error(spark, tmp_path, reviews, lookups, text):
     (tmp_path / "names.json").write_text(text)
-    with pytest.raises(Exception, match="not valid JSON.*names.json"):
-        jobs.refresh_names(NameCache(spark, str(tmp_path)), reviews, lookups)
+    cache = NameCache(spark, str(tmp_path))
+    for job, inputs in ((jobs.refresh_names, (reviews, lookups)), (jobs.retry_failed_names, (lookups,))):
+        with pytest.raises(Exception, match="not valid JSON.*names.json"):
+            job(cache, *inputs)
     assert list(stored_files(tmp_path)) == ["names.json"]

@@ -169,7 +169,7 @@ def test_a_plain_reader_finds_exactly_the_last_published_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2])
-def test_a_run_that_stops_while_publishing_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch, moves):
+def test_a_run_that_stops_while_publishing_is_finished_by_the_next(spark, tmp_path, monkeypatch, moves):
     table, move, allowed = PublishedTable(spark, tmp_path, COUNTS), Location.move_to, iter(range(moves))
     table.replace(counts(spark, old=1))
 
@@ -182,6 +182,8 @@ def test_a_run_that_stops_while_publishing_is_finished_by_the_next_reader(spark,
         patch.setattr(Location, "move_to", move_until_crash)
         table.replace(spark.createDataFrame([("a", 1), ("b", 2)], COUNTS).repartitionByRange(2, "key"))
     assert_rows(table.read(), [("a", 1), ("b", 2)])
+    table.append(counts(spark, c=3))
+    assert_rows(spark.read.parquet(str(tmp_path)), [("a", 1), ("b", 2), ("c", 3)])
 
 
 def test_the_drafts_of_a_killed_report_run_are_retired(spark, tmp_path):
