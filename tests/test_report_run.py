@@ -91,6 +91,5 @@ def test_the_score_job_previews_and_replaces_its_ordered_result(spark, tmp_path,
     table = run_product_scores(spark, str(source), output)
     printed = capsys.readouterr().out
     assert "overall: double" in printed and "|002" in printed and "|001" not in printed
-    (folder,) = table.folders()
-    lines = [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()[1:]]
+    lines = [line for part in sorted(Path(table.path).glob("*.csv")) for line in part.read_text().splitlines()[1:]]
     assert lines == [f"{number:03d},{number}.0,1" for number in reversed(range(12))]

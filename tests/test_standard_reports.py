@@ -1,5 +1,6 @@
 """The standard reports on an input small enough to work out by hand."""
 
+import math
 from datetime import date
 
 import pytest
@@ -129,7 +130,9 @@ def test_a_shift_is_dated_to_the_first_day_of_the_new_level(spark):
     patched = [review("patched", 5 if day < 20 else 2, unixReviewTime=day * DAY) for day in range(35)]
     steady = [review("steady", 1 + day % 5, unixReviewTime=day * DAY) for day in range(35)]
     found = activity.rating_shifts(prepared(spark, patched + steady))
-    assert rows(found) == [("patched", date(1970, 1, 21), 20, 5.0, 15, 2.0, -3.0)]
+    # Two pure levels of 35 ratings give z = sqrt(34), and 16 cuts leave ten ratings on either side.
+    p_value = 16 * 2 * math.exp(-17) / math.sqrt(2 * math.pi * 34)
+    assert_rows(found, [("patched", date(1970, 1, 21), 20, 5.0, 15, 2.0, -3.0, -math.sqrt(34), p_value)])
 
 
 def test_quartiles_interpolate_between_neighbours(spark):
