@@ -10,7 +10,7 @@ from starloom.llm.language_id import UNDETERMINED, fit_language_model, identify_
 from starloom.llm.mixing import plan_mix, repeating_weights
 from starloom.llm.quality import fit_quality_model, score_quality
 from starloom.llm.selection import pick_documents
-from starloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from starloom.llm.sentence_pieces import encode_and_check
 from starloom.llm.simhash import simhash_groups
 from starloom.llm.texts import lower_ascii, text_of
 from starloom.llm.token_counts import count_tokens
@@ -108,14 +108,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_pieces(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``piece_ids`` and ``n_pieces``, and whether decoding the ids gives its text back."""
-    model = vocabulary_path()
-    decoded = decode_pieces(encode_pieces(documents.select("doc_id", "text"), model), model, text_column="decoded")
-    return decoded.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded") == text_of("text")).alias("round_trip"),
-    )
+    encoded = encode_and_check(documents, vocabulary_path())
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip")
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

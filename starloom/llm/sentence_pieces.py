@@ -7,7 +7,7 @@ gives the ids that the library gives.
 
 import itertools
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,25 @@ def decode_pieces(
     return encoded.withColumn(text_column, by_portion(decoder, F.col(ids_column), "string"))
 
 
+def encode_and_check(
+    documents: DataFrame, model_path: str, *, text_column: str = "text", ids_column: str = "piece_ids"
+) -> DataFrame:
+    """``encode_pieces``, plus ``round_trip``: whether decoding the ids gives the text back, null counting as empty.
+
+    Both directions run in one Python worker, which takes less memory than ``decode_pieces`` after ``encode_pieces``.
+    """
+    model = read_vocabulary(documents.sparkSession, model_path)
+    encoder, decoder = PieceEncoder(model), PieceDecoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(decoder(ids), texts)], ["ids", "same"])
+
+    both = by_portion(there_and_back, readable_text(text_column), "struct<ids: array<int>, same: boolean>")
+    parts = {ids_column: F.col(ids_column)["ids"], "round_trip": F.col(ids_column)["same"]}
+    return documents.withColumn(ids_column, both).withColumns(parts)
+
+
 class PieceEncoder:
     """Turns texts into lists of ids. Each task builds the automaton when its first text arrives."""
 
@@ -72,7 +91,9 @@ class PieceEncoder:
         normalized = [self._normalize(text).encode() for text in texts.to_pylist()]
         segments, segment_counts = self._segments(normalized)
         distinct = pc.dictionary_encode(segments)
-        packed_ids = pa.array(map(self._segment_ids.__getitem__, distinct.dictionary.to_pylist()), pa.binary())
+        if len(self._remembered) > REMEMBERED_SEGMENTS:
+            self._remembered.clear()
+        packed_ids = pa.array(list(map(self._encode_segment, distinct.dictionary.to_pylist())), pa.binary())
         per_text = pc.binary_join(regrouped(packed_ids.take(distinct.indices), segment_counts), b"")
         encoded = [self._unpack(packed) for packed in per_text.to_pylist()]
         return regrouped(pa.array(np.concatenate([np.empty(0, np.int32), *encoded])), list(map(len, encoded)))
@@ -87,7 +108,7 @@ class PieceEncoder:
         self._search = PieceSearch(dict(zip(pieces, library.get_score(ordinary))), self._by_merging)
         self._normalize, self._unknown = library.normalize, library.unk_id()
         self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        self._segment_ids = _Remembered(self._encode_segment)
+        self._remembered: dict[str, bytes] = {}
         # Two bytes belong together if they are neighbours in some piece, or if the second continues a character.
         self._together = np.zeros((256, 256), bool)
         self._together[:, 0x80:0xC0] = True
@@ -106,8 +127,13 @@ class PieceEncoder:
         return segments, np.diff(bounds.searchsorted(text_bounds))
 
     def _encode_segment(self, segment: str) -> bytes:
-        pieces = self._search.best_pieces(segment)
-        return b"".join([self._ids.get(piece) or self._byte_ids[list(piece.encode())].tobytes() for piece in pieces])
+        packed = self._remembered.get(segment)
+        if packed is None:
+            cut = self._search.best_pieces(segment)
+            packed = b"".join([self._ids.get(piece) or self._byte_ids[list(piece.encode())].tobytes() for piece in cut])
+            if len(segment) <= LONGEST_REMEMBERED_SEGMENT:
+                self._remembered[segment] = packed
+        return packed
 
     def _unpack(self, packed: bytes) -> np.ndarray:
         ids = np.frombuffer(packed, np.int32)
@@ -135,21 +161,6 @@ class PieceDecoder:
         return pa.array([text.removeprefix(self._added_space) for text in texts], pa.string())
 
 
-class _Remembered(dict):
-    """The results of a function for short segments, forgotten when there are too many."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
-
-    def __missing__(self, segment: str) -> bytes:
-        result = self._function(segment)
-        if len(self) >= REMEMBERED_SEGMENTS:
-            self.clear()
-        if len(segment) <= LONGEST_REMEMBERED_SEGMENT:
-            self[segment] = result
-        return result
-
-
 def _spelling(library: sentencepiece.SentencePieceProcessor, number: int) -> bytes:
     if library.is_byte(number):
         return bytes.fromhex(library.id_to_piece(number)[3:5])

@@ -45,6 +45,8 @@ def by_portion(function: Callable[[pa.Array], pa.Array], values: Column, result_
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, portions(batch))
+            # Workers outlive their tasks, and Arrow would keep the most memory that any of them ever needed.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into each filter and projection that uses its result.
     return apply.asNondeterministic()(values)
