@@ -63,8 +63,9 @@ def plan_mix(
 
     The sources share ``budget_share`` times the size of all documents by weight. A target stops at ``max_repeats``
     times its source's size, and the excess is shared again. ``size`` counts words unless another column, such as a
-    token count, is given. A source takes its expected number of documents to within one, and as nearly its target as
-    the landing allows. All draws come from ``seed`` and the rows' content, so reruns and retried tasks agree.
+    token count, is given. Oversized documents apart, a source takes its expected number of documents to within one, and
+    as nearly its target as the landing allows. All draws come from ``seed`` and the rows' content, so reruns and
+    retried tasks agree.
 
     A null text or size is size 0, and a null source is a source of its own. Rows that are equal in id, text, source and
     size are one document: it counts once, and each of the rows gets its answer.
@@ -116,6 +117,25 @@ def apply_mix(
     return reduce(DataFrame.union, picked)
 
 
+def settle_oversized(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Decide outright each document that is longer than all that its source may leave out, or may take.
+
+    A draw could send it the way that no other choice makes up for. The other chances are rescaled to the same tokens.
+    """
+    chances = _snapped(chances)
+    while len(undecided := _undecided(chances)) > LANDING_SIZE:
+        longest = undecided[sizes[undecided].argmax()]
+        others = undecided[undecided != longest]
+        to_take, to_leave = chances[undecided] @ sizes[undecided], (1 - chances[undecided]) @ sizes[undecided]
+        if sizes[longest] <= min(to_take, to_leave) or not sizes[others].any():
+            break
+        outcome = chances[longest] = float(to_take > to_leave)
+        opposite = np.abs(chances[others] - outcome)
+        opposite = np.minimum(opposite * min(to_take, to_leave) / (opposite @ sizes[others]), 1)
+        chances[others] = _snapped(np.abs(opposite - outcome))
+    return chances
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but ``LANDING_SIZE`` chances, keeping the expectation of each and both totals exactly.
 
@@ -165,9 +185,10 @@ def _balanced_draws(units: DataFrame, most_blocks: int) -> DataFrame:
         block = block.sort_by([("draw", "ascending"), ("size", "ascending")])
         sizes, blocks = block["size"].to_numpy(), block["blocks"][0].as_py()
         random = np.random.default_rng([blocks, np.bitwise_xor.reduce(block["draw"].to_numpy().view(np.uint64))])
-        chances = fly(block["chance"].to_numpy(), sizes, random)
         if blocks == 1:
-            chances = land(chances, sizes, random)
+            chances = land(fly(settle_oversized(block["chance"].to_numpy(), sizes), sizes, random), sizes, random)
+        else:
+            chances = fly(block["chance"].to_numpy(), sizes, random)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
     is_decided, pooled, decided = F.col("chance").isin(0.0, 1.0), BLOCK_SIZE // LANDING_SIZE, []

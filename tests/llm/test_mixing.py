@@ -23,6 +23,14 @@ def test_the_landing_takes_the_closest_rounding_with_the_right_count():
     assert landed.tolist() in ([1, 1, 0, 0, 1], [1, 0, 1, 1, 0])
 
 
+@pytest.mark.parametrize("chance", [0.1, 0.9])
+def test_a_document_that_would_upset_the_target_is_decided_outright(chance):
+    sizes = np.array([200] + [40] * 20)
+    chances = mixing.settle_oversized(np.full(21, chance), sizes)
+    assert chances[0] == round(chance) and chances @ sizes == pytest.approx(1_000 * chance)
+    assert (chances[1:] == chances[1]).all()
+
+
 def test_the_excess_of_full_sources_is_shared_again(spark):
     # Of 1,500 words, "B" takes 200. That lifts "a" from 231 to its limit of 300, and the rest is shared 1 to 5.
     counts = {"B": 10, "a": 15, "é": 25, None: 50}
