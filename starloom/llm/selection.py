@@ -4,14 +4,15 @@ Integer keys are folded into a bitmap, stored as at most ``SLOTS`` rows of 64 bi
 can share a bit. That never changes a result; it only sends more rows the exact, costlier way.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.plans.ranking import top, top_per_group
+from starloom.plans.ranking import top
 from starloom.plans.scratch import materialize
-from starloom.plans.skew import lookup
+from starloom.plans.skew import hot_keys, lookup
 
 # A prime, so that keys in regular steps spread over all slots. Up to 33 million consecutive ids share no bit.
 SLOTS = 524_287
@@ -89,9 +90,14 @@ def training_sample(examples: DataFrame, size: int, by: Sequence[str] = ()) -> D
     drawn = examples.withColumn("draw", F.xxhash64(*examples.columns))
     draws = drawn.select(*by, "draw").distinct()
     if by:
-        lowest = top_per_group(draws, by, [F.col("draw")], size)
-        cuts = materialize(lowest.groupBy(*by).agg(F.max("draw").alias("_cut")), "sample-cuts")
-        drawn = lookup(drawn, cuts, by)
+        draws = materialize(draws, "draws")
+        counts = materialize(draws.groupBy(*by).count(), "draw-counts")
+        # Draws are uniform, so those far up their range need no ranking, however large their group.
+        is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= size + 8 * math.sqrt(size) + 32
+        low = lookup(draws, counts, by, hot=hot_keys(counts, by, "count")).where(is_low)
+        lowest = low.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy("draw")))
+        cuts = lowest.where(F.col("rank") <= size).groupBy(*by).agg(F.max("draw").alias("_cut"))
+        drawn = lookup(drawn, materialize(cuts, "sample-cuts"), by, hot=hot_keys(counts, by, "count"))
     else:
         cut = top(draws, [F.col("draw")], size).agg(F.max("draw")).first()[0]
         drawn = drawn.withColumn("_cut", F.lit(cut).cast("long"))
