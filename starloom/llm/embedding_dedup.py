@@ -1,7 +1,7 @@
 """Near-duplicate vectors: random-hyperplane sign hashing in several tables, exact cosines, connected components."""
 
 import math
-from functools import partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -101,19 +101,20 @@ class Hyperplanes:
         """The search for links among vectors that share a bucket of this table, and of no earlier one."""
         scaled = _scaled(vectors)
         norms = np.sqrt(np.einsum("ij,ij->i", scaled, scaled))
-        return partial(self._links, scaled, norms, self.keys(scaled, table).T.copy())
-
-    def _links(
-        self, vectors: np.ndarray, norms: np.ndarray, earlier_keys: np.ndarray, left: slice, right: slice
-    ) -> tuple[np.ndarray, np.ndarray]:
-        cosines = vectors[left] @ vectors[right].T / (norms[left, None] * norms[right])
-        a, b = np.nonzero(cosines >= self.threshold)
-        for keys in earlier_keys:
-            if not len(a):
-                break
-            new = keys[left][a] != keys[right][b]
-            a, b = a[new], b[new]
-        return a, b
+        earlier_keys = cache(lambda: self.keys(scaled, table).T.copy())
+
+        def find_links(left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
+            close = scaled[left] @ scaled[right].T / (norms[left, None] * norms[right]) >= self.threshold
+            a, b = np.nonzero(np.triu(close, left.start - right.start + 1))
+            # Most buckets hold only chance collisions, and their keys are not computed again.
+            for keys in earlier_keys() if len(a) else ():
+                new = keys[left][a] != keys[right][b]
+                a, b = a[new], b[new]
+                if not len(a):
+                    break
+            return a, b
+
+        return find_links
 
 
 def _has_direction(vector: Column) -> Column:
