@@ -2,11 +2,13 @@
 
 Each observed character stands for a few possible symbols: a letter, a word boundary or nothing. Those choices form a
 lattice, and Viterbi finds the path with the least sum of channel costs and costs under a character language model. The
-lattices of all distinct tokens of a portion of text are decoded side by side. Costs are negative natural logarithms.
+lattices of all distinct tokens of a portion of text are decoded side by side. Neighbours that look like fragments of a
+word share one lattice, in which the gaps between them may be skipped. Costs are negative natural logarithms.
 """
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ SUBSTITUTION_COST = 2.0
 SEPARATOR_COST = 1.5
 DOUBLING_COST = 3.0
 STRETCHING_COST = 0.2
+SPLITTING_COST = 7.0
+# A token may be a fragment if one of its first symbols, or its ending, costs more than this.
+FRAGMENT_COST = 7.0
 
 ORDER = 5
 # The weight, in occurrences, that the next shorter context has in each estimate.
@@ -39,6 +44,10 @@ _CONTEXT_MASK = 2 ** (_SYMBOL_BITS * (ORDER - 1)) - 1
 _BOUNDARY, _NOTHING = 0, -1
 # A longer token is decoded in spans of this many characters, with a fresh context for each.
 _SPAN = 96
+_FRAGMENTS_PER_LATTICE = 8
+# Stands for the white space between fragments, so no token holds it.
+_GAP = "\t"
+_DECODED_AT_ONCE = 2**17
 _WORDS_AT_ONCE = 2**16
 _EDGE_PUNCTUATION = ".,;:?\"')"
 _SPACED_OUT = re.compile(r"\s[^\s](?:[ \t]+[^\s](?![^\W_])){2,}")
@@ -50,13 +59,16 @@ class CharacterModel:
     """Interpolated n-grams of the letters within words, with all counts hashed into a table of fixed size."""
 
     def __init__(self, slots: np.ndarray, counts: np.ndarray):
-        self._slots, self._counts, self._table = slots.astype(np.int32), counts.astype(np.float32), None
+        self._slots, self._counts = slots.astype(np.int32), counts.astype(np.float32)
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        table = np.zeros(2**TABLE_BITS, np.float32)
+        table[self._slots] = self._counts
+        return table
 
     def cost(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The cost of each symbol after its context."""
-        if self._table is None:
-            self._table = np.zeros(2**TABLE_BITS, np.float32)
-            self._table[self._slots] = self._counts
         chance, seen, total = 2.0**-_SYMBOL_BITS, np.inf, np.inf
         for length in range(ORDER):
             # A longer n-gram is never more frequent than its parts, which undoes most collisions in the table.
@@ -68,16 +80,62 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest plain form of each text: its words in lower-case letters, joined by single spaces."""
         tokens = _tokens(texts)
-        encoded = pc.dictionary_encode(pc.ascii_trim(tokens.flatten(), _EDGE_PUNCTUATION))
+        distinct = pc.dictionary_encode(tokens.flatten())
+        owners, uses = tokens.value_parent_indices().to_numpy(), distinct.indices.to_numpy().copy()
+        readings = self._read(distinct.dictionary)
+
+        tied = self._continues_word(distinct.dictionary, readings, uses, owners)
+        in_run = tied | np.roll(tied, -1)
+        run_lengths = np.diff(np.flatnonzero(np.r_[~tied[in_run], True]))
+        runs = pc.binary_join(regrouped(distinct.dictionary.take(uses[in_run]), run_lengths), _GAP)
+        uses[in_run & ~tied] = len(readings) + np.arange(len(runs))
+        readings = pa.concat_arrays([readings, self._read(runs)])
+
+        spoken = ~tied & (pc.binary_length(readings).to_numpy() > 0)[uses]
+        word_counts = np.bincount(owners[spoken], minlength=len(texts))
+        return pc.binary_join(regrouped(readings.take(uses[spoken]), word_counts), " ")
+
+    def _read(self, tokens: pa.Array) -> pa.Array:
+        encoded = pc.dictionary_encode(pc.ascii_trim(tokens, _EDGE_PUNCTUATION))
         words = encoded.dictionary
         # Letters without a repeat have only one path.
         doubtful = ~_only_letters(words) | _has_run(words, 2)
         if doubtful.any():
-            words = pc.replace_with_mask(words, pa.array(doubtful), decode(self, words.filter(doubtful)))
-        restored = words.take(encoded.indices)
-        is_word = pc.binary_length(restored).to_numpy() > 0
-        word_counts = np.bincount(tokens.value_parent_indices().to_numpy()[is_word], minlength=len(texts))
-        return pc.binary_join(regrouped(restored.filter(is_word), word_counts), " ")
+            shares = filter(len, portions(words.filter(doubtful), _DECODED_AT_ONCE))
+            decoded = pa.concat_arrays([decode(self, share) for share in shares])
+            words = pc.replace_with_mask(words, pa.array(doubtful), decoded)
+        return words.take(encoded.indices)
+
+    def _continues_word(self, tokens: pa.Array, readings: pa.Array, uses: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Whether each use of a token may continue the word of the token before it.
+
+        One of the two must look like a fragment, no punctuation may part them, and the letters across the gap must have
+        been seen within a word. So words that the model does not know stay apart.
+        """
+        codes, lengths = _code_points(readings)
+        first, last = np.cumsum(lengths) - lengths, np.cumsum(lengths) - 1
+        edges = _packed_grams(codes)[np.stack([*(np.minimum(first + step, last) for step in range(ORDER - 1)), last])]
+        grams = pc.dictionary_encode(edges.ravel())
+        odd = self.cost(*np.divmod(grams.dictionary.to_numpy(), 2**_SYMBOL_BITS)) > FRAGMENT_COST
+        odd = odd[grams.indices.to_numpy()].reshape(edges.shape)
+        open_start, open_end = (
+            (lengths > 1) & pc.equal(trim(tokens, _EDGE_PUNCTUATION), tokens).to_numpy(zero_copy_only=False)
+            for trim in (pc.ascii_ltrim, pc.ascii_rtrim)
+        )
+        gaps = 1 + np.flatnonzero(odd[-1][uses[:-1]] | odd[:-1].any(axis=0)[uses[1:]])
+        before, after = uses[gaps - 1], uses[gaps]
+        adjoining = (owners[gaps - 1] == owners[gaps]) & open_end[before] & open_start[after]
+        tied = np.zeros(len(uses), bool)
+        tied[gaps] = adjoining & self._has_seen(edges[-1, before] >> _SYMBOL_BITS, edges[0, after])
+        return _offsets(~tied) % _FRAGMENTS_PER_LATTICE > 0
+
+    def _has_seen(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Whether each symbol has followed the letters of its context, anywhere in a word."""
+        seen = np.ones(len(contexts), bool)
+        for length in range(1, ORDER):
+            is_shorter = contexts < 2 ** (_SYMBOL_BITS * (length - 1))
+            seen &= is_shorter | (self._table[_slot(contexts, symbols, length)] > 0)
+        return seen
 
 
 def fit_character_model(documents: DataFrame, *, text_column: str = "text") -> CharacterModel:
@@ -120,7 +178,7 @@ def decode(model: CharacterModel, tokens: pa.Array) -> pa.Array:
     path[path == _BOUNDARY] = ord(" ")
     path[ends - 1] = ord("\n")
     lines = path[path != _NOTHING].astype("<u4").tobytes().decode("utf-32-le").split("\n")
-    return pc.utf8_trim(pa.array(lines[:-1], pa.string()), " ")
+    return pa.array([" ".join(line.split()) for line in lines[:-1]], pa.string())
 
 
 def lattice(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +193,7 @@ def lattice(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
         for arc, letter in enumerate(LEET.get(character, ""), 1):
             emitted[row, arc], costs[row, arc] = ord(letter), SUBSTITUTION_COST
         if not (character.isalnum() or character == " "):
-            costs[row, 3] = SEPARATOR_COST
+            costs[row, 3] = SPLITTING_COST if character == _GAP else SEPARATOR_COST
     emitted, costs = emitted[index], costs[index]
     has_letter = np.logical_or.reduceat(emitted[:, 0] != _BOUNDARY, np.cumsum(lengths) - lengths)
     costs[~np.repeat(has_letter, lengths), 1:3] = np.inf
@@ -156,8 +214,8 @@ def viterbi(model: CharacterModel, emitted: np.ndarray, costs: np.ndarray, start
         span, context = span[parent], context[parent]
         position = starts[span] + len(trail)
         code, cost = emitted[position, arc], cost[parent] + costs[position, arc]
-        code[(code == _BOUNDARY) & (context == 0)] = _NOTHING
-        spoken = np.flatnonzero(code != _NOTHING)
+        # A boundary after no letter is free, but it stays: at the start of a span it ends the word of the span before.
+        spoken = np.flatnonzero((code != _NOTHING) & ((code != _BOUNDARY) | (context != 0)))
         symbols = _symbols(code[spoken])
         cost[spoken] += model.cost(context[spoken], symbols)
         context[spoken] = (context[spoken] << _SYMBOL_BITS | symbols) & _CONTEXT_MASK
@@ -187,10 +245,20 @@ def _grams(words: pa.Array, counts: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The packed n-gram that ends at each letter and at the end of each plain word, with the count of that word."""
     plain = _only_letters(words) & ~_has_run(words, 3)
     codes, lengths = _code_points(words.filter(plain))
+    return pa.array(_packed_grams(codes)), pa.array(np.repeat(counts.to_numpy()[plain], lengths))
+
+
+def _packed_grams(codes: np.ndarray) -> np.ndarray:
+    """Each character of words that end in a space, as a symbol packed behind its context."""
     symbols = _symbols(np.where(codes == ord(" "), _BOUNDARY, codes))
-    offsets = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    grams = sum(np.where(offsets >= back, np.roll(symbols, back), 0) << _SYMBOL_BITS * back for back in range(ORDER))
-    return pa.array(grams), pa.array(np.repeat(counts.to_numpy()[plain], lengths))
+    offsets = _offsets(np.roll(symbols, 1) == _BOUNDARY)
+    return sum(np.where(offsets >= back, np.roll(symbols, back), 0) << _SYMBOL_BITS * back for back in range(ORDER))
+
+
+def _offsets(is_start: np.ndarray) -> np.ndarray:
+    """How far each position lies behind the latest start."""
+    positions = np.arange(len(is_start))
+    return positions - np.maximum.accumulate(positions * is_start)
 
 
 def _summed(parts: Iterator[tuple[pa.Array, pa.Array]]) -> pa.RecordBatch:

@@ -30,10 +30,10 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
-def portions(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``PORTION_SIZE`` bytes of text or list elements. No value is cut."""
+def portions(values: pa.Array, size: int = PORTION_SIZE) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes of text or list elements. No value is cut."""
     sizes = pc.list_value_length(values) if hasattr(values.type, "value_type") else pc.binary_length(values)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.fill_null(0).to_numpy()) // PORTION_SIZE)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.fill_null(0).to_numpy()) // size)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(values)]):
         yield values[start:end]
 

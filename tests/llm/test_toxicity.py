@@ -22,6 +22,10 @@ DISGUISES = {
     "w0rthl3$$": "worthless",
     "5 7 u p 1 d": "stupid",
     "l" + "o" * 40 + "ser": "loser",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "w0rth\nl3ss": "worthless",
+    "lose r": "loser",
 }
 
 
@@ -44,7 +48,17 @@ def test_disguises_are_undone_and_plain_words_stay(spark, characters):
     assert by_id(restored.drop("doc_id"), "restored_text") == expected
 
 
-@pytest.mark.parametrize("token", ["1d!0t", "g00d", "ba.d0o", "5tu_p1", "k@l3!!"])
+def test_gaps_stay_between_plain_words_unknown_words_sentences_and_texts(characters):
+    texts = [prose("plain", 2_000), "привет мир", "xyzq idiot", "stu. pid", "stu", "pid", "qx " * 50_000 + "qx"]
+    assert characters.restore(pa.array(texts)).to_pylist() == [text.lower().replace(".", "") for text in texts]
+
+
+def test_a_word_is_found_at_every_offset_of_a_long_token(characters):
+    texts = ["-" * offset + "bado-idiot" for offset in range(92, 180)]
+    assert set(characters.restore(pa.array(texts)).to_pylist()) == {"bado idiot"}
+
+
+@pytest.mark.parametrize("token", ["1d!0t", "g00d", "ba.d0o", "5tu_p1", "k@l3!!", "ka\t5tu\tpid"])
 def test_viterbi_finds_the_cheapest_of_all_paths(characters, token):
     emitted, costs = deobfuscation.lattice(*deobfuscation._code_points(pa.array([token])))
     readings = {}
