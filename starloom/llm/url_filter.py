@@ -10,9 +10,12 @@ import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.texts import by_portion, regrouped
 from starloom.plans.scratch import materialize
 from starloom.plans.skew import hot_keys, lookup
 
@@ -26,6 +29,8 @@ LONG_SUFFIXES = (
 _LEVELS = ("site", "domain", "suffix", "web")
 # The correlation of pages within a group: its limits, and what is assumed where no group has a labelled sibling.
 _LEAST_CORRELATION, _USUAL_CORRELATION, _MOST_CORRELATION = 0.001, 0.1, 0.5
+_GRID_CELLS = 512
+_POSTERIORS_AT_ONCE = 256
 
 
 class Rule(NamedTuple):
@@ -52,14 +57,16 @@ def host_reputation(
     url_column: str = "url",
     outcome_column: str = "bad",
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
-    deviations: float = 1.645,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """One row per ``site``, a host without user and port: its ``pages``, ``labelled`` and ``bad`` ones, and posterior.
 
     The outcome is true for a bad page, false for a good one and null if unknown; every row counts, repeats too.
-    ``bad_rate`` is the posterior mean, and ``bad_rate_low`` and ``bad_rate_high`` lie ``deviations`` posterior standard
-    deviations from it. URLs without a host are one site. Without any outcome, every rate is one half.
+    ``bad_rate`` is the posterior mean. The true rate is above ``bad_rate_low``, and likewise below ``bad_rate_high``,
+    with the posterior chance ``confidence``. URLs without a host are one site. Without any outcome, every mean is 0.5.
     """
+    if not 0.5 <= confidence < 1:
+        raise ValueError(f"the confidence must be at least 0.5 and less than 1, but it is {confidence}")
     outcome = F.col(outcome_column).cast("boolean")
     sites = pages.groupBy(_site(host_of(F.col(url_column))).alias("site")).agg(
         F.count("*").alias("pages"), F.count(outcome).alias("labelled"), F.count_if(outcome).alias("bad")
@@ -67,12 +74,17 @@ def host_reputation(
     posterior = _with_priors(materialize(sites.withColumns(_relatives(long_suffixes)), "site-outcomes"), _LEVELS)
     strength = F.col("prior_strength") + F.col("labelled")
     rate = (F.col("prior_strength") * F.col("prior_rate") + F.col("bad")) / strength
-    margin = deviations * F.sqrt(rate * (1 - rate) / (strength + 1))
-    return posterior.select(
+
+    def bounds(shapes: pa.Array) -> pa.Array:
+        quantiles = beta_quantiles(*shapes.flatten().to_numpy().reshape(-1, 2).T, [1 - confidence, confidence])
+        return regrouped(pa.array(quantiles.ravel()), np.full(len(shapes), 2))
+
+    shapes = F.array(rate * strength, (1 - rate) * strength)
+    return posterior.withColumn("bounds", by_portion(bounds, shapes, "array<double>")).select(
         *("site", "domain", "suffix", "pages", "labelled", "bad"),
         rate.alias("bad_rate"),
-        F.greatest(rate - margin, F.lit(0.0)).alias("bad_rate_low"),
-        F.least(rate + margin, F.lit(1.0)).alias("bad_rate_high"),
+        F.col("bounds")[0].alias("bad_rate_low"),
+        F.col("bounds")[1].alias("bad_rate_high"),
     )
 
 
@@ -84,6 +96,7 @@ def judge_urls(
     url_column: str = "url",
     outcome_column: str = "bad",
     max_bad_rate: float = 0.5,
+    confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """For every row its id, ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low``.
@@ -96,7 +109,8 @@ def judge_urls(
         raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
     known = pages.select(id_column, F.col(url_column).cast("string"), F.col(outcome_column).cast("boolean"))
     known = materialize(known.toDF("id", "url", "bad"), "page-outcomes")
-    reputation = materialize(host_reputation(known, long_suffixes=long_suffixes), "host-reputation")
+    reputation = host_reputation(known, long_suffixes=long_suffixes, confidence=confidence)
+    reputation = materialize(reputation, "host-reputation")
     parsed = known.select("id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     hot = hot_keys(reputation, ["site"], "pages")
     rated = lookup(parsed.withColumn("site", _site(F.col("host"))), reputation, ["site"], hot=hot)
@@ -109,6 +123,32 @@ def judge_urls(
     )
 
 
+def beta_quantiles(alphas: np.ndarray, betas: np.ndarray, chances: Sequence[float]) -> np.ndarray:
+    """For each beta distribution a row of its quantiles, whose chances are right to about 0.001.
+
+    The posterior of a host with few pages is too skewed for a mean and a standard deviation to bound it. The density of
+    the log-odds is smooth for all shapes, so it is summed on a grid that is fine at the mode and widens in the tails.
+    """
+    quantiles = np.empty((len(alphas), len(chances)))
+    for start in range(0, len(alphas), _POSTERIORS_AT_ONCE):
+        some = slice(start, start + _POSTERIORS_AT_ONCE)
+        a, b = alphas[some, None], betas[some, None]
+        mode, deviation = np.log(a / b), np.sqrt(1 / a + 1 / b)
+        scale = np.minimum(deviation, 1)
+        left, right = (np.arcsinh((8 * deviation + 16 / shape) / scale) for shape in (a, b))
+        width = (left + right) / _GRID_CELLS
+        middles = width * (np.arange(_GRID_CELLS) + 0.5) - left
+        log_odds = mode + scale * np.sinh(middles)
+        log_density = a * log_odds - (a + b) * np.logaddexp(0, log_odds)
+        mass = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * np.cosh(middles)
+        below, rows = np.cumsum(mass, axis=1), np.arange(len(a))[:, None]
+        wanted = below[:, -1:] * np.asarray(chances)
+        cells = (below[:, None, :] < wanted[:, :, None]).sum(axis=2)
+        reached = width * (cells + 1 - (below[rows, cells] - wanted) / mass[rows, cells]) - left
+        quantiles[some] = np.exp(-np.logaddexp(0, -mode - scale * np.sinh(reached)))
+    return quantiles
+
+
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
 

@@ -1,10 +1,12 @@
 """All addresses are made up for the test."""
 
+import math
+
 import numpy as np
 import pytest
 
 from starloom.llm.queries import URL_RULES
-from starloom.llm.url_filter import host_reputation, judge_urls
+from starloom.llm.url_filter import beta_quantiles, host_reputation, judge_urls
 from tests.helpers import assert_rows
 from tests.llm.corpus import by_id, with_clashing_columns
 
@@ -52,6 +54,28 @@ def test_hosts_with_few_labels_are_judged_by_their_relatives(spark):
     assert (relatives["h1.spam.co.uk"], relatives["10.0.0.1"]) == (("spam.co.uk", "co.uk"), ("10.0.0.1", ""))
 
 
+def test_quantiles_equal_those_of_distributions_with_a_closed_form():
+    def chance_below(rate, a, b):
+        trials = a + b - 1
+        return sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(a, trials + 1))
+
+    chances = [0.01, 0.05, 0.5, 0.95]
+    shapes = [(a, b) for a in range(1, 21) for b in range(1, 21)]
+    for (a, b), quantiles in zip(shapes, beta_quantiles(*np.array(shapes, float).T, chances)):
+        assert chance_below(quantiles, a, b) == pytest.approx(chances, abs=1e-3)
+    extremes = np.array([0.01, 0.3, 500, 1e9])
+    for shape, quantiles in zip(extremes, beta_quantiles(extremes, np.ones(4), chances)):
+        assert quantiles**shape == pytest.approx(chances, abs=1e-3)
+    nearly_normal = beta_quantiles(np.array([5e9]), np.array([5e9]), [0.05])[0, 0]
+    assert (nearly_normal - 0.5) / math.sqrt(0.25 / 1e10) == pytest.approx(-1.645, abs=0.01)
+
+
+def test_a_host_is_blocked_only_with_the_confidence_asked_for(spark):
+    table = pages(spark, labelled("thin.test", 2, 0))
+    verdicts = [judge_urls(table, confidence=confidence).first()["verdict"] for confidence in (0.8, 0.99)]
+    assert verdicts == ["block", "allow"]
+
+
 def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     rng = np.random.default_rng(5)
     domains = rng.beta(3, 6, 60)
