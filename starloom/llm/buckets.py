@@ -22,11 +22,14 @@ from starloom.plans.skew import hot_keys, lookup
 SMALLEST_BLOCK = 256
 LARGEST_BLOCK = 8_192
 PAIRS_AT_ONCE = 2**20
+LARGEST_SCREENED_TILE = 8
 
 _TILE = ("table", "bucket", "low_block", "high_block")
 
 # Given two ranges of a tile's rows, the positions within them of the pairs that are linked.
 FindLinks = Callable[[slice, slice], tuple[np.ndarray, np.ndarray]]
+# Given two equally long arrays of values, whether those at each position may be linked. It must pass every link.
+Screen = Callable[[pa.Array, pa.Array], np.ndarray]
 
 
 def tiles(members: DataFrame) -> DataFrame:
@@ -47,15 +50,18 @@ def tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def tile_links(tiled: DataFrame, matcher: Callable[[int, pa.Array], FindLinks]) -> DataFrame:
+def tile_links(
+    tiled: DataFrame, matcher: Callable[[int, pa.Array], FindLinks], screen: Screen | None = None
+) -> DataFrame:
     """Compare the rows of each of the ``tiles``, which also carry a ``value`` and the ``copies`` that they stand for.
 
     ``matcher`` gets a tile's table and values. Returns each linked ``node``, its ``root`` in the tile and its ``links``
-    there, counting the copies of its partners.
+    there, counting the copies of its partners. A ``screen`` tests the small tiles of a whole batch at once, so that the
+    many that hold only chance collisions need no call of their own. It does not change the result.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_link_tile(tile, matcher) for tile in _each_tile(batches))
+        found = (_link_tile(tile, matcher) for tile in _each_tile(batches, screen))
         for several in itertools.batched((rows for rows in found if rows.size), 256):
             yield pa.record_batch(list(np.concatenate(several, axis=1)), ["node", "root", "links"])
 
@@ -74,19 +80,32 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return named.select("node", "component_id")
 
 
-def _each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each_tile(batches: Iterator[pa.RecordBatch], screen: Screen | None) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in filter(len, batches):
             keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-                yield keys[start].tolist(), batch.slice(start, end - start)
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+            sizes = np.diff(starts, append=len(batch))
+            wanted = _may_hold_links(batch["value"], sizes, screen) if screen else slice(None)
+            for start, size in zip(starts[wanted], sizes[wanted]):
+                yield keys[start].tolist(), batch.slice(start, size)
 
     for _, run in itertools.groupby(runs(), itemgetter(0)):
         parts = [part for _, part in run]
         yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
+def _may_hold_links(values: pa.Array, sizes: np.ndarray, screen: Screen) -> np.ndarray:
+    """For consecutive tiles of these sizes, false only if no pair of the tile passes the screen."""
+    wanted, tile = sizes > LARGEST_SCREENED_TILE, np.repeat(np.arange(len(sizes)), sizes)
+    # The first and the last tile may have more rows in other batches.
+    wanted[[0, -1]] = True
+    for apart in range(1, LARGEST_SCREENED_TILE):
+        rows = np.flatnonzero((tile[:-apart] == tile[apart:]) & ~wanted[tile[apart:]])
+        wanted[tile[rows[screen(values.take(rows), values.take(rows + apart))]]] = True
+    return wanted
+
+
 def _link_tile(tile: pa.RecordBatch, matcher: Callable[[int, pa.Array], FindLinks]) -> np.ndarray:
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     find_links = matcher(tile["table"][0].as_py(), tile["value"])

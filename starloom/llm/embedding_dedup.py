@@ -15,6 +15,7 @@ from starloom.plans.scratch import materialize
 from starloom.plans.skew import hot_keys, lookup
 
 _VECTORS_AT_ONCE = 1_024
+_ROUNDING_SLACK = 1e-9
 
 
 def embedding_groups(
@@ -51,7 +52,7 @@ def embedding_groups(
     keys = nodes.select("node", by_portion(planes.key_lists, F.col("value"), "array<long>").alias("keys"))
     members = materialize(keys, "sign-keys").select("node", F.posexplode("keys").alias("table", "bucket"))
     candidates = tiles(members).join(nodes.select("node", "value", "copies"), "node")
-    links = materialize(tile_links(candidates, planes.matcher), "vector-links")
+    links = materialize(tile_links(candidates, planes.matcher, planes.screen), "vector-links")
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     answers = nodes.join(degrees, "node", "left").join(smallest_reachable(nodes, links), "node", "left")
@@ -97,6 +98,15 @@ class Hyperplanes:
             keys[lengths == length] = self.keys(_scaled(vectors.filter(lengths == length)), self.tables)
         return regrouped(pa.array(keys.ravel()), np.full(len(vectors), self.tables))
 
+    def screen(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """Whether the two equally long vectors at each position could reach the threshold, however sums are rounded."""
+        lengths = pc.list_value_length(left).to_numpy()
+        cosines = np.empty(len(left))
+        for length in np.unique(lengths):
+            a, b = (_scaled(side.filter(lengths == length)) for side in (left, right))
+            cosines[lengths == length] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+        return cosines >= self.threshold - _ROUNDING_SLACK
+
     def matcher(self, table: int, vectors: pa.Array) -> FindLinks:
         """The search for links among vectors that share a bucket of this table, and of no earlier one."""
         scaled = _scaled(vectors)

@@ -28,6 +28,18 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert_rows(embedding_groups(embeddings(spark, list(enumerate(vectors.tolist())))), expected)
 
 
+def test_screening_small_tiles_changes_no_link_wherever_batches_end(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    rng = np.random.default_rng(3)
+    owners = np.repeat(np.arange(400), rng.integers(2, 12, 400)).tolist()
+    records = [(0, bucket, node, 1, rng.normal(size=3 + bucket % 2).tolist()) for node, bucket in enumerate(owners)]
+    members = spark.createDataFrame(records, "table int, bucket long, node long, copies long, value array<double>")
+    tiled, planes = buckets.tiles(members), Hyperplanes(0.95, miss_rate=0.01, bits=8, seed=0)
+    unscreened = buckets.tile_links(tiled, planes.matcher).collect()
+    assert 50 < len({owners[row["node"]] for row in unscreened}) < 200
+    assert_rows(buckets.tile_links(tiled, planes.matcher, planes.screen), [tuple(row) for row in unscreened])
+
+
 def test_recall_right_at_the_threshold_is_as_planned():
     rng = np.random.default_rng(2)
     first, second = np.linalg.qr(rng.normal(size=(3_000, 32, 2))).Q.transpose(2, 0, 1)
