@@ -8,26 +8,41 @@ step, and it is the result of merging (Berglund and van der Merwe, 2023).
 
 import itertools
 import math
+import re
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+
+import numpy as np
 
 # What SentencePiece takes from its lowest score for a character that is no piece.
 UNKNOWN_PENALTY = 10.0
+# What a user-defined symbol scores in a unigram model for each of its bytes after the first.
+SYMBOL_BONUS = 0.1
 REMEMBERED_PAIRS = 500_000
 
 _NEVER = -math.inf
 
 
 class PieceSearch:
-    """The automaton over the pieces of a vocabulary, given with their scores. State 0 is the root."""
+    """The automaton over the pieces of a vocabulary, given with their scores. State 0 is the root.
+
+    ``symbols`` are the user-defined pieces, such as "<mask>". Merging never splits or extends one, and takes the
+    leftmost and then the longest of those that overlap. In a unigram model they outscore any ordinary pieces.
+    """
 
-    def __init__(self, scores: Mapping[str, float], by_merging: bool):
+    def __init__(self, scores: Mapping[str, float], by_merging: bool, symbols: Collection[str] = ()):
+        # Like a model's own scores these have single precision, so that their sums tie in any order.
+        bonuses = {symbol: float(np.float32(SYMBOL_BONUS * (len(symbol.encode()) - 1))) for symbol in symbols}
+        ordinary = {piece: score for piece, score in scores.items() if piece not in bonuses}
+        scores = ordinary if by_merging else ordinary | bonuses
+        longest_first = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._symbol = re.compile(f"({longest_first})") if by_merging and symbols else None
         self._scores, self._by_merging = scores, by_merging
         self._children: list[dict[str, int]] = [{}]
         self._pieces = [""]
         for piece in (*sorted(set("".join(scores))), *scores):
             self._insert(piece)
-        unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        unknown = min(ordinary.values(), default=0.0) - UNKNOWN_PENALTY
         self._state_scores = [scores.get(piece, unknown) for piece in self._pieces]
         # Each state's longest proper suffix that is a state, and the longest that is a piece.
         self._failures, self._outputs = [0] * len(self._pieces), [0] * len(self._pieces)
@@ -37,6 +52,12 @@ class PieceSearch:
 
     def best_pieces(self, text: str) -> list[str]:
         """The best cut of ``text``. A character that is no piece comes back on its own."""
+        if self._symbol is None:
+            return self._viterbi(text)
+        parts = self._symbol.split(text)
+        return [piece for at, part in enumerate(parts) for piece in ([part] if at % 2 else self._viterbi(part))]
+
+    def _viterbi(self, text: str) -> list[str]:
         children, failures, outputs, pieces = self._children, self._failures, self._outputs, self._pieces
         scores, allowed, states = self._state_scores, self._allowed.get, len(pieces)
         best, last, state = [0.0], [0], 0

@@ -25,7 +25,7 @@ REMEMBERED_SEGMENTS = 300_000
 LONGEST_REMEMBERED_SEGMENT = 64
 
 # Field numbers and values in SentencePiece's model file format.
-_PIECES, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
+_PIECES, _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 1, 3, 4
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 _NORMALIZER_SPEC, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES = 3, 3, 4
 
@@ -36,8 +36,9 @@ def encode_pieces(
     """Add the ids of each text's pieces, without begin or end tokens.
 
     Null and empty texts get an empty list. A character that no piece covers becomes byte pieces if the model has them,
-    and the unknown piece otherwise. Of two cuts with equal scores, the one whose last piece is longer wins. Every row
-    is encoded on its own, so repeated rows and nulls in other columns change nothing.
+    and the unknown piece otherwise. Of two cuts with equal scores, the one whose last piece is longer wins; the library
+    leaves such ties in a unigram model to rounding. Every row is encoded on its own, so repeated rows and nulls in
+    other columns change nothing.
     """
     encoder = PieceEncoder(read_vocabulary(documents.sparkSession, model_path))
     return documents.withColumn(ids_column, by_portion(encoder, readable_text(text_column), "array<int>"))
@@ -80,9 +81,10 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         kind = _settings(model, _TRAINER_SPEC).get(_MODEL_TYPE, _UNIGRAM)
-        piece_types = (dict(_fields(piece)).get(_PIECE_TYPE) for number, piece in _fields(model) if number == _PIECES)
-        if kind not in (_UNIGRAM, _BPE) or _USER_DEFINED in piece_types:
-            raise ValueError("only unigram and BPE models without user-defined symbols are supported")
+        if kind not in (_UNIGRAM, _BPE):
+            raise ValueError("only unigram and BPE models are supported")
+        pieces = (dict(_fields(piece)) for number, piece in _fields(model) if number == _PIECES)
+        self._symbols = [piece[_PIECE_TEXT].decode() for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED]
         self._model, self._by_merging, self._search = model, kind == _BPE, None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -105,7 +107,7 @@ class PieceEncoder:
         ordinary = np.flatnonzero(~np.any([test(numbers) for test in reserved], axis=0)).tolist()
         pieces = library.id_to_piece(ordinary)
         self._ids = {piece: struct.pack("=i", number) for piece, number in zip(pieces, ordinary)}
-        self._search = PieceSearch(dict(zip(pieces, library.get_score(ordinary))), self._by_merging)
+        self._search = PieceSearch(dict(zip(pieces, library.get_score(ordinary))), self._by_merging, self._symbols)
         self._normalize, self._unknown = library.normalize, library.unk_id()
         self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self._remembered: dict[str, bytes] = {}

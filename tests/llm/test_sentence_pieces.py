@@ -10,6 +10,25 @@ from starloom.llm.vocabularies import vocabulary_path
 from tests.llm.brute_force import all_cuts
 from tests.llm.corpus import ODD_RECORDS, by_id, documents, with_clashing_columns
 
+UNIGRAM, BPE, WORDS = 1, 2, 3
+
+
+def small_model(folder, kind, symbols=()):
+    """A model file made up for the test: no byte pieces, and one piece that spans a space."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, role=1):
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([3 << 3, role]))
+
+    texts = ["▁", "a", "b", "c", "▁a", "ab", "bc", "abc", "▁ca", "c▁b", "cab"]
+    pieces = [piece("<unk>", 0, role=2), *(piece(text, -3 - 2.0**-number) for number, text in enumerate(texts))]
+    pieces += [piece(symbol, 0, role=4) for symbol in symbols]
+    path = folder / "small.model"
+    path.write_bytes(b"".join(pieces) + field(2, bytes([3 << 3, kind])) + field(3, field(1, b"identity")))
+    return str(path)
+
 
 def random_texts(parts, count=400):
     rng = random.Random(3)
@@ -46,21 +65,29 @@ def test_a_bpe_model_gives_the_librarys_ids_and_an_exact_round_trip(spark):
 
 
 def test_a_unigram_model_gives_the_librarys_ids(spark, tmp_path):
-    def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+    assert_like_the_library(spark, small_model(tmp_path, UNIGRAM), list(enumerate(random_texts("aabbcc  xé"))))
 
-    def piece(text, score, kind=1):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([3 << 3, kind]))
 
-    # A model file made up for the test: no byte pieces, and one piece that spans a space.
-    texts = ["▁", "a", "b", "c", "▁a", "ab", "bc", "abc", "▁ca", "c▁b", "cab"]
-    pieces = b"".join(piece(text, -3 - 2.0**-number) for number, text in enumerate(texts))
-    path = tmp_path / "small.model"
-    path.write_bytes(piece("<unk>", 0, kind=2) + pieces + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
-    assert_like_the_library(spark, str(path), list(enumerate(random_texts("aabbcc  xé"))))
-    path.write_bytes(path.read_bytes() + piece("<mask>", 0, kind=4))
-    with pytest.raises(ValueError, match="user-defined"):
-        encode_pieces(documents(spark, []), str(path))
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_user_defined_symbols_give_the_librarys_ids(spark, tmp_path, kind):
+    symbols = ["<mask>", "<m", "sk>a", "bca", "cé", "\n", "[*]"]
+    texts = random_texts([*"aabbcc  xé<>", *symbols])
+    assert_like_the_library(spark, small_model(tmp_path, kind, symbols), list(enumerate(texts)))
+
+
+def test_a_symbol_that_overlaps_itself(spark, tmp_path):
+    """Merging takes it from the left. In a unigram model its places tie, and the longer piece comes last."""
+    records = [(count, "b" + "bb" * count) for count in range(1, 9)]
+    assert_like_the_library(spark, small_model(tmp_path, BPE, ["bb"]), records)
+    path = small_model(tmp_path, UNIGRAM, ["bb"])
+    number_of = sentencepiece.SentencePieceProcessor(model_file=path).piece_to_id
+    expected = {count: number_of(["▁", "b", *["bb"] * count]) for count, _ in records}
+    assert by_id(encode_pieces(documents(spark, records), path), "piece_ids") == expected
+
+
+def test_a_word_model_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="unigram and BPE"):
+        encode_pieces(documents(spark, []), small_model(tmp_path, WORDS))
 
 
 def test_odd_ids_are_decoded(spark):
