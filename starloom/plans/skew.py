@@ -1,9 +1,10 @@
 """Joins and merges that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,15 +85,16 @@ def lookup(
 def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
     """Drop the copies that lie close together in a task's input, where rows with equal integer ids are copies.
 
-    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all reach one task.
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all reach one task. Only
+    the ids go to Python; the rows, which may hold long texts, stay in the JVM.
     """
 
     # Defined here so that it travels with the task and executors need not have this package installed.
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_copy(ids: pa.Array) -> pa.Array:
+        return pa.array(pc.index_in(ids, ids).to_numpy() == np.arange(len(ids)))
 
-    return stream.mapInArrow(first_copies, stream.schema)
+    return stream.where(is_first_copy.asNondeterministic()(id_column))
 
 
 def without_keys(totals: DataFrame, keys: DataFrame) -> DataFrame:

@@ -65,6 +65,15 @@ def test_thinning_leaves_one_copy_per_task_and_every_other_row(spark):
     assert_rows(skew.thin_copies(flooded, "id"), [(0,), (0,)] + [(n,) for n in range(3_000) if n % 3])
 
 
+def test_thinning_sends_only_the_ids_to_python(spark, capsys):
+    texts = spark.range(6, numPartitions=1).selectExpr("id DIV 3 AS id", "concat('text ', id DIV 3) AS body")
+    thinned = skew.thin_copies(texts, "id")
+    thinned.explain()
+    (call,) = (line for line in capsys.readouterr().out.splitlines() if "Python" in line and "Arrow" in line)
+    assert "body" not in call
+    assert_rows(thinned, [(0, "text 0"), (1, "text 1")])
+
+
 @pytest.mark.parametrize("limit", [3, 1_500])
 def test_top_per_group(spark, limit):
     numbers = spark.range(4_000, numPartitions=2).withColumn("group", F.col("id") < 2)
