@@ -4,7 +4,7 @@ A delivery may be sent again after any delay, so the ids seen are kept in state
 session keeps that state in RocksDB.
 """
 
-import math
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -68,20 +68,24 @@ class CurrentRatings(StreamJob):
                 yield chunk.sort_values(version).drop_duplicates(key, keep="last")
 
         def changes(review: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            newest = max(row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in version)))
+            newest = max(tuple(json.loads(row).values()) for chunk in chunks for row in chunk["version"].tolist())
             current = state.getOption
             if current is None or newest > tuple(current):
                 state.update(newest)
-                before = current[-1] if current else math.nan
-                yield pd.DataFrame({"asin": [review[0]], "before": [before], "after": [newest[-1]]})
+                change = json.loads(review[0]) | {"before": current[-1] if current else None, "after": newest[-1]}
+                yield pd.DataFrame({"change": [json.dumps(change)]})
 
         written = F.coalesce("unixReviewTime", F.lit(_BEFORE_ALL_TIMES))
         received = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
         versions = stream.where(is_attributable()).select(*key, written, received, *version[2:]).toDF(*key, *version)
         # Thinning each task's input first keeps a flood of versions of one review from reaching one task.
-        by_review = versions.mapInPandas(newest_nearby, versions.schema).groupBy(*key)
-        output, state = "asin string, before double, after double", versions.select(*version).schema
-        return by_review.applyInPandasWithState(changes, output, state, "append", GroupStateTimeout.NoTimeout)
+        thinned = versions.mapInPandas(newest_nearby, versions.schema)
+        # Spark converts every column of every group to pandas on its own, so the fields are packed into few columns.
+        packed = thinned.select(F.to_json(F.struct(key)), F.to_json(F.struct(version))).toDF("review", "version")
+        changed = packed.groupBy("review").applyInPandasWithState(
+            changes, "change string", versions.select(*version).schema, "append", GroupStateTimeout.NoTimeout
+        )
+        return changed.select(F.inline(F.array(F.from_json("change", "asin string, before double, after double"))))
 
     def store(self, batch: DataFrame, label: str) -> None:
         def negatives(rating: str) -> Column:

@@ -83,6 +83,17 @@ def test_a_backfill_has_several_batches_and_the_state_partitions_asked_for(spark
     assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
 
 
+def test_current_ratings_keep_odd_ids_and_large_numbers_exact(spark, tmp_path):
+    job, asins = CurrentRatings(spark, str(tmp_path)), ['a"b\\', "null", "007", " é😀\n\x00"]
+
+    def versions(offset, stars):
+        return [delivery(2**62 + 4 * n + offset, asin, stars, reviewer=asin) for n, asin in enumerate(asins)]
+
+    arrive(job, versions(1, 5.0))
+    result = job.drain(arrive(job, versions(2, 4 / 3) + versions(0, 3.0)))
+    assert_rows(result, [(asin, 1, 4 / 3, 1) for asin in asins])
+
+
 def test_a_delivery_is_late_only_after_a_full_week(spark, tmp_path):
     job, written = DailyActivity(spark, str(tmp_path)), FEED_START_SECONDS - 7 * DAY
     on_time, late = delivery(1, unixReviewTime=written), delivery(2, hours=1e-6, unixReviewTime=written, helpful=[1])
