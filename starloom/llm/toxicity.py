@@ -1,8 +1,8 @@
 """Toxicity scores for texts whose disguises have been undone.
 
-One insult makes a text toxic however long it is, so the scorer is a noisy OR: each learned word or word beginning in
-the restored text has its own chance of making the text toxic. Those chances are fitted together, which takes the blame
-away from harmless words that merely keep bad company.
+One insult makes a text toxic however long it is, so the scorer is a noisy OR: each distinct word of the restored text
+that is a learned term, or begins with one, has that term's chance of making the text toxic. Those chances are fitted
+together, which takes the blame away from harmless words that merely keep bad company.
 """
 
 from dataclasses import dataclass
@@ -49,7 +49,7 @@ def fit_toxicity_model(
     sample_size: int = 20_000,
     max_terms: int = 5_000,
     min_evidence: float = 3.0,
-    shrinkage: float = 0.5,
+    shrinkage: float = 2.0,
 ) -> ToxicityModel:
     """Learn from at most ``sample_size`` distinct labelled texts; rows with a null label are ignored.
 
@@ -116,7 +116,8 @@ def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[
         return F.when(observed > 0, observed * F.log(observed / F.col("texts") / expected_share)).otherwise(0.0)
 
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("texts") - F.col("toxic"), 1 - share)
-    leaning = counts.where((evidence >= min_evidence) & (F.col("toxic") / F.col("texts") > (1 + share) / 2))
+    well_above_chance = F.col("toxic") / F.col("texts") > min(2 * share, (1 + share) / 2)
+    leaning = counts.where((evidence >= min_evidence) & well_above_chance)
     strongest = top(leaning, [evidence.desc(), F.col("term")], max_terms)
     return _most_specific(dict(strongest.select("term", "toxic").collect()))
 
@@ -133,7 +134,7 @@ def _most_specific(toxic_texts: dict[str, int]) -> list[str]:
 
 
 def _find_terms(restored: pa.Array, terms: list[str]) -> pa.ListArray:
-    """For each restored text, the positions in ``terms`` of the distinct terms that it holds."""
+    """For each restored text, the positions in ``terms`` of the terms of each of its distinct words."""
     words = pc.split_pattern(restored, " ")
     encoded = pc.dictionary_encode(words.flatten())
     marked = pc.binary_join_element_wise(encoded.dictionary, WORD_END, "")
@@ -141,7 +142,9 @@ def _find_terms(restored: pa.Array, terms: list[str]) -> pa.ListArray:
     known = pa.array(terms, pa.string())
     forms = (marked, *(pc.utf8_slice_codeunits(marked, 0, length) for length in STEM_LENGTHS))
     matches = np.column_stack([pc.index_in(form, known).fill_null(-1).to_numpy() for form in forms])
-    hits = np.flatnonzero((matches >= 0).any(axis=1)[uses])
-    hit, form = np.nonzero(matches[uses[hits]] >= 0)
-    text, term = np.divmod(np.unique(owners[hits[hit]] * len(terms) + matches[uses[hits[hit]], form]), len(terms))
-    return regrouped(pa.array(term, pa.int32()), np.bincount(text, minlength=len(restored)))
+    # The longer beginnings of a short word are the whole word again.
+    matches[:, 1:][matches[:, 1:] == matches[:, :1]] = -1
+    hits = (matches >= 0).any(axis=1)[uses]
+    text, word = np.divmod(np.unique(owners[hits] * len(matches) + uses[hits]), len(matches))
+    hit, form = np.nonzero(matches[word] >= 0)
+    return regrouped(pa.array(matches[word[hit], form], pa.int32()), np.bincount(text[hit], minlength=len(restored)))

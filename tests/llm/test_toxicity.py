@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import deobfuscation
 from starloom.llm.deobfuscation import deobfuscate, fit_character_model
-from starloom.llm.toxicity import fit_noisy_or, fit_toxicity_model, score_toxicity
+from starloom.llm.toxicity import ToxicityModel, fit_noisy_or, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_RECORDS, by_id, documents, prose, with_clashing_columns
 
 INSULTS = ("idiot", "stupid", "loser", "worthless")
@@ -83,6 +83,13 @@ def test_disguised_insults_are_flagged_wherever_they_stand(spark, examples, char
     assert scores[9_001] == scores[9_002] == pytest.approx(model.base_rate)
 
 
+def test_each_distinct_word_of_a_term_counts_once(characters):
+    model = ToxicityModel(characters, {"bado": 0.25, "idiot.": 0.5}, base_rate=0.0)
+    expected = {"bado bado": 0.25, "bado badoka": 1 - 0.75**2, "idiot 1d10t": 0.5, "idiot bado": 0.625, "ka": 0, "": 0}
+    assert model.scores(pa.array(list(expected))).to_pylist() == pytest.approx(list(expected.values()))
+    assert model.scores(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_a_word_that_only_keeps_bad_company_is_not_blamed():
     found = pa.array([[0]] * 30 + [[0, 1]] * 6 + [[]] * 100)
     chances, base_rate = fit_noisy_or(found, np.arange(136) < 36, terms=2, shrinkage=1.0)
