@@ -1,8 +1,9 @@
 """Ratings per platform. ``catalog`` has one row per product, with its ``title`` and ``platform``."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import review_count
@@ -10,10 +11,15 @@ from starloom.operators.rankings import MIN_REVIEWS, best_rated_first, product_t
 from starloom.operators.statistics import rating_histogram
 from starloom.plans.quantiles import QUARTILES, histogram_quantiles
 from starloom.plans.ranking import top_per_group
+from starloom.plans.sizes import partitions_for
 from starloom.plans.skew import lookup
 
 CUBE_DIMENSIONS = ("year", "platform", "verified")
 
+_CUBE_SUBSETS = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
+# Every subset of the dimensions is the beginning of one of these sort orders.
+_CUBE_ORDERS = (("verified", "year"), ("platform", "verified"), CUBE_DIMENSIONS)
+
 
 def platform_statistics(reviews: DataFrame, catalog: DataFrame | None = None, platform: str = "platform") -> DataFrame:
     """Review count, mean rating and exact quartiles per platform. Without a catalog, reviews carry that column."""
@@ -42,15 +48,32 @@ def top_rated_per_platform(
     return best.select("platform", "rank", "asin", "title", "review_count", "avg_rating")
 
 
+def _first_in(subset: Sequence[str]) -> str:
+    return "_".join(["first_in", *sorted(subset)])
+
+
+def _mark_first_rows(rows: DataFrame) -> DataFrame:
+    """Add a flag for each subset of the dimensions, true for exactly one of a reviewer's rows in each of its cells."""
+    for order in _CUBE_ORDERS:
+        in_order = Window.partitionBy("reviewerID").orderBy(*order)
+        is_first = F.row_number().over(in_order) == 1
+        flags = {_first_in(()): is_first}
+        for size, name in enumerate(order, 1):
+            is_first = is_first | ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            flags[_first_in(order[:size])] = is_first
+        rows = rows.withColumns(flags)
+    return rows
+
+
 def _cube_cells() -> Column:
-    """A generator of the cells that a row counts in, one for each subset of the dimensions."""
-    subsets = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
+    """A generator of the cells that a row counts in, one per subset of the dimensions, with the reviewers it adds."""
     cells = [
         F.struct(
             F.lit(",".join(subset) or "all").alias("grouped_by"),
             *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in CUBE_DIMENSIONS),
+            F.col(_first_in(subset)).alias("reviewer_count"),
         )
-        for subset in subsets
+        for subset in _CUBE_SUBSETS
     ]
     return F.inline(F.array(*cells))
 
@@ -59,8 +82,9 @@ def rating_cube(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reviews, exact distinct reviewers and mean rating for every combination of year, platform and verified flag.
 
     ``grouped_by`` names the dimensions of a row, which tells a null value from a dimension that was summed over.
-    ``cube`` with a distinct count would shuffle each reviewer eight times. Here a reviewer's finest cells, of which the
-    dimensions allow only so many, meet in one task and are multiplied there.
+    ``cube`` with a distinct count would hold and shuffle each reviewer eight times. Here a reviewer's finest cells, of
+    which the dimensions allow only so many, meet in one task, and only the first of them in a coarser cell counts the
+    reviewer there. Such counts add up, so nothing is multiplied but the totals of the finest cells.
     """
     ratings = reviews.select("asin", "reviewerID", "overall", "year", "verified")
     finest = (
@@ -68,16 +92,18 @@ def rating_cube(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("reviewerID", *CUBE_DIMENSIONS)
         .agg(review_count(), F.sum("overall").alias("rating_sum"))
     )
+    # Adaptive execution would size these tasks by compressed bytes, though each sorts its rows three times.
+    marked = _mark_first_rows(finest.repartition(partitions_for(reviews), "reviewerID"))
     total_reviews = F.sum("review_count").alias("review_count")
+    firsts = [F.count(F.when(F.col(flag), F.col("reviewerID"))).alias(flag) for flag in map(_first_in, _CUBE_SUBSETS)]
     return (
-        finest.repartition("reviewerID")
-        .select("reviewerID", "review_count", "rating_sum", _cube_cells())
-        .groupBy("reviewerID", "grouped_by", *CUBE_DIMENSIONS)
-        .agg(total_reviews, F.sum("rating_sum").alias("rating_sum"))
+        marked.groupBy(*CUBE_DIMENSIONS)
+        .agg(total_reviews, F.sum("rating_sum").alias("rating_sum"), *firsts)
+        .select("review_count", "rating_sum", _cube_cells())
         .groupBy("grouped_by", *CUBE_DIMENSIONS)
         .agg(
             total_reviews,
-            F.count("reviewerID").alias("reviewer_count"),
+            F.sum("reviewer_count").alias("reviewer_count"),
             (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating"),
         )
     )

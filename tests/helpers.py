@@ -140,6 +140,20 @@ def final_plan(result):
     return "\n".join(kept)
 
 
+def most_rows_of_an_operator(result):
+    """The largest number of rows that any operator of the executed plan put out."""
+    result.collect()
+    most, nodes = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.metrics().contains("numOutputRows"):
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return most
+
+
 def rows_shuffled_and_written(spark, action):
     """The rows that all Spark jobs of an action hand to shuffles and write to files."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.platforms import CUBE_DIMENSIONS, rating_cube
 from starloom.plans import ranking, skew
 from starloom.plans.components import connected_components
 from starloom.plans.quantiles import QUARTILES, histogram_quantiles
 from starloom.plans.ranking import rank_all, top, top_per_group
 from starloom.queries.index import all_queries
 from tests.brute_force import components
-from tests.helpers import assert_rows, final_plan, rows
+from tests.helpers import assert_rows, final_plan, most_rows_of_an_operator, rows
 
 
 @pytest.fixture
@@ -115,6 +116,35 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark):
     assert_rows(found, [(node, min(nodes), len(nodes)) for nodes in components(edges) for node in nodes])
 
 
+@pytest.fixture
+def reviews_and_catalog(spark):
+    """Made-up reviews with repeats, nulls in every dimension, and one reviewer who wrote a third of them."""
+    rng = random.Random(3)
+    reviewers = ["busy"] * 300 + [None] * 50 + ["", *(f"u{number}" for number in range(550))]
+    values = ("ABCDEF", reviewers, (1.0, 3.5, 5.0), (None, 2016, 2017, 2018), (None, False, True))
+    records = [tuple(map(rng.choice, values)) for _ in range(2_000)]
+    schema = "asin string, reviewerID string, overall double, year int, verified boolean"
+    catalog = spark.createDataFrame(list(zip("ABCDE", ("PC", "PC", "pc", "", None))), "asin string, platform string")
+    return spark.createDataFrame(records + records[:100], schema), catalog
+
+
+def test_the_rating_cube_equals_the_plain_cube(reviews_and_catalog):
+    reviews, catalog = reviews_and_catalog
+    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS))
+    grouped_by = F.when(subset == "", "all").otherwise(subset)
+    plain = (
+        reviews.join(catalog, "asin", "left")
+        .cube(*CUBE_DIMENSIONS)
+        .agg(grouped_by, F.count("*"), F.count_distinct("reviewerID"), F.avg("overall"))
+    )
+    assert_rows(rating_cube(reviews, catalog), [(row[3], *row[:3], *row[4:]) for row in rows(plain)])
+
+
+def test_the_rating_cube_does_not_multiply_the_rows_of_reviewers(reviews_and_catalog):
+    reviews, catalog = reviews_and_catalog
+    assert most_rows_of_an_operator(rating_cube(reviews, catalog)) == reviews.count()
+
+
 def plan_of(spark, data_dir, name):
     return final_plan(all_queries()[name](spark, data_dir))
 
