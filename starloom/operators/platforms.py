@@ -1,5 +1,6 @@
 """Ratings per platform. ``catalog`` has one row per product, with its ``title`` and ``platform``."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -15,6 +16,7 @@ from starloom.plans.sizes import partitions_for
 from starloom.plans.skew import lookup
 
 CUBE_DIMENSIONS = ("year", "platform", "verified")
+CUBE_ROWS_PER_TASK = 500_000
 
 _CUBE_SUBSETS = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
 # Every subset of the dimensions is the beginning of one of these sort orders.
@@ -85,15 +87,19 @@ def rating_cube(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     ``cube`` with a distinct count would hold and shuffle each reviewer eight times. Here a reviewer's finest cells, of
     which the dimensions allow only so many, meet in one task, and only the first of them in a coarser cell counts the
     reviewer there. Such counts add up, so nothing is multiplied but the totals of the finest cells.
+
+    The call counts both inputs, to give the join and the windows as many tasks as their rows need.
     """
     ratings = reviews.select("asin", "reviewerID", "overall", "year", "verified")
+    # A sort holds all rows of its task. The session's partition count does not grow with them, and adaptive execution
+    # only merges partitions, by their compressed bytes.
+    tasks = max(partitions_for(reviews), math.ceil((ratings.count() + catalog.count()) / CUBE_ROWS_PER_TASK))
     finest = (
-        lookup(ratings, catalog.select("asin", "platform"), ["asin"], "left")
+        lookup(ratings, catalog.select("asin", "platform"), ["asin"], "left", min_partitions=tasks)
         .groupBy("reviewerID", *CUBE_DIMENSIONS)
         .agg(review_count(), F.sum("overall").alias("rating_sum"))
     )
-    # Adaptive execution would size these tasks by compressed bytes, though each sorts its rows three times.
-    marked = _mark_first_rows(finest.repartition(partitions_for(reviews), "reviewerID"))
+    marked = _mark_first_rows(finest.repartition(tasks, "reviewerID"))
     total_reviews = F.sum("review_count").alias("review_count")
     firsts = [F.count(F.when(F.col(flag), F.col("reviewerID"))).alias(flag) for flag in map(_first_in, _CUBE_SUBSETS)]
     return (

@@ -63,7 +63,12 @@ def sliced(rows: DataFrame, hot: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
@@ -71,7 +76,8 @@ def lookup(
     that key's table rows are repeated for each. Adaptive execution cannot stand in for this: it does not split a join
     one of whose sides comes straight from an aggregate.
 
-    Pass ``hot``, for all or some of the keys, if ``hot_keys`` can be had more cheaply than from ``rows``.
+    Pass ``hot``, for all or some of the keys, if ``hot_keys`` can be had more cheaply than from ``rows``. Pass
+    ``min_partitions`` to have a shuffled join run in at least that many tasks, whatever the session's setting.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -79,7 +85,10 @@ def lookup(
         return F.broadcast(rows).join(table, list(keys))
     hot = hot_keys(rows, keys) if hot is None else hot
     repeated = with_slices(table, hot).withColumn("_slice", every_slice(F.col("_slices"))).drop("_slices")
-    return sliced(rows, hot).join(repeated, [*keys, "_slice"], how).drop("_slice")
+    spread, slice_keys = sliced(rows, hot), [*keys, "_slice"]
+    if min_partitions is not None:
+        spread, repeated = (side.repartition(min_partitions, *slice_keys) for side in (spread, repeated))
+    return spread.join(repeated, slice_keys, how).drop("_slice")
 
 
 def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:

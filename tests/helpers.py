@@ -140,18 +140,27 @@ def final_plan(result):
     return "\n".join(kept)
 
 
-def most_rows_of_an_operator(result):
-    """The largest number of rows that any operator of the executed plan put out."""
+def _executed_operators(result):
     result.collect()
-    most, nodes = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    nodes = [result._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
-        if node.metrics().contains("numOutputRows"):
-            most = max(most, node.metrics().apply("numOutputRows").value())
+        yield node
         if node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         nodes.extend(node.children().apply(index) for index in range(node.children().size()))
-    return most
+
+
+def most_rows_of_an_operator(result):
+    """The largest number of rows that any operator of the executed plan put out."""
+    counting = (node for node in _executed_operators(result) if node.metrics().contains("numOutputRows"))
+    return max(node.metrics().apply("numOutputRows").value() for node in counting)
+
+
+def fewest_tasks_of_a_sort(result):
+    """The smallest number of tasks over which any sort of the executed plan was spread."""
+    sorts = (node for node in _executed_operators(result) if node.nodeName() == "Sort")
+    return min(node.outputPartitioning().numPartitions() for node in sorts)
 
 
 def rows_shuffled_and_written(spark, action):

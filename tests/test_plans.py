@@ -13,7 +13,7 @@ from starloom.plans.quantiles import QUARTILES, histogram_quantiles
 from starloom.plans.ranking import rank_all, top, top_per_group
 from starloom.queries.index import all_queries
 from tests.brute_force import components
-from tests.helpers import assert_rows, final_plan, most_rows_of_an_operator, rows
+from tests.helpers import assert_rows, fewest_tasks_of_a_sort, final_plan, most_rows_of_an_operator, rows
 
 
 @pytest.fixture
@@ -34,6 +34,14 @@ def test_a_lookup_equals_the_plain_join(skewed, how):
     assert_rows(skew.lookup(facts, table, ["key"], how), rows(facts.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_may_use_more_partitions_than_the_session(skewed, how):
+    facts, table = skewed
+    joined = skew.lookup(facts, table, ["key"], how, min_partitions=19)
+    assert fewest_tasks_of_a_sort(joined) == 19
+    assert_rows(joined, rows(facts.join(table, "key", how)))
+
+
 def test_a_lookup_spreads_copies_and_null_keys(skewed):
     facts, table = skewed
 
@@ -145,6 +153,16 @@ def test_the_rating_cube_does_not_multiply_the_rows_of_reviewers(reviews_and_cat
     assert most_rows_of_an_operator(rating_cube(reviews, catalog)) == reviews.count()
 
 
+def test_the_rating_cube_sorts_many_reviews_in_more_tasks_than_the_session_has_partitions(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "2")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = "id % 100 AS asin", "id % 999 AS reviewerID", "4D AS overall", "2018 AS year", "true AS verified"
+    catalog = spark.range(100).selectExpr("id AS asin", "'PC' AS platform")
+    cube = rating_cube(spark.range(1_900_000).selectExpr(*columns), catalog)
+    assert fewest_tasks_of_a_sort(cube) == 4
+    assert [row[4:] for row in cube.collect()] == [(1_900_000, 999, 4.0)] * 8
+
+
 def plan_of(spark, data_dir, name):
     return final_plan(all_queries()[name](spark, data_dir))
 
