stream_current_ratings: keep state in built-in aggregates

Symptom: Keeping ratings current cost 14,036 CPU seconds per GB of feed.
Evidence: On 150,000 deliveries, 13,457 of those seconds were Python, nearly all in the state step, which built several one-row pandas frames for every review.
Fix: One streaming aggregate keeps each review's newest version and a second gives the rating it replaced, so tasks run no Python. Spark's watermark check for chained aggregates is off for this query, which has no watermark. Old checkpoints cannot be resumed; replay the feed into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1995 -> 219 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 70 -> 3 s, peak JVM execution memory of a task 36 -> 107 MB; at 6 GB of input CPU 9835 -> 525 s, shuffle 0.59 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 215 -> 7 s, peak JVM execution memory of a task 50 -> 113 MB; with hot keys, at 1 GB of input CPU 1426 -> 339 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 49 -> 5 s, peak JVM execution memory of a task 38 -> 107 MB.

@@ -2,6 +2,8 @@
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,15 +15,31 @@ from starloom.streaming.sources import replay
 _STARTING = threading.Lock()
 
 
+@contextmanager
+def _replaced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    usual = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class StreamJob(ABC):
     """A streaming query and the tables it maintains under ``folder``.
 
     A job started on the folder of a stopped one resumes it. Spark then repeats the unfinished batch under the same
-    label, which the tables skip if they have committed it.
+    label, which the tables skip if they have committed it. ``settings`` replace the session's for this job's query.
     """
 
     input_table = "review_feed"
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,13 +72,9 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         # A query copies the session's settings as it starts, so the change is undone right away.
-        with _STARTING:
-            usual = shuffle_partitions(stream)
-            stream.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions or usual)
-            try:
-                return writer.start()
-            finally:
-                stream.sparkSession.conf.set("spark.sql.shuffle.partitions", usual)
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with _STARTING, _replaced_settings(stream.sparkSession, {**self.settings, **sizing}):
+            return writer.start()
 
     def drain(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all input that exists now and return the result."""

@@ -94,6 +94,35 @@ def test_current_ratings_keep_odd_ids_and_large_numbers_exact(spark, tmp_path):
     assert_rows(result, [(asin, 1, 4 / 3, 1) for asin in asins])
 
 
+def test_current_ratings_run_no_python_in_tasks_and_leave_the_session_as_it_was(spark, tmp_path, capsys):
+    job, settings = CurrentRatings(spark, str(tmp_path)), spark.conf.getAll
+    query = job.start(arrive(job, [delivery(1, reviewer="u")]), interval=None, partitions=3)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not any(unwanted in plan for unwanted in ("Pandas", "Python", "Arrow"))
+    assert spark.conf.getAll == settings
+
+
+def test_current_ratings_are_right_after_each_batch_of_edits_repeats_and_unusable_rows(spark, tmp_path):
+    def version(number, stars, written, reviewer="u"):
+        return delivery(number, "P", stars, reviewer, unixReviewTime=written)
+
+    unusable = [delivery(90, None, 1, "u"), delivery(91, "P", None, "u", hours=9), delivery(92, "P", 1)]
+    batches = [
+        (unusable, []),
+        ([version(1, 4, None), version(2, 1, -5), version(2, 1, -5), version(3, 3, None, "")], [("P", 2, 2.0, 1)]),
+        ([version(4, 2, 10), version(5, 5, 30), version(6, 3, 20), *unusable], [("P", 2, 4.0, 0)]),
+        ([version(5, 5, 30), version(2, 1, -5), version(7, 1, None)], [("P", 2, 4.0, 0)]),
+        ([], [("P", 2, 4.0, 0)]),
+        ([version(8, 1, 30), version(9, 3, None, "")], [("P", 2, 2.0, 1)]),
+    ]
+    for records, expected in batches:
+        job = CurrentRatings(spark, str(tmp_path))
+        assert_rows(job.drain(arrive(job, records)), expected)
+    assert len(job.totals.parts()) == 3
+
+
 def test_a_delivery_is_late_only_after_a_full_week(spark, tmp_path):
     job, written = DailyActivity(spark, str(tmp_path)), FEED_START_SECONDS - 7 * DAY
     on_time, late = delivery(1, unixReviewTime=written), delivery(2, hours=1e-6, unixReviewTime=written, helpful=[1])
