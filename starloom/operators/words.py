product_keywords: keep each task small as reviews grow

Symptom: A task's memory grew with the input's splits and the number of reviews, so large inputs spill to disk.
Evidence: On 1,000,000 reviews, a scan task held 185 MB of word counts for a 7.5 MB file, and a join task 218 MB, as it sorted its rows by word and then by product.
Fix: Group the work by product, in as many tasks as the rows need and with busy products in slices. The 50,000 most widespread words are broadcast, so only rows of rarer words leave their product's task for the join.
Effect: at 1 GB of input CPU 1295 -> 977 s, shuffle 3.73 -> 2.24 GB, spill 1.40 -> 0.00 GB, read 1.36 -> 1.20 GB, longest task 76 -> 6 s, peak JVM execution memory of a task 953 -> 134 MB; at 6 GB of input CPU 5133 -> 4112 s, shuffle 25.85 -> 13.26 GB, spill 18.09 -> 5.73 GB, read 8.06 -> 7.15 GB, longest task 105 -> 10 s, peak JVM execution memory of a task 1678 -> 906 MB; with hot keys, at 1 GB of input CPU 836 -> 1208 s, shuffle 3.36 -> 2.11 GB, spill 0.37 -> 0.00 GB, read 1.29 -> 1.14 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 906 -> 120 MB.

@@ -1,15 +1,24 @@
 """Which words and phrases reviews use. ``functions.text.words`` says what a word is."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM, is_negative, is_positive, rating_band
 from starloom.functions.text import MIN_WORD_LENGTH, word_pairs, words
+from starloom.plans.merges import AddUp
 from starloom.plans.ranking import top, top_per_group
 from starloom.plans.scratch import materialize
-from starloom.plans.skew import hot_keys, lookup
+from starloom.plans.sizes import MAX_BROADCAST_ROWS, partitions_for
+from starloom.plans.skew import hot_keys, lookup, one_slice, with_slices
 
 WORD_LIST_LENGTH = 100
+REVIEWS_PER_TASK = 50_000
+PRODUCT_WORDS_PER_TASK = 500_000
+
+# A review turns into dozens of rows, so a slice holds fewer reviews than it would plain rows.
+_ROWS_PER_REVIEW = 50
 
 # No word is empty. Added to every text, this one counts the texts in the same pass that counts their words.
 _EVERY_TEXT = ""
@@ -130,18 +139,59 @@ def tfidf_words(reviews: DataFrame, limit: int = WORD_LIST_LENGTH) -> DataFrame:
     return _weightiest(scored, "band", limit).select("band", "rank", "word", "frequency", "text_count", "tfidf")
 
 
-def product_keywords(reviews: DataFrame, limit: int = 5) -> DataFrame:
-    """The words that best set each product apart, by TF-IDF with all reviews of a product as one document."""
+def _product_words(reviews: DataFrame) -> DataFrame:
+    """The ``frequency`` of each ``word`` per ``asin``, with the number of ``_slices`` that the product is cut into.
+
+    Texts are brought together by product first, so a task holds the words of only so many reviews, whatever the size of
+    the input's splits. Only the counts of a busy product's slices still have to be added up.
+    """
+    tasks = max(partitions_for(reviews), math.ceil(reviews.count() / REVIEWS_PER_TASK))
+    busy = hot_keys(reviews.withColumn("_weight", F.lit(_ROWS_PER_REVIEW)), ["asin"], "_weight")
     counts = materialize(
-        reviews.where(F.col("reviewText").isNotNull())
-        .select("asin", F.explode(F.array_append(words("reviewText"), _EVERY_TEXT)).alias("word"))
-        .groupBy("asin", "word")
-        .agg(F.count("*").alias("frequency")),
+        with_slices(reviews.where(F.col("reviewText").isNotNull()).select("asin", "reviewText"), busy)
+        .withColumn("_slice", one_slice(F.col("_slices"), F.spark_partition_id(), "reviewText"))
+        .repartition(tasks, "asin", "_slice")
+        .withColumn("word", F.explode(F.array_append(words("reviewText"), _EVERY_TEXT)))
+        .groupBy("asin", "_slices", "_slice", "word")
+        .agg(F.count("*").alias("frequency"))
+        .drop("_slice"),
         "product-words",
     )
+    is_sliced = F.col("_slices") > 1
+    added_up = AddUp()(counts.where(is_sliced).repartition(tasks, "asin", "word"), ["asin", "_slices", "word"])
+    return counts.where(~is_sliced).union(materialize(added_up, "busy-product-words"))
+
+
+def _tasks_for_words(spread: DataFrame) -> int:
+    """The tasks in which to sort the rows of all products that use these words."""
+    (rows,) = spread.agg(F.zeroifnull(F.sum("product_count"))).first()
+    return max(1, math.ceil(rows / PRODUCT_WORDS_PER_TASK))
+
+
+def _with_product_count(counts: DataFrame, spread: DataFrame) -> DataFrame:
+    """Most rows belong to the most widespread words, of which a fixed number is broadcast. Only the others move."""
+    common = top(spread, [F.desc("product_count"), F.asc("word")], MAX_BROADCAST_ROWS)
+    marked = counts.join(F.broadcast(common), "word", "left")
+    is_rare = F.col("product_count").isNull()
+    rare = spread.join(F.broadcast(common), "word", "left_anti")
+    looked_up = lookup(
+        marked.where(is_rare).drop("product_count"),
+        spread,
+        ["word"],
+        hot=hot_keys(spread, ["word"], "product_count"),
+        min_partitions=_tasks_for_words(rare),
+    )
+    return marked.where(~is_rare).unionByName(looked_up)
+
+
+def product_keywords(reviews: DataFrame, limit: int = 5) -> DataFrame:
+    """The words that best set each product apart, by TF-IDF with all reviews of a product as one document."""
+    counts = _product_words(reviews)
     spread = materialize(counts.groupBy("word").agg(F.count("*").alias("product_count")), "word-spread")
     products = spread.agg(F.max("product_count")).scalar()
-    used = counts.where(F.col("word") != _EVERY_TEXT)
-    scored = lookup(used, spread, ["word"], hot=hot_keys(spread, ["word"], "product_count"))
+    # Ranking sorts all rows of a task, and a split of the stored counts holds far too many.
+    tasks = max(partitions_for(reviews), _tasks_for_words(spread))
+    used = counts.where(F.col("word") != _EVERY_TEXT).repartition(tasks, "asin", one_slice(F.col("_slices"), "word"))
+    scored = _with_product_count(used.drop("_slices"), spread)
     scored = scored.withColumn("tfidf", _tfidf("product_count", products))
     return _weightiest(scored, "asin", limit).select("asin", "rank", "word", "frequency", "product_count", "tfidf")
