@@ -33,15 +33,24 @@ def rounded_mean(name: str = "avg_rating", places: int = 2) -> Column:
     return F.round(F.avg("overall"), places).alias(name)
 
 
-def sample_variance() -> Column:
-    """Sample variance of a group's ratings; null for fewer than two.
+def count_and_mean(weight: str | None = None) -> tuple[Column, Column]:
+    """A group's ``review_count`` and ``avg_rating``. If its rows are a histogram, ``weight`` names their count."""
+    if weight is None:
+        return review_count(), rounded_mean()
+    mean = F.sum(F.col("overall") * F.col(weight)) / F.sum(weight)
+    return F.sum(weight).alias("review_count"), F.round(mean, 2).alias("avg_rating")
+
+
+def sample_variance(weight: str | None = None) -> Column:
+    """Sample variance of a group's ratings, each counted once or ``weight`` times; null for fewer than two.
 
     Sums of star ratings and of their squares are exact, so unlike ``var_samp`` the value does not depend on how the
     rows are partitioned, and rounding it always gives the same digits.
     """
     rating = F.col("overall")
-    count = F.count(rating).cast("double")
-    spread = count * F.sum(rating * rating) - F.sum(rating) * F.sum(rating)
+    count = (F.count(rating) if weight is None else F.sum(weight)).cast("double")
+    stars = rating if weight is None else rating * F.col(weight)
+    spread = count * F.sum(stars * rating) - F.sum(stars) * F.sum(stars)
     return F.when(count > 1, F.greatest(spread, F.lit(0.0)) / (count * (count - 1)))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.files import Location
+from starloom.operators.activity import calendar_histogram
 from starloom.operators.prepare import prepare_reviews
 from starloom.operators.rankings import product_totals
 from starloom.operators.words import banded_texts, word_frequencies
@@ -24,7 +25,8 @@ from starloom.sources.reviews import read_reviews
 logger = logging.getLogger(__name__)
 
 _REPORTED_FIELDS = review_fields("asin", "reviewerID", "overall", "reviewText", "unixReviewTime", "verified", "vote")
-_CONCURRENT_REPORTS = 8
+# Reports are published in order, so a run that stops loses every report that it has computed ahead.
+_CONCURRENT_REPORTS = 2
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,9 @@ def run_reports(
 
     With ``resume``, reports that a stopped run completed are left untouched. ``on_stored`` hears of each published one.
 
-    Product totals and word counts are computed once for all reports that need them. From a columnar table, each other
-    report reads just its columns. For a row format such as JSON, set ``cache_input``: the standard reports then read
-    the input twice in all, once to count words and once to cache everything but the texts.
+    Product totals, word counts and a calendar histogram of ratings are computed once for all reports that need them.
+    From a columnar table, each other report reads just its columns. For a row format such as JSON, set ``cache_input``:
+    the standard reports then read the input twice in all, once to count words and once to cache all but the texts.
     """
     progress = Progress(store)
     reports = [report for report in _selected(names) if not (resume and report.name in progress.complete)]
@@ -108,20 +110,25 @@ def run_reports(
         # Spark finds this aggregate inside each of the product rankings and reads it from the cache.
         totals = stack.enter_context(cached(product_totals(facts)))
         frequencies = stack.enter_context(cached(word_frequencies(banded_texts(reviews), "band")))
+        histogram = stack.enter_context(cached(calendar_histogram(facts, "verified")))
         pool = stack.enter_context(_report_threads())
 
         def start(report: Report) -> Future[Location]:
-            rows = {"facts": facts, "texts": reviews, "words": frequencies}[report.needs]
+            rows = {"facts": facts, "texts": reviews, "words": frequencies, "histogram": histogram}[report.needs]
             in_callers_job_group = inheritable_thread_target(store.spark)
             return pool.submit(in_callers_job_group(lambda: store.draft(report.name, report.compute(rows), drafts)))
 
-        # The other reports wait until counting the reviews has filled the caches that they share.
-        files = {report.name: start(report) for report in reports if report.needs != "facts"}
-        review_count = totals.agg(F.zeroifnull(F.sum("review_count"))).first()[0]
+        # Counting the reviews fills a cache that the reports share.
+        if any(report.needs == "histogram" for report in reports):
+            review_count = histogram.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        else:
+            review_count = totals.agg(F.zeroifnull(F.sum("review_count"))).first()[0]
         logger.info("%d reviews after cleaning", review_count)
-        files |= {report.name: start(report) for report in reports if report.needs == "facts"}
 
-        for report in reports:
+        files: dict[str, Future[Location]] = {}
+        for position, report in enumerate(reports):
+            next_up = reports[position : position + _CONCURRENT_REPORTS]
+            files |= {due.name: start(due) for due in next_up if due.name not in files}
             files[report.name].result().publish_as(store.file(report.name))
             progress.finish(report.name, drafts)
             logger.info("stored %s", report.name)

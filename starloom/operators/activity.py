@@ -1,6 +1,7 @@
 """Review volume and ratings over time. All calendars are UTC.
 
-Windows run over rows that are already totals per day or month, so the calendar bounds their size.
+Windows run over rows that are already totals per day or month, so the calendar bounds their size. Where the reviews are
+already a ``calendar_histogram``, ``weight`` names its count.
 """
 
 import math
@@ -9,28 +10,38 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_date, utc_day
-from starloom.functions.ratings import review_count, rounded_mean
+from starloom.functions.ratings import count_and_mean, review_count
 from starloom.operators.prepare import dated
 from starloom.plans.ranking import first_per_group
 
 
-def _activity_per(reviews: DataFrame, period: str) -> DataFrame:
-    return reviews.groupBy(period).agg(review_count(), rounded_mean()).orderBy(period)
+def _with_weekday(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("day_of_week", F.dayofweek(utc_date()))
 
 
-def yearly_activity(reviews: DataFrame) -> DataFrame:
+def calendar_histogram(reviews: DataFrame, *keys: str) -> DataFrame:
+    """The ``count`` of reviews per year, month, weekday, key and rating. Their earliest time stands for them all."""
+    cells = _with_weekday(reviews).groupBy("year", "month", "day_of_week", *keys, "overall")
+    return cells.agg(F.count("*").alias("count"), F.min("unixReviewTime").alias("unixReviewTime"))
+
+
+def _activity_per(reviews: DataFrame, period: str, weight: str | None) -> DataFrame:
+    return reviews.groupBy(period).agg(*count_and_mean(weight)).orderBy(period)
+
+
+def yearly_activity(reviews: DataFrame, weight: str | None = None) -> DataFrame:
     """Review count and mean rating per year."""
-    return _activity_per(dated(reviews), "year")
+    return _activity_per(dated(reviews), "year", weight)
 
 
-def monthly_activity(reviews: DataFrame) -> DataFrame:
+def monthly_activity(reviews: DataFrame, weight: str | None = None) -> DataFrame:
     """Review count and mean rating per month of the year, pooled over all years."""
-    return _activity_per(dated(reviews), "month")
+    return _activity_per(dated(reviews), "month", weight)
 
 
-def day_of_week_analysis(reviews: DataFrame) -> DataFrame:
+def day_of_week_analysis(reviews: DataFrame, weight: str | None = None) -> DataFrame:
     """Review count and mean rating per weekday, from 1 for Sunday. Reviews without a time form a null row."""
-    return _activity_per(reviews.withColumn("day_of_week", F.dayofweek(utc_date())), "day_of_week")
+    return _activity_per(_with_weekday(reviews), "day_of_week", weight)
 
 
 def _mean_over(window: WindowSpec, count: str) -> Column:

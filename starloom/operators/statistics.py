@@ -1,9 +1,9 @@
-"""How ratings are distributed."""
+"""How ratings are distributed. Where the reviews are already a histogram, ``weight`` names its count."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.ratings import review_count, rounded_mean, sample_variance
+from starloom.functions.ratings import count_and_mean, rounded_mean, sample_variance
 from starloom.plans.merges import AddUp
 from starloom.plans.quantiles import QUARTILES, histogram_quantiles
 
@@ -22,21 +22,22 @@ def global_statistics(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_histogram(reviews: DataFrame, *keys: str) -> DataFrame:
+def rating_histogram(reviews: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
     """The ``count`` of reviews per key and rating: a few rows per key, however many reviews it has."""
-    return reviews.groupBy(*keys, "overall").count()
+    cells = reviews.groupBy(*keys, "overall")
+    return cells.count() if weight is None else cells.agg(F.sum(weight).alias("count"))
 
 
-def rating_distribution(reviews: DataFrame) -> DataFrame:
+def rating_distribution(reviews: DataFrame, weight: str | None = None) -> DataFrame:
     """The number and percentage of reviews for each rating that occurs."""
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    return rating_histogram(reviews).withColumn("percentage", F.round(share * 100, 2)).orderBy("overall")
+    return rating_histogram(reviews, weight=weight).withColumn("percentage", F.round(share * 100, 2)).orderBy("overall")
 
 
-def verified_statistics(reviews: DataFrame) -> DataFrame:
+def verified_statistics(reviews: DataFrame, weight: str | None = None) -> DataFrame:
     """Count, mean and sample deviation of the ratings of verified, unverified and unflagged purchases."""
-    deviation = F.round(F.sqrt(sample_variance()), 2)
-    return reviews.groupBy("verified").agg(review_count(), rounded_mean(), deviation.alias("std_rating"))
+    deviation = F.round(F.sqrt(sample_variance(weight)), 2)
+    return reviews.groupBy("verified").agg(*count_and_mean(weight), deviation.alias("std_rating"))
 
 
 def rating_shape(reviews: DataFrame) -> DataFrame:

@@ -21,14 +21,15 @@ class Report:
     """A report of bounded size.
 
     ``needs`` says what ``compute`` is given: prepared reviews of which it reads no text (``facts``), prepared reviews
-    (``texts``) or word frequencies per band (``words``). A report without ``compute`` needs more than reviews.
+    (``texts``), word frequencies per band (``words``) or the calendar histogram per verified flag (``histogram``). A
+    report without ``compute`` needs more than reviews.
     """
 
     name: str
     schema: str
     order: Callable[[], list[Column]]
     compute: Callable[[DataFrame], DataFrame] | None = None
-    needs: Literal["facts", "texts", "words"] = "facts"
+    needs: Literal["facts", "texts", "words", "histogram"] = "facts"
 
 
 def _ascending(*columns: str) -> Callable[[], list[Column]]:
@@ -51,10 +52,23 @@ _STANDARD = (
         "rating_distribution",
         "overall double, count bigint, percentage double",
         _ascending("overall"),
-        statistics.rating_distribution,
+        partial(statistics.rating_distribution, weight="count"),
+        needs="histogram",
+    ),
+    Report(
+        "yearly_activity",
+        f"year int, {_COUNT_AND_MEAN}",
+        _ascending("year"),
+        partial(activity.yearly_activity, weight="count"),
+        needs="histogram",
+    ),
+    Report(
+        "monthly_activity",
+        f"month int, {_COUNT_AND_MEAN}",
+        _ascending("month"),
+        partial(activity.monthly_activity, weight="count"),
+        needs="histogram",
     ),
-    Report("yearly_activity", f"year int, {_COUNT_AND_MEAN}", _ascending("year"), activity.yearly_activity),
-    Report("monthly_activity", f"month int, {_COUNT_AND_MEAN}", _ascending("month"), activity.monthly_activity),
     Report(
         "top_reviewed_games",
         f"asin string, {_COUNT_AND_MEAN}",
@@ -95,13 +109,15 @@ _STANDARD = (
         "verified_statistics",
         f"verified boolean, {_COUNT_AND_MEAN}, std_rating double",
         _ascending("verified"),
-        statistics.verified_statistics,
+        partial(statistics.verified_statistics, weight="count"),
+        needs="histogram",
     ),
     Report(
         "day_of_week_analysis",
         f"day_of_week int, {_COUNT_AND_MEAN}",
         _ascending("day_of_week"),
-        activity.day_of_week_analysis,
+        partial(activity.day_of_week_analysis, weight="count"),
+        needs="histogram",
     ),
     Report(
         "helpful_votes_analysis",

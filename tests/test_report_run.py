@@ -1,15 +1,26 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs.product_tables import run_product_scores
 from starloom.jobs.report_run import Progress, run_reports
+from starloom.operators import activity, statistics
 from starloom.reports import REPORTS, STANDARD_REPORTS
 from starloom.sources.report_store import ReportStore
 from tests.helpers import Crash, assert_rows, prepared, review, rows, stored_files
 from tests.odd_tables import odd_records
 
 NAMES = ("rating_distribution", "top_reviewed_games", "positive_words_frequency", "top_reviewers")
+FROM_HISTOGRAM = {
+    "rating_distribution": statistics.rating_distribution,
+    "yearly_activity": activity.yearly_activity,
+    "monthly_activity": activity.monthly_activity,
+    "verified_statistics": statistics.verified_statistics,
+    "day_of_week_analysis": activity.day_of_week_analysis,
+}
+ODD_TIMES = [review(overall=2.5, unixReviewTime=time) for time in (None, -1, 0, 0, 2**63 - 1, -(2**63))]
 
 
 def stop_after(last):
@@ -57,6 +68,35 @@ def test_resuming_a_stopped_refresh_does_not_take_old_reports_for_done(spark, tm
     assert rows(store.read("top_reviewed_games")) == [("NEW", 1, 5.0)]
 
 
+def test_a_stopped_run_has_drafted_only_one_report_in_vain(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    with mock.patch.object(store, "draft", wraps=store.draft) as draft, pytest.raises(Crash):
+        run_reports(prepared(spark, [review()]), store, NAMES, on_stored=stop_after(NAMES[0]))
+    assert {call.args[0] for call in draft.call_args_list} == set(NAMES[:2])
+    assert store.names() == [NAMES[0]]
+
+
+def test_the_calendar_and_rating_reports_share_one_pass(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(asin):
+        rows_read.add(1)
+        return True
+
+    reviews = prepared(spark, [review(unixReviewTime=0)] * 3).where(counted.asNondeterministic()("asin"))
+    summary = run_reports(reviews, ReportStore(spark, str(tmp_path)), list(FROM_HISTOGRAM))
+    assert rows_read.value == summary.review_count == 3
+
+
+@pytest.mark.parametrize("records", [[], odd_records()["reviews"] + ODD_TIMES], ids=["empty", "awkward"])
+def test_reports_from_the_histogram_equal_those_from_the_reviews(spark, tmp_path, records):
+    reviews, store = prepared(spark, records), ReportStore(spark, str(tmp_path))
+    assert run_reports(reviews, store, list(FROM_HISTOGRAM)).review_count == reviews.count()
+    for name, analysis in FROM_HISTOGRAM.items():
+        assert_rows(store.read(name), rows(analysis(reviews)))
+
+
 def test_a_run_frees_what_it_cached(spark, tmp_path):
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     reviews = prepared(spark, [review(reviewText="words")])
